@@ -35,9 +35,14 @@ def decode_text(content: Column, charset: str) -> Column:
 
 
 def split_lines(text: Column) -> Column:
-    """The lines of a text with LF or CRLF endings. Empty lines at the end are not lines."""
-    trimmed = F.regexp_replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), r"\n(?<!\n\n)\n*+\z", "")
-    return F.when(text.rlike(r"\A(?:\r?\n)*+\z"), F.array()).otherwise(F.split(trimmed, "\n"))
+    """The pieces of a text between its LF or CRLF line endings."""
+    return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+
+
+def line_count(lines: Column) -> Column:
+    """How many of the pieces from ``split_lines`` are lines: empty ones at the end are not."""
+    last_line = F.try_element_at(F.array_remove(lines, ""), F.lit(-1))
+    return F.coalesce(F.size(lines) + 1 - F.array_position(F.reverse(lines), last_line).cast("int"), F.lit(0))
 
 
 def _closed_field(separator: str) -> str:
@@ -87,5 +92,6 @@ def join_fields(*fields: Column) -> Column:
 
 def unwritable_reason(line: Column) -> Column:
     """Why a text cannot be one line of an ISO-8859-1 file; null if it can."""
-    reason = F.when(line.rlike(r"[\r\n]"), "line_break").otherwise("charset")
-    return F.when(~line.rlike(r"\A[\x0E-\xFF\x00-\x09\x0B\x0C]*+\z"), reason)
+    is_ascii = F.length(line) == F.octet_length(line)
+    fits_charset = is_ascii | line.rlike(r"\A[\x00-\xFF]*\z")
+    return F.when(line.contains("\n") | line.contains("\r"), "line_break").when(~fits_charset, "charset")

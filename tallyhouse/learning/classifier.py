@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.bookings import direction
 from tallyhouse.functions.text import fold_spelling, letter_runs
 from tallyhouse.learning.labels import category_names
-from tallyhouse.scratch import cached
+from tallyhouse.scratch import staged
 
 # Every task holds the model, which has one weight per token and category: at most 32 MB.
 MAX_WEIGHTS = 4_000_000
@@ -32,7 +32,7 @@ def _tokens() -> Column:
 
 def train_classifier(training: DataFrame) -> PipelineModel | None:
     """Learn from bookings with a ``label``; None if there are none."""
-    with cached(training.select("label", _tokens().alias("tokens"))) as examples:
+    with staged(training.select("label", _tokens().alias("tokens"))) as examples:
         categories = category_names(examples, "label")
         if not categories:
             return None

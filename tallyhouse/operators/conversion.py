@@ -1,6 +1,6 @@
 """From raw text fields to typed bookings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.layouts import HOME_BANK, Banks
@@ -8,38 +8,39 @@ from tallyhouse.operators.columns import with_columns_once
 from tallyhouse.schema import AMOUNT_COLUMNS, BOOKING_COLUMNS, DATE_COLUMNS, DOWNLOAD_LINE
 
 
-def type_bookings(raw: DataFrame, banks: Banks = HOME_BANK) -> DataFrame:
+def empty_as_null(raw: DataFrame) -> DataFrame:
+    """Make empty booking fields null. Any other text, such as ``NA`` or a space, stays as it is."""
+    return raw.selectExpr(
+        *(f"IF({name} = '', NULL, {name}) AS {name}" if name in BOOKING_COLUMNS else f"`{name}`" for name in raw.columns)
+    )
+
+
+def type_bookings(raw: DataFrame, banks: Banks = HOME_BANK, original: Column | None = None) -> DataFrame:
     """Convert the 18 text columns to dates, exact amounts and text with null for an empty field.
 
     No row is lost. A value that does not convert becomes null, and ``reject_reason`` names the
     first such column unless the row already came with a reason. Only the booking date is required.
-    A ``line_text`` column is kept for rejected rows only.
+    Rejected rows get the text ``original`` as their ``line_text``, so that they can be repaired.
     """
-    empty = F.lit("")
-    text = {name: F.nullif(F.col(name), empty) for name in BOOKING_COLUMNS}
+    parsers = dict.fromkeys(DATE_COLUMNS, banks.parse_date) | dict.fromkeys(AMOUNT_COLUMNS, banks.parse_amount)
     parsed = with_columns_once(
-        raw,
-        **{f"parsed_{name}": banks.parse_date(text[name]) for name in DATE_COLUMNS},
-        **{f"parsed_{name}": banks.parse_amount(text[name]) for name in AMOUNT_COLUMNS},
+        empty_as_null(raw), **{f"parsed_{name}": parse(F.col(name)) for name, parse in parsers.items()}
     )
-    values = {name: F.col(f"parsed_{name}") for name in (*DATE_COLUMNS, *AMOUNT_COLUMNS)}
 
-    reasons = [F.col("reject_reason")] if "reject_reason" in raw.columns else []
-    for name, value in values.items():
-        is_expected = F.lit(True) if name == "booking_date" else text[name].isNotNull()
-        reasons.append(F.when(is_expected & value.isNull(), name))
+    reasons = ["reject_reason"] if "reject_reason" in raw.columns else []
+    reasons.append("IF(booking_date IS NULL, 'booking_date', NULL)")
+    reasons += [f"IF({name} IS NOT NULL AND parsed_{name} IS NULL, '{name}', NULL)" for name in parsers]
+    reason = F.expr(f"coalesce({', '.join(reasons)})")
 
-    typed = parsed.withColumns(text | values | {"reject_reason": F.coalesce(*reasons)})
-    if "line_text" in raw.columns:
-        typed = typed.withColumn("line_text", F.when(F.isnotnull("reject_reason"), F.col("line_text")))
-    return typed.drop("layout_no", *(f"parsed_{name}" for name in values))
+    columns = {name: F.col(f"parsed_{name}") for name in parsers} | {"reject_reason": reason}
+    if original is not None:
+        columns["line_text"] = F.when(reason.isNotNull(), original)
+    return parsed.withColumns(columns).drop("layout_no", *(f"parsed_{name}" for name in parsers))
 
 
 def type_downloads(download_rows: DataFrame) -> DataFrame:
-    """``type_bookings`` with the raw fields of each rejected row as JSON, so that it can be repaired."""
-    return type_bookings(download_rows.withColumn("line_text", F.struct(*BOOKING_COLUMNS))).withColumn(
-        "line_text", F.to_json("line_text")
-    )
+    """``type_bookings`` that keeps the raw fields of each rejected row as JSON."""
+    return type_bookings(download_rows, original=F.to_json(F.struct(*BOOKING_COLUMNS)))
 
 
 def valid_rows(typed: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from tallyhouse.operators.merge import (
 from tallyhouse.operators.statement_audit import verify_files
 from tallyhouse.operators.totals import daily_totals
 from tallyhouse.schema import ACCOUNT
-from tallyhouse.scratch import cached
+from tallyhouse.scratch import staged
 from tallyhouse.sinks.csv_exports import export_ledger, export_listing
 from tallyhouse.sinks.quarantine import set_aside
 from tallyhouse.sinks.tables import ledger_table, write_ledger, write_table
@@ -55,13 +55,13 @@ def write_file_checks(files: DataFrame, lines: DataFrame, output_folder: str) ->
 def load_and_verify(files: DataFrame, output_folder: str) -> DataFrame:
     """Read every history and download, and report each one's control totals and daily sums."""
     needed = ("file_path", *ACCOUNT, "booking_date", "debit", "credit", "reject_reason")
-    with cached(read_bookings(files).select(*needed)) as lines:
+    with staged(read_bookings(files).select(*needed)) as lines:
         return write_file_checks(files, lines, output_folder)
 
 
 def consolidate_files(files: DataFrame, output_folder: str, quarantine_folder: str | None = None) -> DataFrame:
     """Merge all histories and downloads into the ``ledger`` table and a new ``history`` CSV per account."""
-    with cached(read_bookings(files)) as lines:
+    with staged(read_bookings(files)) as lines:
         set_aside(lines, below(quarantine_folder, "lines"))
         ledger = merge_lines(lines, f"{output_folder}/ledger")
     export_ledger(ledger, f"{output_folder}/history", below(quarantine_folder, "history"))
@@ -72,7 +72,7 @@ def rebuild_ledger(
     history: DataFrame, download_rows: DataFrame, ledger_folder: str, quarantine_folder: str | None = None
 ) -> DataFrame:
     """Store a new ledger made of a typed history and raw download rows, without duplicates."""
-    with cached(type_downloads(download_rows)) as typed:
+    with staged(type_downloads(download_rows)) as typed:
         set_aside(typed, quarantine_folder)
         return merge_checked(history, valid_rows(typed), ledger_folder)
 
@@ -87,7 +87,7 @@ def merge_by_quarter(
     """
     ledger = ledger_table(history.sparkSession, ledger_folder)
     quarter = F.format_string("%04dQ%d", F.year("downloaded_at"), F.quarter("downloaded_at"))
-    with cached(type_downloads(download_rows).withColumn("merge_round", quarter)) as typed:
+    with staged(type_downloads(download_rows).withColumn("merge_round", quarter)) as typed:
         set_aside(typed, quarantine_folder)
         if not ledger.exists():
             ledger.replace(history)
@@ -105,7 +105,7 @@ def import_histories(files: DataFrame, ledger_folder: str, quarantine_folder: st
     def totals(bookings: DataFrame) -> dict:
         return bookings.agg(F.count("*").alias("rows"), *side_sums()).first().asDict()
 
-    with cached(read_bookings(files, [HISTORY])) as lines:
+    with staged(read_bookings(files, [HISTORY])) as lines:
         set_aside(lines, quarantine_folder)
         read = totals(valid_rows(lines))
 
@@ -121,7 +121,7 @@ def import_other_banks(
     files: DataFrame, banks: Banks, output_folder: str, quarantine_folder: str | None = None
 ) -> DataFrame:
     """Merge other banks' downloads into a ``ledger`` table, and list the rest as ``skipped_files``."""
-    with cached(read_bookings(files, [DOWNLOAD], banks)) as lines:
+    with staged(read_bookings(files, [DOWNLOAD], banks)) as lines:
         set_aside(lines, quarantine_folder)
         skipped = classify_files(files, banks).where(F.col("kind") != DOWNLOAD).select("file_path")
         write_table(skipped.hint("rebalance"), f"{output_folder}/skipped_files")

@@ -9,7 +9,7 @@ from tallyhouse.operators.totals import control_totals, daily_totals, monthly_to
 from tallyhouse.plans.consolidation import merge_lines, write_file_checks
 from tallyhouse.plans.reporting import load_rule_files
 from tallyhouse.schema import ACCOUNT, CELL
-from tallyhouse.scratch import cached
+from tallyhouse.scratch import staged
 from tallyhouse.sinks.csv_exports import export_categorized, export_listing, export_pivot
 from tallyhouse.sinks.quarantine import set_aside
 from tallyhouse.sinks.tables import write_table
@@ -51,7 +51,7 @@ def process_statements(
     - ``quarantine`` and ``broken_rule_files``: what needs repair.
     """
     out = output_folder.rstrip("/")
-    with cached(read_bookings(files)) as lines:
+    with staged(read_bookings(files)) as lines:
         set_aside(lines, f"{out}/quarantine/lines")
         write_file_checks(files, lines, out)
         ledger = merge_lines(lines, f"{out}/ledger")
@@ -63,7 +63,7 @@ def process_statements(
     parsed = load_rule_files(rule_files, out)
     rules = replace_rules(default_rules, rules_of(parsed), sound_files(parsed))
     on_hold = broadcast_if_small(broken_files(parsed).select("sub_account"))
-    with cached(label_bookings(ledger.join(on_hold, "sub_account", "left_anti"), rules)) as labelled:
+    with staged(label_bookings(ledger.join(on_hold, "sub_account", "left_anti"), rules)) as labelled:
         export_categorized(labelled, f"{out}/categorized", f"{out}/quarantine/categorized")
         monthly = write_table(monthly_totals(labelled), f"{out}/monthly_totals")
     export_pivot(monthly, f"{out}/pivot", f"{out}/quarantine/pivot")

@@ -5,9 +5,10 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.filesystem import locate
+
 
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -32,10 +33,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while several actions read them; lost blocks are recomputed."""
-    rows.persist(StorageLevel.MEMORY_AND_DISK)
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``rows`` once into a temporary table, from which several steps read just what they need.
+
+    The table gets a new folder of its own, which is removed when the block ends.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "staged")
+    rows.write.parquet(folder)
     try:
-        yield rows
+        yield spark.read.schema(rows.schema).parquet(folder)
     finally:
-        rows.unpersist()
+        file_system, path = locate(spark, folder)
+        file_system.delete(path, True)

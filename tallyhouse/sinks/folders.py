@@ -16,31 +16,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-FULL = "full"
-
-
-def _locate(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
-
+from tallyhouse.filesystem import create_file, list_names
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, without hidden ones; none if the folder does not exist."""
-    file_system, path = _locate(spark, folder)
-    if not file_system.exists(path):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(path))
-    return sorted(name for name in names if not name.startswith("."))
-
-
-def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
-    """Write a small new file; fails if it exists."""
-    file_system, hadoop_path = _locate(spark, path)
-    stream = file_system.create(hadoop_path, False)
-    try:
-        stream.write(content)
-    finally:
-        stream.close()
+FULL = "full"
 
 
 def label_of(version: str) -> str:

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Row, SparkSession
 
-from tallyhouse.sinks.folders import VersionedFolder, create_file
+from tallyhouse.filesystem import create_file
+from tallyhouse.sinks.folders import VersionedFolder
 from tallyhouse.sources.rule_files import INCOME_MEMBER, KEYWORDS_MEMBER
 
 

@@ -24,7 +24,7 @@ def read_export_lines(spark: SparkSession, folder: str, by: Sequence[str] = ACCO
     types = {name: (ACCOUNT_TYPES | ARRIVAL_TYPES)[name] for name in by}
     reader = spark.read.format("binaryFile").schema(f"{BINARY_FILE}, {ddl(types)}")
     parts = reader.load(VersionedFolder(spark, folder).latest())
-    lines = split_lines(F.decode("content", LATIN_1))
+    lines = F.array_remove(split_lines(F.decode("content", LATIN_1)), "")
 
     part_order = (F.regexp_extract("path", _PART_NAME, number).cast("bigint") for number in (1, 2))
     earlier_parts = Window.partitionBy(*by).orderBy(*part_order).rowsBetween(Window.unboundedPreceding, -1)

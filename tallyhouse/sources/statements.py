@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.delimited import split_lines
+from tallyhouse.functions.delimited import line_count, split_lines
 from tallyhouse.layouts import HOME_BANK, Banks, Layout
 from tallyhouse.operators.columns import with_columns_once
-from tallyhouse.operators.conversion import type_bookings
+from tallyhouse.operators.conversion import empty_as_null, type_bookings
 from tallyhouse.schema import ACCOUNT, BOOKING_COLUMNS
 from tallyhouse.sources.catalog import DOWNLOAD, HISTORY, classify_files
 
@@ -23,62 +23,79 @@ LARGE_FILE_BYTES = 4 * 2**20
 BLOCK_LINES = 5_000
 
 
-def open_files(files: DataFrame, kinds: Sequence[str] = INPUT_KINDS, banks: Banks = HOME_BANK) -> DataFrame:
-    """One row per input file, with its ``preamble``, ``header`` fields, ``body`` and ``footer``.
-
-    The parts are cut by position, whatever they hold, and are null if the file is too short to
-    have them all. ``header_ok`` tells whether the header fits the layout.
-    """
+def _split_files(files: DataFrame, kinds: Sequence[str], banks: Banks) -> DataFrame:
+    """The ``lines`` of each input file, and the numbers of its header line and its last body line."""
     is_download = F.col("kind") == DOWNLOAD
-    above = F.when(is_download, banks.setting(lambda layout: layout.preamble_lines)).otherwise(0)
-    below = F.when(is_download, banks.setting(lambda layout: layout.footer_lines)).otherwise(0)
-    body_lines = F.size("lines") - above - 1 - below
-    is_whole = body_lines >= 0
+    header_at = F.when(is_download, banks.setting(lambda layout: layout.preamble_lines + 1)).otherwise(1)
+    footer_lines = F.when(is_download, banks.setting(lambda layout: layout.footer_lines)).otherwise(0)
 
     inputs = classify_files(files, banks).where(F.col("kind").isin(*kinds))
-    decoded = with_columns_once(inputs, text=banks.decode(F.col("content")))
-    lines = with_columns_once(decoded, lines=split_lines(F.col("text")))
-    parts = with_columns_once(lines, header=F.when(is_whole, banks.split_fields(F.get("lines", above))))
+    split = with_columns_once(inputs, lines=split_lines(banks.decode(F.col("content"))))
+    return with_columns_once(split, header_at=header_at, body_end=line_count(F.col("lines")) - footer_lines).selectExpr(
+        *FILE,
+        "layout_no",
+        f"length(content) > {LARGE_FILE_BYTES} AS is_large",
+        "header_at",
+        "body_end",
+        "IF(body_end >= header_at, lines[header_at - 1], NULL) AS header_text",
+        "lines",
+    )
+
 
+def _with_header(split: DataFrame, banks: Banks) -> DataFrame:
+    """Add the ``header`` fields, and ``header_ok`` for whether they fit the layout."""
     required = banks.setting(lambda layout: list(layout.header_map))
-    has_required = F.size(F.array_except(required, "header")) == 0
+    has_required = F.array_size(F.array_except(required, "header")).eqNullSafe(0)
     has_surplus = banks.setting(lambda layout: layout.exact_header) & (F.size("header") > F.size(required))
-    return parts.select(
+    headed = with_columns_once(split, header=banks.split_fields(F.col("header_text")))
+    return headed.withColumn("header_ok", has_required & ~has_surplus)
+
+
+def open_files(files: DataFrame, kinds: Sequence[str] = INPUT_KINDS, banks: Banks = HOME_BANK) -> DataFrame:
+    """One row per input file, with its ``preamble`` and ``footer`` lines, ``header`` and ``header_ok``.
+
+    The parts are cut by position, whatever they hold, and are null if the file is too short to
+    have them all.
+    """
+    return _with_header(_split_files(files, kinds, banks), banks).selectExpr(
         *FILE,
-        "layout_no",
-        F.when(is_whole, F.slice("lines", 1, above)).alias("preamble"),
+        "IF(header_text IS NULL, NULL, slice(lines, 1, header_at - 1)) AS preamble",
+        "IF(header_text IS NULL, NULL, slice(lines, body_end + 1, size(lines))) AS footer",
         "header",
-        (is_whole & has_required & ~has_surplus).alias("header_ok"),
-        F.when(is_whole, F.slice("lines", above + 2, body_lines)).alias("body"),
-        F.when(is_whole, F.slice("lines", above + 2 + body_lines, below)).alias("footer"),
+        "header_ok",
     )
 
 
-def _bodies(opened: DataFrame, banks: Banks) -> DataFrame:
-    """Each file's body, its first line number, and the field that holds each booking column."""
+def _in_blocks(split: DataFrame) -> DataFrame:
+    """A small file stays where it is as block 0; a large one is dealt out in blocks of lines."""
+    about = [name for name in split.columns if name != "lines"]
+    small = split.where("NOT is_large").withColumn("block", F.lit(0))
+    starts = F.sequence(F.lit(1), F.array_size("lines"), F.lit(BLOCK_LINES))
+    blocks = F.transform(starts, lambda start: F.slice("lines", start, BLOCK_LINES))
+    large = split.where("is_large").select(*about, F.posexplode(blocks).alias("block", "lines"))
+    return small.unionByName(large.repartition("file_path", "block"))
+
+
+def _bound_lines(files: DataFrame, kinds: Sequence[str], banks: Banks) -> DataFrame:
+    """Each body line with its fields under the names of the booking columns."""
     headers = banks.setting(Layout.booking_headers)
     places = F.transform(headers, lambda name: F.array_position("header", name).cast("int") - 1)
-    return opened.select(
+    lines = (
+        _with_header(_in_blocks(_split_files(files, kinds, banks)), banks)
+        .withColumns({"places": places, "width": F.size("header")})
+        .selectExpr("*", "posexplode_outer(lines) AS (offset, line_text)")
+        .selectExpr("*", f"block * {BLOCK_LINES} + offset + 1 AS line_no")
+        .where("line_no > header_at AND line_no <= body_end AND line_text != ''")
+    )
+    line = F.col("line_text")
+    fits = F.expr("size(fields) = width") & banks.quotes_are_closed(line)
+    return with_columns_once(lines, fields=banks.split_fields(line)).select(
         *FILE,
         "layout_no",
-        "header_ok",
-        F.size("header").alias("width"),
-        places.alias("places"),
-        (F.size("preamble") + 2).alias("first_line"),
-        "body",
-    )
-
-
-def _spread_in_blocks(bodies: DataFrame) -> DataFrame:
-    """Deal out each body in blocks of lines, so that many tasks work on a large file."""
-    starts = F.sequence(F.lit(0), F.array_size("body"), F.lit(BLOCK_LINES))
-    blocks = F.transform(starts, lambda start: F.slice("body", start + 1, BLOCK_LINES))
-    others = [name for name in bodies.columns if name != "body"]
-    return (
-        bodies.select(*others, F.posexplode(blocks).alias("block", "body"))
-        .withColumn("first_line", F.col("first_line") + F.col("block") * BLOCK_LINES)
-        .drop("block")
-        .repartition("file_path", "first_line")
+        "line_no",
+        line,
+        *(F.expr(f"get(fields, places[{i}]) AS {name}") for i, name in enumerate(BOOKING_COLUMNS)),
+        F.when(~F.col("header_ok"), "header").when(~fits, "fields").alias("reject_reason"),
     )
 
 
@@ -88,24 +105,7 @@ def read_lines(files: DataFrame, kinds: Sequence[str] = INPUT_KINDS, banks: Bank
     Fields are bound by header name, and an empty field is null. ``reject_reason`` is ``header`` if
     the file's header does not fit, ``fields`` if the line does not fit the header, and else null.
     """
-    is_large = F.length("content") > LARGE_FILE_BYTES
-    small = _bodies(open_files(files.where(~is_large), kinds, banks), banks)
-    large = _bodies(open_files(files.where(is_large), kinds, banks), banks)
-    line = F.col("line_text")
-    lines = (
-        small.unionByName(_spread_in_blocks(large))
-        .select("*", F.posexplode_outer("body").alias("offset", "line_text"))
-        .where(line != "")
-    )
-    fits = (F.size("fields") == F.col("width")) & banks.quotes_are_closed(line)
-    return with_columns_once(lines, fields=banks.split_fields(line)).select(
-        *FILE,
-        "layout_no",
-        (F.col("first_line") + F.col("offset")).alias("line_no"),
-        line,
-        *(F.expr(f"nullif(get(fields, places[{i}]), '') AS {name}") for i, name in enumerate(BOOKING_COLUMNS)),
-        F.when(~F.col("header_ok"), "header").when(~fits, "fields").alias("reject_reason"),
-    )
+    return empty_as_null(_bound_lines(files, kinds, banks))
 
 
 def read_ledger_csv(files: DataFrame, banks: Banks = HOME_BANK) -> DataFrame:
@@ -120,4 +120,4 @@ def read_statements(files: DataFrame, banks: Banks = HOME_BANK) -> DataFrame:
 
 def read_bookings(files: DataFrame, kinds: Sequence[str] = INPUT_KINDS, banks: Banks = HOME_BANK) -> DataFrame:
     """Every booking line, typed. Lines that cannot be booked carry a ``reject_reason``."""
-    return type_bookings(read_lines(files, kinds, banks), banks)
+    return type_bookings(_bound_lines(files, kinds, banks), banks, original=F.col("line_text"))
