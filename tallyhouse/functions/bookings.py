@@ -37,6 +37,16 @@ def year_month(day: Column | str = "booking_date") -> Column:
     return F.date_format(day, "yyyy/MM")
 
 
+def booking_month() -> Column:
+    """The month of the booking date as a number, such as 202402."""
+    return F.year("booking_date") * 100 + F.month("booking_date")
+
+
+def label_month() -> Column:
+    """The ``year_month`` label as a number, such as 202402."""
+    return F.replace("year_month", F.lit("/")).cast("int")
+
+
 def month_index(label: Column | str = "year_month") -> Column:
     """A month label as a number that rises by one per calendar month."""
     year = F.substring_index(label, "/", 1).cast("int")

@@ -60,9 +60,9 @@ class Banks:
     """
 
     def __init__(self, layouts: Sequence[Layout]):
-        if not layouts:
-            raise ValueError("At least one layout is needed.")
-        self.layouts = tuple(layouts)
+        self.prefixes = [layout.file_prefix for layout in layouts]
+        # Without a layout no file is read, but the expressions still need values of the right types.
+        self.layouts = tuple(layouts) or (HOME_LAYOUT,)
 
     @classmethod
     def from_table(cls, bank_layouts: DataFrame) -> "Banks":
@@ -81,8 +81,7 @@ class Banks:
 
     def layout_no(self, file_prefix: Column) -> Column:
         """The place, from 0, of the layout with this prefix; null if there is none."""
-        prefixes = F.lit([layout.file_prefix for layout in self.layouts])
-        return F.nullif(F.array_position(prefixes, file_prefix), F.lit(0)).cast("int") - 1
+        return F.nullif(F.array_position(F.lit(self.prefixes), file_prefix), F.lit(0)).cast("int") - 1
 
     def setting(self, read: Callable[[Layout], object]) -> Column:
         """What ``read`` returns for the row's layout."""

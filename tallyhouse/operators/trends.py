@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.bookings import month_index
+from tallyhouse.functions.bookings import label_month, month_index
 from tallyhouse.operators.totals import PIVOT_ROW
 from tallyhouse.schema import ACCOUNT, CELL, EXPENSE, MONEY_SUM
 
@@ -16,7 +16,7 @@ def category_trends(monthly: DataFrame) -> DataFrame:
         return F.sum("amount").over(series.orderBy(order).rangeBetween(first, last)).cast(MONEY_SUM)
 
     # Read as the number yyyyMM, a label is never within 11 of a label of the year before.
-    numbers = {"month": month_index(), "label": F.replace("year_month", F.lit("/")).cast("int")}
+    numbers = {"month": month_index(), "label": label_month()}
     return monthly.withColumns(numbers).select(
         *CELL,
         "amount",

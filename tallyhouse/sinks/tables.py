@@ -1,11 +1,11 @@
 """Parquet tables that change in whole steps, and the stored ledger."""
 
 from collections.abc import Callable, Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.bookings import booking_month
 from tallyhouse.schema import ACCOUNT_AND_KEY, ACCOUNT_TYPES, ARRIVAL_TYPES, BOOKING_TYPES, ddl
 from tallyhouse.sinks.folders import FULL, VersionedFolder, label_of
 
@@ -17,8 +17,8 @@ LEDGER_TYPES = ACCOUNT_TYPES | BOOKING_TYPES | ARRIVAL_TYPES | {"merge_round": "
 class StoredTable:
     """A table made of its latest full version and the changes written since.
 
-    ``types`` declares the columns; those that written rows lack are stored as null. With ``day``,
-    an expression over the columns, files are kept in one folder per month of it. With ``key``, a
+    ``types`` declares the columns; those that written rows lack are stored as null. With ``month``,
+    a number computed from the columns, files are kept in one folder per month. With ``key``, a
     row of a later change takes the place of earlier rows with that key, which makes ``write_change``
     an upsert whose cost follows the size of the change and not that of the table.
     """
@@ -29,13 +29,13 @@ class StoredTable:
         path: str,
         types: dict[str, str],
         key: Sequence[str] = (),
-        day: Column | None = None,
+        month: Column | None = None,
     ):
         self.spark = spark
         self.folder = VersionedFolder(spark, path)
         self.types = types
         self.key = tuple(key)
-        self.month = None if day is None else F.trunc(day, "month")
+        self.month = month
 
     def exists(self) -> bool:
         """Whether anything has been written."""
@@ -45,11 +45,11 @@ class StoredTable:
         """Whether a change with this label has been written."""
         return label in map(label_of, self.folder.versions())
 
-    def months_of(self, rows: DataFrame) -> list[date]:
+    def months_of(self, rows: DataFrame) -> list[int]:
         """The months into which these rows would go; at most as many as the calendar has."""
         return [month for (month,) in rows.select(self.month).distinct().collect()]
 
-    def read(self, months: Sequence[date] | None = None) -> DataFrame:
+    def read(self, months: Sequence[int] | None = None) -> DataFrame:
         """The current rows. With ``months``, the folders of other months are not read."""
         versions = self._current_versions()
         rows = self._scan([self.folder.location(version) for version in versions])
@@ -85,7 +85,7 @@ class StoredTable:
         return versions[start:]
 
     def _scan(self, locations: list[str]) -> DataFrame:
-        schema = ddl(self.types | {"version": "string", "month": "date"})
+        schema = ddl(self.types | {"version": "string", "month": "int"})
         if not locations:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*locations)
@@ -109,7 +109,7 @@ def ledger_table(spark: SparkSession, path: str, upserts: bool = False) -> Store
     have their own ``booking_id`` and are never displaced.
     """
     key = (*ACCOUNT_AND_KEY, "booking_id") if upserts else ()
-    return StoredTable(spark, path, LEDGER_TYPES, key, F.col("booking_date"))
+    return StoredTable(spark, path, LEDGER_TYPES, key, booking_month())
 
 
 def write_ledger(bookings: DataFrame, path: str, check: Callable[[DataFrame], None] | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.bookings import amount, money_sum, movement
+from tallyhouse.functions.bookings import amount, booking_month, label_month, money_sum, movement
 from tallyhouse.operators.balances import with_opening_balance
 from tallyhouse.operators.categories import label_bookings
 from tallyhouse.operators.conversion import type_downloads
@@ -20,7 +20,7 @@ from tallyhouse.streaming.batches import start, start_on_valid_rows
 
 def _fold_in(table: StoredTable, additions: DataFrame, source: DataFrame, aggregates: list, label: str) -> None:
     """Combine a batch's partial results with the stored rows of the same keys, and upsert those."""
-    months = [month for (month,) in source.select(F.trunc("booking_date", "month")).distinct().collect()]
+    months = [month for (month,) in source.select(booking_month()).distinct().collect()]
     both = additions.withColumn("touched", F.lit(True)).unionByName(table.read(months), allowMissingColumns=True)
     combined = both.groupBy(*table.key).agg(*aggregates, F.max("touched").alias("touched"))
     table.write_change(combined.where("touched"), label)
@@ -29,7 +29,7 @@ def _fold_in(table: StoredTable, additions: DataFrame, source: DataFrame, aggreg
 def monthly_totals_table(spark: SparkSession, folder: str) -> StoredTable:
     """The totals that ``track_monthly_totals`` keeps in a folder."""
     types = dict.fromkeys(CELL, "string") | {"bookings": "bigint", "amount": MONEY_SUM}
-    return StoredTable(spark, f"{folder}/monthly_totals", types, CELL, F.to_date("year_month", "yyyy/MM"))
+    return StoredTable(spark, f"{folder}/monthly_totals", types, CELL, label_month())
 
 
 def track_monthly_totals(
@@ -42,7 +42,7 @@ def track_monthly_totals(
     """
     spark = download_rows.sparkSession
     key_types = {name: LEDGER_TYPES[name] for name in ACCOUNT_AND_KEY}
-    counted = StoredTable(spark, f"{folder}/counted_bookings", key_types, day=F.col("booking_date"))
+    counted = StoredTable(spark, f"{folder}/counted_bookings", key_types, month=booking_month())
     totals = monthly_totals_table(spark, folder)
     if not counted.exists():
         counted.replace(distinct_bookings(history))
@@ -107,7 +107,7 @@ def verification_table(spark: SparkSession, folder: str) -> StoredTable:
         "downloaded_at": "timestamp_ntz",
         "file_path": "string",
     }
-    return StoredTable(spark, f"{folder}/verification", types, (*ACCOUNT, "booking_date"), F.col("booking_date"))
+    return StoredTable(spark, f"{folder}/verification", types, (*ACCOUNT, "booking_date"), booking_month())
 
 
 def track_download_agreement(files: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
