@@ -10,6 +10,13 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The absolute form of a path on a local or mounted disk; None for any other file system."""
+    file_system, hadoop_path = locate(spark, path)
+    uri = file_system.makeQualified(hadoop_path).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder does not exist."""
     file_system, path = locate(spark, folder)

@@ -12,6 +12,12 @@ MAX_HOT_GROUPS = 10_000
 MAX_BROADCAST_BYTES = 16 * 2**20
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a scan out to all cores if it has fewer splits. A large scan is left as it is."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+
+
 def keep_first(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each group by ``order``, nulls first.
 

@@ -19,11 +19,11 @@ from tallyhouse.operators.merge import (
 )
 from tallyhouse.operators.statement_audit import verify_files
 from tallyhouse.operators.totals import daily_totals
-from tallyhouse.schema import ACCOUNT
+from tallyhouse.schema import ACCOUNT, ACCOUNT_AND_KEY
 from tallyhouse.scratch import staged
 from tallyhouse.sinks.csv_exports import export_ledger, export_listing
 from tallyhouse.sinks.quarantine import set_aside
-from tallyhouse.sinks.tables import ledger_table, write_ledger, write_table
+from tallyhouse.sinks.tables import StoredTable, ledger_table, write_ledger, write_table
 from tallyhouse.sources.catalog import DOWNLOAD, HISTORY, classify_files
 from tallyhouse.sources.statements import open_files, read_bookings
 
@@ -46,6 +46,11 @@ def merge_lines(lines: DataFrame, ledger_folder: str) -> DataFrame:
     return merge_checked(history, new, ledger_folder)
 
 
+def add_missing(ledger: StoredTable, bookings: DataFrame, label: str) -> None:
+    """Append the first copy of each booking that a stored ledger lacks. A repeat finds nothing to add."""
+    ledger.write_change(missing_bookings(bookings, ledger.read_near(bookings, ACCOUNT_AND_KEY)), label)
+
+
 def write_file_checks(files: DataFrame, lines: DataFrame, output_folder: str) -> DataFrame:
     """Write ``file_daily_totals`` as CSV and ``file_totals`` as a table, and return the latter."""
     export_listing(daily_totals(valid_rows(lines), ("file_path", *ACCOUNT)), f"{output_folder}/file_daily_totals")
@@ -92,10 +97,9 @@ def merge_by_quarter(
         if not ledger.exists():
             ledger.replace(history)
         new = valid_rows(typed)
-        # One row per calendar quarter, holding calendar months.
-        schedule = new.groupBy("merge_round").agg(F.collect_set(ledger.month)).collect()
-        for label, months in sorted(schedule):
-            ledger.write_change(missing_bookings(new.where(F.col("merge_round") == label), ledger.read(months)), label)
+        quarters = sorted(label for (label,) in new.select("merge_round").distinct().collect())
+        for label in quarters:
+            add_missing(ledger, new.where(F.col("merge_round") == label), label)
     return ledger.read()
 
 

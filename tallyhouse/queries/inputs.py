@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.categories import label_bookings
 from tallyhouse.operators.conversion import type_bookings, valid_rows
+from tallyhouse.operators.skew import spread
 from tallyhouse.operators.totals import monthly_totals
 from tallyhouse.sources.tables import read_table, stream_table
 
@@ -34,8 +35,8 @@ class Inputs:
         return valid_rows(type_bookings(self.table("download_rows")))
 
     def files(self) -> DataFrame:
-        """The home bank's statement files."""
-        return self.table("statement_files")
+        """The home bank's statement files. They compress so well that one split is much work."""
+        return spread(self.table("statement_files"))
 
     def rules(self) -> DataFrame:
         """The keyword rules in force."""

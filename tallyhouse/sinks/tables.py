@@ -10,6 +10,7 @@ from tallyhouse.schema import ACCOUNT_AND_KEY, ACCOUNT_TYPES, ARRIVAL_TYPES, BOO
 from tallyhouse.sinks.folders import FULL, VersionedFolder, label_of
 
 COMPACT_AFTER = 32
+MAX_BROADCAST_HASHES = 1_000_000
 
 LEDGER_TYPES = ACCOUNT_TYPES | BOOKING_TYPES | ARRIVAL_TYPES | {"merge_round": "string"}
 
@@ -45,20 +46,26 @@ class StoredTable:
         """Whether a change with this label has been written."""
         return label in map(label_of, self.folder.versions())
 
-    def months_of(self, rows: DataFrame) -> list[int]:
-        """The months into which these rows would go; at most as many as the calendar has."""
-        return [month for (month,) in rows.select(self.month).distinct().collect()]
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._read(lambda stored: stored)
 
-    def read(self, months: Sequence[int] | None = None) -> DataFrame:
-        """The current rows. With ``months``, the folders of other months are not read."""
-        versions = self._current_versions()
-        rows = self._scan([self.folder.location(version) for version in versions])
-        if months is not None:
-            rows = rows.where(F.col("month").isin(list(months)))
-        if self.key and len(versions) > 1:
-            values = F.struct(*(name for name in self.types if name not in self.key))
-            rows = rows.groupBy(*self.key).agg(F.max_by(values, "version").alias("row")).select(*self.key, "row.*")
-        return rows.select(*self.types)
+    def read_near(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """At least those current rows that equal one of ``rows`` in ``columns``, which fix the month.
+
+        Only the months of ``rows`` are read. If they are few, as a daily batch is, hashes of them are
+        broadcast, so that nearly all other stored rows are dropped before any shuffle.
+        """
+        rows_by_month = dict(rows.groupBy(self.month).count().collect())
+
+        def narrow(stored: DataFrame) -> DataFrame:
+            stored = stored.where(F.col("month").isin(list(rows_by_month)))
+            if sum(rows_by_month.values()) > MAX_BROADCAST_HASHES:
+                return stored
+            hashes = F.broadcast(rows.select(F.xxhash64(*columns).alias("wanted")))
+            return stored.join(hashes, F.xxhash64(*columns) == F.col("wanted"), "left_semi")
+
+        return self._read(narrow)
 
     def read_change(self, label: str) -> DataFrame:
         """The rows that were written under one label."""
@@ -79,6 +86,14 @@ class StoredTable:
         if len(self._current_versions()) > COMPACT_AFTER:
             self.replace(self.read())
 
+    def _read(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        versions = self._current_versions()
+        rows = narrow(self._scan([self.folder.location(version) for version in versions]))
+        if self.key and len(versions) > 1:
+            values = F.struct(*(name for name in self.types if name not in self.key))
+            rows = rows.groupBy(*self.key).agg(F.max_by(values, "version").alias("row")).select(*self.key, "row.*")
+        return rows.select(*self.types)
+
     def _current_versions(self) -> list[str]:
         versions = self.folder.versions()
         start = max((i for i, version in enumerate(versions) if label_of(version) == FULL), default=0)

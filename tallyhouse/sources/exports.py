@@ -15,7 +15,7 @@ from tallyhouse.schema import ACCOUNT, ACCOUNT_TYPES, ARRIVAL_TYPES, BOOKING_COL
 from tallyhouse.sinks.folders import VersionedFolder
 from tallyhouse.sources.folders import BINARY_FILE
 
-_PART_NAME = r"/part-(\d+)-[^/]*c(\d+)\.csv\z"
+_PART_NAME = r"[/.]part-(\d+)-[^/]*c(\d+)\.csv\z"
 
 
 def read_export_lines(spark: SparkSession, folder: str, by: Sequence[str] = ACCOUNT) -> DataFrame:
@@ -26,7 +26,7 @@ def read_export_lines(spark: SparkSession, folder: str, by: Sequence[str] = ACCO
     parts = reader.load(VersionedFolder(spark, folder).latest())
     lines = F.array_remove(split_lines(F.decode("content", LATIN_1)), "")
 
-    part_order = (F.regexp_extract("path", _PART_NAME, number).cast("bigint") for number in (1, 2))
+    part_order = (F.regexp_extract("path", _PART_NAME, number).try_cast("bigint") for number in (1, 2))
     earlier_parts = Window.partitionBy(*by).orderBy(*part_order).rowsBetween(Window.unboundedPreceding, -1)
     continuations = parts.select("path", F.sum(F.size(lines)).over(earlier_parts).alias("lines_before")).dropna()
     return (

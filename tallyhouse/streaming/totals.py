@@ -1,6 +1,8 @@
 """Streams into stored totals. Each batch upserts only the rows that it changes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,20 +10,22 @@ from tallyhouse.functions.bookings import amount, booking_month, label_month, mo
 from tallyhouse.operators.balances import with_opening_balance
 from tallyhouse.operators.categories import label_bookings
 from tallyhouse.operators.conversion import type_downloads
-from tallyhouse.operators.merge import distinct_bookings, missing_bookings
+from tallyhouse.operators.merge import distinct_bookings
 from tallyhouse.operators.statement_audit import latest_download_first
 from tallyhouse.operators.totals import daily_totals, monthly_totals
+from tallyhouse.plans.consolidation import add_missing
 from tallyhouse.schema import ACCOUNT, ACCOUNT_AND_KEY, ACCOUNT_TYPES, CELL, DOWNLOAD, MONEY, MONEY_SUM
+from tallyhouse.scratch import checkpointed
 from tallyhouse.sinks.tables import LEDGER_TYPES, StoredTable
 from tallyhouse.sources import catalog
 from tallyhouse.sources.statements import read_bookings
 from tallyhouse.streaming.batches import start, start_on_valid_rows
 
 
-def _fold_in(table: StoredTable, additions: DataFrame, source: DataFrame, aggregates: list, label: str) -> None:
+def _fold_in(table: StoredTable, additions: DataFrame, aggregates: Sequence[Column], label: str) -> None:
     """Combine a batch's partial results with the stored rows of the same keys, and upsert those."""
-    months = [month for (month,) in source.select(booking_month()).distinct().collect()]
-    both = additions.withColumn("touched", F.lit(True)).unionByName(table.read(months), allowMissingColumns=True)
+    additions = checkpointed(additions.withColumn("touched", F.lit(True)))
+    both = additions.unionByName(table.read_near(additions, table.key), allowMissingColumns=True)
     combined = both.groupBy(*table.key).agg(*aggregates, F.max("touched").alias("touched"))
     table.write_change(combined.where("touched"), label)
 
@@ -51,12 +55,11 @@ def track_monthly_totals(
 
     def count_new(bookings: DataFrame, label: str) -> None:
         if not counted.has_change(label):
-            known = counted.read(counted.months_of(bookings))
-            counted.write_change(missing_bookings(bookings.select(*ACCOUNT_AND_KEY), known), label)
+            add_missing(counted, bookings.select(*ACCOUNT_AND_KEY), label)
         if not totals.has_change(label):
             added = counted.read_change(label)
             sums = [F.sum("bookings").alias("bookings"), money_sum("amount").alias("amount")]
-            _fold_in(totals, monthly_totals(label_bookings(added, rules)), added, sums, label)
+            _fold_in(totals, monthly_totals(label_bookings(added, rules)), sums, label)
 
     return start_on_valid_rows(type_downloads(download_rows), count_new, folder, interval)
 
@@ -126,6 +129,6 @@ def track_download_agreement(files: DataFrame, folder: str, interval: str | None
         if not table.has_change(label):
             per_file = daily_totals(bookings, (*DOWNLOAD, "file_path"))
             listings = per_file.drop("bookings").withColumns({"file_count": F.lit(1), "sums_agree": F.lit(True)})
-            _fold_in(table, listings, bookings, comparison, label)
+            _fold_in(table, listings, comparison, label)
 
     return start_on_valid_rows(read_bookings(files, [catalog.DOWNLOAD]), compare, folder, interval)

@@ -81,11 +81,14 @@ def test_a_stopped_write_leaves_the_old_ledger_readable(spark, tmp_path):
     assert values(write_ledger(ledger(spark, booking(purpose="new")), str(tmp_path)), "purpose") == [("new",)]
 
 
-def test_reading_some_months_skips_the_other_folders(spark, tmp_path):
-    write_ledger(ledger(spark, booking("2024-01-31"), booking("2024-02-01"), booking("0001-01-01")), str(tmp_path))
-    some = ledger_table(spark, str(tmp_path)).read([101, 202402])
-    assert values(some, "booking_date") == [(date(1, 1, 1),), (date(2024, 2, 1),)]
-    assert "PartitionFilters: [month" in physical_plan(some)
+@pytest.mark.parametrize("limit, days_in_february", [(2, [1]), (1, [1, 2])])
+def test_a_batch_reads_only_its_months_and_if_small_only_its_keys(spark, tmp_path, monkeypatch, limit, days_in_february):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_HASHES", limit)
+    batch = [booking("0001-01-01"), booking("2024-02-01")]
+    write_ledger(ledger(spark, booking("2024-01-31"), booking("2024-02-02"), *batch), str(tmp_path))
+    near = ledger_table(spark, str(tmp_path)).read_near(ledger(spark, *batch), KEY)
+    assert values(near, "booking_date") == [(date(1, 1, 1),), *((date(2024, 2, day),) for day in days_in_february)]
+    assert "PartitionFilters: [month" in physical_plan(near)
 
 
 def test_upserts_survive_compaction(spark, tmp_path, monkeypatch):
