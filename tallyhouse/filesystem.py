@@ -17,13 +17,16 @@ def mounted_path(spark: SparkSession, path: str) -> str | None:
     return uri.getPath() if uri.getScheme() == "file" else None
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, without hidden ones; none if the folder does not exist."""
+def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted names in a folder that match a glob pattern; none if the folder does not exist."""
+    file_system, path = locate(spark, f"{folder}/{pattern}")
+    return sorted(status.getPath().getName() for status in file_system.globStatus(path))
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
     file_system, path = locate(spark, folder)
-    if not file_system.exists(path):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(path))
-    return sorted(name for name in names if not name.startswith("."))
+    return file_system.getContentSummary(path).getLength()
 
 
 def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:

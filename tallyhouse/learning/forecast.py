@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.bookings import money_sum, or_zero, year_month
 from tallyhouse.operators.columns import with_columns_once
 from tallyhouse.schema import ACCOUNT
-from tallyhouse.scratch import checkpointed
+from tallyhouse.scratch import materialized
 
 # A month counts as at most this many typical months when the seasons are measured.
 MAX_SEASON_RATIO = 3
@@ -32,7 +32,7 @@ def forecast_expenses(bookings: DataFrame, first_month: date, months: int = 3) -
 
     ages = F.sequence(F.lit(1), F.least("history_months", F.lit(12)))
     recent = accounts.withColumn("recent", F.transform(ages, lambda age: or_zero(F.try_element_at("by_age", age))))
-    levels = checkpointed(with_columns_once(recent.drop("by_age"), level=_median(F.col("recent"))))
+    levels = materialized(with_columns_once(recent.drop("by_age"), level=_median(F.col("recent"))))
 
     season = F.get(F.lit(_season_factors(levels)), F.col("ahead") % 12)
     return levels.withColumn("ahead", F.explode(F.lit(list(range(months))))).select(

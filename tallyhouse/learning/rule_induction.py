@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.bookings import match_text
 from tallyhouse.functions.text import letter_runs
 from tallyhouse.operators.matching import with_keyword_hits
-from tallyhouse.scratch import checkpointed
+from tallyhouse.scratch import materialized
 
 MIN_SUPPORT = 2
 MIN_PRECISION = 0.6
@@ -23,12 +23,12 @@ def learn_rules(training: DataFrame) -> DataFrame:
     words. Each booking then votes for the most reliable keyword of its label, which drops keywords
     that add nothing. Rules should be applied in order of falling precision.
     """
-    examples = checkpointed(
+    examples = materialized(
         training.select(
             F.lit(_ALL).alias("sub_account"), "label", match_text().alias("text"), F.isnull("debit").alias("is_credit")
         )
     )
-    scored = checkpointed(_reliable_keywords(examples, _candidates(examples)))
+    scored = materialized(_reliable_keywords(examples, _candidates(examples)))
     own_hits = F.filter("hits", lambda hit: hit["category"] == F.col("label"))
     votes = (
         _with_hits(examples, scored, F.round(-1e6 * F.col("reliability")))

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.bookings import money_sum, or_zero
 from tallyhouse.learning.labels import category_names
 from tallyhouse.schema import ACCOUNT
-from tallyhouse.scratch import checkpointed
+from tallyhouse.scratch import materialized
 
 
 def spending_segments(categorized: DataFrame, segments: int = 8, seed: int = 1) -> DataFrame:
     """Cluster accounts by their category shares with k-means; ``distance`` is to the segment's mean."""
     expenses = categorized.where(F.col("debit") < 0)
-    spending = checkpointed(expenses.groupBy(*ACCOUNT, "category").agg((-F.sum("debit")).alias("spent")))
+    spending = materialized(expenses.groupBy(*ACCOUNT, "category").agg((-F.sum("debit")).alias("spent")))
     categories = category_names(spending, "category")
     accounts = spending.groupBy(*ACCOUNT).agg(
         money_sum("spent").alias("total_spent"),
@@ -27,7 +27,7 @@ def spending_segments(categorized: DataFrame, segments: int = 8, seed: int = 1)
         return accounts.select(*described, F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
 
     shares = F.transform(F.lit(categories), lambda name: or_zero(F.try_element_at("spent", name)) / F.col("total_spent"))
-    profiles = checkpointed(accounts.select(*described, shares.alias("shares")).sortWithinPartitions(*ACCOUNT))
+    profiles = materialized(accounts.select(*described, shares.alias("shares")).sortWithinPartitions(*ACCOUNT))
     points = profiles.withColumn("features", array_to_vector(F.col("shares")))
     assigned = KMeans(k=segments, seed=seed, maxIter=100, predictionCol="segment").fit(points).transform(points)
 

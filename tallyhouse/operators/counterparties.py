@@ -1,7 +1,7 @@
 """Counterparty names that belong together because their bookings share bank details.
 
 Names are linked through the IBAN or creditor ID that they share and never paired with each other,
-so a detail used under a million names costs a million rows. Every pass is checkpointed.
+so a detail used under a million names costs a million rows. Every pass is written to the shared folder.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import join_summary
 from tallyhouse.schema import NO_CATEGORY
-from tallyhouse.scratch import checkpointed
+from tallyhouse.scratch import materialized
 
 _DETAILS = ("iban", "creditor_id")
 
@@ -33,16 +33,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     smallest node of a component gets no row.
     """
     node, root, lowest = F.col("node"), F.col("root"), F.col("lowest")
-    edges = checkpointed(edges.select(node, root).distinct())
+    edges = materialized(edges.select(node, root).distinct())
     while True:
         shortcuts = edges.groupBy(node.alias("root")).agg(F.min(root).alias("lowest"))
-        shortened = checkpointed(
+        shortened = materialized(
             join_summary(edges, shortcuts, ["root"], "left").select(
                 node, F.coalesce(lowest, root).alias("root"), lowest.isNotNull().alias("moved")
             )
         )
         best = shortened.groupBy(node).agg(F.min(root).alias("lowest"))
-        edges = checkpointed(
+        edges = materialized(
             join_summary(shortened, best, ["node"])
             .groupBy(F.when(root == lowest, node).otherwise(root).alias("node"), lowest.alias("root"))
             .agg(F.bool_or(F.col("moved") | (root != lowest)).alias("moved"))
@@ -53,13 +53,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def counterparty_entities(bookings: DataFrame) -> DataFrame:
     """Group the spellings and former names of a payee into an ``entity``, called by its first name."""
-    uses = checkpointed(bookings.where(F.isnotnull("counterparty")).groupBy("counterparty", *_DETAILS).count())
+    uses = materialized(bookings.where(F.isnotnull("counterparty")).groupBy("counterparty", *_DETAILS).count())
     details = _bank_details(uses, ["counterparty"]).withColumnRenamed("counterparty", "node")
     first_names = details.groupBy("detail").agg(F.min("node").alias("root"))
     links = join_summary(details, first_names, ["detail"]).where(F.col("node") != F.col("root"))
     roots = connected_components(links).withColumnRenamed("node", "counterparty")
 
-    names = checkpointed(
+    names = materialized(
         uses.groupBy("counterparty")
         .agg(F.sum("count").alias("bookings"))
         .join(roots, "counterparty", "left")
@@ -85,17 +85,17 @@ def propagate_categories(categorized: DataFrame) -> DataFrame:
     first_offer = F.min("suggested_category").alias("suggested_category")
 
     named = categorized.where(F.isnotnull("counterparty"))
-    bookings = checkpointed(named.select("booking_id", *name, *_DETAILS, "category"))
+    bookings = materialized(named.select("booking_id", *name, *_DETAILS, "category"))
     most_frequent = F.min_by("category", F.struct(-F.col("count"), "category")).alias("suggested_category")
-    reached = checkpointed(bookings.where(~is_open).groupBy(*name, "category").count().groupBy(name).agg(most_frequent))
+    reached = materialized(bookings.where(~is_open).groupBy(*name, "category").count().groupBy(name).agg(most_frequent))
 
     links = _bank_details(bookings, name)
     suggestions = [reached.withColumn("hops", F.lit(0))]
     for hops in count(1):
-        marked = checkpointed(join_summary(links, reached, name, "left"))
+        marked = materialized(join_summary(links, reached, name, "left"))
         offers = marked.where(has_offer).groupBy(detail).agg(first_offer)
         links = marked.where(~has_offer).drop("suggested_category")
-        reached = checkpointed(join_summary(links, offers, detail).groupBy(name).agg(first_offer))
+        reached = materialized(join_summary(links, offers, detail).groupBy(name).agg(first_offer))
         if reached.isEmpty():
             break
         suggestions.append(reached.withColumn("hops", F.lit(hops)))

@@ -9,7 +9,7 @@ from tallyhouse.functions.text import booking_words
 from tallyhouse.operators.categories import categorize, uncategorized
 from tallyhouse.operators.skew import broadcast_if_small, join_summary
 from tallyhouse.schema import NO_CATEGORY
-from tallyhouse.scratch import checkpointed
+from tallyhouse.scratch import materialized
 
 
 def keyword_suggestions(
@@ -54,7 +54,7 @@ def frequent_uncategorized_words(bookings: DataFrame, rules: DataFrame, min_perc
 
     Tasks add up their own words before the shuffle, which makes exact counts as cheap as a sketch.
     """
-    counts = checkpointed(_word_counts(_uncategorized_word_sets(bookings, rules)))
+    counts = materialized(_word_counts(_uncategorized_word_sets(bookings, rules)))
     totals = counts.where(F.isnull("word")).select("sub_account", F.col("bookings").alias("uncategorized"))
     words = join_summary(counts.where(F.isnotnull("word")), broadcast_if_small(totals), ["sub_account"])
     return words.where(F.col("bookings") * 100 >= F.col("uncategorized") * min_percent)
@@ -71,7 +71,7 @@ def greedy_keyword_cover(bookings: DataFrame, rules: DataFrame, picks: int = 10)
     gain = F.when(F.isnotnull("word"), F.col("bookings"))
     chosen = []
     for pick in range(1, picks + 1):
-        remaining = checkpointed(remaining)
+        remaining = materialized(remaining)
         best = broadcast_if_small(
             _word_counts(remaining)
             .groupBy("sub_account")

@@ -18,7 +18,7 @@ from tallyhouse.operators.merge import (
     distinct_bookings,
     reconcile_merge,
 )
-from tallyhouse.operators.skew import join_summary
+from tallyhouse.operators.skew import group_by_wide_key, join_summary
 from tallyhouse.schema import ACCOUNT, ACCOUNT_AND_KEY, CELL, DOWNLOAD, DOWNLOAD_LINE, MONEY_SUM, NON_KEY
 
 
@@ -56,9 +56,10 @@ def download_overlap(ledger: DataFrame, downloads: DataFrame) -> DataFrame:
 
     ``backfilled`` counts added rows dated before the account's latest ledger booking.
     """
+    combined = append_bookings(ledger, downloads)
     # Ledger rows have no download time, and null sorts first.
     place = F.struct(F.when(F.col("is_new"), F.col("downloaded_at")).alias("downloaded_at"), "line_no")
-    firsts = append_bookings(ledger, downloads).groupBy(*ACCOUNT_AND_KEY).agg(F.min(place).alias("first_copy"))
+    firsts = group_by_wide_key(combined, ACCOUNT_AND_KEY).agg(F.min(place).alias("first_copy"))
     unknown = firsts.where(F.isnotnull("first_copy.downloaded_at"))
     origin = (
         F.when(F.isnull("first_copy"), "in_ledger")
@@ -105,7 +106,7 @@ def field_conflicts(ledger: DataFrame, downloads: DataFrame) -> DataFrame:
     combined = append_bookings(ledger, downloads)
     details = F.struct(*NON_KEY)
     contested = (
-        combined.groupBy(*ACCOUNT_AND_KEY)
+        group_by_wide_key(combined, ACCOUNT_AND_KEY)
         .agg(
             F.min_by(details, F.struct(*arrival_order(combined))).alias("kept"),
             (F.min(details) != F.max(details)).alias("copies_differ"),
@@ -137,7 +138,7 @@ def reworded_duplicates(ledger: DataFrame, downloads: DataFrame) -> DataFrame:
     alike = (*ACCOUNT, "booking_date", "debit", "credit", "folded_name", "folded_purpose")
     arrival = F.struct(*arrival_order(combined))
     repeated = (
-        kept.groupBy(*alike)
+        group_by_wide_key(kept, alike)
         .agg(F.min(F.struct(arrival.alias("arrival"), "purpose")).alias("original"), F.count("*").alias("wordings"))
         .where(F.col("wordings") > 1)
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import fold_name, substrings
 from tallyhouse.operators.columns import with_columns_once
 from tallyhouse.operators.skew import join_summary
-from tallyhouse.scratch import checkpointed
+from tallyhouse.scratch import materialized
 
 CROWDED_BUCKET = 64
 MAX_SHARED_PREFIX = 4
@@ -68,13 +68,13 @@ def _bucket_members(names: DataFrame, min_percent: int) -> DataFrame:
     settled = []
     for depth in range(MAX_SHARED_PREFIX):
         # Past its last trigram a name yields null, which very short names then have in common.
-        entries = checkpointed(
+        entries = materialized(
             crowded.withColumn("skipped", F.explode(F.sequence("skipped", may_skip)))
             .withColumn("bucket", F.xxhash64("bucket", F.get("grams", F.col("skipped") + depth)))
             .drop("bucket_size")
         )
         sizes = entries.groupBy("bucket").agg(F.count("*").alias("bucket_size")).where(F.col("bucket_size") > 1)
-        sized = checkpointed(join_summary(entries, sizes, ["bucket"]))
+        sized = materialized(join_summary(entries, sizes, ["bucket"]))
         settled.append(sized.where(F.col("bucket_size") <= CROWDED_BUCKET))
         crowded = sized.where(F.col("bucket_size") > CROWDED_BUCKET)
         if crowded.isEmpty():

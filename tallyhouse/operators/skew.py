@@ -2,14 +2,16 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.scratch import checkpointed
+from tallyhouse.filesystem import folder_bytes
+from tallyhouse.functions.bookings import or_zero
+from tallyhouse.scratch import materialized, scratch_folder, store_in
 
 HOT_GROUP_ROWS = 250_000
 MAX_HOT_GROUPS = 10_000
-MAX_BROADCAST_BYTES = 16 * 2**20
+MAX_BROADCAST_BYTES = 4 * 2**20
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -18,6 +20,14 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
 
 
+def group_by_wide_key(rows: DataFrame, key: Sequence[str]) -> GroupedData:
+    """Group by many columns, for aggregates over text. The result has an extra ``key_hash`` column.
+
+    Spark sorts for such aggregates. With a hash in front, one number decides nearly every comparison.
+    """
+    return rows.groupBy(F.xxhash64(*key).alias("key_hash"), *key)
+
+
 def keep_first(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each group by ``order``, nulls first.
 
@@ -27,7 +37,7 @@ def keep_first(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> D
     if not order and not rest:
         return rows.distinct()
     first = F.min(F.struct(*order, *rest)).alias("first_row")
-    return rows.groupBy(*group).agg(first).select(*group, "first_row.*").select(*rows.columns)
+    return group_by_wide_key(rows, group).agg(first).select(*group, "first_row.*").select(*rows.columns)
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -42,10 +52,10 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: st
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Checkpoint a join side and measure it. It is broadcast if it is small, and else shuffled."""
-    stored = checkpointed(rows)
-    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
+    """Write a join side as a table and measure it. It is broadcast if it is small, and else shuffled."""
+    folder = scratch_folder(rows.sparkSession, "join-side")
+    stored = store_in(rows, folder)
+    return F.broadcast(stored) if folder_bytes(rows.sparkSession, folder) <= MAX_BROADCAST_BYTES else stored
 
 
 def in_hot_group(rows: DataFrame, group: Sequence[str]) -> Column | None:
@@ -69,25 +79,29 @@ def with_running_sums(
     summed in parallel and then raised by the totals of the ranges before them.
     """
 
-    def running(within: Sequence[str]) -> dict[str, Column]:
-        so_far = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        return {name: F.sum(value).over(so_far) for name, value in sums.items()}
+    def summed(part: DataFrame, within: Sequence[str]) -> DataFrame:
+        so_far = Window.partitionBy("key_hash", *within).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        running = {name: F.sum(value).over(so_far) for name, value in sums.items()}
+        return part.withColumn("key_hash", F.xxhash64(*within)).withColumns(running).drop("key_hash")
 
     is_hot = in_hot_group(rows, group)
     if is_hot is None:
-        return rows.withColumns(running(group))
+        return summed(rows, group)
+    small = summed(rows.where(~is_hot), group)
 
-    # Range bounds come from a sample, so the checkpoint fixes them for the two readers below.
+    # Range bounds come from a sample, so they are written down for the two readers below.
     stretch = (*group, "stretch")
     ranged = rows.where(is_hot).repartitionByRange(*group, *order)
-    hot = checkpointed(ranged.withColumn("stretch", F.spark_partition_id()))
+    hot = materialized(ranged.withColumn("stretch", F.spark_partition_id()))
+
     earlier = Window.partitionBy(*group).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.struct(*(or_zero(F.sum(name).over(earlier)).alias(name) for name in sums))
     totals = hot.groupBy(*stretch).agg(*(F.sum(value).alias(name) for name, value in sums.items()))
-    offsets = totals.select(*stretch, F.struct(*(F.sum(name).over(earlier).alias(name) for name in sums)).alias("before"))
-    summed = join_summary(hot.withColumns(running(stretch)), broadcast_if_small(offsets), stretch)
-    raised = summed.withColumns({name: F.col(name) + F.coalesce(f"before.{name}", F.lit(0)) for name in sums})
-    small = rows.where(~is_hot).withColumns(running(group))
-    return small.unionByName(raised.select(*(F.col(field.name).cast(field.dataType) for field in small.schema)))
+    offsets = broadcast_if_small(totals.select(*stretch, before.alias("before")))
+
+    raised = {name: (F.col(name) + F.col("before")[name]).cast(small.schema[name].dataType) for name in sums}
+    large = join_summary(summed(hot, stretch), offsets, stretch).withColumns(raised)
+    return small.unionByName(large.drop("stretch", "before"))
 
 
 def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:

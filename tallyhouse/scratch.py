@@ -16,7 +16,8 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    return tempfile.mkdtemp(prefix="tallyhouse-")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -24,25 +25,28 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared checkpoint folder and forget how they were made."""
-    spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(_shared_root(spark))
-    return rows.checkpoint()
+def store_in(rows: DataFrame, folder: str) -> DataFrame:
+    """Write ``rows`` to a new folder and return them as a plain scan of it."""
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-@contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``rows`` once into a temporary table, from which several steps read just what they need.
+def materialized(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a table in the shared folder, which cuts their lineage.
 
-    The table gets a new folder of its own, which is removed when the block ends.
+    A table also has a true size. ``DataFrame.checkpoint`` keeps the estimate, which the joins of a
+    loop multiply in every pass until planning stalls.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "staged")
-    rows.write.parquet(folder)
+    return store_in(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialized``, for rows that only this block needs. The table's own new folder is then removed."""
+    folder = scratch_folder(rows.sparkSession, "staged")
+    table = store_in(rows, folder)
     try:
-        yield spark.read.schema(rows.schema).parquet(folder)
+        yield table
     finally:
-        file_system, path = locate(spark, folder)
+        file_system, path = locate(rows.sparkSession, folder)
         file_system.delete(path, True)

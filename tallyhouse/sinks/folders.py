@@ -35,7 +35,7 @@ class VersionedFolder:
 
     def versions(self) -> list[str]:
         """The published versions, oldest first."""
-        return list_names(self.spark, f"{self.path}/_published")
+        return list_names(self.spark, f"{self.path}/_published", "[0-9]*")
 
     def location(self, version: str) -> str:
         """The folder that holds a version's files."""

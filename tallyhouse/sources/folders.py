@@ -3,6 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.filesystem import list_names
+from tallyhouse.sources.rule_files import FILE_GLOB
+from tallyhouse.sources.tables import ANY_FILE_AGE, empty_table
+
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _STATEMENTS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 
@@ -16,14 +20,19 @@ def read_statement_folder(spark: SparkSession, folder: str) -> DataFrame:
 def stream_statement_folder(spark: SparkSession, folder: str, batch_files: int = 100_000) -> DataFrame:
     """Like ``read_statement_folder``, but as a stream that delivers each file once."""
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE)
-    files = reader.options(**_STATEMENTS, maxFilesPerTrigger=batch_files).load(folder)
+    files = reader.options(**_STATEMENTS, **ANY_FILE_AGE, maxFilesPerTrigger=batch_files).load(folder)
     return files.select(F.col("path").alias("file_path"), "content")
 
 
 def read_rule_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name`` and ``content`` of the JSON files directly in a folder; null if not UTF-8."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(folder)
-    return files.select(
+    """``file_name`` and ``content`` of the rule files directly in a folder; null if empty or not UTF-8."""
+    # At most a hundred names. They are listed apart from the scan, which would skip an emptied file.
+    names = list_names(spark, folder, FILE_GLOB)
+    if not names:
+        return empty_table(spark, "rule_files")
+    files = spark.read.format("binaryFile").load([f"{folder}/{name}" for name in names])
+    contents = files.select(
         F.substring_index("path", "/", -1).alias("file_name"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
     )
+    return spark.range(1).select(F.explode(F.lit(names)).alias("file_name")).join(contents, "file_name", "left")

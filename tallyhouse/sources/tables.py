@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.schema import ACCOUNT_TYPES, BOOKING_COLUMNS, BOOKING_TYPES, MONEY, ddl
 
+# A file stream would otherwise skip a file that lands with a timestamp over a week old.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 _FILES = {"file_path": "string", "modified_at": "timestamp_ntz", "content": "binary"}
 _RULES = {
     "sub_account": "string",
@@ -50,7 +53,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
     """Follow one table as files are added to it, in batches of about ``batch_bytes``."""
     # A file stream takes a plain path for a folder; as a pattern, the path may also be one file.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(ddl(TABLES[name])).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    reader = spark.readStream.schema(ddl(TABLES[name])).options(**ANY_FILE_AGE, maxBytesPerTrigger=batch_bytes)
+    return reader.parquet(pattern)
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:

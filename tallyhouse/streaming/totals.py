@@ -15,7 +15,7 @@ from tallyhouse.operators.statement_audit import latest_download_first
 from tallyhouse.operators.totals import daily_totals, monthly_totals
 from tallyhouse.plans.consolidation import add_missing
 from tallyhouse.schema import ACCOUNT, ACCOUNT_AND_KEY, ACCOUNT_TYPES, CELL, DOWNLOAD, MONEY, MONEY_SUM
-from tallyhouse.scratch import checkpointed
+from tallyhouse.scratch import materialized
 from tallyhouse.sinks.tables import LEDGER_TYPES, StoredTable
 from tallyhouse.sources import catalog
 from tallyhouse.sources.statements import read_bookings
@@ -24,7 +24,7 @@ from tallyhouse.streaming.batches import start, start_on_valid_rows
 
 def _fold_in(table: StoredTable, additions: DataFrame, aggregates: Sequence[Column], label: str) -> None:
     """Combine a batch's partial results with the stored rows of the same keys, and upsert those."""
-    additions = checkpointed(additions.withColumn("touched", F.lit(True)))
+    additions = materialized(additions.withColumn("touched", F.lit(True)))
     both = additions.unionByName(table.read_near(additions, table.key), allowMissingColumns=True)
     combined = both.groupBy(*table.key).agg(*aggregates, F.max("touched").alias("touched"))
     table.write_change(combined.where("touched"), label)

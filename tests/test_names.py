@@ -46,6 +46,12 @@ def test_the_nearest_source_wins_and_a_tie_goes_to_the_first_category(spark):
     assert set(values(suggested, "counterparty", "suggested_category", "hops")) == expected
 
 
+def test_a_category_travels_any_number_of_hops(spark):
+    bookings = ledger(spark, *chain(["Zoo", *(f"name {no:02}" for no in range(1, 26))]))
+    suggested = propagate_categories(categorize(bookings, rules(spark, {"Z": ["Zoo"]})))
+    assert set(values(suggested, "counterparty", "hops")) == {(f"name {no:02}", no) for no in range(1, 26)}
+
+
 def test_propagation_equals_a_breadth_first_search(spark, data_dir):
     rows = [row for row in labelled_rows(data_dir) if row["counterparty"] is not None]
     details, users, categories = defaultdict(set), defaultdict(set), defaultdict(Counter)

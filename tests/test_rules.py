@@ -12,6 +12,7 @@ from tallyhouse.functions.text import fold_spelling
 from tallyhouse.operators import matching
 from tallyhouse.operators.categories import categorize, label_bookings, resolve_rules, with_match_text
 from tallyhouse.operators.matching import with_keyword_hits
+from tallyhouse.sources.folders import read_rule_folder
 from tallyhouse.sources.rule_files import parse_rule_files, read_rules
 from tallyhouse.sources.tables import read_table
 from tests.support import bag, booking, ledger, physical_plan, rules, table, values
@@ -46,6 +47,15 @@ def test_rule_files_must_be_strict_json_of_the_right_shape(spark):
     assert [status for _, status in values(parsed, "file_name", "status")] == [*statuses.values(), "ignored"]
 
 
+def test_an_emptied_or_misencoded_file_is_broken_and_not_missing(spark, tmp_path):
+    assert read_rule_folder(spark, str(tmp_path)).isEmpty()
+    contents = {"00": b"{}", "01": b"", "02": '{"Ä": {"Stichworte": []}}'.encode("latin-1")}
+    for sub_account, content in contents.items():
+        (tmp_path / f"KatMap{sub_account}.json").write_bytes(content)
+    parsed = parse_rule_files(read_rule_folder(spark, str(tmp_path)))
+    assert values(parsed, "sub_account", "status") == [("00", "ok"), ("01", "bad_json"), ("02", "bad_json")]
+
+
 def test_written_order_is_priority_and_a_repeat_keeps_its_first_place(spark):
     content = """{"Z": {"Stichworte": ["old"]}, "\\u00c4": {"Stichworte": [" a", "", " a"], "Einnahme": 1},
                   "Z": {"Stichworte": ["new"], "Einnahme": true}}"""

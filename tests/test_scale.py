@@ -49,8 +49,8 @@ def test_joining_a_summary_lets_spark_split_a_hot_key(spark, configure):
 
 def test_only_a_measured_small_side_is_broadcast(spark, monkeypatch, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 500)
-    plans = [physical_plan(spark.range(9).join(skew.broadcast_if_small(spark.range(n)), "id")) for n in (5, 500)]
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 20_000)
+    plans = [physical_plan(spark.range(9).join(skew.broadcast_if_small(spark.range(n)), "id")) for n in (5, 50_000)]
     assert ["Broadcast" in plan for plan in plans] == [True, False]
 
 

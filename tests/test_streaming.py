@@ -1,5 +1,6 @@
 """Streams end with the batch result for any batching, also when they are stopped in between."""
 
+import os
 import random
 from datetime import datetime
 
@@ -70,14 +71,16 @@ def test_ingest_stores_each_booking_and_each_reject_once(spark, awkward_dir, fee
     assert bag(rejected.collect()) == bag(stated_result(awkward_dir, "quarantine_rejected_lines"))
 
 
-def test_an_inbox_may_repeat_a_file_and_back_fill_old_bookings(spark, tmp_path):
+def test_an_inbox_may_repeat_a_file_and_deliver_old_files_with_old_bookings(spark, tmp_path):
     deliveries = {
         "first": download_file(line(customer_ref="first")),
         "resent": download_file(line(customer_ref="resent"), line(booking_date="1.1.1999", customer_ref="old")),
     }
-    for name, content in deliveries.items():
-        (tmp_path / "inbox" / name).mkdir(parents=True)
-        (tmp_path / "inbox" / name / DOWNLOAD_NAME).write_bytes(content)
+    for years_old, (name, content) in enumerate(deliveries.items()):
+        path = tmp_path / "inbox" / name / DOWNLOAD_NAME
+        path.parent.mkdir(parents=True)
+        path.write_bytes(content)
+        os.utime(path, (0, datetime(2024 - years_old, 3, 1).timestamp()))
         main(["ingest", f"{tmp_path}/inbox", f"{tmp_path}/job"])
     stored = ledger.ingested_ledger(spark, f"{tmp_path}/job").read()
     time = datetime(2024, 3, 1, 8)
