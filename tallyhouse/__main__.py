@@ -1,11 +1,12 @@
-"""Command line: ``tallyhouse run`` for the whole job, ``tallyhouse ingest`` to follow an inbox."""
+"""The ``tallyhouse`` command: jobs on a folder of statement files."""
 
 import argparse
 from collections.abc import Sequence
 
+from tallyhouse.plans.consolidation import consolidate_files
 from tallyhouse.plans.statement_run import run_statements
 from tallyhouse.session import build_session
-from tallyhouse.sources.folders import stream_statement_folder
+from tallyhouse.sources.folders import read_statement_folder, stream_statement_folder
 from tallyhouse.streaming.ledger import ingest_stream
 
 
@@ -17,6 +18,11 @@ def _run(options: argparse.Namespace) -> None:
     run_statements(spark, options.input_folder, options.output_folder, opening, default_rules)
 
 
+def _merge(options: argparse.Namespace) -> None:
+    files = read_statement_folder(build_session(), options.input_folder)
+    consolidate_files(files, options.output_folder, None if options.strict else f"{options.output_folder}/quarantine")
+
+
 def _ingest(options: argparse.Namespace) -> None:
     files = stream_statement_folder(build_session(), options.input_folder)
     ingest_stream(files, options.output_folder, options.every).awaitTermination()
@@ -34,6 +40,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     run.add_argument("--opening-balances", metavar="PARQUET", help="each account's balance before its first booking")
     run.add_argument("--default-rules", metavar="PARQUET", help="rules for sub-accounts without a rule file")
     run.set_defaults(job=_run)
+    merge = commands.add_parser("merge", parents=[folders], help="only merge, and write new history files")
+    merge.add_argument("--strict", action="store_true", help="fail on a bad line instead of setting it aside")
+    merge.set_defaults(job=_merge)
     ingest = commands.add_parser("ingest", parents=[folders], help="add newly landed files to a stored ledger")
     ingest.add_argument("--every", metavar="INTERVAL", help="keep running and look for files this often: '10 minutes'")
     ingest.set_defaults(job=_ingest)

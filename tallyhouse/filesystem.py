@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on whatever file system a path names."""
 
+from collections.abc import Iterator
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -17,10 +19,10 @@ def mounted_path(spark: SparkSession, path: str) -> str | None:
     return uri.getPath() if uri.getScheme() == "file" else None
 
 
-def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The sorted names in a folder that match a glob pattern; none if the folder does not exist."""
+def names_descending(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The names in a folder that match a glob pattern, last first; none if the folder does not exist."""
     file_system, path = locate(spark, f"{folder}/{pattern}")
-    return sorted(status.getPath().getName() for status in file_system.globStatus(path))
+    return (status.getPath().getName() for status in reversed(file_system.globStatus(path)))
 
 
 def folder_bytes(spark: SparkSession, folder: str) -> int:

@@ -26,12 +26,17 @@ def substrings(text: Column, length: int) -> Column:
     return F.when(F.length(text) >= length, F.array_distinct(pieces)).otherwise(F.array())
 
 
-def fold_spelling(text: Column) -> Column:
-    """Lower case, umlauts spelled out, and each run of spaces and no-break spaces as one space."""
-    folded = F.lower(text)
+def spell_out(text: Column) -> Column:
+    """Lower case with the umlauts spelled out."""
+    spelled = F.lower(text)
     for letter, spelling in UMLAUT_SPELLINGS.items():
-        folded = F.replace(folded, F.lit(letter), F.lit(spelling))
-    return F.regexp_replace(folded, r"[ \xA0]+", " ")
+        spelled = F.replace(spelled, F.lit(letter), F.lit(spelling))
+    return spelled
+
+
+def fold_spelling(text: Column) -> Column:
+    """``spell_out``, with each run of spaces and no-break spaces as one space."""
+    return F.regexp_replace(spell_out(text), r"[ \xA0]+", " ")
 
 
 def fold_to_alphanumerics(text: Column | str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.bookings import direction
-from tallyhouse.functions.text import fold_spelling, letter_runs
+from tallyhouse.functions.text import letter_runs, spell_out
 from tallyhouse.learning.labels import category_names
 from tallyhouse.scratch import staged
 
@@ -24,7 +24,7 @@ SMOOTHING = 0.03
 
 def _tokens() -> Column:
     """The words of a booking, its payee's IBAN, and its kind, alone and on its sub-account."""
-    words = letter_runs(fold_spelling(F.concat_ws(" ", "counterparty", "purpose")), 2)
+    words = letter_runs(spell_out(F.concat_ws(" ", "counterparty", "purpose")), 2)
     kind = F.concat_ws(":", direction(), "booking_type")
     facts = F.array(kind, F.concat_ws(":", kind, "sub_account"), F.concat(F.lit("iban:"), "iban"))
     return F.concat(words, F.array_compact(facts))
@@ -47,8 +47,7 @@ def train_classifier(training: DataFrame) -> PipelineModel | None:
 def predict_categories(bookings: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Add ``predicted_category`` and its probability as ``confidence``; both null without a model."""
     if model is None:
-        nothing = F.lit(None)
-        return bookings.withColumns({"predicted_category": nothing.cast("string"), "confidence": nothing.cast("double")})
+        return bookings.selectExpr("*", "string(NULL) AS predicted_category", "double(NULL) AS confidence")
     scored = model.transform(bookings.withColumn("tokens", _tokens()))
     confidence = F.array_max(vector_to_array(F.col("probability")))
     return scored.select(*bookings.columns, "predicted_category", confidence.alias("confidence"))

@@ -26,7 +26,8 @@ def forecast_expenses(bookings: DataFrame, first_month: date, months: int = 3) -
     """
     start = F.lit(first_month.replace(day=1))
     age = F.months_between(start, F.trunc("booking_date", "month")).cast("int").alias("age")
-    spent = bookings.where(F.col("booking_date") < start).groupBy(*ACCOUNT, age).agg((-money_sum("debit")).alias("spent"))
+    past = bookings.where(F.col("booking_date") < start)
+    spent = past.groupBy(*ACCOUNT, age).agg((-money_sum("debit")).alias("spent"))
     by_age = F.map_from_entries(F.collect_list(F.when(F.col("age") <= 12, F.struct("age", "spent"))))
     accounts = spent.groupBy(*ACCOUNT).agg(F.max("age").alias("history_months"), by_age.alias("by_age"))
 

@@ -26,7 +26,8 @@ def spending_segments(categorized: DataFrame, segments: int = 8, seed: int = 1)
     if not categories:
         return accounts.select(*described, F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
 
-    shares = F.transform(F.lit(categories), lambda name: or_zero(F.try_element_at("spent", name)) / F.col("total_spent"))
+    total = F.col("total_spent")
+    shares = F.transform(F.lit(categories), lambda name: or_zero(F.try_element_at("spent", name)) / total)
     profiles = materialized(accounts.select(*described, shares.alias("shares")).sortWithinPartitions(*ACCOUNT))
     points = profiles.withColumn("features", array_to_vector(F.col("shares")))
     assigned = KMeans(k=segments, seed=seed, maxIter=100, predictionCol="segment").fit(points).transform(points)

@@ -10,9 +10,8 @@ from tallyhouse.schema import AMOUNT_COLUMNS, BOOKING_COLUMNS, DATE_COLUMNS, DOW
 
 def empty_as_null(raw: DataFrame) -> DataFrame:
     """Make empty booking fields null. Any other text, such as ``NA`` or a space, stays as it is."""
-    return raw.selectExpr(
-        *(f"IF({name} = '', NULL, {name}) AS {name}" if name in BOOKING_COLUMNS else f"`{name}`" for name in raw.columns)
-    )
+    fields = {name: f"IF({name} = '', NULL, {name}) AS {name}" for name in BOOKING_COLUMNS}
+    return raw.selectExpr(*(fields.get(name, f"`{name}`") for name in raw.columns))
 
 
 def type_bookings(raw: DataFrame, banks: Banks = HOME_BANK, original: Column | None = None) -> DataFrame:

@@ -24,7 +24,15 @@ MAX_SHIPPED_KEYWORD_BYTES = 512
 
 _ANCHOR_LENGTHS = (1, 2, 4, 8)
 
-_HIT = ("priority", "position", "keyword", "category", "is_income")
+_HIT = pa.struct(
+    {
+        "priority": pa.int32(),
+        "position": pa.int32(),
+        "keyword": pa.string(),
+        "category": pa.string(),
+        "is_income": pa.bool_(),
+    }
+)
 _HITS_TYPE = "array<struct<priority: int, position: int, keyword: string, category: string, is_income: boolean>>"
 
 
@@ -64,7 +72,7 @@ def _fetch_if_small(keywords: DataFrame) -> list[dict] | None:
 
 
 def _hits_by_automaton(entries: list[dict], text: Column) -> Column:
-    hits = pa.array([{name: entry[name] for name in _HIT} for entry in entries])
+    hits = pa.array(entries, _HIT)
     numbers_by_pattern: dict[str, dict[str, list[int]]] = {}
     for number, entry in enumerate(entries):
         numbers_by_pattern.setdefault(entry["sub_account"], {}).setdefault(entry["pattern"], []).append(number)
@@ -113,7 +121,7 @@ def _with_hits_by_join(rows: DataFrame, keywords: DataFrame, text: Column) -> Da
         join_summary(candidates, texts, text_key)
         .where(F.contains("text", "pattern"))
         .groupBy(*text_key)
-        .agg(F.sort_array(F.collect_list(F.struct(*_HIT))).alias("hits"))
+        .agg(F.sort_array(F.collect_list(F.struct(*_HIT.names))).alias("hits"))
     )
     joined = join_summary(digested, found, text_key, "left").drop("text_digest")
     return joined.withColumn("hits", F.coalesce("hits", F.array().cast(_HITS_TYPE)))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import fold_name, substrings
 from tallyhouse.operators.columns import with_columns_once
-from tallyhouse.operators.skew import join_summary
+from tallyhouse.operators.skew import broadcast_if_small, join_summary, task_count
 from tallyhouse.scratch import materialized
 
 CROWDED_BUCKET = 64
@@ -52,13 +52,16 @@ def similar_names(bookings: DataFrame, min_percent: int = 80) -> DataFrame:
 
 def _rarest_first(bookings: DataFrame) -> DataFrame:
     """Each folded ``name`` with its trigrams as numbers, ordered by how few names have them."""
-    names = bookings.select("counterparty").distinct().select(fold_name("counterparty").alias("name")).distinct()
-    trigrams = names.select("name", F.explode(substrings(F.col("name"), 3)).alias("trigram"))
+    spellings = bookings.select("counterparty").distinct()
+    # Names are few bytes and much work, so their tasks must not be merged by size.
+    names = spellings.select(fold_name("counterparty").alias("name")).repartition(task_count(bookings), "name")
+    trigrams = names.distinct().select("name", F.explode(substrings(F.col("name"), 3)).alias("trigram"))
     # A code point has 21 bits, so three of them fit one number without collisions.
     points = (F.shiftleft(F.ascii(F.substring("trigram", i + 1, 1)).cast("bigint"), 21 * i) for i in range(3))
-    grams = trigrams.select("name", sum(points).alias("gram"))
+    grams = materialized(trigrams.select("name", sum(points).alias("gram")))
     ordered = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
-    return join_summary(grams, grams.groupBy("gram").count(), ["gram"]).groupBy("name").agg(ordered.alias("grams"))
+    counted = join_summary(grams, broadcast_if_small(grams.groupBy("gram").count()), ["gram"])
+    return counted.groupBy("name").agg(ordered.alias("grams"))
 
 
 def _bucket_members(names: DataFrame, min_percent: int) -> DataFrame:

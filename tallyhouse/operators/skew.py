@@ -14,10 +14,9 @@ MAX_HOT_GROUPS = 10_000
 MAX_BROADCAST_BYTES = 4 * 2**20
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores if it has fewer splits. A large scan is left as it is."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+def task_count(rows: DataFrame) -> int:
+    """The configured width of a shuffle. Asking for it by number keeps Spark from merging small tasks."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def group_by_wide_key(rows: DataFrame, key: Sequence[str]) -> GroupedData:

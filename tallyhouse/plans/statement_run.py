@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.balances import closing_balance
 from tallyhouse.operators.categories import label_bookings, replace_rules
 from tallyhouse.operators.skew import broadcast_if_small
-from tallyhouse.operators.totals import control_totals, daily_totals, monthly_totals
+from tallyhouse.operators.totals import control_totals, daily_totals
+from tallyhouse.plans.concurrency import run_together
 from tallyhouse.plans.consolidation import merge_lines, write_file_checks
-from tallyhouse.plans.reporting import load_rule_files
+from tallyhouse.plans.reporting import load_rule_files, write_monthly_reports
 from tallyhouse.schema import ACCOUNT, CELL
 from tallyhouse.scratch import staged
-from tallyhouse.sinks.csv_exports import export_categorized, export_listing, export_pivot
+from tallyhouse.sinks.csv_exports import export_categorized, export_listing
 from tallyhouse.sinks.quarantine import set_aside
 from tallyhouse.sinks.tables import write_table
 from tallyhouse.sources.folders import read_rule_folder, read_statement_folder
@@ -50,21 +51,42 @@ def process_statements(
     - ``categorized`` and ``pivot``: one CSV per account;
     - ``quarantine`` and ``broken_rule_files``: what needs repair.
     """
-    out = output_folder.rstrip("/")
+    spark, out = files.sparkSession, output_folder.rstrip("/")
+    ledger, parsed_rule_files = run_together(
+        spark, lambda: _merge_and_verify(files, out), lambda: load_rule_files(rule_files, out)
+    )
+    balances, monthly = run_together(
+        spark,
+        lambda: _write_balances(ledger, opening, out),
+        lambda: _write_category_reports(ledger, parsed_rule_files, default_rules, out),
+    )
+    return monthly.join(balances, list(ACCOUNT)).select(*CELL, "amount", "closing_balance")
+
+
+def _merge_and_verify(files: DataFrame, out: str) -> DataFrame:
     with staged(read_bookings(files)) as lines:
-        set_aside(lines, f"{out}/quarantine/lines")
-        write_file_checks(files, lines, out)
-        ledger = merge_lines(lines, f"{out}/ledger")
+        ledger, _, _ = run_together(
+            files.sparkSession,
+            lambda: merge_lines(lines, f"{out}/ledger"),
+            lambda: set_aside(lines, f"{out}/quarantine/lines"),
+            lambda: write_file_checks(files, lines, out),
+        )
+    return ledger
 
+
+def _write_balances(ledger: DataFrame, opening: DataFrame, out: str) -> DataFrame:
     write_table(control_totals(ledger), f"{out}/ledger_totals")
     export_listing(daily_totals(ledger), f"{out}/ledger_daily_totals")
-    balances = write_table(closing_balance(ledger, opening), f"{out}/balances")
+    return write_table(closing_balance(ledger, opening), f"{out}/balances")
 
-    parsed = load_rule_files(rule_files, out)
-    rules = replace_rules(default_rules, rules_of(parsed), sound_files(parsed))
-    on_hold = broadcast_if_small(broken_files(parsed).select("sub_account"))
-    with staged(label_bookings(ledger.join(on_hold, "sub_account", "left_anti"), rules)) as labelled:
-        export_categorized(labelled, f"{out}/categorized", f"{out}/quarantine/categorized")
-        monthly = write_table(monthly_totals(labelled), f"{out}/monthly_totals")
-    export_pivot(monthly, f"{out}/pivot", f"{out}/quarantine/pivot")
-    return monthly.join(balances, list(ACCOUNT)).select(*CELL, "amount", "closing_balance")
+
+def _write_category_reports(ledger: DataFrame, rule_files: DataFrame, default_rules: DataFrame, out: str) -> DataFrame:
+    rules = replace_rules(default_rules, rules_of(rule_files), sound_files(rule_files))
+    on_hold = broadcast_if_small(broken_files(rule_files).select("sub_account"))
+    labelled = label_bookings(ledger.join(on_hold, "sub_account", "left_anti"), rules)
+    monthly, _ = run_together(
+        ledger.sparkSession,
+        lambda: write_monthly_reports(labelled, out),
+        lambda: export_categorized(labelled, f"{out}/categorized", f"{out}/quarantine/categorized"),
+    )
+    return monthly

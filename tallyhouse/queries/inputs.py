@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.categories import label_bookings
 from tallyhouse.operators.conversion import type_bookings, valid_rows
-from tallyhouse.operators.skew import spread
 from tallyhouse.operators.totals import monthly_totals
-from tallyhouse.sources.tables import read_table, stream_table
+from tallyhouse.sources.tables import read_file_table, read_table, stream_table
 
 
 @dataclass(frozen=True)
@@ -34,9 +33,9 @@ class Inputs:
         """The valid downloaded rows, typed. A download that was delivered twice is in here twice."""
         return valid_rows(type_bookings(self.table("download_rows")))
 
-    def files(self) -> DataFrame:
-        """The home bank's statement files. They compress so well that one split is much work."""
-        return spread(self.table("statement_files"))
+    def files(self, name: str = "statement_files") -> DataFrame:
+        """Statement files, by default those of the home bank."""
+        return read_file_table(self.spark, self.data_dir, name)
 
     def rules(self) -> DataFrame:
         """The keyword rules in force."""

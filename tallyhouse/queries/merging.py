@@ -7,7 +7,7 @@ from tallyhouse.operators import conversion, merge, merge_audit, totals
 from tallyhouse.plans import consolidation
 from tallyhouse.queries.inputs import Inputs
 from tallyhouse.schema import ACCOUNT, BOOKING_COLUMNS, DOWNLOAD_LINE
-from tallyhouse.scratch import scratch_folder
+from tallyhouse.scratch import materialized, scratch_folder
 
 _ORIGIN = ("booking_id", "downloaded_at", "line_no")
 
@@ -54,7 +54,7 @@ def incremental_ledger_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def consolidate_keeping_twins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge ledger and downloads without collapsing equal payments that were listed together."""
     data = Inputs(spark, data_dir)
-    merged = merge.consolidate_keeping_twins(data.ledger(), data.downloads().distinct())
+    merged = merge.consolidate_keeping_twins(data.ledger(), materialized(data.downloads().distinct()))
     return merged.select(*ACCOUNT, *BOOKING_COLUMNS, "occurrence", *_ORIGIN)
 
 

@@ -1,5 +1,6 @@
 WITH totals AS (
-    SELECT branch, account_no, sub_account, coalesce(nullif(upper(trim(currency, ' ')), ''), 'unknown') AS currency_code,
+    SELECT branch, account_no, sub_account,
+        coalesce(nullif(upper(trim(currency, ' ')), ''), 'unknown') AS currency_code,
         count(*) AS bookings,
         coalesce(sum(debit), 0)::DECIMAL(28, 2) AS debit_sum, coalesce(sum(credit), 0)::DECIMAL(28, 2) AS credit_sum
     FROM ledger_bookings

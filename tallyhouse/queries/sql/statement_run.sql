@@ -21,7 +21,8 @@ categorized AS (
     ), 'no cat.') AS category
     FROM described b
 )
-SELECT branch, account_no, sub_account, year_month, direction, category, coalesce(sum(amount), 0)::DECIMAL(28, 2) AS amount,
+SELECT branch, account_no, sub_account, year_month, direction, category,
+    coalesce(sum(amount), 0)::DECIMAL(28, 2) AS amount,
     (coalesce(opening_balance, 0) + sum(sum(coalesce(debit, 0)) + sum(coalesce(credit, 0)))
         OVER (PARTITION BY branch, account_no, sub_account))::DECIMAL(28, 2) AS closing_balance
 FROM categorized LEFT JOIN opening_balances USING (branch, account_no, sub_account)

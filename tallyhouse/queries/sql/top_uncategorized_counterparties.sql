@@ -5,7 +5,8 @@ WITH totals AS (
     WHERE category = 'no cat.' AND counterparty IS NOT NULL
     GROUP BY ALL
 )
-SELECT branch, account_no, sub_account, (row_number() OVER ranking)::INT AS place, counterparty, bookings, volume, last_day
+SELECT branch, account_no, sub_account, (row_number() OVER ranking)::INT AS place,
+    counterparty, bookings, volume, last_day
 FROM totals
 WINDOW ranking AS (PARTITION BY branch, account_no, sub_account ORDER BY volume DESC, bookings DESC, counterparty)
 QUALIFY place <= 10

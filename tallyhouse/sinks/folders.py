@@ -16,7 +16,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from tallyhouse.filesystem import create_file, list_names
+from tallyhouse.filesystem import create_file, names_descending
 
 FULL = "full"
 
@@ -33,9 +33,9 @@ class VersionedFolder:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def versions(self) -> list[str]:
-        """The published versions, oldest first."""
-        return list_names(self.spark, f"{self.path}/_published", "[0-9]*")
+    def versions(self) -> Iterator[str]:
+        """The published versions, newest first."""
+        return names_descending(self.spark, f"{self.path}/_published", "[0-9]*")
 
     def location(self, version: str) -> str:
         """The folder that holds a version's files."""
@@ -43,17 +43,17 @@ class VersionedFolder:
 
     def latest(self) -> str:
         """The folder of the newest published version."""
-        versions = self.versions()
-        if not versions:
+        version = next(self.versions(), None)
+        if version is None:
             raise FileNotFoundError(f"Nothing has been published in {self.path}")
-        return self.location(versions[-1])
+        return self.location(version)
 
     @contextmanager
     def new_version(self, label: str = FULL) -> Iterator[str]:
         """Yield a folder to fill, and publish it unless the block raises."""
         if not label.replace("-", "").isalnum():
             raise ValueError(f"A label may hold only letters, digits and hyphens: {label!r}")
-        number = max((int(version.split(".")[0]) for version in self.versions()), default=0) + 1
+        number = int(next(self.versions(), "0").split(".")[0]) + 1
         version = f"{number:08}.{label}.{uuid.uuid4().hex[:8]}"
         yield self.location(version)
         create_file(self.spark, f"{self.path}/_published/{version}")

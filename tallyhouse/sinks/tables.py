@@ -1,6 +1,7 @@
 """Parquet tables that change in whole steps, and the stored ledger."""
 
 from collections.abc import Callable, Sequence
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,11 +41,11 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether anything has been written."""
-        return bool(self.folder.versions())
+        return any(self.folder.versions())
 
-    def has_change(self, label: str) -> bool:
-        """Whether a change with this label has been written."""
-        return label in map(label_of, self.folder.versions())
+    def ends_with(self, label: str) -> bool:
+        """Whether the latest change has this label, as when a batch is replayed after a stop."""
+        return any(label_of(version) == label for version in self._latest_change())
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -67,10 +68,9 @@ class StoredTable:
 
         return self._read(narrow)
 
-    def read_change(self, label: str) -> DataFrame:
-        """The rows that were written under one label."""
-        versions = [version for version in self.folder.versions() if label_of(version) == label]
-        return self._scan([self.folder.location(version) for version in versions]).select(*self.types)
+    def read_latest_change(self) -> DataFrame:
+        """The rows of the latest ``write_change``."""
+        return self._scan([self.folder.location(version) for version in self._latest_change()]).select(*self.types)
 
     def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
         """Make ``rows`` the whole table. ``check`` sees them as written, and may raise to refuse."""
@@ -95,9 +95,15 @@ class StoredTable:
         return rows.select(*self.types)
 
     def _current_versions(self) -> list[str]:
-        versions = self.folder.versions()
-        start = max((i for i, version in enumerate(versions) if label_of(version) == FULL), default=0)
-        return versions[start:]
+        current = []
+        for version in self.folder.versions():
+            current.append(version)
+            if label_of(version) == FULL:
+                break
+        return current
+
+    def _latest_change(self) -> list[str]:
+        return list(islice((version for version in self.folder.versions() if label_of(version) != FULL), 1))
 
     def _scan(self, locations: list[str]) -> DataFrame:
         schema = ddl(self.types | {"version": "string", "month": "int"})

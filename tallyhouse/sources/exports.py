@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.bookings import or_zero
@@ -11,32 +11,43 @@ from tallyhouse.layouts import HOME_BANK
 from tallyhouse.operators.columns import with_columns_once
 from tallyhouse.operators.conversion import type_bookings
 from tallyhouse.operators.skew import broadcast_if_small
-from tallyhouse.schema import ACCOUNT, ACCOUNT_TYPES, ARRIVAL_TYPES, BOOKING_COLUMNS, ddl
+from tallyhouse.schema import ACCOUNT, ACCOUNT_TYPES, ARRIVAL_TYPES, BOOKING_COLUMNS
+from tallyhouse.sinks.csv_files import NO_VALUE
 from tallyhouse.sinks.folders import VersionedFolder
-from tallyhouse.sources.folders import BINARY_FILE
 
-_PART_NAME = r"[/.]part-(\d+)-[^/]*c(\d+)\.csv\z"
+_PART_NAME = r"part-(\d+)-.*c(\d+)\.csv\z"
 
 
 def read_export_lines(spark: SparkSession, folder: str, by: Sequence[str] = ACCOUNT) -> DataFrame:
     """``line_no`` from 1 and ``line_text`` of each CSV in the latest export, across its parts."""
-    # Declared types keep Spark from reading the folder name "00" as the number 0.
-    types = {name: (ACCOUNT_TYPES | ARRIVAL_TYPES)[name] for name in by}
-    reader = spark.read.format("binaryFile").schema(f"{BINARY_FILE}, {ddl(types)}")
-    parts = reader.load(VersionedFolder(spark, folder).latest())
+    # The tasks read the folder names. Partition discovery would do that in one thread for all folders.
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load(VersionedFolder(spark, folder).latest())
+    name = F.col("_metadata.file_name")
+    group = {column: _folder_value(column) for column in by}
     lines = F.array_remove(split_lines(F.decode("content", LATIN_1)), "")
 
-    part_order = (F.regexp_extract("path", _PART_NAME, number).try_cast("bigint") for number in (1, 2))
-    earlier_parts = Window.partitionBy(*by).orderBy(*part_order).rowsBetween(Window.unboundedPreceding, -1)
-    continuations = parts.select("path", F.sum(F.size(lines)).over(earlier_parts).alias("lines_before")).dropna()
+    part_order = (F.regexp_extract(name, _PART_NAME, number).cast("bigint") for number in (1, 2))
+    parts = files.where(name.rlike(_PART_NAME)).withColumns(
+        group | {"part": F.array(*part_order), "lines": F.size(lines)}
+    )
+    earlier_parts = Window.partitionBy(*by).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    continuations = parts.select("path", F.sum("lines").over(earlier_parts).alias("lines_before")).dropna()
     return (
-        parts.join(broadcast_if_small(continuations), "path", "left")
+        files.join(broadcast_if_small(continuations), "path", "left")
+        .withColumns(group)
         .select(*by, "lines_before", F.posexplode(lines).alias("offset", "line_text"))
         .select(*by, (or_zero("lines_before") + F.col("offset") + 1).alias("line_no"), "line_text")
-        .fillna("", list(by))
     )
 
 
+def _folder_value(column: str) -> Column:
+    """The value in a file's ``column=value`` folder."""
+    escaped = F.substring_index(F.substring_index("path", f"/{column}=", -1), "/", 1)
+    text = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    return F.when(escaped == NO_VALUE, "").otherwise(text).try_cast((ACCOUNT_TYPES | ARRIVAL_TYPES)[column])
+
+
 def read_ledger_export(spark: SparkSession, folder: str) -> DataFrame:
     """The bookings of the latest ledger export, typed, with their ``line_no`` and ``reject_reason``."""
     lines = read_export_lines(spark, folder).where(F.col("line_no") > 1)

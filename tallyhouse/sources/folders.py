@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.filesystem import list_names
+from tallyhouse.filesystem import names_descending
 from tallyhouse.sources.rule_files import FILE_GLOB
 from tallyhouse.sources.tables import ANY_FILE_AGE, empty_table
 
@@ -27,7 +27,7 @@ def stream_statement_folder(spark: SparkSession, folder: str, batch_files: int =
 def read_rule_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name`` and ``content`` of the rule files directly in a folder; null if empty or not UTF-8."""
     # At most a hundred names. They are listed apart from the scan, which would skip an emptied file.
-    names = list_names(spark, folder, FILE_GLOB)
+    names = list(names_descending(spark, folder, FILE_GLOB))
     if not names:
         return empty_table(spark, "rule_files")
     files = spark.read.format("binaryFile").load([f"{folder}/{name}" for name in names])

@@ -54,10 +54,10 @@ def track_monthly_totals(
         totals.replace(monthly_totals(label_bookings(counted.read(), rules)))
 
     def count_new(bookings: DataFrame, label: str) -> None:
-        if not counted.has_change(label):
+        if not counted.ends_with(label):
             add_missing(counted, bookings.select(*ACCOUNT_AND_KEY), label)
-        if not totals.has_change(label):
-            added = counted.read_change(label)
+        if not totals.ends_with(label):
+            added = counted.read_latest_change()
             sums = [F.sum("bookings").alias("bookings"), money_sum("amount").alias("amount")]
             _fold_in(totals, monthly_totals(label_bookings(added, rules)), sums, label)
 
@@ -126,7 +126,7 @@ def track_download_agreement(files: DataFrame, folder: str, interval: str | None
     ]
 
     def compare(bookings: DataFrame, label: str) -> None:
-        if not table.has_change(label):
+        if not table.ends_with(label):
             per_file = daily_totals(bookings, (*DOWNLOAD, "file_path"))
             listings = per_file.drop("bookings").withColumns({"file_count": F.lit(1), "sums_agree": F.lit(True)})
             _fold_in(table, listings, comparison, label)

@@ -17,7 +17,7 @@ ACCOUNTS = [
     ("001", "0000001", "02"),
     ("001", "0000001", "03"),
     ("002", "0000001", "00"),
-    ("a/b=c", "", "0 %"),
+    ("ä/b=c+", "", "0 %"),
 ]
 NAMES = [None, "", "Müller", "MUELLER", "Müller ", "Bäcker;\"Eck\"", "Zoo Nord", "Zoo  Nord", "Łódź 🎁", "￮AG", "nan"]
 PURPOSES = [

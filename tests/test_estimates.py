@@ -30,7 +30,7 @@ def account_of(row):
 def hand_labelled(data_dir):
     """The bookings with a hand label: those before the cutoff, and those from it on."""
     labels = {row["booking_id"]: row["category"] for row in stored_rows(data_dir, "category_labels")}
-    rows = [row | {"label": labels[row["booking_id"]]} for row in labelled_rows(data_dir) if row["booking_id"] in labels]
+    rows = [row | {"label": label} for row in labelled_rows(data_dir) if (label := labels.get(row["booking_id"]))]
     return [row for row in rows if row["booking_date"] < CUTOFF], [row for row in rows if row["booking_date"] >= CUTOFF]
 
 
@@ -53,8 +53,10 @@ def test_distinct_counterparties_are_close_to_the_truth(spark, data_dir):
 
 
 def test_many_counterparties_are_estimated_alike_for_any_order_and_repeats(spark):
-    rows = spark.range(0, 60_000, 1, 1).selectExpr("'c' AS category", "'2024/01' AS year_month", "string(id) AS counterparty")
-    once, twice = (values(distinct_counterparties(r), "counterparties") for r in (rows, rows.union(rows).repartition(7)))
+    numbers = spark.range(60_000, numPartitions=1)
+    rows = numbers.selectExpr("'c' AS category", "'2024/01' AS year_month", "string(id) AS counterparty")
+    once = values(distinct_counterparties(rows), "counterparties")
+    twice = values(distinct_counterparties(rows.union(rows).repartition(7)), "counterparties")
     assert once == twice
     assert once[0][0] == pytest.approx(60_000, rel=0.03)
 
@@ -75,7 +77,8 @@ def test_quantiles_are_real_sizes_of_about_the_right_rank(spark, data_dir):
 
 
 def test_quantiles_hold_for_more_rows_than_the_sketch_keeps(spark):
-    rows = spark.range(500_000).selectExpr("'d' AS direction", "'c' AS category", "CAST(-id AS decimal(18,2)) AS amount")
+    numbers = spark.range(500_000)
+    rows = numbers.selectExpr("'d' AS direction", "'c' AS category", "CAST(-id AS decimal(18,2)) AS amount")
     estimates = amount_quantiles(rows).first()[3:]
     assert [float(size) / 500_000 for size in estimates] == pytest.approx([0.5, 0.9, 0.99], abs=0.002)
 

@@ -46,7 +46,8 @@ def test_every_booking_reads_back_unchanged_or_is_in_the_quarantine(spark, sampl
     set_aside = quarantine_table(spark, f"{tmp_path}/quarantine").read()
     assert {reason for (reason,) in values(set_aside, "reject_reason")} <= {"charset", "line_break"}
     written = bookings.join(set_aside, "booking_id", "left_anti").select(*ACCOUNT, *BOOKING_COLUMNS)
-    assert bag(read_ledger_export(spark, f"{tmp_path}/csv").select(*written.columns).collect()) == bag(written.collect())
+    reread = read_ledger_export(spark, f"{tmp_path}/csv").select(*written.columns)
+    assert bag(reread.collect()) == bag(written.collect())
 
 
 @pytest.mark.parametrize("purpose, reason", [("5 €", "charset"), ("a\rb", "line_break")])

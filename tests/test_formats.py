@@ -33,8 +33,9 @@ def test_amounts_convert_exactly_or_not_at_all(spark):
 
 def test_dates_must_be_real_days(spark):
     good = {"7.1.2024": date(2024, 1, 7), "29.02.2024": date(2024, 2, 29), "10.10.1582": date(1582, 10, 10)}
-    bad = ["29.02.2023", "0.1.2024", "1.13.2024", "1.1.24", "1.1.0000", "1.1.20245", "2024-01-01", "1.1.2024 ", "1x1x2024"]
-    expected = good | dict.fromkeys(bad)
+    unreal = ["29.02.2023", "0.1.2024", "1.13.2024", "1.1.0000"]
+    malformed = ["1.1.24", "1.1.20245", "2024-01-01", "1.1.2024 ", "1x1x2024"]
+    expected = good | dict.fromkeys(unreal + malformed)
     assert evaluate(spark, expected, HOME_BANK.parse_date) == expected
 
 
@@ -75,5 +76,7 @@ def scan_fields(text):
 def test_every_short_line_splits_as_a_character_scan_does(spark):
     texts = ["".join(chars) for length in range(7) for chars in product('a;"\r', repeat=length)]
     texts.append('"' + '""a;' * 20_000 + '";' + "b" * 50_000)
-    actual = evaluate(spark, texts, lambda text: F.when(HOME_BANK.quotes_are_closed(text), HOME_BANK.split_fields(text)))
+    actual = evaluate(
+        spark, texts, lambda text: F.when(HOME_BANK.quotes_are_closed(text), HOME_BANK.split_fields(text))
+    )
     assert actual == {text: scan_fields(text) for text in texts}

@@ -82,7 +82,7 @@ def test_a_stopped_write_leaves_the_old_ledger_readable(spark, tmp_path):
 
 
 @pytest.mark.parametrize("limit, days_in_february", [(2, [1]), (1, [1, 2])])
-def test_a_batch_reads_only_its_months_and_if_small_only_its_keys(spark, tmp_path, monkeypatch, limit, days_in_february):
+def test_a_batch_reads_its_months_or_if_small_its_keys(spark, tmp_path, monkeypatch, limit, days_in_february):
     monkeypatch.setattr(tables, "MAX_BROADCAST_HASHES", limit)
     batch = [booking("0001-01-01"), booking("2024-02-01")]
     write_ledger(ledger(spark, booking("2024-01-31"), booking("2024-02-02"), *batch), str(tmp_path))
@@ -96,15 +96,17 @@ def test_upserts_survive_compaction(spark, tmp_path, monkeypatch):
     table = StoredTable(spark, str(tmp_path), {"name": "string", "value": "int"}, key=["name"])
     for no, rows in enumerate([[("a", 1), (None, 2)], [("a", None)], [("b", 3)], [(None, 4)]]):
         table.write_change(spark.createDataFrame(rows, "name string, value int"), f"step-{no}")
+        assert table.ends_with(f"step-{no}") and not table.ends_with(f"step-{no - 1}")
+        assert bag(table.read_latest_change().collect()) == bag(rows)
     assert values(table.read(), "name", "value") == [(None, 4), ("a", None), ("b", 3)]
     assert not any("step-1" in path for path in table.read().inputFiles())
-    assert table.has_change("step-1")
 
 
 def test_importing_twice_does_not_double_the_table(spark, tmp_path):
     histories = files(spark, {HISTORY_NAME: history_file(line(), line())})
     import_histories(histories, str(tmp_path))
-    assert values(import_histories(histories, str(tmp_path)), "line_no", "debit") == [(2, Decimal(-1)), (3, Decimal(-1))]
+    stored = import_histories(histories, str(tmp_path))
+    assert values(stored, "line_no", "debit") == [(2, Decimal(-1)), (3, Decimal(-1))]
 
 
 def test_without_a_quarantine_a_bad_line_fails_the_job_before_it_writes(spark, tmp_path):

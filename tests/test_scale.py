@@ -14,7 +14,8 @@ from tests.support import bag, physical_plan, stated_result
 
 
 @pytest.mark.parametrize(
-    "query, hot_rows", [(accounts.running_balance, 100), (merging.newest_first, 100), (merging.consolidate_keeping_twins, 2)]
+    "query, hot_rows",
+    [(accounts.running_balance, 100), (merging.newest_first, 100), (merging.consolidate_keeping_twins, 2)],
 )
 def test_splitting_hot_groups_does_not_change_results(spark, awkward_dir, monkeypatch, query, hot_rows):
     monkeypatch.setattr(skew, "HOT_GROUP_ROWS", hot_rows)
@@ -28,7 +29,8 @@ def test_a_hot_group_is_numbered_by_several_tasks(spark, monkeypatch, configure)
     monkeypatch.setattr(skew, "HOT_GROUP_ROWS", 1_000)
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(30_000).withColumn("key", F.when(F.col("id") >= 10_000, F.col("id")))
-    hot = skew.with_position(rows, ["key"], ["id"], "position").withColumn("task", F.spark_partition_id()).where("key IS NULL")
+    numbered = skew.with_position(rows, ["key"], ["id"], "position")
+    hot = numbered.withColumn("task", F.spark_partition_id()).where("key IS NULL")
     assert hot.where("position != id + 1").isEmpty()
     assert hot.groupBy("task").count().agg(F.max("count")).first()[0] < 5_000
 

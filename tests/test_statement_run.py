@@ -8,7 +8,7 @@ import pytest
 
 from tallyhouse.__main__ import main
 from tallyhouse.plans.statement_run import run_statements
-from tallyhouse.sinks.quarantine import quarantine_table
+from tallyhouse.sinks.quarantine import RejectedRowsError, quarantine_table
 from tallyhouse.sinks.tables import ledger_table, read_latest
 from tests.support import (
     DOWNLOAD_NAME,
@@ -119,6 +119,16 @@ def test_what_needs_repair_is_reported(spark, folders):
     assert values(broken, "file_name", "status") == [("KatMap01.json", "bad_json")]
 
 
+def test_merging_alone_writes_the_new_history_newest_first(folders, tmp_path):
+    with pytest.raises(RejectedRowsError):
+        main(["merge", "--strict", str(folders[0]), str(tmp_path)])
+    main(["merge", str(folders[0]), str(tmp_path)])
+    (path,) = tmp_path.rglob(HISTORY_NAME)
+    header, *bookings = path.read_text("latin-1").splitlines()
+    assert header == HEADER
+    assert [text[:5] for text in bookings] == ["28.02", "10.02", "05.02", "01.02", "15.12", "05.12", "01.12"]
+
+
 def test_a_second_run_gives_the_same_and_no_input_changes(spark, folders):
     source, output = folders
     opening = spark.read.parquet(str(source.parent / "opening.parquet"))

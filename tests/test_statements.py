@@ -111,11 +111,17 @@ def test_large_files_give_the_same_lines_when_dealt_out_in_blocks(spark, awkward
 def test_a_new_bank_needs_only_a_layout(spark, tmp_path):
     wide = replace(PLAIN_BANK, file_prefix="Wide", charset_name="UTF-16LE", field_separator="||", footer_lines=1)
     euro = replace(
-        PLAIN_BANK, file_prefix="Euro", charset_name="windows-1252", decimal_mark=",", thousands_mark=" ", preamble_lines=2
+        PLAIN_BANK,
+        file_prefix="Euro",
+        charset_name="windows-1252",
+        decimal_mark=",",
+        thousands_mark=" ",
+        preamble_lines=2,
     )
+    cut_within_a_character = 'Day||Memo||Out\n20240115||"5 €"||-1234.50\nend'.encode("utf-16-le")[:-1]
     contents = {
         "Plain_001_000000100_20240101_000000.csv": "No,Out,Day,Memo\n1,-1234.5,20240115,5 €\n2,,2024115,\n".encode(),
-        "Wide_002_000000100_20240101_000000.csv": 'Day||Memo||Out\n20240115||"5 €"||-1234.50\nend'.encode("utf-16-le")[:-1],
+        "Wide_002_000000100_20240101_000000.csv": cut_within_a_character,
         "Euro_003_000000100_20240101_000000.csv": '\n\nDay,Memo,Out\n20240115,5 €,"-1 234,5"'.encode("cp1252"),
         "Plain_004_000000100_20240101_000000.csv": b"Day,Out\n20240115,\xff\n",
         "Unknown_005_000000100_20240101_000000.csv": b"",
@@ -147,7 +153,8 @@ def convert(text, column, layout):
 def test_other_banks_files_read_as_with_the_csv_module(spark, sample_dir):
     layouts = {layout["file_prefix"]: layout for layout in stored_rows(sample_dir, "bank_layouts")}
     kept = {}
-    for file in sorted(stored_rows(sample_dir, "other_bank_files"), key=lambda f: (f["file_path"][-19:], f["file_path"])):
+    downloads = stored_rows(sample_dir, "other_bank_files")
+    for file in sorted(downloads, key=lambda file: (file["file_path"][-19:], file["file_path"])):
         prefix, branch, number, *_ = file["file_path"].rpartition("/")[2].split("_")
         if (layout := layouts.get(prefix)) is None:
             continue
