@@ -52,20 +52,22 @@ def learn_rules(training: DataFrame) -> DataFrame:
 
 
 def _candidates(examples: DataFrame) -> DataFrame:
-    """Each word that occurs often enough with its most frequent label, as ``keyword`` and ``category``."""
+    """Each word as a ``keyword`` for its most frequent label, with that count as ``support``."""
     words = examples.select("label", F.explode(letter_runs(F.col("text"), 3)).alias("keyword"))
     counts = words.groupBy("keyword", "label").count().where(F.col("count") >= MIN_SUPPORT)
-    return counts.groupBy("keyword").agg(F.min_by("label", F.struct(-F.col("count"), "label")).alias("category"))
+    return counts.groupBy("keyword").agg(
+        F.min_by("label", F.struct(-F.col("count"), "label")).alias("category"), F.max("count").alias("support")
+    )
 
 
 def _reliable_keywords(examples: DataFrame, candidates: DataFrame) -> DataFrame:
     hits = _with_hits(examples, candidates, F.lit(0)).select("label", F.inline("hits"))
-    counts = hits.groupBy("category", "keyword").agg(
+    counts = hits.groupBy("keyword").agg(
         F.count("*").alias("matched"), F.count_if(F.col("label") == F.col("category")).alias("right")
     )
-    # Two imagined misses rank a well-proven keyword above one that was right twice.
-    reliability = F.col("right") / (F.col("matched") + 2)
-    return counts.where(F.col("right") >= MIN_PRECISION * F.col("matched")).withColumn("reliability", reliability)
+    precise = counts.where(F.col("right") >= MIN_PRECISION * F.col("matched"))
+    # Support ranks a whole word above a fragment, and two imagined misses a proven word above a rare one.
+    return candidates.join(precise, "keyword").withColumn("reliability", F.col("support") / (F.col("matched") + 2))
 
 
 def _with_hits(examples: DataFrame, keywords: DataFrame, priority: Column) -> DataFrame:

@@ -6,11 +6,13 @@ from itertools import islice
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.filesystem import folder_bytes
 from tallyhouse.functions.bookings import booking_month
 from tallyhouse.schema import ACCOUNT_AND_KEY, ACCOUNT_TYPES, ARRIVAL_TYPES, BOOKING_TYPES, ddl
+from tallyhouse.scratch import store_in
 from tallyhouse.sinks.folders import FULL, VersionedFolder, label_of
 
-COMPACT_AFTER = 32
+COMPACTION_CHECK_EVERY = 32
 MAX_BROADCAST_HASHES = 1_000_000
 
 LEDGER_TYPES = ACCOUNT_TYPES | BOOKING_TYPES | ARRIVAL_TYPES | {"merge_round": "string"}
@@ -80,12 +82,20 @@ class StoredTable:
                 check(self._scan([location]))
 
     def write_change(self, rows: DataFrame, label: str) -> None:
-        """Append or upsert ``rows`` in one step. A long run of changes is folded into one version."""
+        """Append or upsert ``rows`` in one step."""
         with self.folder.new_version(label) as location:
             self._write(rows, location)
-        if len(self._current_versions()) > COMPACT_AFTER:
+        if self._is_fragmented():
             self.replace(self.read())
 
+    def _is_fragmented(self) -> bool:
+        """Whether many changes outweigh the version under them. Rewriting only then keeps the total cost linear."""
+        versions = self._current_versions()
+        if len(versions) % COMPACTION_CHECK_EVERY:
+            return False
+        *changes, base = (folder_bytes(self.spark, self.folder.location(version)) for version in versions)
+        return sum(changes) >= base
+
     def _read(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         versions = self._current_versions()
         rows = narrow(self._scan([self.folder.location(version) for version in versions]))
@@ -142,9 +152,8 @@ def write_ledger(bookings: DataFrame, path: str, check: Callable[[DataFrame], No
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store any result as the new version of a table, and return it as stored."""
-    table = StoredTable(rows.sparkSession, path, dict(rows.dtypes))
-    table.replace(rows)
-    return table.read()
+    with VersionedFolder(rows.sparkSession, path).new_version() as location:
+        return store_in(rows, location)
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Streams into stored totals. Each batch upserts only the rows that it changes."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from tallyhouse.operators.statement_audit import latest_download_first
 from tallyhouse.operators.totals import daily_totals, monthly_totals
 from tallyhouse.plans.consolidation import add_missing
 from tallyhouse.schema import ACCOUNT, ACCOUNT_AND_KEY, ACCOUNT_TYPES, CELL, DOWNLOAD, MONEY, MONEY_SUM
-from tallyhouse.scratch import materialized
+from tallyhouse.scratch import staged
 from tallyhouse.sinks.tables import LEDGER_TYPES, StoredTable
 from tallyhouse.sources import catalog
 from tallyhouse.sources.statements import read_bookings
@@ -24,10 +25,10 @@ from tallyhouse.streaming.batches import start, start_on_valid_rows
 
 def _fold_in(table: StoredTable, additions: DataFrame, aggregates: Sequence[Column], label: str) -> None:
     """Combine a batch's partial results with the stored rows of the same keys, and upsert those."""
-    additions = materialized(additions.withColumn("touched", F.lit(True)))
-    both = additions.unionByName(table.read_near(additions, table.key), allowMissingColumns=True)
-    combined = both.groupBy(*table.key).agg(*aggregates, F.max("touched").alias("touched"))
-    table.write_change(combined.where("touched"), label)
+    with staged(additions.withColumn("touched", F.lit(True))) as new:
+        both = new.unionByName(table.read_near(new, table.key), allowMissingColumns=True)
+        combined = both.groupBy(*table.key).agg(*aggregates, F.max("touched").alias("touched"))
+        table.write_change(combined.where("touched"), label)
 
 
 def monthly_totals_table(spark: SparkSession, folder: str) -> StoredTable:
@@ -61,7 +62,7 @@ def track_monthly_totals(
             sums = [F.sum("bookings").alias("bookings"), money_sum("amount").alias("amount")]
             _fold_in(totals, monthly_totals(label_bookings(added, rules)), sums, label)
 
-    return start_on_valid_rows(type_downloads(download_rows), count_new, folder, interval)
+    return start_on_valid_rows(download_rows, type_downloads, count_new, folder, interval)
 
 
 def balances_table(spark: SparkSession, folder: str) -> StoredTable:
@@ -131,4 +132,4 @@ def track_download_agreement(files: DataFrame, folder: str, interval: str | None
             listings = per_file.drop("bookings").withColumns({"file_count": F.lit(1), "sums_agree": F.lit(True)})
             _fold_in(table, listings, comparison, label)
 
-    return start_on_valid_rows(read_bookings(files, [catalog.DOWNLOAD]), compare, folder, interval)
+    return start_on_valid_rows(files, partial(read_bookings, kinds=[catalog.DOWNLOAD]), compare, folder, interval)

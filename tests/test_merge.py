@@ -92,7 +92,7 @@ def test_a_batch_reads_its_months_or_if_small_its_keys(spark, tmp_path, monkeypa
 
 
 def test_upserts_survive_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "COMPACT_AFTER", 2)
+    monkeypatch.setattr(tables, "COMPACTION_CHECK_EVERY", 3)
     table = StoredTable(spark, str(tmp_path), {"name": "string", "value": "int"}, key=["name"])
     for no, rows in enumerate([[("a", 1), (None, 2)], [("a", None)], [("b", 3)], [(None, 4)]]):
         table.write_change(spark.createDataFrame(rows, "name string, value int"), f"step-{no}")
@@ -102,6 +102,15 @@ def test_upserts_survive_compaction(spark, tmp_path, monkeypatch):
     assert not any("step-1" in path for path in table.read().inputFiles())
 
 
+def test_small_changes_never_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACTION_CHECK_EVERY", 2)
+    table = StoredTable(spark, str(tmp_path), {"id": "bigint"})
+    table.replace(spark.range(50_000))
+    before = set(table.read().inputFiles())
+    table.write_change(spark.range(1), "small")
+    assert before < set(table.read().inputFiles())
+
+
 def test_importing_twice_does_not_double_the_table(spark, tmp_path):
     histories = files(spark, {HISTORY_NAME: history_file(line(), line())})
     import_histories(histories, str(tmp_path))

@@ -8,18 +8,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.__main__ import main
+from tallyhouse.operators.conversion import type_downloads
 from tallyhouse.queries.inputs import Inputs
 from tallyhouse.queries.streams import ingest_statement_stream
 from tallyhouse.schema import ACCOUNT, ACCOUNT_AND_KEY, BOOKING_COLUMNS, DOWNLOAD_LINE
 from tallyhouse.sinks.quarantine import quarantine_table
 from tallyhouse.sources.tables import stream_table
 from tallyhouse.streaming import ledger, totals
+from tallyhouse.streaming.batches import start_on_valid_rows
 from tests.support import (
     DOWNLOAD_NAME,
     bag,
     download_file,
     land,
     line,
+    physical_plan,
     stated_result,
     stopping_before_publishing,
     stored_rows,
@@ -58,6 +61,16 @@ def merged_keys(data_dir):
     return bag([row[name] for name in ACCOUNT_AND_KEY] for row in merged)
 
 
+def test_a_batch_is_parsed_once_however_often_it_is_read(data, tmp_path):
+    plans = []
+
+    def note_plan(bookings, label):
+        plans.append(physical_plan(bookings))
+
+    start_on_valid_rows(data.stream("download_rows"), type_downloads, note_plan, str(tmp_path), None).awaitTermination()
+    assert len(plans) == 1 and "regexp" not in plans[0]
+
+
 def test_ingesting_everything_at_once_gives_the_batch_ledger(spark, sample_dir):
     assert bag(ingest_statement_stream(spark, sample_dir).drop("customer_ref").collect()) == merged_keys(sample_dir)
 
