@@ -34,7 +34,7 @@ def unusual_category_months(monthly: DataFrame, min_months: int = 6, factor: int
     series = spending.groupBy(*ACCOUNT, "category").agg(
         F.sort_array(F.collect_list(month)).alias("months"), F.count("*").alias("active_months")
     )
-    # Twice the median stays a decimal, so a month exactly at the threshold is judged exactly.
+    # Twice the median stays a decimal, so a month exactly at the threshold is compared exactly.
     count = F.size("months")
     twice_median = F.get("months.spent", F.shiftright(count - 1, 1)) + F.get("months.spent", F.shiftright(count, 1))
     median = F.col("twice_median").cast("double") / 2

@@ -1,4 +1,4 @@
-"""Queries that learn from the ledger. Bookings from ``CUTOFF`` on are held out to judge the result."""
+"""Queries that learn from the ledger. Bookings from ``CUTOFF`` on are held out to test the result."""
 
 from datetime import date
 

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from tallyhouse.layouts import HOME_BANK, Banks
 from tallyhouse.operators.columns import with_columns_once
 from tallyhouse.operators.skew import join_summary
-from tallyhouse.schema import ACCOUNT
+from tallyhouse.schema import ACCOUNT, HISTORY_SUFFIX
 
 HISTORY = "history"
 DOWNLOAD = "download"
 OTHER = "other"
 
 # Input names: <prefix>_<branch>_<account><sub-account>_, then "Alle" or the download time, then ".csv".
-_HISTORY_ENDING = "_Alle.csv"
+_HISTORY_ENDING = f"_{HISTORY_SUFFIX}.csv"
 _INPUT_NAME = r"\A[^_]*_\d{3}_\d{9}_(?:Alle|(?!0000)\d{8}_\d{4}[0-5]\d)\.csv\z"
 _DOWNLOAD_TIME = r"(?s).*_(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)\.csv"
 
