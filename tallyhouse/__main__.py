@@ -1,11 +1,14 @@
-"""The ``tallyhouse`` command: jobs on a folder of statement files."""
+"""The ``tallyhouse`` command: jobs on a folder of statement files, and queries on Parquet tables."""
 
 import argparse
+import logging
 from collections.abc import Sequence
 
 from tallyhouse.plans.consolidation import consolidate_files
 from tallyhouse.plans.statement_run import run_statements
+from tallyhouse.queries.catalog import all_queries
 from tallyhouse.session import build_session
+from tallyhouse.sinks.tables import write_table
 from tallyhouse.sources.folders import read_statement_folder, stream_statement_folder
 from tallyhouse.streaming.ledger import ingest_stream
 
@@ -28,6 +31,14 @@ def _ingest(options: argparse.Namespace) -> None:
     ingest_stream(files, options.output_folder, options.every).awaitTermination()
 
 
+def _query(options: argparse.Namespace) -> None:
+    result = options.query(build_session(), options.data_dir)
+    if options.output_folder is None:
+        result.show(truncate=False)
+    else:
+        write_table(result, options.output_folder)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Parse the command line and run the chosen job."""
     folders = argparse.ArgumentParser(add_help=False)
@@ -47,7 +58,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     ingest.add_argument("--every", metavar="INTERVAL", help="keep running and look for files this often: '10 minutes'")
     ingest.set_defaults(job=_ingest)
 
+    queries = commands.add_parser("query", help="run a ready-made query").add_subparsers(required=True, metavar="NAME")
+    for name, function in all_queries().items():
+        query = queries.add_parser(name, help=function.__doc__)
+        query.add_argument("data_dir", help="the folder of Parquet tables")
+        query.add_argument("output_folder", nargs="?", help="where to store the result; else its first rows are shown")
+        query.set_defaults(job=_query, query=function)
+
     options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tallyhouse").setLevel(logging.INFO)
     options.job(options)
 
 

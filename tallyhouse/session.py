@@ -11,6 +11,10 @@ SETTINGS = {
     # Joins rely on adaptive execution to split the partition of a hot key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Statements are mostly a few KB, so a task can take more of them than the default allows.
+    "spark.sql.files.openCostInBytes": "1m",
+    # One statement run generates more classes than the default cache holds, and streams repeat theirs.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -10,6 +10,7 @@ A job that stops halfway leaves an unmarked folder that readers ignore, so the p
 readable and the job can simply run again. Nothing is deleted. One writer at a time is assumed.
 """
 
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -20,6 +21,8 @@ from tallyhouse.filesystem import create_file, names_descending
 
 FULL = "full"
 
+_log = logging.getLogger(__name__)
+
 
 def label_of(version: str) -> str:
     """The label that a version was written under."""
@@ -57,3 +60,4 @@ class VersionedFolder:
         version = f"{number:08}.{label}.{uuid.uuid4().hex[:8]}"
         yield self.location(version)
         create_file(self.spark, f"{self.path}/_published/{version}")
+        _log.info("Published %s", self.location(version))

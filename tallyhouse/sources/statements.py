@@ -1,19 +1,21 @@
 """History and download files, from whole files to one row per booking line.
 
-The input is a table of ``file_path`` and binary ``content``, batch or streaming. Files are decoded
-and cut apart where they are read. Only the lines of large files are shuffled, to spread them out.
+The input is a table of ``file_path`` and binary ``content``. Files are decoded and cut apart
+where they are read. Only the lines of large files are shuffled, to spread them out.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.delimited import line_count, split_lines
-from tallyhouse.layouts import HOME_BANK, Banks, Layout
+from tallyhouse.layouts import HOME_BANK, HOME_LAYOUT, Banks, Layout
 from tallyhouse.operators.columns import with_columns_once
 from tallyhouse.operators.conversion import empty_as_null, type_bookings
+from tallyhouse.operators.skew import join_summary, with_position
 from tallyhouse.schema import ACCOUNT, BOOKING_COLUMNS
+from tallyhouse.scratch import materialized
 from tallyhouse.sources.catalog import DOWNLOAD, HISTORY, classify_files
 
 FILE = ("file_path", "kind", *ACCOUNT, "downloaded_at")
@@ -23,23 +25,21 @@ LARGE_FILE_BYTES = 4 * 2**20
 BLOCK_LINES = 5_000
 
 
-def _split_files(files: DataFrame, kinds: Sequence[str], banks: Banks) -> DataFrame:
-    """The ``lines`` of each input file, and the numbers of its header line and its last body line."""
+def _with_bounds(inputs: DataFrame, top_lines: str, lines_in_file: Column, banks: Banks) -> DataFrame:
+    """Add the numbers of a file's header line and last body line, and the header's text if it has one."""
     is_download = F.col("kind") == DOWNLOAD
     header_at = F.when(is_download, banks.setting(lambda layout: layout.preamble_lines + 1)).otherwise(1)
     footer_lines = F.when(is_download, banks.setting(lambda layout: layout.footer_lines)).otherwise(0)
+    bounded = with_columns_once(inputs, header_at=header_at, body_end=lines_in_file - footer_lines)
+    return bounded.selectExpr("*", f"IF(body_end >= header_at, {top_lines}[header_at - 1], NULL) AS header_text")
+
 
-    inputs = classify_files(files, banks).where(F.col("kind").isin(*kinds))
+def _split_files(files: DataFrame, kinds: Sequence[str], banks: Banks) -> DataFrame:
+    """The ``lines`` of each input file, with their bounds."""
+    inputs = classify_files(files.select("file_path", "content"), banks).where(F.col("kind").isin(*kinds))
     split = with_columns_once(inputs, lines=split_lines(banks.decode(F.col("content"))))
-    return with_columns_once(split, header_at=header_at, body_end=line_count(F.col("lines")) - footer_lines).selectExpr(
-        *FILE,
-        "layout_no",
-        f"length(content) > {LARGE_FILE_BYTES} AS is_large",
-        "header_at",
-        "body_end",
-        "IF(body_end >= header_at, lines[header_at - 1], NULL) AS header_text",
-        "lines",
-    )
+    bounded = _with_bounds(split, "lines", line_count(F.col("lines")), banks)
+    return bounded.withColumn("is_large", F.length("content") > LARGE_FILE_BYTES).drop("content")
 
 
 def _with_header(split: DataFrame, banks: Banks) -> DataFrame:
@@ -76,12 +76,34 @@ def _in_blocks(split: DataFrame) -> DataFrame:
     return small.unionByName(large.repartition("file_path", "block"))
 
 
-def _bound_lines(files: DataFrame, kinds: Sequence[str], banks: Banks) -> DataFrame:
+def _blocks_from_splits(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The same blocks as ``_in_blocks`` gives, from files of which each task reads only a range."""
+    scan = spark.read.text(list(paths), lineSep="\n").select(
+        "_metadata.file_path",
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        F.regexp_replace(HOME_BANK.decode(F.col("value").cast("binary")), r"\r\z", "").alias("text"),
+    )
+    numbered = materialized(with_position(materialized(scan), ["file_path"], ["place"], "line_no").drop("place"))
+
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"]
+    block = F.expr(f"int((line_no - 1) DIV {BLOCK_LINES}) AS block")
+    blocks = numbered.groupBy("file_path", block).agg(in_order.alias("lines"))
+
+    top_line = F.when(F.col("line_no") <= HOME_LAYOUT.preamble_lines + 1, F.struct("line_no", "text"))
+    outlines = numbered.groupBy("file_path").agg(
+        F.sort_array(F.collect_list(top_line))["text"].alias("top_lines"),
+        F.max(F.when(F.col("text") != "", F.col("line_no"))).cast("int").alias("line_count"),
+    )
+    inputs = classify_files(outlines).where(F.col("kind").isin(*INPUT_KINDS))
+    return join_summary(blocks, _with_bounds(inputs, "top_lines", F.col("line_count"), HOME_BANK), ["file_path"])
+
+
+def _bound_lines(blocks: DataFrame, banks: Banks) -> DataFrame:
     """Each body line with its fields under the names of the booking columns."""
     headers = banks.setting(Layout.booking_headers)
     places = F.transform(headers, lambda name: F.array_position("header", name).cast("int") - 1)
     lines = (
-        _with_header(_in_blocks(_split_files(files, kinds, banks)), banks)
+        _with_header(blocks, banks)
         .withColumns({"places": places, "width": F.size("header")})
         .selectExpr("*", "posexplode_outer(lines) AS (offset, line_text)")
         .selectExpr("*", f"block * {BLOCK_LINES} + offset + 1 AS line_no")
@@ -105,7 +127,7 @@ def read_lines(files: DataFrame, kinds: Sequence[str] = INPUT_KINDS, banks: Bank
     Fields are bound by header name, and an empty field is null. ``reject_reason`` is ``header`` if
     the file's header does not fit, ``fields`` if the line does not fit the header, and else null.
     """
-    return empty_as_null(_bound_lines(files, kinds, banks))
+    return empty_as_null(_bound_lines(_in_blocks(_split_files(files, kinds, banks)), banks))
 
 
 def read_ledger_csv(files: DataFrame, banks: Banks = HOME_BANK) -> DataFrame:
@@ -120,4 +142,10 @@ def read_statements(files: DataFrame, banks: Banks = HOME_BANK) -> DataFrame:
 
 def read_bookings(files: DataFrame, kinds: Sequence[str] = INPUT_KINDS, banks: Banks = HOME_BANK) -> DataFrame:
     """Every booking line, typed. Lines that cannot be booked carry a ``reject_reason``."""
-    return type_bookings(_bound_lines(files, kinds, banks), banks, original=F.col("line_text"))
+    blocks = _in_blocks(_split_files(files, kinds, banks))
+    return type_bookings(_bound_lines(blocks, banks), banks, original=F.col("line_text"))
+
+
+def read_huge_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``read_bookings`` for home bank files that are too large to be one row, at the price of some shuffles."""
+    return type_bookings(_bound_lines(_blocks_from_splits(spark, paths), HOME_BANK), original=F.col("line_text"))

@@ -5,8 +5,10 @@ import re
 from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 from tallyhouse.layouts import Banks, Layout
+from tallyhouse.operators import skew
 from tallyhouse.plans.consolidation import import_other_banks
 from tallyhouse.queries.files import import_other_bank_files
 from tallyhouse.schema import KEY
@@ -14,7 +16,7 @@ from tallyhouse.sinks.quarantine import quarantine_table
 from tallyhouse.sinks.tables import read_latest
 from tallyhouse.sources import statements
 from tallyhouse.sources.catalog import statement_catalog
-from tallyhouse.sources.statements import read_bookings
+from tallyhouse.sources.statements import read_bookings, read_huge_files
 from tallyhouse.sources.tables import read_table
 from tests.support import (
     DOWNLOAD_NAME,
@@ -108,6 +110,23 @@ def test_large_files_give_the_same_lines_when_dealt_out_in_blocks(spark, awkward
     assert bag(read_bookings(contents).collect()) == whole
 
 
+def test_files_read_in_ranges_give_the_same_lines(spark, tmp_path, monkeypatch, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    monkeypatch.setattr(skew, "HOT_GROUP_ROWS", 100)
+    monkeypatch.setattr(statements, "BLOCK_LINES", 4)
+    body = [text for no in range(100) for text in (line(purpose=f'"Grüße;\r{no}"'), "", line(debit="?"))]
+    contents = {
+        str(tmp_path / HISTORY_NAME): history_file(*body)[:-1],
+        str(tmp_path / DOWNLOAD_NAME): download_file(*body, ending="\r\n") + b"\r\n\n",
+        str(tmp_path / "stray.csv"): history_file(line()),
+    }
+    for path, content in contents.items():
+        Path(path).write_bytes(content)
+    whole = read_bookings(files(spark, contents)).drop("file_path").collect()
+    assert len(whole) == 400
+    assert bag(read_huge_files(spark, list(contents)).drop("file_path").collect()) == bag(whole)
+
+
 def test_a_new_bank_needs_only_a_layout(spark, tmp_path):
     wide = replace(PLAIN_BANK, file_prefix="Wide", charset_name="UTF-16LE", field_separator="||", footer_lines=1)
     euro = replace(
