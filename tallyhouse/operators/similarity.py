@@ -17,7 +17,7 @@ from tallyhouse.operators.columns import with_columns_once
 from tallyhouse.operators.skew import broadcast_if_small, join_summary, task_count
 from tallyhouse.scratch import materialized
 
-CROWDED_BUCKET = 64
+CROWDED_BUCKET = 256
 MAX_SHARED_PREFIX = 4
 TILE_NAMES = 256
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.bookings import year_month
-from tallyhouse.operators import categories, sketches, totals, trends
+from tallyhouse.operators import categories, merge, sketches, totals, trends
 from tallyhouse.plans import reporting
 from tallyhouse.queries.inputs import Inputs
 from tallyhouse.schema import ACCOUNT
@@ -60,6 +60,13 @@ def category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.category_report(data.ledger(), data.rules(), data.table("default_rules"), data.opening(), out)
 
 
+def merged_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What came in and went out per category and month once all downloads are merged. Writes nothing."""
+    data = Inputs(spark, data_dir)
+    labelled = categories.label_bookings(merge.distinct_bookings(data.ledger(), data.downloads()), data.rules())
+    return totals.yearly_pivot(totals.monthly_totals(labelled))
+
+
 def category_totals_with_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report over all accounts, with subtotals by branch, month and direction."""
     return totals.totals_with_margins(Inputs(spark, data_dir).monthly())

@@ -1,24 +1,8 @@
-WITH described AS (
-    SELECT *,
-        CASE WHEN debit IS NOT NULL THEN 'Ausgabe' ELSE 'Einnahme' END AS direction,
-        concat_ws(' | ', coalesce(booking_type, 'nan'), coalesce(counterparty, 'nan'), coalesce(purpose, 'nan'))
-            AS match_text,
-        strftime(booking_date, '%Y/%m') AS year_month,
-        coalesce(debit, credit) AS amount
-    FROM ranked_copies
-    WHERE copy_no = 1 AND booking_id IS NULL
-),
-categorized AS (
-    SELECT *, coalesce((
-        SELECT arg_min(k.category, k.priority) FROM rule_keywords k
-        WHERE k.sub_account = b.sub_account AND contains(b.match_text, k.keyword)
-    ), 'no cat.') AS category
-    FROM described b
-),
-added AS (
+WITH added AS (
     SELECT branch, account_no, sub_account, year_month, direction, category,
         count(*) AS added_bookings, coalesce(sum(amount), 0)::DECIMAL(28, 2) AS added_amount
-    FROM categorized
+    FROM labelled_merge
+    WHERE booking_id IS NULL
     GROUP BY ALL
 )
 SELECT added.*, amount AS amount_before, (coalesce(amount, 0) + added_amount)::DECIMAL(28, 2) AS amount_after

@@ -1,3 +1,4 @@
+-- The balance of every calendar day in an account's months.
 WITH spans AS (
     SELECT branch, account_no, sub_account, min(booking_date) AS first_booked, max(booking_date) AS last_booked
     FROM ledger_bookings

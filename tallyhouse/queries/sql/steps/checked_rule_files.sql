@@ -1,3 +1,4 @@
+-- Each rule file with its status and its rules in written order.
 -- DuckDB's JSON reader allows trailing commas, NaN and Infinity, so these are looked for outside strings.
 WITH documents AS (
     SELECT file_name, nullif(regexp_extract(file_name, '^KatMap(\d\d)\.json$', 1), '') AS sub_account,

@@ -1,3 +1,4 @@
+-- The rules that the sound rule files state.
 SELECT sub_account, priority, rule.*
 FROM (
     SELECT sub_account, generate_subscripts(rules, 1)::INT - 1 AS priority, unnest(rules) AS rule

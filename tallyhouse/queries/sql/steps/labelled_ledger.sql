@@ -1,3 +1,4 @@
+-- The ledger with its five derived columns.
 SELECT *,
     coalesce((
         SELECT arg_min(k.category, k.priority) FROM rule_keywords k

@@ -1,3 +1,4 @@
+-- The histories and downloads, with what their names tell.
 WITH named AS (
     SELECT file_path, content,
         unnest(regexp_extract(

@@ -1,3 +1,4 @@
+-- Each input file decoded as ISO-8859-1 and cut into lines, header and footer.
 WITH decoded AS (
     SELECT * EXCLUDE (content),
         array_to_string([chr(('0x' || byte)::INT) FOR byte IN regexp_extract_all(hex(content), '..')], '') AS text

@@ -1,3 +1,4 @@
+-- Booking lines as text fields, with any flaw of header or field count.
 WITH numbered AS (
     SELECT file_path, kind, branch, account_no, sub_account, downloaded_at, header_at, header, header_ok,
         len(lines) AS line_count, generate_subscripts(lines, 1)::INT AS line_no, unnest(lines) AS line_text

@@ -1,3 +1,4 @@
+-- Bookings of sub-accounts with a sound rule file, with their category before and after the edit.
 WITH edited_keywords AS (SELECT *, unnest(keywords) AS keyword FROM file_rules)
 SELECT * RENAME (category AS old_category),
     coalesce((

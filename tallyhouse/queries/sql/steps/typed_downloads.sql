@@ -1,3 +1,4 @@
+-- Downloaded rows with dates and amounts, and the first column that does not convert.
 WITH raw AS (
     SELECT branch, account_no, sub_account, downloaded_at, line_no,
         nullif(COLUMNS(* EXCLUDE (branch, account_no, sub_account, downloaded_at, line_no)), '')
