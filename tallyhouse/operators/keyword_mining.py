@@ -11,6 +11,8 @@ from tallyhouse.operators.skew import broadcast_if_small, join_summary
 from tallyhouse.schema import NO_CATEGORY
 from tallyhouse.scratch import materialized
 
+_PICKS_PER_REWRITE = 4
+
 
 def keyword_suggestions(
     bookings: DataFrame, rules: DataFrame, min_support: int = 5, min_purity_percent: int = 90
@@ -71,7 +73,9 @@ def greedy_keyword_cover(bookings: DataFrame, rules: DataFrame, picks: int = 10)
     gain = F.when(F.isnotnull("word"), F.col("bookings"))
     chosen = []
     for pick in range(1, picks + 1):
-        remaining = materialized(remaining)
+        # A pick removes few word sets, so filtering again is cheaper than rewriting them every time.
+        if len(chosen) % _PICKS_PER_REWRITE == 0:
+            remaining = materialized(remaining)
         best = broadcast_if_small(
             _word_counts(remaining)
             .groupBy("sub_account")

@@ -13,6 +13,7 @@ from tallyhouse.operators.conversion import type_downloads, valid_rows
 from tallyhouse.operators.merge import (
     MergeCheckError,
     append_bookings,
+    consolidate,
     dedupe_bookings,
     missing_bookings,
     require_rows_add_up,
@@ -35,9 +36,8 @@ def below(folder: str | None, name: str) -> str | None:
 
 def merge_checked(history: DataFrame, new: DataFrame, ledger_folder: str) -> DataFrame:
     """Check that no row is lost by putting both together, then store the first copy of each booking."""
-    combined = append_bookings(history, new)
-    require_rows_add_up(history, new, combined)
-    return write_ledger(dedupe_bookings(combined), ledger_folder)
+    require_rows_add_up(history, new, append_bookings(history, new))
+    return write_ledger(consolidate(history, new), ledger_folder)
 
 
 def merge_lines(lines: DataFrame, ledger_folder: str) -> DataFrame:

@@ -18,6 +18,11 @@ _INPUT_NAME = r"\A[^_]*_\d{3}_\d{9}_(?:Alle|(?!0000)\d{8}_\d{4}[0-5]\d)\.csv\z"
 _DOWNLOAD_TIME = r"(?s).*_(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)\.csv"
 
 
+def with_file_size(files: DataFrame) -> DataFrame:
+    """Add ``size_bytes`` unless the source has it, in which case no content is read to know it."""
+    return files if "size_bytes" in files.columns else files.selectExpr("*", "bigint(length(content)) AS size_bytes")
+
+
 def classify_files(files: DataFrame, banks: Banks = HOME_BANK) -> DataFrame:
     """Add ``kind``, ``layout_no``, the account and ``downloaded_at`` to rows with a ``file_path``.
 
@@ -50,9 +55,7 @@ def statement_catalog(files: DataFrame, banks: Banks = HOME_BANK) -> DataFrame:
     """One row per file: its kind and account, the history it belongs to, and whether that exists."""
     stem = F.substring_index(F.substring_index("file_path", "/", -1), "_", 3)
     history_name = F.when(F.col("kind") != OTHER, F.concat(stem, F.lit(_HISTORY_ENDING)))
-    named = classify_files(files, banks).withColumns(
-        {"history_name": history_name, "size_bytes": F.length("content").cast("bigint")}
-    )
+    named = classify_files(with_file_size(files), banks).withColumn("history_name", history_name)
     histories = named.where(F.col("kind") == HISTORY).select("history_name", F.lit(True).alias("found"))
     return join_summary(named, histories.distinct(), ["history_name"], "left").select(
         "file_path",

@@ -7,21 +7,22 @@ from tallyhouse.filesystem import names_descending
 from tallyhouse.sources.rule_files import FILE_GLOB
 from tallyhouse.sources.tables import ANY_FILE_AGE, empty_table
 
-BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_FILE_COLUMNS = ("path AS file_path", "length AS size_bytes", "content")
 _STATEMENTS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 
 
 def read_statement_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path`` and ``content`` of the CSV files below a folder. Spark skips files of 0 bytes."""
+    """``file_path``, ``size_bytes`` and ``content`` of the CSV files below a folder. Spark skips empty files."""
     files = spark.read.format("binaryFile").options(**_STATEMENTS).load(folder)
-    return files.select(F.col("path").alias("file_path"), "content")
+    return files.selectExpr(*_FILE_COLUMNS)
 
 
 def stream_statement_folder(spark: SparkSession, folder: str, batch_files: int = 100_000) -> DataFrame:
     """Like ``read_statement_folder``, but as a stream that delivers each file once."""
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE)
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     files = reader.options(**_STATEMENTS, **ANY_FILE_AGE, maxFilesPerTrigger=batch_files).load(folder)
-    return files.select(F.col("path").alias("file_path"), "content")
+    return files.selectExpr(*_FILE_COLUMNS)
 
 
 def read_rule_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from tallyhouse.operators.conversion import empty_as_null, type_bookings
 from tallyhouse.operators.skew import join_summary, with_position
 from tallyhouse.schema import ACCOUNT, BOOKING_COLUMNS
 from tallyhouse.scratch import materialized
-from tallyhouse.sources.catalog import DOWNLOAD, HISTORY, classify_files
+from tallyhouse.sources.catalog import DOWNLOAD, HISTORY, classify_files, with_file_size
 
 FILE = ("file_path", "kind", *ACCOUNT, "downloaded_at")
 INPUT_KINDS = (HISTORY, DOWNLOAD)
@@ -36,10 +36,10 @@ def _with_bounds(inputs: DataFrame, top_lines: str, lines_in_file: Column, banks
 
 def _split_files(files: DataFrame, kinds: Sequence[str], banks: Banks) -> DataFrame:
     """The ``lines`` of each input file, with their bounds."""
-    inputs = classify_files(files.select("file_path", "content"), banks).where(F.col("kind").isin(*kinds))
+    sized = with_file_size(files).select("file_path", "size_bytes", "content")
+    inputs = classify_files(sized, banks).where(F.col("kind").isin(*kinds))
     split = with_columns_once(inputs, lines=split_lines(banks.decode(F.col("content"))))
-    bounded = _with_bounds(split, "lines", line_count(F.col("lines")), banks)
-    return bounded.withColumn("is_large", F.length("content") > LARGE_FILE_BYTES).drop("content")
+    return _with_bounds(split.drop("content"), "lines", line_count(F.col("lines")), banks)
 
 
 def _with_header(split: DataFrame, banks: Banks) -> DataFrame:
@@ -69,10 +69,11 @@ def open_files(files: DataFrame, kinds: Sequence[str] = INPUT_KINDS, banks: Bank
 def _in_blocks(split: DataFrame) -> DataFrame:
     """A small file stays where it is as block 0; a large one is dealt out in blocks of lines."""
     about = [name for name in split.columns if name != "lines"]
-    small = split.where("NOT is_large").withColumn("block", F.lit(0))
+    is_large = F.col("size_bytes") > LARGE_FILE_BYTES
+    small = split.where(~is_large).withColumn("block", F.lit(0))
     starts = F.sequence(F.lit(1), F.array_size("lines"), F.lit(BLOCK_LINES))
     blocks = F.transform(starts, lambda start: F.slice("lines", start, BLOCK_LINES))
-    large = split.where("is_large").select(*about, F.posexplode(blocks).alias("block", "lines"))
+    large = split.where(is_large).select(*about, F.posexplode(blocks).alias("block", "lines"))
     return small.unionByName(large.repartition("file_path", "block"))
 
 

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import skew
 from tallyhouse.queries import accounts, merging, reports, rules
 from tallyhouse.scratch import scratch_folder, staged
-from tests.support import bag, physical_plan, stated_result
+from tallyhouse.sources.catalog import statement_catalog
+from tallyhouse.sources.folders import read_statement_folder
+from tallyhouse.sources.statements import read_bookings
+from tests.support import HISTORY_NAME, bag, history_file, line, physical_plan, stated_result
 
 
 @pytest.mark.parametrize(
@@ -56,6 +59,15 @@ def test_only_a_measured_small_side_is_broadcast(spark, monkeypatch, configure):
     assert ["Broadcast" in plan for plan in plans] == [True, False]
 
 
+def test_the_bytes_of_a_file_in_a_folder_are_read_once_or_not_at_all(spark, tmp_path, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    (tmp_path / HISTORY_NAME).write_bytes(history_file(line()))
+    files = read_statement_folder(spark, str(tmp_path))
+    plan = physical_plan(read_bookings(files))
+    assert "LessThanOrEqual(length," in plan and "GreaterThan(length," in plan
+    assert "content" not in physical_plan(statement_catalog(files))
+
+
 def test_categorizing_shuffles_nothing_and_reads_only_what_it_needs(spark, sample_dir):
     plan = physical_plan(reports.categorize_bookings(spark, sample_dir))
     assert "Exchange" not in plan and "iban" not in plan

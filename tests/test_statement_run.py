@@ -15,10 +15,12 @@ from tests.support import (
     HEADER,
     HISTORY_NAME,
     OWN_ACCOUNT,
+    Stopped,
     arrow_table,
     download_file,
     history_file,
     line,
+    stopping_before_publishing,
     values,
 )
 
@@ -129,9 +131,11 @@ def test_merging_alone_writes_the_new_history_newest_first(folders, tmp_path):
     assert [text[:5] for text in bookings] == ["28.02", "10.02", "05.02", "01.02", "15.12", "05.12", "01.12"]
 
 
-def test_a_second_run_gives_the_same_and_no_input_changes(spark, folders):
+def test_a_run_after_a_stopped_one_gives_the_same_and_no_input_changes(spark, folders):
     source, output = folders
     opening = spark.read.parquet(str(source.parent / "opening.parquet"))
+    with stopping_before_publishing("pivot/_published"), pytest.raises(Stopped):
+        run_statements(spark, str(source), str(output), opening)
     report = run_statements(spark, str(source), str(output), opening)
     assert report.count() == 6
     assert values(report.groupBy("closing_balance").sum("amount"), "closing_balance", "sum(amount)") == [
