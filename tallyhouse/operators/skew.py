@@ -50,9 +50,9 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: st
     return rows.join(summary.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, within: str | None = None) -> DataFrame:
     """Write a join side as a table and measure it. It is broadcast if it is small, and else shuffled."""
-    folder = scratch_folder(rows.sparkSession, "join-side")
+    folder = scratch_folder(rows.sparkSession, "join-side", within)
     stored = store_in(rows, folder)
     return F.broadcast(stored) if folder_bytes(rows.sparkSession, folder) <= MAX_BROADCAST_BYTES else stored
 

@@ -20,9 +20,20 @@ def _shared_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder below ``spark.checkpoint.dir``."""
-    return f"{_shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+def scratch_folder(spark: SparkSession, purpose: str, within: str | None = None) -> str:
+    """Name a new folder below ``within``, by default below ``spark.checkpoint.dir``."""
+    return f"{(within or _shared_root(spark)).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[str]:
+    """A new shared folder for the tables that only this block needs. It is removed afterwards."""
+    folder = scratch_folder(spark, "work")
+    try:
+        yield folder
+    finally:
+        file_system, path = locate(spark, folder)
+        file_system.delete(path, True)
 
 
 def store_in(rows: DataFrame, folder: str) -> DataFrame:
@@ -31,22 +42,17 @@ def store_in(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def materialized(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table in the shared folder, which cuts their lineage.
+def materialized(rows: DataFrame, within: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a table in the shared folder or in a workspace, which cuts their lineage.
 
     A table also has a true size. ``DataFrame.checkpoint`` keeps the estimate, which the joins of a
     loop multiply in every pass until planning stalls.
     """
-    return store_in(rows, scratch_folder(rows.sparkSession, "step"))
+    return store_in(rows, scratch_folder(rows.sparkSession, "step", within))
 
 
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialized``, for rows that only this block needs. The table's own new folder is then removed."""
-    folder = scratch_folder(rows.sparkSession, "staged")
-    table = store_in(rows, folder)
-    try:
-        yield table
-    finally:
-        file_system, path = locate(rows.sparkSession, folder)
-        file_system.delete(path, True)
+    """Like ``materialized``, for rows that only this block needs."""
+    with workspace(rows.sparkSession) as work:
+        yield materialized(rows, work)
