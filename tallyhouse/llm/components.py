@@ -1,0 +1,36 @@
+"""Connected components by alternating large-star and small-star steps (Kiveris et al., SoCC 2014)."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.skew import join_summary
+from tallyhouse.scratch import materialized
+
+
+def _is_forest_of_stars(edges: DataFrame) -> bool:
+    """Whether every node that points to a lower one has no other edge."""
+    ends = edges.select(F.posexplode(F.array("low", "high")).alias("points", "node"))
+    nodes = ends.groupBy("node").agg(F.max("points").alias("points"), F.count("*").alias("degree"))
+    return nodes.where((F.col("points") == 1) & (F.col("degree") > 1)).isEmpty()
+
+
+def _flatten(edges: DataFrame) -> DataFrame:
+    """Hand each node's higher neighbours, and then its lower ones, to its lowest neighbour."""
+    lowest = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
+    raised = join_summary(edges, lowest.withColumnRenamed("node", "low"), ["low"], "left")
+    edges = raised.select("high", F.coalesce("lowest", "low").alias("low"))
+
+    lowered = join_summary(edges, edges.groupBy("high").agg(F.min("low").alias("lowest")), ["high"])
+    handed = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
+    return lowered.select(handed.alias("high"), F.col("lowest").alias("low")).distinct()
+
+
+def component_roots(edges: DataFrame, work: str) -> DataFrame:
+    """``node`` and ``root``, the lowest node of its component, for every node that is not a root itself.
+
+    ``edges`` is a stored table of ``high`` and a lower ``low``. Passes are stored in the workspace ``work``.
+    Their number grows with the logarithm of a component's size, and no neighbours are ever gathered.
+    """
+    while not _is_forest_of_stars(edges):
+        edges = materialized(_flatten(edges), work)
+    return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
