@@ -19,6 +19,7 @@ from tallyhouse.filesystem import create_file
 from tallyhouse.scratch import scratch_folder
 
 SLICE_BYTES = 2 * 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @cache
@@ -35,10 +36,16 @@ def _ship_library(context: SparkContext) -> None:
     context.addPyFile(path)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Make a session fit for these tasks. Its default batches of whole documents would each take tens of MB."""
+    _ship_library(spark.sparkContext)
+    spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, str(SLICE_BYTES)))
+
+
 def _slices(texts: pa.Array) -> list[slice]:
     """Runs of whole texts, each of about ``SLICE_BYTES`` or one longer text."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
+    starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
+    cuts = np.flatnonzero(np.diff(starts // SLICE_BYTES)) + 1
     return [slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)])]
 
 
@@ -46,7 +53,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], schema: pa.Schema
 ) -> DataFrame:
     """Like ``mapInArrow``, but ``compute`` yields columns by name and gets a ``text`` column in slices."""
-    _ship_library(rows.sparkSession.sparkContext)
+    _prepare(rows.sparkSession)
 
     def sliced(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
         return [batch[part] for part in _slices(batch["text"])] if "text" in batch.schema.names else [batch]
@@ -54,13 +61,14 @@ def map_batches(
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(part for batch in batches if len(batch) for part in sliced(batch)):
             yield from pa.table(columns, schema).to_batches()
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(apply, from_arrow_schema(schema))
 
 
 def map_texts(text: Column | str, compute: Callable[[list[str]], object], result_type: pa.DataType) -> Column:
     """A column with one value for each text, computed a slice at a time. Null counts as empty."""
-    _ship_library(SparkSession.active().sparkContext)
+    _prepare(SparkSession.active())
 
     @F.arrow_udf(from_arrow_type(result_type))
     def apply(texts: pa.Array) -> pa.Array:

@@ -7,14 +7,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.batches import offsets_of
+from tallyhouse.llm.batches import expand_runs, offsets_of, scramble
 
-_MAX_REMEMBERED_WORDS = 1_000_000
-_MAX_REMEMBERED_CHARS = 32
+_MAX_REMEMBERED_BYTES = 24 * 2**20
+_SLOT_BITS = 22
 _LATIN_LETTERS = "".join(char for char in map(chr, [*range(128), *range(0xC0, 0x100)]) if char.isalpha())
 _PROBE = "One word, two words.\nIt's Été  here!\n\n 12 345; x=y? end "
 
@@ -29,20 +30,36 @@ def ship_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(Path(path).read_text("utf-8"))
 
 
+def _utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, and where each starts, followed by their number."""
+    texts = texts.cast(pa.large_string())
+    _, offsets, content = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
+    return np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def _slots(words: pa.Array) -> np.ndarray:
+    """A hash of each non-empty word."""
+    data, bounds = _utf8(words)
+    placed = expand_runs(np.zeros(len(words), np.int64), np.diff(bounds)) << 8 | data
+    return (np.add.reduceat(scramble(placed.view(np.uint64)), bounds[:-1]) >> 64 - _SLOT_BITS).view(np.int64)
+
+
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """Where in UTF-8 bytes a word-splitting tokenizer starts anew, whatever stands further away."""
-    previous, before_that = np.roll(data, 1), np.roll(data, 2)
-    is_letter, is_visible = ((data | 32) - 97) < 26, (data - 33) < 94
-    after_visible = np.roll(is_visible, 1) | ((before_that - 0xC3) < 29)
-    is_stop = (data == ord(".")) | (data == ord(",")) | (data == ord("\n")) | ((data - ord("!")) < 6) | (data == ord("*"))
+    is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    is_visible = (data >= ord("!")) & (data <= ord("~"))
+    # No two-byte character from U+00C0 on is white space.
+    after_visible = np.roll(is_visible, 1) | np.roll((data >= 0xC3) & (data <= 0xDF), 2)
+    is_stop = np.logical_or.reduce([data == mark for mark in b'.,\n!"#$%&*'])
     return (
         ((data == ord(" ")) & after_visible)
         | (is_stop & np.roll(is_letter, 1))
-        | (is_letter & (previous == ord("\n")) & np.roll(is_visible, 2))
+        | (is_letter & np.roll(data == ord("\n"), 1) & np.roll(is_visible, 2))
     )
 
 
-class WordEncoder(dict):
+class WordEncoder:
     """Gives the ids that the tokenizer gives for whole texts, and remembers those of recent words.
 
     That needs a tokenizer that splits at spaces and punctuation before it merges. A probe tells
@@ -50,7 +67,7 @@ class WordEncoder(dict):
     """
 
     def __init__(self, definition: str):
-        super().__init__()
+        self._forget()
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -76,26 +93,34 @@ class WordEncoder(dict):
             return [token.id for token in self._merge(text.translate(self._spelling))]
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def __missing__(self, word: str) -> bytes:
-        ids = array("I", self._ids(word)).tobytes()
-        if len(self) >= _MAX_REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _MAX_REMEMBERED_CHARS:
-            self[word] = ids
-        return ids
+    def _forget(self) -> None:
+        self._places = np.zeros(2**_SLOT_BITS, np.int32)
+        self._words, self._word_ids = pa.array([""], pa.string()), pa.array([b""], pa.binary())
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, as bytes. Remembered words lie in two arrays, far smaller than a dictionary."""
+        if self._words.nbytes + self._word_ids.nbytes > _MAX_REMEMBERED_BYTES:
+            self._forget()
+        slots = _slots(words)
+        places = self._places[slots]
+        unknown = np.flatnonzero(pc.not_equal(self._words.take(places), words).to_numpy(False))
+        new_words = words.take(unknown)
+        new_ids = pa.array([array("I", self._ids(word)).tobytes() for word in new_words.to_numpy(False)], pa.binary())
+        places[unknown] = len(self._words) + np.arange(len(unknown))
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._word_ids = pa.concat_arrays([self._word_ids, new_ids])
+        self._places[slots[unknown]] = places[unknown]
+        return self._word_ids.take(places)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and how many each text has. Null counts as empty."""
-        texts = texts.fill_null("").cast(pa.large_string())
-        bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset :][: len(texts) + 1]
-        content, bounds = texts.buffers()[2][bounds[0] : bounds[-1]], bounds - bounds[0]
-        is_cut = np.append(_word_starts(np.frombuffer(content, np.uint8)) & self._by_word, True)
+        data, bounds = _utf8(texts.fill_null(""))
+        is_cut = np.append(_word_starts(data) & self._by_word, True)
         is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
 
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content).dictionary_encode()
-        encoded = pa.array([self[word] for word in words.dictionary.to_numpy(False)], pa.large_binary())
-        _, ends, ids = encoded.take(words.indices).buffers()
+        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
+        _, ends, ids = self._encode_words(words.dictionary).cast(pa.large_binary()).take(words.indices).buffers()
         offsets = np.frombuffer(ends, np.int64)[np.searchsorted(cuts, bounds)] // 4
         return np.insert(np.frombuffer(ids, np.uint32, offsets[-1]), offsets[1:], end_id), np.diff(offsets) + 1
 
