@@ -79,7 +79,8 @@ def _alignments(texts: DataFrame, items: DataFrame, seeds: SpacedSeeds) -> DataF
 
 def _verified_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     texts = docs.select(row_key(docs).alias("key"), "text")
-    items = benchmark.select(F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item"), "text").distinct()
+    item_key = F.struct("item_id", F.xxhash64("text").alias("text_hash"))
+    items = benchmark.select(item_key.alias("item"), "text").distinct()
 
     def cut_out(words: Column) -> Column:
         def with_words(stretch: Column) -> Column:
@@ -93,7 +94,8 @@ def _verified_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
     compared = aligned.join(items.select("item", _words(F.col("text")).alias("expected")), "item")
 
     start, expected, matches = F.col("start"), F.col("expected"), F.col("matches")
-    equal_at = F.transform("found", lambda word, i: F.when(word == F.get(expected, start + i), start + i + F.col("shift")))
+    first_place = start + F.col("shift")
+    equal_at = F.transform("found", lambda word, i: F.when(word == F.get(expected, start + i), first_place + i))
     needed = F.least(F.size(expected), F.lit(seeds.window - seeds.substitutions))
     dense = F.filter(matches, lambda place, i: F.get(matches, i + needed - 1) - place < seeds.window)
     matched = compared.select("key", "item", expected, F.explode(F.array(F.array_compact(equal_at))).alias("matches"))
@@ -118,9 +120,10 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
-    """For every row: ``doc_id``, ``contaminated``, ``n_items`` it overlaps, and its best overlap's ``matched_words``."""
+    """For every row: ``doc_id``, ``contaminated``, ``n_items`` it overlaps, and the most ``matched_words`` of any."""
     counts = {"n_items": F.count_distinct("item"), "matched_words": F.max("matched_words").cast("long")}
-    findings = _verified_overlaps(docs, benchmark, seeds).groupBy("key").agg(*(c.alias(name) for name, c in counts.items()))
+    overlaps = _verified_overlaps(docs, benchmark, seeds)
+    findings = overlaps.groupBy("key").agg(*(count.alias(name) for name, count in counts.items()))
     flagged = docs.select(row_key(docs).alias("key")).join(broadcast_if_small(findings), "key", "left")
     return flagged.select("key.doc_id", F.isnotnull("n_items").alias("contaminated"), *counts).fillna(0, list(counts))
 

@@ -60,7 +60,8 @@ def _buckets(states: np.ndarray, symbols: np.ndarray) -> Iterator[list[np.ndarra
     """For each context length, where the contexts are counted and where they are with their next symbols."""
     for length in _CONTEXT_LENGTHS:
         contexts = (states & (1 << _CHAR_BITS * length) - 1) << _CHAR_BITS | length << 60
-        yield [keys * 0x2545F4914F6CDD1D >> 64 - _TABLE_BITS & 2**_TABLE_BITS - 1 for keys in (contexts, contexts | symbols)]
+        hashes = (keys * 0x2545F4914F6CDD1D for keys in (contexts, contexts | symbols))
+        yield [(hashed >> (64 - _TABLE_BITS)) & (2**_TABLE_BITS - 1) for hashed in hashes]
 
 
 @dataclass(frozen=True)

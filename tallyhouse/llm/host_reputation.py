@@ -163,7 +163,13 @@ def judge_urls(
     bound = F.greatest(rate - deviations * F.sqrt(rate * (1 - rate) / (F.col("pages") + 1)), F.lit(0.0))
     verdict = F.coalesce(fitting["verdict"], F.when(bound > max_bad_rate, "block").otherwise("allow"))
     return rated.select(
-        "page_id", "host", "path", fitting["rule"].alias("rule"), verdict.alias("verdict"), rate, bound.alias("bad_rate_bound")
+        "page_id",
+        "host",
+        "path",
+        fitting["rule"].alias("rule"),
+        verdict.alias("verdict"),
+        rate,
+        bound.alias("bad_rate_bound"),
     )
 
 

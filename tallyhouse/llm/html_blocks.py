@@ -9,12 +9,14 @@ from typing import NamedTuple
 
 # HTML elements by their role in the flow of text. Any other element is inline.
 _BLOCKS = frozenset(
-    "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer "
-    "form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table tbody td "
-    "tfoot th thead tr ul".split()
+    "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
+    "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table tbody "
+    "td tfoot th thead tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSHOWN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSHOWN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 # Start tags that end an open element of these kinds, unless one of the containers lies between.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}}
 _CONTAINERS = frozenset("dl menu ol table ul".split())
@@ -39,7 +41,8 @@ _REGION_WORDS = {
 _REGION_OF_WORD = {word: region for region, words in _REGION_WORDS.items() for word in words.split()}
 # Words that are typical of what surrounds an article.
 _CUE_WORDS = re.compile(
-    r"©|\b(?:cookies?|privacy|subscribe|newsletter|advertisement|sponsored|log in|sign in|share|comments?|reply|wrote|says)\b"
+    r"©|\b(?:cookies?|privacy|subscribe|newsletter|advertisement|sponsored|log in|sign in|share"
+    r"|comments?|reply|wrote|says)\b"
 )
 
 

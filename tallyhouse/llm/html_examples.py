@@ -52,7 +52,8 @@ class _PageWriter:
         if tag and self.style == "tags" and self.rng.random() < 0.85:
             return f"<{tag}>{inner}</{tag}>"
         name = f"x{self.rng.randint(0, 99)}" if self.style == "opaque" else self.rng.choice(names.split())
-        tag = self.rng.choice(("div", "div", "div", "section", "div" if "<" in inner or self.style == "opaque" else "p"))
+        may_be_paragraph = "<" not in inner and self.style != "opaque"
+        tag = self.rng.choice(("div", "div", "div", "section", "p" if may_be_paragraph else "div"))
         return f'<{tag} {self.rng.choice(("class", "id"))}="{name}">{inner}</{tag}>'
 
     def links(self, most_words: int) -> str:
@@ -90,13 +91,15 @@ class _PageWriter:
     def main(self, tag: str, text: str) -> str:
         self.main_text.append(text)
         first, space, rest = text.partition(" ")
-        return f'<{tag}><a href="/">{first}</a>{space}{rest}</{tag}>' if self.rng.random() < 0.12 else f"<{tag}>{text}</{tag}>"
+        shown = f'<a href="/">{first}</a>{space}{rest}' if self.rng.random() < 0.12 else text
+        return f"<{tag}>{shown}</{tag}>"
 
     def passage(self, paragraph_tag: str) -> str:
         def several(tag: str, most: int) -> str:
             return "".join(self.main(tag, self.words(1, most)) for _ in range(self.rng.randint(2, 4)))
 
-        match self.rng.choices(("text", "heading", "list", "table", "quote", "other", "inset"), (24, 3, 2, 1, 1, 1, 3))[0]:
+        weights = {"text": 24, "heading": 3, "list": 2, "table": 1, "quote": 1, "other": 1, "inset": 3}
+        match self.rng.choices(list(weights), weights.values())[0]:
             case "heading":
                 return self.main(self.rng.choice(("h2", "h3", "h4")), self.words(1, 8))
             case "list":
@@ -109,7 +112,8 @@ class _PageWriter:
             case "other":
                 return self.main(self.rng.choice(("pre", "blockquote", "figcaption")), self.prose(30))
             case "inset" if self.style != "opaque":
-                return self.boilerplate(self.rng.choice(("advert", "advert", "sidebar", "extra", "form", "notice", "menu")))
+                insets = ("advert", "advert", "sidebar", "extra", "form", "notice", "menu")
+                return self.boilerplate(self.rng.choice(insets))
         mention = f"{self.rng.choice(_PHRASES)} " if self.rng.random() < 0.04 else ""
         return self.main(paragraph_tag, mention + self.prose(120))
 
@@ -118,8 +122,9 @@ class _PageWriter:
         if lead and self.rng.random() < 0.2:
             lead = self.wrap("header", lead + self.some("extra", chance=0.4))
         paragraph_tag = self.rng.choice(("p", "p", "p", "p", "div"))
-        passages = [self.passage(paragraph_tag) for _ in range(self.rng.randint(0, self.rng.choice((2, 8, 20))))]
-        body = self.main(paragraph_tag, self.prose(120)) + "".join(passages)
+        n_passages = self.rng.randint(0, self.rng.choice((2, 8, 20)))
+        body = self.main(paragraph_tag, self.prose(120))
+        body += "".join(self.passage(paragraph_tag) for _ in range(n_passages))
         body = self.rng.choice((body, body, body, f"<section>{body}</section>", f'<div class="text">{body}</div>'))
         ending = "" if self.style == "opaque" else self.some("extra", "footer", "comments", "advert", chance=0.12)
         return self.wrap("article", lead + body + ending)
@@ -130,7 +135,8 @@ class _PageWriter:
         middle += self.some("comments", "sidebar", "extra", "advert", "form", chance=0.3)
         if self.rng.random() < 0.03:
             middle, self.main_text = "", []
-        middle = self.rng.choices((middle, self.wrap("wrapper", middle), f"<table><tr><td>{middle}</td></tr></table>"), (5, 5, 1))[0]
+        frames = (middle, self.wrap("wrapper", middle), f"<table><tr><td>{middle}</td></tr></table>")
+        (middle,) = self.rng.choices(frames, (5, 5, 1))
         before = self.some("header", "menu", chance=0.7) + self.some("notice", "advert", "sidebar", chance=0.3)
         after = self.some("sidebar", "notice", chance=0.2) + self.some("footer", chance=0.85)
         body = before + middle + after

@@ -81,7 +81,7 @@ def _later_occurrences(chunks: DataFrame, work: str) -> DataFrame:
 
 
 def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
-    """Cut every repeated chunk from ``text`` but its first occurrence, and add ``removed_chunks`` and ``removed_lines``.
+    """Cut all but the first occurrence of each chunk from ``text``, and add ``removed_chunks`` and ``removed_lines``.
 
     Lines end at ``\\n``. The first occurrence has the lowest ``doc_id`` (nulls last), then the lowest line.
     Single lines are never removed, and a text without repeats stays as it is, even if null or empty.

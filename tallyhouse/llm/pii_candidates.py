@@ -48,13 +48,14 @@ _BASE_FORMS = (
     ("phone", r"\+", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 8 <= len(_digits(value)) <= 15),
 )
 
+_LABEL = r"[\w-]{1,63}"
 _AT = r"(?: ?@ ?| ?[\[({](?i:at)[\])}] ?| (?i:at) )"
 _DOT = r"(?:\.| ?[\[({](?i:dot|\.)[\])}] ?| (?i:dot) )"
 
 # Loose generators: kind, what a text must hold to be searched, and a pattern whose first group is
 # the span. A group inside a lookahead consumes nothing, so its proposals overlap.
 _GENERATORS = (
-    ("email", r"[@\[({]| (?i:dot) ", rf"(?<![\w.%+-])([\w.%+-]{{1,64}}{_AT}[\w-]{{1,63}}(?:{_DOT}[\w-]{{1,63}}){{1,8}})"),
+    ("email", r"[@\[({]| (?i:dot) ", rf"(?<![\w.%+-])([\w.%+-]{{1,64}}{_AT}{_LABEL}(?:{_DOT}{_LABEL}){{1,8}})"),
     ("ip", "[0-9]", r"(?<![0-9])(?=([0-9]{1,3}(?:(?:\.|\[\.\])[0-9]{1,3}){3})(?![0-9]))"),
     ("ip", ":", r"(?<![\w:])([0-9A-Fa-f]{0,4}(?::[0-9A-Fa-f]{0,4}){2,7})(?![\w:])"),
     ("card", "[0-9]", r"(?<!\w)(?=([0-9](?:[ .-]?[0-9]){12,18})(?!\w))"),
@@ -138,7 +139,7 @@ def _context_features(kind: str, before: str, after: str) -> list[float]:
         distances[KINDS.index(kind)],
         min(distances[len(KINDS) :]),
         *(not cues.isdisjoint(later) for cues in _CUES),
-        *(bool(re.search(rf"{edge}\Z", before)) for edge in (r"[0-9][.:/-]", r"[0-9]\)? ", "[(+]", "[=:] ?[\"']?", "/")),
+        *(bool(re.search(rf"{edge}\Z", before)) for edge in ("[0-9][.:/-]", r"[0-9]\)? ", "[(+]", "[=:] ?[\"']?", "/")),
         *(bool(re.match(edge, after)) for edge in (r"[.:/-][0-9]", " [0-9]", "[\"']", r"\w")),
     ]
 

@@ -27,7 +27,8 @@ _VALUES = (
     ("email", "||mail |reach me: ", "W @ W.de|Wé@W.fr|W{at}W{dot}com|W.W[at]W[.]net|W AT W DOT com"),
     ("ip", "||host |login from |IP: ", "B.B.B.B|B[.]B[.]B[.]B|B.B.B[.]B|2001:db8::~~~~:~~~|fe80::~~~:~~~~:~~~~:~~"),
     ("ip", "|server ", "2~~~:~~~~:~~~:~~~~:~~~~:~~:~~~~:~~~~"),
-    ("card", "||card |paid with |Visa ", "4###############|5### #### #### ####|4###-####-####-####|4###.####.####.####"),
+    ("card", "||card |paid with |Visa ", "5### #### #### ####|4###-####-####-####|4###.####.####.####"),
+    ("card", "|||card ", "4###############|5###############|6011############"),
     ("card", "|Amex |credit card: ", "37## ###### #####|34#############|36## ###### ####|4############"),
     ("phone", "||call |Tel. |phone: ", "+1 (%##) %##-####|(%##) %##-####|%##-%##-####|%##.%##.####|+%# %# #### ####"),
     ("phone", "||mobile |fax ", "+%##########|0%# #### ####|0% ## ## ## ##|0%##/#######|1-%##-%##-####"),
@@ -36,13 +37,13 @@ _VALUES = (
     ("iban", "|transfer to ", "FR00 #### #### #### #### #### ###|ES00####################|IE00^^^^##############"),
     ("national_id", "|SSN |social security number ", "%##-##-####|1##-##-####|0##-##-####"),
     ("national_id", "SSN: |taxpayer ", "#########|### ## ####"),
-    ("secret", "||key ", "AKIA&&&&&&&&&&&&&&&&|AKIA^^^^^^^^^^^^^^^^|ghp_********************************|sk-**********************"),
+    ("secret", "||key ", f"AKIA{'&' * 16}|AKIA{'^' * 16}|ghp_{'*' * 32}|sk-{'*' * 22}"),
     ("secret", 'password=|password: |pwd = "|token = "|api_key=|secret: ', "W##!|**********|W_W#|~~~~~~~~~~~~~~~~~~"),
-    ("secret", 'token = "|Bearer |secret_key=', "~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~|******************************"),
+    ("secret", 'token = "|Bearer |secret_key=', f"{'~' * 40}|{'*' * 30}"),
     (None, "||date: |on ", "Y-0%-1#|1#.0%.Y|0%/2#/Y|Y-1#-0% 1#:3#:0#|1#:2#:4#|Y-Y|Y Y Y"),
     (None, "version |build |section |release ", "#.#.#.#|##.#.###.##|#.##.#####"),
     (None, "|", "%##.%##.9##.###|#.#.#.#.#.###|~~:~~:~~|W::W|4#.######|## ## # ### ## #|## ### ###"),
-    (None, "||order |invoice no. |serial: |tracking ", "#######|#########|1###########|################|####-######|^^##########"),
+    (None, "||order |invoice no. |serial: ", f"#######|#########|1{'#' * 11}|{'#' * 16}|####-######|^^##########"),
     (None, "order |ticket |item |SKU ", "%##-%##-####|###-##-####|%#########"),
     (None, "|", "###################|####################|######################|############################"),
     (None, "|ISBN ", "978-#-###-#####-#|978##########|0-###-#####-#"),
@@ -80,7 +81,7 @@ def _example(rng: random.Random) -> tuple[str, list[Span]]:
     text, spans = "", []
     for kind, lead_ins, forms in rng.choices(_VALUES, k=rng.randint(1, 5)):
         lead_in = rng.choice(lead_ins.split("|"))
-        text += "".join(f"{made_up_word(rng)} " for _ in range(rng.randint(0, 9))) + lead_in
+        text += "".join(f"{made_up_word(rng)} " for _ in range(rng.choice((0, 0, 1, 3, 9)))) + lead_in
         value = _value(kind, rng.choice(forms.split("|")), rng)
         if kind:
             spans.append(Span(kind, len(text), len(text) + len(value)))

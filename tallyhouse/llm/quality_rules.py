@@ -105,5 +105,9 @@ def judge_quality(docs: DataFrame, rules: DecisionList) -> DataFrame:
     """
     failed, rule = _base_failed(), rules.first_rule(_statistics())
     return _text_counts(docs, "doc_id").select(
-        "doc_id", *_BASE_COUNTS, failed.alias("base_failed"), (~failed & rule.isNull()).alias("kept"), rule.alias("rule")
+        "doc_id",
+        *_BASE_COUNTS,
+        failed.alias("base_failed"),
+        (~failed & rule.isNull()).alias("kept"),
+        rule.alias("rule"),
     )

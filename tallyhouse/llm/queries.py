@@ -53,7 +53,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     counts = map(count, ("email", "ip", "card", "phone"))
-    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(found.pii).alias("spans"))
+    digest = F.sha2(listed(base), 256)
+    return found.select("doc_id", *counts, digest.alias("base_sha256"), listed(found.pii).alias("spans"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

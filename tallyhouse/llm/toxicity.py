@@ -91,17 +91,20 @@ def _term_statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 def _candidate_terms(sample: DataFrame, n_terms: int) -> tuple[Lexicon, np.ndarray]:
     """The terms whose documents are toxic most surprisingly often, and that surprise as a log likelihood ratio."""
     words = F.size(F.split("text", " "))
-    n_texts, n_toxic, clean_words = sample.agg(F.count("*"), F.sum("label"), F.sum(words * (1 - F.col("label")))).first()
+    sizes = sample.agg(F.count("*"), F.sum("label"), F.sum(words * (1 - F.col("label"))))
+    n_texts, n_toxic, clean_words = sizes.first()
     prior = ((n_toxic or 0) + 1) / (n_texts + 2)
 
     summed = ("toxic", "clean", "clean_uses")
-    partial = map_batches(sample, _term_statistics, pa.schema({"term": pa.string()} | dict.fromkeys(summed, pa.int64())))
+    schema = pa.schema({"term": pa.string()} | dict.fromkeys(summed, pa.int64()))
+    partial = map_batches(sample, _term_statistics, schema)
     totals = partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in summed))
     toxic, clean = F.col("toxic"), F.col("clean")
     share = (toxic + prior) / (toxic + clean + 1)
     surprise = toxic * F.log(share / prior) + clean * F.log((1 - share) / (1 - prior))
     telling = totals.where((toxic >= 2) & (share > prior)).withColumn("surprise", surprise)
-    best = telling.orderBy(F.desc("surprise"), F.length("term").desc(), "term").take(n_terms)
+    # Among equals the most specific term comes first.
+    best = telling.orderBy(F.desc("surprise"), F.length("term").desc(), F.desc("term")).take(n_terms)
     clean_rates = np.array([row.clean_uses / (clean_words or 1) for row in best])
     return Lexicon([row.term for row in best], clean_rates), np.array([row.surprise for row in best])
 
