@@ -4,31 +4,52 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
+from tallyhouse.layouts import HOME_BANK, Banks
 from tallyhouse.plans.consolidation import consolidate_files
+from tallyhouse.plans.reporting import report_stored_ledger
 from tallyhouse.plans.statement_run import run_statements
 from tallyhouse.queries.catalog import all_queries
 from tallyhouse.session import build_session
 from tallyhouse.sinks.tables import write_table
-from tallyhouse.sources.folders import read_statement_folder, stream_statement_folder
+from tallyhouse.sources.folders import read_rule_folder, read_statement_folder, stream_statement_folder
+from tallyhouse.sources.tables import empty_table
 from tallyhouse.streaming.ledger import ingest_stream
 
 
+def _optional_table(options: argparse.Namespace, name: str) -> DataFrame:
+    path = getattr(options, name)
+    return build_session().read.parquet(path) if path else empty_table(build_session(), name)
+
+
+def _banks(options: argparse.Namespace) -> Banks:
+    if options.bank_layouts is None:
+        return HOME_BANK
+    return Banks.from_table(_optional_table(options, "bank_layouts")).with_home_bank()
+
+
 def _run(options: argparse.Namespace) -> None:
-    spark = build_session()
-    opening, default_rules = (
-        spark.read.parquet(path) if path else None for path in (options.opening_balances, options.default_rules)
-    )
-    run_statements(spark, options.input_folder, options.output_folder, opening, default_rules)
+    opening, default_rules = _optional_table(options, "opening_balances"), _optional_table(options, "default_rules")
+    folders = options.input_folder, options.output_folder
+    run_statements(build_session(), *folders, opening, default_rules, _banks(options))
 
 
 def _merge(options: argparse.Namespace) -> None:
     files = read_statement_folder(build_session(), options.input_folder)
-    consolidate_files(files, options.output_folder, None if options.strict else f"{options.output_folder}/quarantine")
+    quarantine_folder = None if options.strict else f"{options.output_folder}/quarantine"
+    consolidate_files(files, options.output_folder, quarantine_folder, _banks(options))
 
 
 def _ingest(options: argparse.Namespace) -> None:
     files = stream_statement_folder(build_session(), options.input_folder)
-    ingest_stream(files, options.output_folder, options.every).awaitTermination()
+    ingest_stream(files, options.output_folder, options.every, _banks(options)).awaitTermination()
+
+
+def _report(options: argparse.Namespace) -> None:
+    rule_files = read_rule_folder(build_session(), options.rule_folder)
+    opening, default_rules = _optional_table(options, "opening_balances"), _optional_table(options, "default_rules")
+    report_stored_ledger(options.ledger_folder, rule_files, default_rules, opening, options.output_folder)
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -44,13 +65,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
     folders = argparse.ArgumentParser(add_help=False)
     folders.add_argument("input_folder", help="statement files at any depth, rule files at the top; only read")
     folders.add_argument("output_folder", help="where results are kept, outside the input folder")
+    folders.add_argument("--bank-layouts", metavar="PARQUET", help="the file formats of further banks")
+    reports = argparse.ArgumentParser(add_help=False)
+    reports.add_argument("--opening-balances", metavar="PARQUET", help="the balances before the first bookings")
+    reports.add_argument("--default-rules", metavar="PARQUET", help="rules for sub-accounts without a rule file")
 
     parser = argparse.ArgumentParser(prog="tallyhouse")
     commands = parser.add_subparsers(required=True)
-    run = commands.add_parser("run", parents=[folders], help="merge, categorize and report all accounts")
-    run.add_argument("--opening-balances", metavar="PARQUET", help="each account's balance before its first booking")
-    run.add_argument("--default-rules", metavar="PARQUET", help="rules for sub-accounts without a rule file")
+    run = commands.add_parser("run", parents=[folders, reports], help="merge, categorize and report all accounts")
     run.set_defaults(job=_run)
+    report = commands.add_parser("report", parents=[reports], help="categorize and report a stored ledger")
+    report.add_argument("ledger_folder", help="the 'ledger' in the output folder of run, merge or ingest; only read")
+    report.add_argument("rule_folder", help="where the rule files lie")
+    report.add_argument("output_folder", help="where the reports are kept")
+    report.set_defaults(job=_report)
     merge = commands.add_parser("merge", parents=[folders], help="only merge, and write new history files")
     merge.add_argument("--strict", action="store_true", help="fail on a bad line instead of setting it aside")
     merge.set_defaults(job=_merge)

@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -12,17 +12,25 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def mounted_path(spark: SparkSession, path: str) -> str | None:
-    """The absolute form of a path on a local or mounted disk; None for any other file system."""
-    file_system, hadoop_path = locate(spark, path)
-    uri = file_system.makeQualified(hadoop_path).toUri()
-    return uri.getPath() if uri.getScheme() == "file" else None
+def _as_sequence(spark: SparkSession, array: JavaObject) -> JavaObject:
+    return spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(array)
 
 
 def names_descending(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     """The names in a folder that match a glob pattern, last first; none if the folder does not exist."""
     file_system, path = locate(spark, f"{folder}/{pattern}")
-    return (status.getPath().getName() for status in reversed(file_system.globStatus(path)))
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(path))
+    # Fetching them as one text saves several calls into the JVM for each name.
+    listing = _as_sequence(spark, paths).mkString("\n")
+    return (line.rpartition("/")[2] for line in reversed(listing.splitlines()))
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that Spark listed for a scan, also of the empty ones that it will not read."""
+    spark = scan.sparkSession
+    uris = _as_sequence(spark, scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("uri")
 
 
 def folder_bytes(spark: SparkSession, folder: str) -> int:

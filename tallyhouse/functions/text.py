@@ -47,3 +47,8 @@ def fold_to_alphanumerics(text: Column | str) -> Column:
 def fold_name(text: Column | str) -> Column:
     """Lower-case runs of letters and digits with one space between them."""
     return F.trim(F.regexp_replace(F.lower(text), _PUNCTUATION, " "))
+
+
+def percent_decoded(text: Column) -> Column:
+    """A path without its ``%XX`` escapes. Unlike in a web form, a plus stays a plus."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import delimited, formats
+from tallyhouse.operators.skew import fetch_small
 from tallyhouse.schema import BOOKING_COLUMNS, HEADERS
 
-MAX_LAYOUTS = 1_000
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -67,18 +66,16 @@ class Banks:
     @classmethod
     def from_table(cls, bank_layouts: DataFrame) -> "Banks":
         """Load a configuration table with one row per bank and the fields of ``Layout``."""
-        rows = bank_layouts.take(MAX_LAYOUTS + 1)
-        if len(rows) > MAX_LAYOUTS:
-            raise ValueError(f"One import handles at most {MAX_LAYOUTS} layouts; run it per group of banks.")
         layouts = []
-        for row in rows:
-            fields = row.asDict() | {
-                "thousands_mark": row.thousands_mark or "",
-                "header_map": {entry.header: entry.column_name for entry in row.header_map},
-            }
-            layouts.append(Layout(**fields))
+        for row in fetch_small(bank_layouts, "bank layouts"):
+            header_map = {entry["header"]: entry["column_name"] for entry in row["header_map"]}
+            layouts.append(Layout(**row | {"thousands_mark": row["thousands_mark"] or "", "header_map": header_map}))
         return cls(layouts)
 
+    def with_home_bank(self) -> "Banks":
+        """The home bank and these."""
+        return Banks([HOME_LAYOUT, *self.layouts])
+
     def layout_no(self, file_prefix: Column) -> Column:
         """The place, from 0, of the layout with this prefix; null if there is none."""
         return F.nullif(F.array_position(F.lit(self.prefixes), file_prefix), F.lit(0)).cast("int") - 1

@@ -5,7 +5,7 @@ Training is one aggregation over the labelled bookings, and prediction shuffles
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString
+from pyspark.ml.feature import HashingTF, IndexToString
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +15,10 @@ from tallyhouse.functions.text import letter_runs, spell_out
 from tallyhouse.learning.labels import category_names
 from tallyhouse.scratch import staged
 
-# Every task holds the model, which has one weight per token and category: at most 32 MB.
-MAX_WEIGHTS = 4_000_000
+# Tokens are hashed, so that even the rarest counts. Every task holds one weight per bucket and
+# category; with over 64 categories, tokens share fewer buckets to keep that at 64 MB.
+TOKEN_BUCKETS = 2**17
+MAX_WEIGHTS = 2**23
 
 # Most payees have one or two labels, which heavier smoothing would drown.
 SMOOTHING = 0.03
@@ -36,8 +38,8 @@ def train_classifier(training: DataFrame) -> PipelineModel | None:
         categories = category_names(examples, "label")
         if not categories:
             return None
-        vocabulary_size = MAX_WEIGHTS // len(categories)
-        vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocabulary_size).fit(examples)
+        buckets = min(TOKEN_BUCKETS, -(-MAX_WEIGHTS // len(categories)))
+        vectorizer = HashingTF(inputCol="tokens", outputCol="features", numFeatures=buckets)
         numbered = examples.withColumn("class_no", F.array_position(F.lit(categories), F.col("label")) - 1)
         bayes = NaiveBayes(labelCol="class_no", smoothing=SMOOTHING).fit(vectorizer.transform(numbered))
     namer = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_CATEGORIES = 1_000
+from tallyhouse.operators.skew import fetch_small
 
 
 def with_labels(bookings: DataFrame, labels: DataFrame, cutoff: date) -> DataFrame:
@@ -23,8 +23,5 @@ def split_labelled(bookings: DataFrame, labels: DataFrame, cutoff: date) -> tupl
 
 
 def category_names(rows: DataFrame, column: str) -> list[str]:
-    """The distinct categories in a column, sorted. A model holds all of them, so there is a limit."""
-    names = [name for (name,) in rows.select(column).distinct().take(MAX_CATEGORIES + 1)]
-    if len(names) > MAX_CATEGORIES:
-        raise ValueError(f"A model can tell at most {MAX_CATEGORIES} categories apart.")
-    return sorted(names)
+    """The distinct categories in a column, sorted."""
+    return sorted(row[column] for row in fetch_small(rows.select(column).distinct(), "category names"))

@@ -1,15 +1,17 @@
 """Grouping accounts by how their spending divides among categories."""
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from tallyhouse.functions.bookings import money_sum, or_zero
+from tallyhouse.functions.bookings import money_sum
 from tallyhouse.learning.labels import category_names
 from tallyhouse.schema import ACCOUNT
-from tallyhouse.scratch import materialized
+from tallyhouse.scratch import materialized, scratch_folder
 
 
 def spending_segments(categorized: DataFrame, segments: int = 8, seed: int = 1) -> DataFrame:
@@ -17,24 +19,43 @@ def spending_segments(categorized: DataFrame, segments: int = 8, seed: int = 1)
     expenses = categorized.where(F.col("debit") < 0)
     spending = materialized(expenses.groupBy(*ACCOUNT, "category").agg((-F.sum("debit")).alias("spent")))
     categories = category_names(spending, "category")
-    accounts = spending.groupBy(*ACCOUNT).agg(
+    numbers = spending.sparkSession.createDataFrame(list(enumerate(categories)), "index int, category string")
+    accounts = spending.join(F.broadcast(numbers), "category").groupBy(*ACCOUNT).agg(
         money_sum("spent").alias("total_spent"),
         F.min_by("category", F.struct(-F.col("spent"), "category")).alias("top_category"),
-        F.map_from_entries(F.collect_list(F.struct("category", F.col("spent").cast("double")))).alias("spent"),
+        F.sort_array(F.collect_list(F.struct("index", F.col("spent").cast("double").alias("spent")))).alias("parts"),
     )
     described = (*ACCOUNT, "total_spent", "top_category")
     if not categories:
         return accounts.select(*described, F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
 
-    total = F.col("total_spent")
-    shares = F.transform(F.lit(categories), lambda name: or_zero(F.try_element_at("spent", name)) / total)
-    profiles = materialized(accounts.select(*described, shares.alias("shares")).sortWithinPartitions(*ACCOUNT))
-    points = profiles.withColumn("features", array_to_vector(F.col("shares")))
-    assigned = KMeans(k=segments, seed=seed, maxIter=100, predictionCol="segment").fit(points).transform(points)
+    shares = F.transform("parts.spent", lambda spent: spent / F.col("total_spent"))
+    profiles = accounts.select(*described, F.col("parts.index").alias("indices"), shares.alias("values"))
+    points = _with_sparse_features(profiles.sortWithinPartitions(*ACCOUNT), len(categories))
+    # The block solver, which Spark would pick for many categories, fails on fewer profiles than segments.
+    k_means = KMeans(k=segments, seed=seed, maxIter=100, solver="row", predictionCol="segment")
+    assigned = k_means.fit(points).transform(points)
 
     # One row per segment.
     means = dict(assigned.groupBy("segment").agg(Summarizer.mean(F.col("features"))).collect())
-    mean = F.coalesce(*(F.when(F.col("segment") == no, F.lit(vector.toArray())) for no, vector in means.items()))
-    squares = F.zip_with("shares", mean, lambda share, centre: (share - centre) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return assigned.select(*described, "segment", distance.alias("distance"))
+    distances = (F.when(F.col("segment") == no, _distance_to(mean.toArray())) for no, mean in means.items())
+    return assigned.select(*described, "segment", F.coalesce(*distances).alias("distance"))
+
+
+def _with_sparse_features(profiles: DataFrame, size: int) -> DataFrame:
+    """Store ``indices`` and ``values`` in the layout of a sparse vector, and read them back as ``features``."""
+    spark, folder = profiles.sparkSession, scratch_folder(profiles.sparkSession, "profiles")
+    layout = F.struct(F.lit(0).cast("tinyint").alias("type"), F.lit(size).alias("size"), "indices", "values")
+    profiles.withColumn("features", layout).write.parquet(folder)
+    return spark.read.schema(StructType([*profiles.schema, StructField("features", VectorUDT())])).parquet(folder)
+
+
+def _distance_to(mean: np.ndarray) -> Column:
+    """The Euclidean distance of a sparse profile: over its own categories, plus the mean's weight in all others."""
+
+    def sum_of_squares(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value)
+
+    centre = F.transform("indices", lambda index: F.lit(mean)[index])
+    elsewhere = F.greatest(float(np.cumsum(mean * mean)[-1]) - sum_of_squares(centre), F.lit(0.0))
+    return F.sqrt(sum_of_squares(F.zip_with("values", centre, lambda own, other: own - other)) + elsewhere)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.bookings import NULL_TOKEN, amount, direction, match_text, year_month
-from tallyhouse.operators.matching import with_keyword_hits
+from tallyhouse.operators.matching import with_winning_category
 from tallyhouse.schema import NO_CATEGORY
 
 
@@ -38,8 +38,8 @@ def categorize(bookings: DataFrame, rules: DataFrame, default: str = NO_CATEGORY
     Uses the ``match_text`` column if there is one. Every booking gives exactly one row.
     """
     text = F.col("match_text") if "match_text" in bookings.columns else match_text()
-    category = F.coalesce(F.get("hits", 0)["category"], F.lit(default))
-    return with_keyword_hits(bookings, rules, text).withColumn("category", category).drop("hits")
+    category = F.coalesce("winner", F.lit(default))
+    return with_winning_category(bookings, rules, text).withColumn("category", category).drop("winner")
 
 
 def label_bookings(bookings: DataFrame, rules: DataFrame) -> DataFrame:

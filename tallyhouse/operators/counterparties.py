@@ -11,9 +11,10 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.graphs import component_roots
 from tallyhouse.operators.skew import join_summary
 from tallyhouse.schema import NO_CATEGORY
-from tallyhouse.scratch import materialized
+from tallyhouse.scratch import materialized, staged, workspace
 
 _DETAILS = ("iban", "creditor_id")
 
@@ -28,27 +29,11 @@ def _bank_details(bookings: DataFrame, name: Sequence[str]) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges from a ``node`` to a smaller ``root``, link each node to the smallest it can reach.
 
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014), so a chain needs passes in the logarithm of its length. The
-    smallest node of a component gets no row.
+    The smallest node of a component gets no row.
     """
-    node, root, lowest = F.col("node"), F.col("root"), F.col("lowest")
-    edges = materialized(edges.select(node, root).distinct())
-    while True:
-        shortcuts = edges.groupBy(node.alias("root")).agg(F.min(root).alias("lowest"))
-        shortened = materialized(
-            join_summary(edges, shortcuts, ["root"], "left").select(
-                node, F.coalesce(lowest, root).alias("root"), lowest.isNotNull().alias("moved")
-            )
-        )
-        best = shortened.groupBy(node).agg(F.min(root).alias("lowest"))
-        edges = materialized(
-            join_summary(shortened, best, ["node"])
-            .groupBy(F.when(root == lowest, node).otherwise(root).alias("node"), lowest.alias("root"))
-            .agg(F.bool_or(F.col("moved") | (root != lowest)).alias("moved"))
-        )
-        if edges.where("moved").isEmpty():
-            return edges.drop("moved")
+    with workspace(edges.sparkSession) as work:
+        stored = materialized(edges.selectExpr("node AS high", "root AS low").distinct(), work)
+        return materialized(component_roots(stored, work))
 
 
 def counterparty_entities(bookings: DataFrame) -> DataFrame:
@@ -81,7 +66,6 @@ def propagate_categories(categorized: DataFrame) -> DataFrame:
     """
     name, detail = ["sub_account", "counterparty"], ["sub_account", "detail"]
     is_open = F.col("category") == NO_CATEGORY
-    has_offer = F.isnotnull("suggested_category")
     first_offer = F.min("suggested_category").alias("suggested_category")
 
     named = categorized.where(F.isnotnull("counterparty"))
@@ -89,16 +73,17 @@ def propagate_categories(categorized: DataFrame) -> DataFrame:
     most_frequent = F.min_by("category", F.struct(-F.col("count"), "category")).alias("suggested_category")
     reached = materialized(bookings.where(~is_open).groupBy(*name, "category").count().groupBy(name).agg(most_frequent))
 
-    links = _bank_details(bookings, name)
-    suggestions = [reached.withColumn("hops", F.lit(0))]
-    for hops in count(1):
-        marked = materialized(join_summary(links, reached, name, "left"))
-        offers = marked.where(has_offer).groupBy(detail).agg(first_offer)
-        links = marked.where(~has_offer).drop("suggested_category")
-        reached = materialized(join_summary(links, offers, detail).groupBy(name).agg(first_offer))
-        if reached.isEmpty():
-            break
-        suggestions.append(reached.withColumn("hops", F.lit(hops)))
+    suggestions, before = [reached.withColumn("hops", F.lit(0))], reached
+    with staged(_bank_details(bookings, name)) as links:
+        for hops in count(1):
+            offers = join_summary(links, reached, name).groupBy(detail).agg(first_offer)
+            offered = join_summary(links, offers, detail).groupBy(name).agg(first_offer)
+            # A neighbour of the frontier is new unless one of the last two hops reached it.
+            known = reached.union(before).select(*name)
+            before, reached = reached, materialized(offered.join(known, name, "left_anti"))
+            if reached.isEmpty():
+                break
+            suggestions.append(reached.withColumn("hops", F.lit(hops)))
 
     open_bookings = bookings.where(is_open).select("booking_id", *name)
     return join_summary(open_bookings, reduce(DataFrame.union, suggestions), name)

@@ -2,25 +2,22 @@
 
 Matching is literal and case-sensitive. An empty keyword is in every text, a null keyword in none.
 
-Testing each keyword with ``contains`` costs rows times keywords. A rule table of ordinary size is
-therefore sent to the tasks, where an Aho-Corasick automaton finds all keywords in one pass over
-each text, and no booking is shuffled. A larger rule table is matched by joins, with equal results.
+Testing each keyword with ``contains`` costs rows times keywords. The rules are therefore
+broadcast, an Aho-Corasick automaton finds all keywords in one pass over each text, and no booking is
+shuffled. Only rules that measure too many bytes for that, about a million keywords, are matched by
+joins, with equal results.
 """
 
 from collections.abc import Callable, Iterator
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import substrings
 from tallyhouse.operators.columns import with_columns_once
-from tallyhouse.operators.skew import join_summary
-
-# Together these bound what is sent to each task to about 25 MB.
-MAX_SHIPPED_KEYWORDS = 50_000
-MAX_SHIPPED_KEYWORD_BYTES = 512
+from tallyhouse.operators.skew import fetch_if_small, join_summary
 
 _ANCHOR_LENGTHS = (1, 2, 4, 8)
 
@@ -53,55 +50,59 @@ def with_keyword_hits(
     ``fold`` is applied to both text and keywords before they are compared.
     """
     keywords = rule_keywords(rules).withColumn("pattern", fold(F.col("keyword")))
-    shipped = _fetch_if_small(keywords)
-    if shipped is None:
+    fetched = fetch_if_small(keywords)
+    if fetched is None:
         return _with_hits_by_join(rows, keywords, fold(text))
-    if not shipped:
-        return rows.withColumn("hits", F.array().cast(_HITS_TYPE))
-    return with_columns_once(rows, hits=_hits_by_automaton(shipped, fold(text)))
-
-
-def _fetch_if_small(keywords: DataFrame) -> list[dict] | None:
-    """All keyword rows in deciding order, or None if there are too many or one is too long."""
-    size = F.octet_length(F.concat_ws("", "sub_account", "category", "keyword", "pattern"))
-    fitting = keywords.select(F.when(size <= MAX_SHIPPED_KEYWORD_BYTES, F.struct("*")).alias("entry"))
-    entries = [row.entry for row in fitting.take(MAX_SHIPPED_KEYWORDS + 1)]
-    if len(entries) > MAX_SHIPPED_KEYWORDS or None in entries:
-        return None
-    return [entry.asDict() for entry in sorted(entries, key=lambda entry: (entry.priority, entry.position))]
-
-
-def _hits_by_automaton(entries: list[dict], text: Column) -> Column:
-    hits = pa.array(entries, _HIT)
-    numbers_by_pattern: dict[str, dict[str, list[int]]] = {}
-    for number, entry in enumerate(entries):
-        numbers_by_pattern.setdefault(entry["sub_account"], {}).setdefault(entry["pattern"], []).append(number)
-
-    def searcher(patterns: dict[str, list[int]]) -> Callable[[str], list[int]]:
-        always = patterns.get("", [])
-        automaton = ahocorasick.Automaton()
-        for pattern, numbers in patterns.items():
-            automaton.add_word(pattern, numbers)
-        if len(automaton) == 0:
-            return lambda text: always
-        automaton.make_automaton()
-
-        def search(text: str) -> list[int]:
-            found = always
-            for _, numbers in automaton.iter(text):
+    return with_columns_once(rows, hits=_search(rows.sparkSession, fetched, fold(text), only_winner=False))
+
+
+def with_winning_category(rows: DataFrame, rules: DataFrame, text: Column) -> DataFrame:
+    """Add ``winner``: the category of the first of the row's hits, or null."""
+    keywords = rule_keywords(rules).withColumn("pattern", F.col("keyword"))
+    fetched = fetch_if_small(keywords)
+    if fetched is None:
+        return _with_hits_by_join(rows, keywords, text).withColumn("winner", F.get("hits", 0)["category"]).drop("hits")
+    return with_columns_once(rows, winner=_search(rows.sparkSession, fetched, text, only_winner=True))
+
+
+def _search(spark: SparkSession, keywords: pa.Table, text: Column, only_winner: bool) -> Column:
+    """All hits of a text, or only the winning category."""
+    # A worker keeps a broadcast value, and with it the automata that it adds to the empty dictionary.
+    in_order = keywords.sort_by([("priority", "ascending"), ("position", "ascending")])
+    shipped = spark.sparkContext.broadcast((in_order, {}))
+
+    def build_automata(entries: pa.Table) -> dict[str, tuple[list[int], ahocorasick.Automaton]]:
+        numbers_by_pattern: dict[str, dict[str, list[int]]] = {}
+        for number, (name, pattern) in enumerate(zip(*entries.select(["sub_account", "pattern"]).to_pydict().values())):
+            numbers_by_pattern.setdefault(name, {}).setdefault(pattern, []).append(number)
+        automata = {}
+        for name, patterns in numbers_by_pattern.items():
+            automaton = ahocorasick.Automaton()
+            for pattern, numbers in patterns.items():
+                automaton.add_word(pattern, numbers)
+            automaton.make_automaton()
+            automata[name] = patterns.get("", []), automaton
+        return automata
+
+    @F.arrow_udf("string" if only_winner else _HITS_TYPE)
+    def keyword_hits(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        entries, automata = shipped.value
+        automata.update(automata or build_automata(entries))
+        hits = pa.StructArray.from_arrays([entries[name].combine_chunks() for name in _HIT.names], fields=list(_HIT))
+
+        def find(sub_account: str, text: str) -> list[int]:
+            found, automaton = automata.get(sub_account, ([], None))
+            for _, numbers in automaton.iter(text) if automaton else ():
                 found = sorted({*found, *numbers}) if found else numbers
             return found
 
-        return search
-
-    @F.arrow_udf(_HITS_TYPE)
-    def keyword_hits(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        searchers = {name: searcher(patterns) for name, patterns in numbers_by_pattern.items()}
-        no_rules = searcher({})
         for batch in batches:
-            rows = zip(*(column.to_numpy(zero_copy_only=False) for column in batch))
-            found = pa.array([searchers.get(name, no_rules)(text) for name, text in rows], pa.list_(pa.int32()))
-            yield pa.ListArray.from_arrays(found.offsets, hits.take(found.values))
+            found = map(find, *(column.to_numpy(zero_copy_only=False) for column in batch))
+            if only_winner:
+                yield hits.field("category").take(pa.array([own[0] if own else None for own in found], pa.int32()))
+            else:
+                lists = pa.array(list(found), pa.list_(pa.int32()))
+                yield pa.ListArray.from_arrays(lists.offsets, hits.take(lists.values))
 
     return keyword_hits("sub_account", text)
 

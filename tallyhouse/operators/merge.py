@@ -10,9 +10,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import keep_first, with_position
+from tallyhouse.functions.bookings import booking_month
+from tallyhouse.operators.skew import keep_first, task_count, with_position
 from tallyhouse.schema import ACCOUNT, ACCOUNT_AND_KEY, ARRIVAL, BOOKING_TYPES, KEY
 
+_MONTHS_TO_FILL_ALL_TASKS = 8
+
 
 class MergeCheckError(ValueError):
     """The inputs of a merge do not fit together, or rows went missing on the way."""
@@ -58,6 +61,18 @@ def consolidate(history: DataFrame, new: DataFrame, key: Sequence[str] = KEY) ->
     return dedupe_bookings(append_bookings(history, new), key).drop("is_new")
 
 
+def consolidate_by_month(history: DataFrame, new: DataFrame) -> DataFrame:
+    """``consolidate`` with each booking's number of ``copies``, in tasks that hold only a few months each.
+
+    The one shuffle, on the month and a bucket of the key, serves both the merge and a write by month.
+    """
+    combined = append_bookings(history, new).drop("copies")
+    bucket = F.pmod(F.xxhash64(*ACCOUNT_AND_KEY), F.lit(-(-task_count(combined) // _MONTHS_TO_FILL_ALL_TASKS)))
+    gathered = combined.withColumns({"month": booking_month(), "bucket": bucket}).repartition("month", "bucket")
+    group = ("month", "bucket", *ACCOUNT_AND_KEY)
+    return keep_first(gathered, group, arrival_order(combined), copies=F.count("*")).drop("month", "bucket", "is_new")
+
+
 def missing_bookings(new: DataFrame, stored: DataFrame) -> DataFrame:
     """The first copy of each new booking that is not stored yet.
 
@@ -102,10 +117,3 @@ def reconcile_merge(history: DataFrame, new: DataFrame, combined: DataFrame, **m
     require_booking_columns(history=history, new=new, combined=combined)
     counts = count_rows({"history_rows": history, "new_rows": new, "combined_rows": combined, **more})
     return counts.withColumn("ok", F.col("combined_rows") == F.col("history_rows") + F.col("new_rows"))
-
-
-def require_rows_add_up(history: DataFrame, new: DataFrame, combined: DataFrame) -> None:
-    """Raise if ``reconcile_merge`` finds an account whose rows do not add up."""
-    failure = reconcile_merge(history, new, combined).where(~F.col("ok")).first()
-    if failure is not None:
-        raise MergeCheckError(f"Combined rows differ from history plus new rows: {failure.asDict()}")

@@ -10,16 +10,15 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.bookings import amount, money_sum, movement, or_zero
 from tallyhouse.functions.text import fold_to_alphanumerics
 from tallyhouse.operators.categories import label_bookings
-from tallyhouse.operators.conversion import valid_rows, without_redeliveries
 from tallyhouse.operators.merge import (
     append_bookings,
     arrival_order,
     dedupe_bookings,
     distinct_bookings,
-    reconcile_merge,
+    require_booking_columns,
 )
 from tallyhouse.operators.skew import group_by_wide_key, join_summary
-from tallyhouse.schema import ACCOUNT, ACCOUNT_AND_KEY, CELL, DOWNLOAD, DOWNLOAD_LINE, MONEY_SUM, NON_KEY
+from tallyhouse.schema import ACCOUNT, ACCOUNT_AND_KEY, CELL, DOWNLOAD, DOWNLOAD_LINE, KEY, MONEY_SUM, NON_KEY
 
 
 def trace_merge_rows(ledger: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -27,16 +26,23 @@ def trace_merge_rows(ledger: DataFrame, delivered: DataFrame) -> DataFrame:
 
     ``delivered`` is the whole output of ``type_bookings``, with rejects and repeated deliveries.
     """
-    distinct = without_redeliveries(delivered)
-    new = valid_rows(distinct)
-    counts = reconcile_merge(
-        ledger,
-        new,
-        append_bookings(ledger, new),
-        delivered_rows=delivered,
-        distinct_rows=distinct,
-        merged_rows=distinct_bookings(ledger, valid_rows(delivered)),
-    )
+    require_booking_columns(history=ledger, new=delivered)
+    is_valid = F.col("is_valid")
+    lines = delivered.groupBy(*DOWNLOAD_LINE, *KEY, F.isnull("reject_reason").alias("is_valid")).count()
+    combined = ledger.selectExpr(*ACCOUNT_AND_KEY, "true AS is_valid", "0 AS deliveries").union(
+        lines.select(*ACCOUNT_AND_KEY, is_valid, "count")
+    )
+    is_new = F.col("deliveries") > 0
+    tallies = {
+        "history_rows": F.count_if(~is_new),
+        "delivered_rows": F.sum("deliveries"),
+        "distinct_rows": F.count_if(is_new),
+        "new_rows": F.count_if(is_new & is_valid),
+        "combined_rows": F.count_if(is_valid),
+        "merged_rows": F.max(is_valid.cast("int")),
+    }
+    by_key = combined.groupBy(*ACCOUNT_AND_KEY).agg(*(tally.alias(name) for name, tally in tallies.items()))
+    counts = by_key.groupBy(*ACCOUNT).agg(*(F.sum(name).alias(name) for name in tallies))
     return counts.select(
         *ACCOUNT,
         "history_rows",
@@ -47,7 +53,7 @@ def trace_merge_rows(ledger: DataFrame, delivered: DataFrame) -> DataFrame:
         "combined_rows",
         (F.col("combined_rows") - F.col("merged_rows")).alias("duplicate_rows"),
         "merged_rows",
-        "ok",
+        (F.col("combined_rows") == F.col("history_rows") + F.col("new_rows")).alias("ok"),
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import fold_name, substrings
 from tallyhouse.operators.columns import with_columns_once
 from tallyhouse.operators.skew import broadcast_if_small, join_summary, task_count
-from tallyhouse.scratch import materialized
+from tallyhouse.scratch import materialized, workspace
 
 CROWDED_BUCKET = 256
 MAX_SHARED_PREFIX = 4
@@ -24,30 +24,31 @@ TILE_NAMES = 256
 
 def similar_names(bookings: DataFrame, min_percent: int = 80) -> DataFrame:
     """Pairs of folded names whose trigrams have a Jaccard ``similarity`` of at least ``min_percent``."""
-    members = _bucket_members(_rarest_first(bookings), min_percent)
+    names = materialized(_rarest_first(bookings))
+    with workspace(bookings.sparkSession) as work:
+        pairs = materialized(_candidate_pairs(_bucket_members(names, min_percent, work), min_percent))
 
+    fetched = pairs.join(names.toDF("name_a", "grams_a"), "name_a").join(names.toDF("name_b", "grams_b"), "name_b")
+    shared, both = F.col("shared"), F.size("grams_a") + F.size("grams_b")
+    return (
+        with_columns_once(fetched, shared=F.size(F.array_intersect("grams_a", "grams_b")))
+        .where(shared * (100 + min_percent) >= both * min_percent)
+        .select("name_a", "name_b", (shared / (both - shared)).alias("similarity"))
+    )
+
+
+def _candidate_pairs(members: DataFrame, min_percent: int) -> DataFrame:
+    """Each pair of names that share a bucket and have enough trigrams left to be similar, once."""
     # A bucket that is still large holds many near-copies of one name; tiles share it among tasks.
     tiles = F.ceil(F.col("bucket_size") / TILE_NAMES)
-    name = F.struct("name", "grams", (F.size("grams") - F.col("skipped")).alias("most_shared"))
+    name = F.struct("name", "size", (F.col("size") - F.col("skipped")).alias("most_shared"))
     left = members.select("bucket", F.pmod(F.xxhash64("name"), tiles).alias("tile"), name.alias("a"))
     right = members.select("bucket", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"), name.alias("b"))
 
-    both = F.size("a.grams") + F.size("b.grams")
-    needed = both * min_percent
+    needed = (F.col("a.size") + F.col("b.size")) * min_percent
     could_match = F.least("a.most_shared", "b.most_shared") * (100 + min_percent) >= needed
     candidates = left.join(right, ["bucket", "tile"]).where(could_match & (F.col("a.name") < F.col("b.name")))
-
-    shared = F.col("shared")
-    return (
-        with_columns_once(candidates, shared=F.size(F.array_intersect("a.grams", "b.grams")))
-        .where(shared * (100 + min_percent) >= needed)
-        .select(
-            F.col("a.name").alias("name_a"),
-            F.col("b.name").alias("name_b"),
-            (shared / (both - shared)).alias("similarity"),
-        )
-        .distinct()
-    )
+    return candidates.selectExpr("a.name AS name_a", "b.name AS name_b").distinct()
 
 
 def _rarest_first(bookings: DataFrame) -> DataFrame:
@@ -64,20 +65,23 @@ def _rarest_first(bookings: DataFrame) -> DataFrame:
     return counted.groupBy("name").agg(ordered.alias("grams"))
 
 
-def _bucket_members(names: DataFrame, min_percent: int) -> DataFrame:
+def _bucket_members(names: DataFrame, min_percent: int, work: str) -> DataFrame:
     """One row per name and ``bucket``. ``skipped`` counts the trigrams that it passed over to get there."""
-    may_skip = F.floor(F.size("grams") * (100 - min_percent) / 100).cast("int")
-    crowded = names.withColumns({"bucket": F.lit(0), "skipped": F.lit(0)})
+    may_skip = F.floor(F.col("size") * (100 - min_percent) / 100).cast("int")
+    crowded = names.withColumn("size", F.size("grams")).withColumns(
+        {"grams": F.slice("grams", 1, may_skip + MAX_SHARED_PREFIX), "bucket": F.lit(0), "skipped": F.lit(0)}
+    )
     settled = []
     for depth in range(MAX_SHARED_PREFIX):
         # Past its last trigram a name yields null, which very short names then have in common.
         entries = materialized(
             crowded.withColumn("skipped", F.explode(F.sequence("skipped", may_skip)))
             .withColumn("bucket", F.xxhash64("bucket", F.get("grams", F.col("skipped") + depth)))
-            .drop("bucket_size")
+            .drop("bucket_size"),
+            work,
         )
         sizes = entries.groupBy("bucket").agg(F.count("*").alias("bucket_size")).where(F.col("bucket_size") > 1)
-        sized = materialized(join_summary(entries, sizes, ["bucket"]))
+        sized = materialized(join_summary(entries, sizes, ["bucket"]), work)
         settled.append(sized.where(F.col("bucket_size") <= CROWDED_BUCKET))
         crowded = sized.where(F.col("bucket_size") > CROWDED_BUCKET)
         if crowded.isEmpty():

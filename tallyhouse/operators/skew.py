@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
@@ -10,8 +11,8 @@ from tallyhouse.functions.bookings import or_zero
 from tallyhouse.scratch import materialized, scratch_folder, store_in
 
 HOT_GROUP_ROWS = 250_000
-MAX_HOT_GROUPS = 10_000
 MAX_BROADCAST_BYTES = 4 * 2**20
+MAX_FETCHED_BYTES = 128 * 2**20
 
 
 def task_count(rows: DataFrame) -> int:
@@ -27,16 +28,17 @@ def group_by_wide_key(rows: DataFrame, key: Sequence[str]) -> GroupedData:
     return rows.groupBy(F.xxhash64(*key).alias("key_hash"), *key)
 
 
-def keep_first(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The first row of each group by ``order``, nulls first.
+def keep_first(rows: DataFrame, group: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
+    """The first row of each group by ``order``, nulls first, with any further aggregates of its group.
 
     This is an aggregate and not a window, so every task sends at most one row per group.
     """
     rest = [name for name in rows.columns if name not in (*group, *order)]
-    if not order and not rest:
+    if not order and not rest and not totals:
         return rows.distinct()
     first = F.min(F.struct(*order, *rest)).alias("first_row")
-    return group_by_wide_key(rows, group).agg(first).select(*group, "first_row.*").select(*rows.columns)
+    firsts = group_by_wide_key(rows, group).agg(first, *(total.alias(name) for name, total in totals.items()))
+    return firsts.select(*group, "first_row.*", *totals).select(*rows.columns, *totals)
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -57,16 +59,29 @@ def broadcast_if_small(rows: DataFrame, within: str | None = None) -> DataFrame:
     return F.broadcast(stored) if folder_bytes(rows.sparkSession, folder) <= MAX_BROADCAST_BYTES else stored
 
 
-def in_hot_group(rows: DataFrame, group: Sequence[str]) -> Column | None:
-    """A condition for the rows whose group is too large for one task; None if there are none.
+def fetch_if_small(rows: DataFrame) -> pa.Table | None:
+    """Bring settings or a model's vocabulary to this process; None if they measure over ``MAX_FETCHED_BYTES``."""
+    (size,) = rows.agg(or_zero(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()
+    return rows.toArrow() if size <= MAX_FETCHED_BYTES else None
 
-    Only hashes of the ``MAX_HOT_GROUPS`` largest groups are fetched. Any other group holds less
-    than one in that many rows, and is handled whole like a small one.
-    """
+
+def fetch_small(rows: DataFrame, what: str) -> list[dict]:
+    """``fetch_if_small`` for rows that a job cannot do without."""
+    fetched = fetch_if_small(rows)
+    if fetched is None:
+        raise ValueError(f"The {what} take more than {MAX_FETCHED_BYTES} bytes.")
+    return fetched.to_pylist()
+
+
+def split_hot_groups(rows: DataFrame, group: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups with at most ``max_rows``, and those of all larger groups, or None if there are none."""
     fingerprint = F.xxhash64(*group)
-    sizes = rows.groupBy(fingerprint.alias("fingerprint")).count()
-    hot = sizes.where(F.col("count") > HOT_GROUP_ROWS).orderBy(F.desc("count")).take(MAX_HOT_GROUPS)
-    return fingerprint.isin([row.fingerprint for row in hot]) if hot else None
+    sizes = rows.groupBy(fingerprint.alias("hot_group")).count()
+    hot_groups = sizes.where(F.col("count") > max_rows).select("hot_group")
+    if hot_groups.isEmpty():
+        return rows, None
+    hot_groups, is_listed = broadcast_if_small(hot_groups), fingerprint == F.col("hot_group")
+    return rows.join(hot_groups, is_listed, "left_anti"), rows.join(hot_groups, is_listed, "left_semi")
 
 
 def with_running_sums(
@@ -83,14 +98,14 @@ def with_running_sums(
         running = {name: F.sum(value).over(so_far) for name, value in sums.items()}
         return part.withColumn("key_hash", F.xxhash64(*within)).withColumns(running).drop("key_hash")
 
-    is_hot = in_hot_group(rows, group)
-    if is_hot is None:
-        return summed(rows, group)
-    small = summed(rows.where(~is_hot), group)
+    in_small_groups, in_hot_groups = split_hot_groups(rows, group, HOT_GROUP_ROWS)
+    small = summed(in_small_groups, group)
+    if in_hot_groups is None:
+        return small
 
     # Range bounds come from a sample, so they are written down for the two readers below.
     stretch = (*group, "stretch")
-    ranged = rows.where(is_hot).repartitionByRange(*group, *order)
+    ranged = in_hot_groups.repartitionByRange(*group, *order)
     hot = materialized(ranged.withColumn("stretch", F.spark_partition_id()))
 
     earlier = Window.partitionBy(*group).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)

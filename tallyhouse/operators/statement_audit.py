@@ -1,6 +1,6 @@
 """Checks of statement files against what they say about themselves.
 
-``opened`` is the output of ``open_files`` and ``lines`` that of ``read_bookings``, for the same files.
+``opened`` is the output of ``file_outlines`` and ``lines`` that of ``booking_lines``, for the same files.
 """
 
 from pyspark.sql import Column, DataFrame, Window

@@ -4,29 +4,28 @@ Rejected rows are quarantined first. Without a ``quarantine_folder``, a job with
 before it writes anything. Inputs are only read.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.bookings import side_sums
-from tallyhouse.layouts import Banks
+from tallyhouse.functions.bookings import or_zero, side_sums
+from tallyhouse.layouts import HOME_BANK, Banks
 from tallyhouse.operators.conversion import type_downloads, valid_rows
-from tallyhouse.operators.merge import (
-    MergeCheckError,
-    append_bookings,
-    consolidate,
-    dedupe_bookings,
-    missing_bookings,
-    require_rows_add_up,
-)
+from tallyhouse.operators.merge import MergeCheckError, consolidate_by_month, count_rows, missing_bookings
 from tallyhouse.operators.statement_audit import verify_files
 from tallyhouse.operators.totals import daily_totals
+from tallyhouse.plans.concurrency import run_together
 from tallyhouse.schema import ACCOUNT, ACCOUNT_AND_KEY
-from tallyhouse.scratch import staged
+from tallyhouse.scratch import staged, store_in, workspace
 from tallyhouse.sinks.csv_exports import export_ledger, export_listing
+from tallyhouse.sinks.folders import VersionedFolder
 from tallyhouse.sinks.quarantine import set_aside
 from tallyhouse.sinks.tables import StoredTable, ledger_table, write_ledger, write_table
-from tallyhouse.sources.catalog import DOWNLOAD, HISTORY, classify_files
-from tallyhouse.sources.statements import open_files, read_bookings
+from tallyhouse.sources.catalog import DOWNLOAD, HISTORY, for_common_ledger
+from tallyhouse.sources.exports import read_ledger_export
+from tallyhouse.sources.statements import FILE, booking_lines, file_outlines, parse_files, read_bookings
+
+# What the checks of a file need of its parsed rows.
+CHECKED_COLUMNS = (*FILE, "outline", "booking_date", "debit", "credit", "reject_reason")
 
 
 def below(folder: str | None, name: str) -> str | None:
@@ -35,15 +34,40 @@ def below(folder: str | None, name: str) -> str | None:
 
 
 def merge_checked(history: DataFrame, new: DataFrame, ledger_folder: str) -> DataFrame:
-    """Check that no row is lost by putting both together, then store the first copy of each booking."""
-    require_rows_add_up(history, new, append_bookings(history, new))
-    return write_ledger(consolidate(history, new), ledger_folder)
+    """Store the first copy of each booking, and publish them if the written files account for every row."""
+
+    def require_all_rows(written: DataFrame) -> None:
+        stored, (merged,) = history.count(), written.agg(or_zero(F.sum("copies"))).first()
+        if merged != stored + new.count():
+            raise MergeCheckError(f"The ledger stands for {merged} rows, not for {stored} old and {new.count()} new")
+
+    ledger = ledger_table(history.sparkSession, ledger_folder)
+    ledger.replace(consolidate_by_month(history, new), require_all_rows, gathered=True)
+    return ledger.read()
+
+
+def published_bookings(spark: SparkSession, output_folder: str) -> DataFrame:
+    """What earlier jobs left in a folder: its ``ledger``, or its ``history`` export if only that was kept."""
+    ledger, history_folder = ledger_table(spark, f"{output_folder}/ledger"), f"{output_folder}/history"
+    if ledger.exists() or not any(VersionedFolder(spark, history_folder).versions()):
+        return ledger.read()
+    exported = read_ledger_export(spark, history_folder)
+    set_aside(exported, None)
+    return valid_rows(exported)
 
 
-def merge_lines(lines: DataFrame, ledger_folder: str) -> DataFrame:
-    """``merge_checked`` for the valid lines of history and download files."""
-    history, new = (valid_rows(lines).where(F.col("kind") == kind).drop("kind") for kind in (HISTORY, DOWNLOAD))
-    return merge_checked(history, new, ledger_folder)
+def merge_lines(lines: DataFrame, output_folder: str) -> DataFrame:
+    """Merge the valid lines of statement files into a folder's ``ledger``, and note its ``merge_counts``.
+
+    Bookings carried over from earlier jobs win over history files, and those over downloads.
+    """
+    carried, read = published_bookings(lines.sparkSession, output_folder), valid_rows(lines).drop("kind")
+    ledger, _ = run_together(
+        lines.sparkSession,
+        lambda: merge_checked(carried, read, f"{output_folder}/ledger"),
+        lambda: write_table(count_rows({"carried_rows": carried, "read_rows": read}), f"{output_folder}/merge_counts"),
+    )
+    return ledger
 
 
 def add_missing(ledger: StoredTable, bookings: DataFrame, label: str) -> None:
@@ -51,24 +75,32 @@ def add_missing(ledger: StoredTable, bookings: DataFrame, label: str) -> None:
     ledger.write_change(missing_bookings(bookings, ledger.read_near(bookings, ACCOUNT_AND_KEY)), label)
 
 
-def write_file_checks(files: DataFrame, lines: DataFrame, output_folder: str) -> DataFrame:
+def write_file_checks(parsed: DataFrame, output_folder: str) -> DataFrame:
     """Write ``file_daily_totals`` as CSV and ``file_totals`` as a table, and return the latter."""
+    lines = booking_lines(parsed)
     export_listing(daily_totals(valid_rows(lines), ("file_path", *ACCOUNT)), f"{output_folder}/file_daily_totals")
-    return write_table(verify_files(open_files(files), lines), f"{output_folder}/file_totals")
+    return write_table(verify_files(file_outlines(parsed), lines), f"{output_folder}/file_totals")
+
+
+def write_skipped_files(files: DataFrame, read: DataFrame, output_folder: str) -> None:
+    """List the files that were not read, such as downloads without a layout, as ``skipped_files``."""
+    skipped = files.select("file_path").join(read, "file_path", "left_anti")
+    write_table(skipped.hint("rebalance"), f"{output_folder}/skipped_files")
 
 
 def load_and_verify(files: DataFrame, output_folder: str) -> DataFrame:
     """Read every history and download, and report each one's control totals and daily sums."""
-    needed = ("file_path", *ACCOUNT, "booking_date", "debit", "credit", "reject_reason")
-    with staged(read_bookings(files).select(*needed)) as lines:
-        return write_file_checks(files, lines, output_folder)
+    with staged(parse_files(files).select(*CHECKED_COLUMNS)) as parsed:
+        return write_file_checks(parsed, output_folder)
 
 
-def consolidate_files(files: DataFrame, output_folder: str, quarantine_folder: str | None = None) -> DataFrame:
-    """Merge all histories and downloads into the ``ledger`` table and a new ``history`` CSV per account."""
-    with staged(read_bookings(files)) as lines:
+def consolidate_files(
+    files: DataFrame, output_folder: str, quarantine_folder: str | None = None, banks: Banks = HOME_BANK
+) -> DataFrame:
+    """Merge all histories and downloads into the folder's ``ledger``, and write a new ``history`` CSV per account."""
+    with staged(for_common_ledger(read_bookings(files, banks=banks))) as lines:
         set_aside(lines, below(quarantine_folder, "lines"))
-        ledger = merge_lines(lines, f"{output_folder}/ledger")
+        ledger = merge_lines(lines, output_folder)
     export_ledger(ledger, f"{output_folder}/history", below(quarantine_folder, "history"))
     return ledger
 
@@ -92,7 +124,8 @@ def merge_by_quarter(
     """
     ledger = ledger_table(history.sparkSession, ledger_folder)
     quarter = F.format_string("%04dQ%d", F.year("downloaded_at"), F.quarter("downloaded_at"))
-    with staged(type_downloads(download_rows).withColumn("merge_round", quarter)) as typed:
+    with workspace(history.sparkSession) as work:
+        typed = store_in(type_downloads(download_rows).withColumn("merge_round", quarter), work, by=["merge_round"])
         set_aside(typed, quarantine_folder)
         if not ledger.exists():
             ledger.replace(history)
@@ -125,8 +158,7 @@ def import_other_banks(
     files: DataFrame, banks: Banks, output_folder: str, quarantine_folder: str | None = None
 ) -> DataFrame:
     """Merge other banks' downloads into a ``ledger`` table, and list the rest as ``skipped_files``."""
-    with staged(read_bookings(files, [DOWNLOAD], banks)) as lines:
-        set_aside(lines, quarantine_folder)
-        skipped = classify_files(files, banks).where(F.col("kind") != DOWNLOAD).select("file_path")
-        write_table(skipped.hint("rebalance"), f"{output_folder}/skipped_files")
-        return write_ledger(dedupe_bookings(valid_rows(lines).drop("kind")), f"{output_folder}/ledger")
+    with staged(parse_files(files, [DOWNLOAD], banks)) as parsed:
+        set_aside(booking_lines(parsed), quarantine_folder)
+        write_skipped_files(files, file_outlines(parsed), output_folder)
+        return merge_lines(booking_lines(parsed), output_folder)

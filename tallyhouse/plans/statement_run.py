@@ -1,22 +1,27 @@
 """The whole job: from a folder of statements and rule files to ledger, exports and balances."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.operators.balances import closing_balance
-from tallyhouse.operators.categories import label_bookings, replace_rules
-from tallyhouse.operators.skew import broadcast_if_small
+from tallyhouse.functions.bookings import money_sum, movement
+from tallyhouse.layouts import HOME_BANK, Banks
+from tallyhouse.operators.balances import with_opening_balance
+from tallyhouse.operators.categories import categorize, replace_rules
+from tallyhouse.operators.conversion import valid_rows
 from tallyhouse.operators.totals import control_totals, daily_totals
 from tallyhouse.plans.concurrency import run_together
-from tallyhouse.plans.consolidation import merge_lines, write_file_checks
-from tallyhouse.plans.reporting import load_rule_files, write_monthly_reports
-from tallyhouse.schema import ACCOUNT, CELL
-from tallyhouse.scratch import staged
-from tallyhouse.sinks.csv_exports import export_categorized, export_listing
+from tallyhouse.plans.consolidation import merge_lines, write_file_checks, write_skipped_files
+from tallyhouse.plans.reporting import report_ledger
+from tallyhouse.schema import ACCOUNT, MONEY_SUM, NO_CATEGORY
+from tallyhouse.scratch import materialized, staged
+from tallyhouse.sinks.csv_exports import export_ledger, export_listing
 from tallyhouse.sinks.quarantine import set_aside
-from tallyhouse.sinks.tables import write_table
+from tallyhouse.sinks.tables import read_latest, write_table
+from tallyhouse.sources.catalog import for_common_ledger
+from tallyhouse.sources.exports import read_ledger_export
 from tallyhouse.sources.folders import read_rule_folder, read_statement_folder
-from tallyhouse.sources.rule_files import broken_files, rules_of, sound_files
-from tallyhouse.sources.statements import read_bookings
+from tallyhouse.sources.rule_files import broken_files, parse_rule_files, rules_of, sound_files
+from tallyhouse.sources.statements import booking_lines, file_outlines, parse_files
 from tallyhouse.sources.tables import empty_table
 
 
@@ -26,6 +31,7 @@ def run_statements(
     output_folder: str,
     opening_balances: DataFrame | None = None,
     default_rules: DataFrame | None = None,
+    banks: Banks = HOME_BANK,
 ) -> DataFrame:
     """Run ``process_statements`` on the statements below a folder and the rule files in it."""
     return process_statements(
@@ -34,59 +40,70 @@ def run_statements(
         empty_table(spark, "default_rules") if default_rules is None else default_rules,
         empty_table(spark, "opening_balances") if opening_balances is None else opening_balances,
         output_folder,
+        banks,
     )
 
 
 def process_statements(
-    files: DataFrame, rule_files: DataFrame, default_rules: DataFrame, opening: DataFrame, output_folder: str
+    files: DataFrame,
+    rule_files: DataFrame,
+    default_rules: DataFrame,
+    opening: DataFrame,
+    output_folder: str,
+    banks: Banks = HOME_BANK,
 ) -> DataFrame:
     """Merge, categorize and report all accounts; return their monthly amounts and closing balances.
 
-    A sub-account without a rule file takes its default rules. One whose file is broken is merged
-    and balanced but not categorized, since any guess would give wrong reports. The output folder gets:
+    A run starts from what the last one published in the output folder, so files that were merged
+    may be cleared away. Besides the reports of ``report_ledger``, the folder gets:
 
-    - ``ledger``: the merged bookings;
-    - ``file_totals``, ``file_daily_totals``, ``ledger_totals``, ``ledger_daily_totals``: control sums;
-    - ``balances`` and ``monthly_totals``;
-    - ``categorized`` and ``pivot``: one CSV per account;
-    - ``quarantine`` and ``broken_rule_files``: what needs repair.
+    - ``ledger`` and ``history``: the merged bookings, as a table and as CSV per account;
+    - ``merge_counts``, ``file_totals``, ``file_daily_totals``, ``ledger_totals``, ``ledger_daily_totals``: controls;
+    - ``quarantine`` and ``skipped_files``: what could not be booked.
     """
     spark, out = files.sparkSession, output_folder.rstrip("/")
-    ledger, parsed_rule_files = run_together(
-        spark, lambda: _merge_and_verify(files, out), lambda: load_rule_files(rule_files, out)
-    )
-    balances, monthly = run_together(
+    with staged(for_common_ledger(parse_files(files, banks=banks))) as parsed:
+        ledger, *_ = run_together(
+            spark,
+            lambda: merge_lines(booking_lines(parsed), out),
+            lambda: set_aside(booking_lines(parsed), f"{out}/quarantine/lines"),
+            lambda: write_file_checks(parsed, out),
+            lambda: write_skipped_files(files, file_outlines(parsed), out),
+        )
+    report, *_ = run_together(
         spark,
-        lambda: _write_balances(ledger, opening, out),
-        lambda: _write_category_reports(ledger, parsed_rule_files, default_rules, out),
+        lambda: report_ledger(ledger, rule_files, default_rules, opening, out),
+        lambda: export_ledger(ledger, f"{out}/history", f"{out}/quarantine/history"),
+        lambda: write_table(control_totals(ledger), f"{out}/ledger_totals"),
+        lambda: export_listing(daily_totals(ledger), f"{out}/ledger_daily_totals"),
     )
-    return monthly.join(balances, list(ACCOUNT)).select(*CELL, "amount", "closing_balance")
+    return report
 
 
-def _merge_and_verify(files: DataFrame, out: str) -> DataFrame:
-    with staged(read_bookings(files)) as lines:
-        ledger, _, _ = run_together(
-            files.sparkSession,
-            lambda: merge_lines(lines, f"{out}/ledger"),
-            lambda: set_aside(lines, f"{out}/quarantine/lines"),
-            lambda: write_file_checks(files, lines, out),
-        )
-    return ledger
-
+def audit_history(output_folder: str, rule_files: DataFrame, default_rules: DataFrame, opening: DataFrame) -> DataFrame:
+    """Per account, the rows that the last run carried over and read, beside the totals of its published history CSV.
 
-def _write_balances(ledger: DataFrame, opening: DataFrame, out: str) -> DataFrame:
-    write_table(control_totals(ledger), f"{out}/ledger_totals")
-    export_listing(daily_totals(ledger), f"{out}/ledger_daily_totals")
-    return write_table(closing_balance(ledger, opening), f"{out}/balances")
-
-
-def _write_category_reports(ledger: DataFrame, rule_files: DataFrame, default_rules: DataFrame, out: str) -> DataFrame:
-    rules = replace_rules(default_rules, rules_of(rule_files), sound_files(rule_files))
-    on_hold = broadcast_if_small(broken_files(rule_files).select("sub_account"))
-    labelled = label_bookings(ledger.join(on_hold, "sub_account", "left_anti"), rules)
-    monthly, _ = run_together(
-        ledger.sparkSession,
-        lambda: write_monthly_reports(labelled, out),
-        lambda: export_categorized(labelled, f"{out}/categorized", f"{out}/quarantine/categorized"),
+    ``uncategorized`` is null for an account whose rule file is broken.
+    """
+    spark, parsed = opening.sparkSession, materialized(parse_rule_files(rule_files))
+    history = valid_rows(read_ledger_export(spark, f"{output_folder}/history"))
+    labelled = categorize(history, replace_rules(default_rules, rules_of(parsed), sound_files(parsed)))
+    totals = labelled.groupBy(*ACCOUNT).agg(
+        F.count("*").alias("history_rows"),
+        F.min("booking_date").alias("first_day"),
+        F.max("booking_date").alias("last_day"),
+        money_sum(movement()).alias("moved"),
+        F.count_if(F.col("category") == NO_CATEGORY).alias("uncategorized"),
+    )
+    merge_counts = read_latest(spark, f"{output_folder}/merge_counts")
+    counted = with_opening_balance(totals, opening).join(merge_counts, list(ACCOUNT))
+    return counted.join(broken_files(parsed).select("sub_account", "status"), "sub_account", "left").select(
+        *ACCOUNT,
+        "carried_rows",
+        "read_rows",
+        "history_rows",
+        "first_day",
+        "last_day",
+        (F.col("opening_balance") + F.col("moved")).cast(MONEY_SUM).alias("closing_balance"),
+        F.when(F.isnull("status"), F.col("uncategorized")).alias("uncategorized"),
     )
-    return monthly

@@ -4,11 +4,12 @@ from datetime import date
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.learning.classifier import accuracy, predict_categories, train_classifier
-from tallyhouse.learning.labels import MAX_CATEGORIES, split_labelled, with_labels
+from tallyhouse.learning.labels import split_labelled, with_labels
 from tallyhouse.learning.rule_induction import learn_rules
+from tallyhouse.operators.skew import fetch_small
+from tallyhouse.scratch import materialized
 from tallyhouse.sinks.folders import VersionedFolder
 from tallyhouse.sinks.rule_files import write_rule_file
 from tallyhouse.sinks.tables import write_table
@@ -41,7 +42,6 @@ def learn_rule_file(
     """Learn starter rules from the labels before the cutoff, write their file, and return it as read."""
     spark = bookings.sparkSession
     training, _ = split_labelled(bookings, labels, cutoff)
-    rules = learn_rules(training).orderBy(F.desc("precision"), "category").take(MAX_CATEGORIES + 1)
-    if len(rules) > MAX_CATEGORIES:
-        raise ValueError(f"A starter rule file holds at most {MAX_CATEGORIES} categories.")
+    rules = fetch_small(materialized(learn_rules(training)), "learned rules")
+    rules.sort(key=lambda rule: (-rule["precision"], rule["category"]))
     return read_rules(read_rule_folder(spark, write_rule_file(spark, rules, output_folder, sub_account)))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.categories import label_bookings
 from tallyhouse.operators.conversion import type_bookings, valid_rows
 from tallyhouse.operators.totals import monthly_totals
-from tallyhouse.sources.tables import read_file_table, read_table, stream_table
+from tallyhouse.sources.tables import read_table, stream_table
 
 
 @dataclass(frozen=True)
@@ -35,7 +35,7 @@ class Inputs:
 
     def files(self, name: str = "statement_files") -> DataFrame:
         """Statement files, by default those of the home bank."""
-        return read_file_table(self.spark, self.data_dir, name)
+        return self.table(name)
 
     def rules(self) -> DataFrame:
         """The keyword rules in force."""
@@ -45,6 +45,10 @@ class Inputs:
         """The opening balances."""
         return self.table("opening_balances")
 
+    def report_settings(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The rule files, default rules and opening balances, as the reporting jobs take them."""
+        return self.table("rule_files"), self.table("default_rules"), self.opening()
+
     def labelled(self) -> DataFrame:
         """The ledger with its derived columns under the rules in force."""
         return label_bookings(self.ledger(), self.rules())

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import conversion, merge, merge_audit, totals
-from tallyhouse.plans import consolidation
+from tallyhouse.plans import consolidation, corrections
 from tallyhouse.queries.inputs import Inputs
 from tallyhouse.schema import ACCOUNT, BOOKING_COLUMNS, DOWNLOAD_LINE
 from tallyhouse.scratch import materialized, scratch_folder
+from tallyhouse.sinks.quarantine import quarantine_table
 
 _ORIGIN = ("booking_id", "downloaded_at", "line_no")
 
@@ -51,6 +52,21 @@ def incremental_ledger_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.where(F.isnotnull("merge_round")).select(*DOWNLOAD_LINE, *BOOKING_COLUMNS, "merge_round")
 
 
+def rebook_quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all downloads, then repair what was set aside, and tell what became of each such row."""
+    data, out = Inputs(spark, data_dir), scratch_folder(spark, "rebook")
+    consolidation.rebuild_ledger(data.ledger(), data.table("download_rows"), f"{out}/ledger", f"{out}/quarantine")
+    return corrections.rebook_quarantine(spark, f"{out}/ledger", f"{out}/quarantine")
+
+
+def withdraw_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all downloads, then take back those with a bad row, and tell what became of their bookings."""
+    data, out = Inputs(spark, data_dir), scratch_folder(spark, "withdraw")
+    consolidation.rebuild_ledger(data.ledger(), data.table("download_rows"), f"{out}/ledger", f"{out}/quarantine")
+    faulty = quarantine_table(spark, f"{out}/quarantine").read()
+    return corrections.withdraw_downloads(f"{out}/ledger", faulty, data.downloads())
+
+
 def consolidate_keeping_twins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge ledger and downloads without collapsing equal payments that were listed together."""
     data = Inputs(spark, data_dir)

@@ -39,12 +39,8 @@ EXPENSE = "Ausgabe"
 INCOME = "Einnahme"
 NO_CATEGORY = "no cat."
 
-# Fixed parts of file names: the endings of a history and of a categorized export, and the
-# beginnings of a verification file and of a pivot.
+# How the name of a history file ends.
 HISTORY_SUFFIX = "Alle"
-CATEGORIZED_SUFFIX = "Kategorized"
-VERIFICATION_PREFIX = "verify"
-PIVOT_PREFIX = "PivotTable"
 
 BOOKING_COLUMNS = tuple(HEADERS)
 DATE_COLUMNS = ("booking_date", "value_date")

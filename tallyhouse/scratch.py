@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,9 +36,9 @@ def workspace(spark: SparkSession) -> Iterator[str]:
         file_system.delete(path, True)
 
 
-def store_in(rows: DataFrame, folder: str) -> DataFrame:
-    """Write ``rows`` to a new folder and return them as a plain scan of it."""
-    rows.write.parquet(folder)
+def store_in(rows: DataFrame, folder: str, by: Sequence[str] = ()) -> DataFrame:
+    """Write ``rows`` to a new folder, with subfolders ``by`` some columns, and return them as a plain scan of it."""
+    rows.write.parquet(folder, partitionBy=list(by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -29,6 +29,11 @@ def label_of(version: str) -> str:
     return version.split(".")[1]
 
 
+def number_of(version: str) -> int:
+    """A version's place in the order of writing, from 1."""
+    return int(version.split(".")[0])
+
+
 class VersionedFolder:
     """A folder of numbered versions on any Hadoop file system."""
 
@@ -56,7 +61,7 @@ class VersionedFolder:
         """Yield a folder to fill, and publish it unless the block raises."""
         if not label.replace("-", "").isalnum():
             raise ValueError(f"A label may hold only letters, digits and hyphens: {label!r}")
-        number = int(next(self.versions(), "0").split(".")[0]) + 1
+        number = number_of(next(self.versions(), "0")) + 1
         version = f"{number:08}.{label}.{uuid.uuid4().hex[:8]}"
         yield self.location(version)
         create_file(self.spark, f"{self.path}/_published/{version}")

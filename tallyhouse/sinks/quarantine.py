@@ -19,9 +19,9 @@ def quarantine_table(spark: SparkSession, folder: str) -> StoredTable:
 
 
 def rejected_rows(rows: DataFrame) -> DataFrame:
-    """The rows with a ``reject_reason``, gathered so that a few rejects do not make many files."""
+    """The rows with a ``reject_reason``, each once however often it was delivered."""
     columns = [name for name in QUARANTINE_TYPES if name in rows.columns]
-    return rows.where(F.isnotnull("reject_reason")).select(*columns).hint("rebalance")
+    return rows.where(F.isnotnull("reject_reason")).select(*columns).distinct()
 
 
 def set_aside(rows: DataFrame, folder: str | None) -> None:

@@ -3,16 +3,18 @@
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import SparkSession
 
 from tallyhouse.filesystem import create_file
 from tallyhouse.sinks.folders import VersionedFolder
 from tallyhouse.sources.rule_files import INCOME_MEMBER, KEYWORDS_MEMBER
 
 
-def write_rule_file(spark: SparkSession, rules: Sequence[Row], folder: str, sub_account: str) -> str:
+def write_rule_file(spark: SparkSession, rules: Sequence[dict], folder: str, sub_account: str) -> str:
     """Write rules, given in order of priority, to a new version of a folder, and return that version."""
-    document = {rule.category: {INCOME_MEMBER: rule.is_income, KEYWORDS_MEMBER: rule.keywords} for rule in rules}
+    document = {
+        rule["category"]: {INCOME_MEMBER: rule["is_income"], KEYWORDS_MEMBER: rule["keywords"]} for rule in rules
+    }
     text = json.dumps(document, indent=2, ensure_ascii=False) + "\n"
     with VersionedFolder(spark, folder).new_version() as location:
         create_file(spark, f"{location}/KatMap{sub_account}.json", text.encode("utf-8"))

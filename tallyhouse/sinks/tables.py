@@ -1,5 +1,6 @@
 """Parquet tables that change in whole steps, and the stored ledger."""
 
+import math
 from collections.abc import Callable, Sequence
 from itertools import islice
 
@@ -10,12 +11,16 @@ from tallyhouse.filesystem import folder_bytes
 from tallyhouse.functions.bookings import booking_month
 from tallyhouse.schema import ACCOUNT_AND_KEY, ACCOUNT_TYPES, ARRIVAL_TYPES, BOOKING_TYPES, ddl
 from tallyhouse.scratch import store_in
-from tallyhouse.sinks.folders import FULL, VersionedFolder, label_of
+from tallyhouse.sinks.folders import FULL, VersionedFolder, label_of, number_of
 
-COMPACTION_CHECK_EVERY = 32
+MAX_LOOSE_CHANGES = 32
 MAX_BROADCAST_HASHES = 1_000_000
 
-LEDGER_TYPES = ACCOUNT_TYPES | BOOKING_TYPES | ARRIVAL_TYPES | {"merge_round": "string"}
+# "copies" is how many rows a booking stood for in the last full merge.
+LEDGER_TYPES = ACCOUNT_TYPES | BOOKING_TYPES | ARRIVAL_TYPES | {"merge_round": "string", "copies": "bigint"}
+
+# The label of a version that takes the place of all versions after the one whose number follows.
+_MERGED = "merged-after-"
 
 
 class StoredTable:
@@ -51,7 +56,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._read(lambda stored: stored)
+        return self._read(self._current_versions())
 
     def read_near(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """At least those current rows that equal one of ``rows`` in ``columns``, which fix the month.
@@ -68,16 +73,21 @@ class StoredTable:
             hashes = F.broadcast(rows.select(F.xxhash64(*columns).alias("wanted")))
             return stored.join(hashes, F.xxhash64(*columns) == F.col("wanted"), "left_semi")
 
-        return self._read(narrow)
+        return self._read(self._current_versions(), narrow)
 
     def read_latest_change(self) -> DataFrame:
         """The rows of the latest ``write_change``."""
         return self._scan([self.folder.location(version) for version in self._latest_change()]).select(*self.types)
 
-    def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
-        """Make ``rows`` the whole table. ``check`` sees them as written, and may raise to refuse."""
+    def replace(
+        self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None, gathered: bool = False
+    ) -> None:
+        """Make ``rows`` the whole table. ``check`` sees them as written, and may raise to refuse.
+
+        Rows that are already ``gathered`` by month are not shuffled again.
+        """
         with self.folder.new_version(FULL) as location:
-            self._write(rows, location)
+            self._write(rows, location, gathered)
             if check is not None:
                 check(self._scan([location]))
 
@@ -85,19 +95,29 @@ class StoredTable:
         """Append or upsert ``rows`` in one step."""
         with self.folder.new_version(label) as location:
             self._write(rows, location)
-        if self._is_fragmented():
-            self.replace(self.read())
+        self._compact()
 
-    def _is_fragmented(self) -> bool:
-        """Whether many changes outweigh the version under them. Rewriting only then keeps the total cost linear."""
-        versions = self._current_versions()
-        if len(versions) % COMPACTION_CHECK_EVERY:
-            return False
-        *changes, base = (folder_bytes(self.spark, self.folder.location(version)) for version in versions)
-        return sum(changes) >= base
+    def _compact(self) -> None:
+        """Merge many small changes into one version, together with the older versions that they outweigh.
 
-    def _read(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        Sizes then double from version to version. So a read touches, and a row is rewritten, only
+        a logarithmic number of times, and a large base is left alone.
+        """
         versions = self._current_versions()
+        if sum(map(_is_change, versions)) < MAX_LOOSE_CHANGES:
+            return
+        merged, total = [], 0
+        for version in versions:
+            size = folder_bytes(self.spark, self.folder.location(version))
+            if size > 2 * total and not _is_change(version):
+                break
+            merged.append(version)
+            total += size
+        label = FULL if merged == versions else f"{_MERGED}{number_of(versions[len(merged)])}"
+        with self.folder.new_version(label) as location:
+            self._write(self._read(merged), location)
+
+    def _read(self, versions: list[str], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         rows = narrow(self._scan([self.folder.location(version) for version in versions]))
         if self.key and len(versions) > 1:
             values = F.struct(*(name for name in self.types if name not in self.key))
@@ -105,15 +125,18 @@ class StoredTable:
         return rows.select(*self.types)
 
     def _current_versions(self) -> list[str]:
-        current = []
+        current, highest = [], math.inf
         for version in self.folder.versions():
-            current.append(version)
-            if label_of(version) == FULL:
-                break
+            if number_of(version) <= highest:
+                current.append(version)
+                if label_of(version) == FULL:
+                    break
+                if not _is_change(version):
+                    highest = int(label_of(version).removeprefix(_MERGED))
         return current
 
     def _latest_change(self) -> list[str]:
-        return list(islice((version for version in self.folder.versions() if label_of(version) != FULL), 1))
+        return list(islice(filter(_is_change, self.folder.versions()), 1))
 
     def _scan(self, locations: list[str]) -> DataFrame:
         schema = ddl(self.types | {"version": "string", "month": "int"})
@@ -121,7 +144,7 @@ class StoredTable:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*locations)
 
-    def _write(self, rows: DataFrame, location: str) -> None:
+    def _write(self, rows: DataFrame, location: str, gathered: bool = False) -> None:
         given = set(rows.columns)
         rows = rows.selectExpr(
             *(f"CAST({name if name in given else 'NULL'} AS {kind}) AS {name}" for name, kind in self.types.items())
@@ -129,8 +152,13 @@ class StoredTable:
         if self.month is None:
             rows.write.parquet(location)
         else:
+            rows = rows.withColumn("month", self.month)
             # Rebalancing gives files of a good size, and splits a month that is too large for one task.
-            rows.withColumn("month", self.month).hint("rebalance", "month").write.partitionBy("month").parquet(location)
+            (rows if gathered else rows.hint("rebalance", "month")).write.partitionBy("month").parquet(location)
+
+
+def _is_change(version: str) -> bool:
+    return label_of(version) != FULL and not label_of(version).startswith(_MERGED)
 
 
 def ledger_table(spark: SparkSession, path: str, upserts: bool = False) -> StoredTable:

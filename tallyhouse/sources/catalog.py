@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.layouts import HOME_BANK, Banks
+from tallyhouse.layouts import HOME_BANK, HOME_LAYOUT, Banks
 from tallyhouse.operators.columns import with_columns_once
 from tallyhouse.operators.skew import join_summary
 from tallyhouse.schema import ACCOUNT, HISTORY_SUFFIX
@@ -51,6 +51,24 @@ def classify_files(files: DataFrame, banks: Banks = HOME_BANK) -> DataFrame:
     )
 
 
+def for_common_ledger(lines: DataFrame) -> DataFrame:
+    """Prepare lines of several banks for one ledger. Only the home bank has history files.
+
+    Two banks may use one account number, so another bank's ``branch`` is written as ``Prefix_123``.
+    """
+    prefix = F.substring_index(F.substring_index("file_path", "/", -1), "_", 1)
+    is_home = prefix == HOME_LAYOUT.file_prefix
+    branch = F.when(is_home, F.col("branch")).otherwise(F.concat_ws("_", prefix, "branch"))
+    return lines.where(is_home | (F.col("kind") == DOWNLOAD)).withColumn("branch", branch)
+
+
+def with_file_prefix(rows: DataFrame) -> DataFrame:
+    """Take the ``branch`` of ``for_common_ledger`` apart again, with the bank's ``file_prefix`` as first column."""
+    is_other = F.col("branch").contains("_")
+    prefix = F.when(is_other, F.substring_index("branch", "_", 1)).otherwise(HOME_LAYOUT.file_prefix)
+    return rows.select(prefix.alias("file_prefix"), "*").withColumn("branch", F.substring_index("branch", "_", -1))
+
+
 def statement_catalog(files: DataFrame, banks: Banks = HOME_BANK) -> DataFrame:
     """One row per file: its kind and account, the history it belongs to, and whether that exists."""
     stem = F.substring_index(F.substring_index("file_path", "/", -1), "_", 3)

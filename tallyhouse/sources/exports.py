@@ -7,45 +7,41 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.bookings import or_zero
 from tallyhouse.functions.delimited import LATIN_1, split_lines
+from tallyhouse.functions.text import percent_decoded
 from tallyhouse.layouts import HOME_BANK
 from tallyhouse.operators.columns import with_columns_once
 from tallyhouse.operators.conversion import type_bookings
 from tallyhouse.operators.skew import broadcast_if_small
 from tallyhouse.schema import ACCOUNT, ACCOUNT_TYPES, ARRIVAL_TYPES, BOOKING_COLUMNS
-from tallyhouse.sinks.csv_files import NO_VALUE
+from tallyhouse.sinks import csv_files
 from tallyhouse.sinks.folders import VersionedFolder
 
-_PART_NAME = r"part-(\d+)-.*c(\d+)\.csv\z"
+_PART_NAME = r"/part-(\d+)-[^/]*c(\d+)\.csv\z"
 
 
 def read_export_lines(spark: SparkSession, folder: str, by: Sequence[str] = ACCOUNT) -> DataFrame:
-    """``line_no`` from 1 and ``line_text`` of each CSV in the latest export, across its parts."""
+    """``line_no`` from 1 and ``line_text`` of each CSV in the latest export, across its parts and with one header."""
     # The tasks read the folder names. Partition discovery would do that in one thread for all folders.
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.load(VersionedFolder(spark, folder).latest())
-    name = F.col("_metadata.file_name")
-    group = {column: _folder_value(column) for column in by}
-    lines = F.array_remove(split_lines(F.decode("content", LATIN_1)), "")
+    files = reader.load(VersionedFolder(spark, folder).latest()).withColumns({name: _folder_value(name) for name in by})
 
-    part_order = (F.regexp_extract(name, _PART_NAME, number).cast("bigint") for number in (1, 2))
-    parts = files.where(name.rlike(_PART_NAME)).withColumns(
-        group | {"part": F.array(*part_order), "lines": F.size(lines)}
-    )
-    earlier_parts = Window.partitionBy(*by).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    continuations = parts.select("path", F.sum("lines").over(earlier_parts).alias("lines_before")).dropna()
+    part_order = (F.regexp_extract("path", _PART_NAME, number).cast("bigint") for number in (1, 2))
+    parts = files.select("path", (F.row_number().over(Window.partitionBy(*by).orderBy(*part_order)) - 1).alias("part"))
+    lines = F.array_remove(split_lines(F.decode("content", LATIN_1)), "")
+    line_no = F.col("part").cast("bigint") * csv_files.PART_LINES + F.col("offset") + 1
     return (
-        files.join(broadcast_if_small(continuations), "path", "left")
-        .withColumns(group)
-        .select(*by, "lines_before", F.posexplode(lines).alias("offset", "line_text"))
-        .select(*by, (or_zero("lines_before") + F.col("offset") + 1).alias("line_no"), "line_text")
+        files.join(broadcast_if_small(parts.where("part > 0")), "path", "left")
+        .select(*by, or_zero("part").alias("part"), F.posexplode(lines).alias("offset", "line_text"))
+        .where("part = 0 OR offset > 0")
+        .select(*by, line_no.alias("line_no"), "line_text")
     )
 
 
 def _folder_value(column: str) -> Column:
     """The value in a file's ``column=value`` folder."""
     escaped = F.substring_index(F.substring_index("path", f"/{column}=", -1), "/", 1)
-    text = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-    return F.when(escaped == NO_VALUE, "").otherwise(text).try_cast((ACCOUNT_TYPES | ARRIVAL_TYPES)[column])
+    text = F.when(escaped == csv_files.NO_VALUE, "").otherwise(percent_decoded(escaped))
+    return text.try_cast((ACCOUNT_TYPES | ARRIVAL_TYPES)[column])
 
 
 def read_ledger_export(spark: SparkSession, folder: str) -> DataFrame:

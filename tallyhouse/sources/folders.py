@@ -3,23 +3,42 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.filesystem import names_descending
+from tallyhouse.filesystem import listed_files, names_descending
+from tallyhouse.functions.text import percent_decoded
 from tallyhouse.sources.rule_files import FILE_GLOB
 from tallyhouse.sources.tables import ANY_FILE_AGE, empty_table
 
+LARGE_FILE_BYTES = 32 * 2**20
+
+_EXPORT_PART = r"/sub_account=[^/]*/part-[^/]*\z"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE_COLUMNS = ("path AS file_path", "length AS size_bytes", "content")
 _STATEMENTS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 
 
 def read_statement_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path``, ``size_bytes`` and ``content`` of the CSV files below a folder. Spark skips empty files."""
-    files = spark.read.format("binaryFile").options(**_STATEMENTS).load(folder)
-    return files.selectExpr(*_FILE_COLUMNS)
+    """``file_path``, ``size_bytes``, ``content`` and ``in_ranges`` of every CSV file below a folder.
+
+    A large file has no content here and is marked ``in_ranges``, which makes the statement readers share
+    it among tasks. Raises ``ValueError`` on finding an export, whose bookings would else be passed over.
+    """
+    scan = spark.read.format("binaryFile").options(**_STATEMENTS).load(folder)
+    as_scanned = F.regexp_replace(percent_decoded(F.col("uri")), "^([^/]*:)///", "$1/")
+    paths = listed_files(scan).select(as_scanned.alias("path"))
+    exported = paths.where(F.col("path").rlike(_EXPORT_PART)).first()
+    if exported is not None:
+        raise ValueError(f"{exported.path} is part of an export. To go on from a run, use its output folder again.")
+
+    limit = min(LARGE_FILE_BYTES, int(spark.conf.get("spark.sql.sources.binaryFile.maxLength")))
+    is_large = F.col("length") > limit
+    whole = scan.where(~is_large).selectExpr(*_FILE_COLUMNS, "false AS in_ranges")
+    large = scan.where(is_large).selectExpr("path", "length", "NULL", "true")
+    empty = paths.join(scan, "path", "left_anti").selectExpr("path", "0", "X''", "false")
+    return whole.union(large).union(empty)
 
 
 def stream_statement_folder(spark: SparkSession, folder: str, batch_files: int = 100_000) -> DataFrame:
-    """Like ``read_statement_folder``, but as a stream that delivers each file once."""
+    """A stream that delivers each non-empty CSV file below a folder once, and whole."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     files = reader.options(**_STATEMENTS, **ANY_FILE_AGE, maxFilesPerTrigger=batch_files).load(folder)
     return files.selectExpr(*_FILE_COLUMNS)

@@ -1,45 +1,52 @@
 """History and download files, from whole files to one row per booking line.
 
 The input is a table of ``file_path`` and binary ``content``. Files are decoded and cut apart
-where they are read. Only the lines of large files are shuffled, to spread them out.
+where they are read, in one scan. Files that a folder marks as ``in_ranges`` are read by many tasks
+instead, at the price of some shuffles.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.delimited import line_count, split_lines
-from tallyhouse.layouts import HOME_BANK, HOME_LAYOUT, Banks, Layout
+from tallyhouse.functions.text import percent_decoded
+from tallyhouse.layouts import HOME_BANK, Banks, Layout
 from tallyhouse.operators.columns import with_columns_once
 from tallyhouse.operators.conversion import empty_as_null, type_bookings
-from tallyhouse.operators.skew import join_summary, with_position
+from tallyhouse.operators.skew import broadcast_if_small, join_summary, with_position
 from tallyhouse.schema import ACCOUNT, BOOKING_COLUMNS
-from tallyhouse.scratch import materialized
-from tallyhouse.sources.catalog import DOWNLOAD, HISTORY, classify_files, with_file_size
+from tallyhouse.scratch import materialized, staged
+from tallyhouse.sources.catalog import DOWNLOAD, HISTORY, classify_files
 
 FILE = ("file_path", "kind", *ACCOUNT, "downloaded_at")
 INPUT_KINDS = (HISTORY, DOWNLOAD)
 
-LARGE_FILE_BYTES = 4 * 2**20
 BLOCK_LINES = 5_000
 
 
 def _with_bounds(inputs: DataFrame, top_lines: str, lines_in_file: Column, banks: Banks) -> DataFrame:
-    """Add the numbers of a file's header line and last body line, and the header's text if it has one."""
+    """Add the numbers of a file's header line and last body line, and its header and preamble if it has them."""
     is_download = F.col("kind") == DOWNLOAD
     header_at = F.when(is_download, banks.setting(lambda layout: layout.preamble_lines + 1)).otherwise(1)
     footer_lines = F.when(is_download, banks.setting(lambda layout: layout.footer_lines)).otherwise(0)
     bounded = with_columns_once(inputs, header_at=header_at, body_end=lines_in_file - footer_lines)
-    return bounded.selectExpr("*", f"IF(body_end >= header_at, {top_lines}[header_at - 1], NULL) AS header_text")
+    return bounded.selectExpr(
+        "*",
+        f"IF(body_end >= header_at, {top_lines}[header_at - 1], NULL) AS header_text",
+        f"IF(body_end >= header_at, slice({top_lines}, 1, header_at - 1), NULL) AS preamble",
+    )
 
 
-def _split_files(files: DataFrame, kinds: Sequence[str], banks: Banks) -> DataFrame:
-    """The ``lines`` of each input file, with their bounds."""
-    sized = with_file_size(files).select("file_path", "size_bytes", "content")
-    inputs = classify_files(sized, banks).where(F.col("kind").isin(*kinds))
-    split = with_columns_once(inputs, lines=split_lines(banks.decode(F.col("content"))))
-    return _with_bounds(split.drop("content"), "lines", line_count(F.col("lines")), banks)
+def _split_files(inputs: DataFrame, banks: Banks) -> DataFrame:
+    """Each whole file as block 0."""
+    lines = split_lines(banks.decode(F.col("content")))
+    split = with_columns_once(inputs.select(*FILE, "layout_no", "content"), lines=lines).drop("content")
+    return _with_bounds(split, "lines", line_count(F.col("lines")), banks).selectExpr(
+        "*", "IF(header_text IS NULL, NULL, slice(lines, body_end + 1, size(lines))) AS footer", "0 AS block"
+    )
 
 
 def _with_header(split: DataFrame, banks: Banks) -> DataFrame:
@@ -51,75 +58,76 @@ def _with_header(split: DataFrame, banks: Banks) -> DataFrame:
     return headed.withColumn("header_ok", has_required & ~has_surplus)
 
 
-def open_files(files: DataFrame, kinds: Sequence[str] = INPUT_KINDS, banks: Banks = HOME_BANK) -> DataFrame:
-    """One row per input file, with its ``preamble`` and ``footer`` lines, ``header`` and ``header_ok``.
-
-    The parts are cut by position, whatever they hold, and are null if the file is too short to
-    have them all.
-    """
-    return _with_header(_split_files(files, kinds, banks), banks).selectExpr(
-        *FILE,
-        "IF(header_text IS NULL, NULL, slice(lines, 1, header_at - 1)) AS preamble",
-        "IF(header_text IS NULL, NULL, slice(lines, body_end + 1, size(lines))) AS footer",
-        "header",
-        "header_ok",
+def _blocks_from_ranges(spark: SparkSession, paths: Sequence[str], banks: Banks) -> DataFrame:
+    """Blocks of lines with their file's bounds, from files of which each task reads only a range."""
+    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    scan = spark.read.text(literal_paths, lineSep="\n").select(
+        percent_decoded(F.col("_metadata.file_path")).alias("file_path"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        F.col("value").cast("binary"),
+        banks.layout_no(F.substring_index(percent_decoded(F.col("_metadata.file_name")), "_", 1)).alias("layout_no"),
     )
+    texts = scan.select("file_path", "place", F.regexp_replace(banks.decode(scan.value), r"\r\z", "").alias("text"))
+    with staged(texts) as placed:
+        numbered = materialized(with_position(placed, ["file_path"], ["place"], "line_no").drop("place"))
 
+    def in_order(condition: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(condition, F.struct("line_no", "text"))))["text"]
 
-def _in_blocks(split: DataFrame) -> DataFrame:
-    """A small file stays where it is as block 0; a large one is dealt out in blocks of lines."""
-    about = [name for name in split.columns if name != "lines"]
-    is_large = F.col("size_bytes") > LARGE_FILE_BYTES
-    small = split.where(~is_large).withColumn("block", F.lit(0))
-    starts = F.sequence(F.lit(1), F.array_size("lines"), F.lit(BLOCK_LINES))
-    blocks = F.transform(starts, lambda start: F.slice("lines", start, BLOCK_LINES))
-    large = split.where(is_large).select(*about, F.posexplode(blocks).alias("block", "lines"))
-    return small.unionByName(large.repartition("file_path", "block"))
-
-
-def _blocks_from_splits(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The same blocks as ``_in_blocks`` gives, from files of which each task reads only a range."""
-    scan = spark.read.text(list(paths), lineSep="\n").select(
-        "_metadata.file_path",
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-        F.regexp_replace(HOME_BANK.decode(F.col("value").cast("binary")), r"\r\z", "").alias("text"),
+    line_no, top = F.col("line_no"), max(layout.preamble_lines for layout in banks.layouts) + 1
+    outlines = numbered.groupBy("file_path").agg(
+        in_order(line_no <= top).alias("top_lines"),
+        F.max(F.when(F.col("text") != "", line_no)).cast("int").alias("line_count"),
     )
-    numbered = materialized(with_position(materialized(scan), ["file_path"], ["place"], "line_no").drop("place"))
+    bounds = broadcast_if_small(_with_bounds(classify_files(outlines, banks), "top_lines", F.col("line_count"), banks))
+    ends = join_summary(numbered, bounds, ["file_path"]).where("header_text IS NOT NULL AND line_no >= body_end")
+    in_footer = F.expr("line_no BETWEEN body_end + 1 AND line_count")
+    footers = ends.groupBy("file_path").agg(in_order(in_footer).alias("footer"))
 
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"]
     block = F.expr(f"int((line_no - 1) DIV {BLOCK_LINES}) AS block")
-    blocks = numbered.groupBy("file_path", block).agg(in_order.alias("lines"))
+    blocks = numbered.groupBy("file_path", block).agg(in_order(F.lit(True)).alias("lines"))
+    return join_summary(join_summary(blocks, bounds, ["file_path"]), broadcast_if_small(footers), ["file_path"], "left")
+
+
+def _blocks(files: DataFrame, kinds: Sequence[str], banks: Banks) -> DataFrame:
+    """The ``lines`` of each input file with its bounds: one ``block`` for a whole file, many for a large one."""
+    inputs = classify_files(files, banks).where(F.col("kind").isin(*kinds))
+    if "in_ranges" not in files.columns:
+        return _split_files(inputs, banks)
+    whole = _split_files(inputs.where(~F.col("in_ranges")), banks)
+    large_paths = [path for (path,) in inputs.where("in_ranges").select("file_path").collect()]
+    if not large_paths:
+        return whole
+    return whole.union(_blocks_from_ranges(files.sparkSession, large_paths, banks).select(*whole.columns))
 
-    top_line = F.when(F.col("line_no") <= HOME_LAYOUT.preamble_lines + 1, F.struct("line_no", "text"))
-    outlines = numbered.groupBy("file_path").agg(
-        F.sort_array(F.collect_list(top_line))["text"].alias("top_lines"),
-        F.max(F.when(F.col("text") != "", F.col("line_no"))).cast("int").alias("line_count"),
-    )
-    inputs = classify_files(outlines).where(F.col("kind").isin(*INPUT_KINDS))
-    return join_summary(blocks, _with_bounds(inputs, "top_lines", F.col("line_count"), HOME_BANK), ["file_path"])
 
+def _bound_lines(blocks: DataFrame, banks: Banks, with_outlines: bool = False) -> DataFrame:
+    """Each body line with its fields under the names of the booking columns.
 
-def _bound_lines(blocks: DataFrame, banks: Banks) -> DataFrame:
-    """Each body line with its fields under the names of the booking columns."""
+    Line 1 is never in the body, so its row can carry the file's ``outline``.
+    """
     headers = banks.setting(Layout.booking_headers)
     places = F.transform(headers, lambda name: F.array_position("header", name).cast("int") - 1)
+    is_outline = F.lit(with_outlines) & (F.col("line_no") == 1)
     lines = (
         _with_header(blocks, banks)
         .withColumns({"places": places, "width": F.size("header")})
         .selectExpr("*", "posexplode_outer(lines) AS (offset, line_text)")
         .selectExpr("*", f"block * {BLOCK_LINES} + offset + 1 AS line_no")
-        .where("line_no > header_at AND line_no <= body_end AND line_text != ''")
+        .where(is_outline | F.expr("line_no > header_at AND line_no <= body_end AND line_text != ''"))
     )
     line = F.col("line_text")
     fits = F.expr("size(fields) = width") & banks.quotes_are_closed(line)
-    return with_columns_once(lines, fields=banks.split_fields(line)).select(
+    bound = with_columns_once(lines, fields=banks.split_fields(line)).select(
         *FILE,
         "layout_no",
         "line_no",
         line,
         *(F.expr(f"get(fields, places[{i}]) AS {name}") for i, name in enumerate(BOOKING_COLUMNS)),
         F.when(~F.col("header_ok"), "header").when(~fits, "fields").alias("reject_reason"),
+        F.when(is_outline, F.struct("preamble", "footer", "header", "header_ok")).alias("outline"),
     )
+    return bound if with_outlines else bound.drop("outline")
 
 
 def read_lines(files: DataFrame, kinds: Sequence[str] = INPUT_KINDS, banks: Banks = HOME_BANK) -> DataFrame:
@@ -128,7 +136,7 @@ def read_lines(files: DataFrame, kinds: Sequence[str] = INPUT_KINDS, banks: Bank
     Fields are bound by header name, and an empty field is null. ``reject_reason`` is ``header`` if
     the file's header does not fit, ``fields`` if the line does not fit the header, and else null.
     """
-    return empty_as_null(_bound_lines(_in_blocks(_split_files(files, kinds, banks)), banks))
+    return empty_as_null(_bound_lines(_blocks(files, kinds, banks), banks))
 
 
 def read_ledger_csv(files: DataFrame, banks: Banks = HOME_BANK) -> DataFrame:
@@ -143,10 +151,24 @@ def read_statements(files: DataFrame, banks: Banks = HOME_BANK) -> DataFrame:
 
 def read_bookings(files: DataFrame, kinds: Sequence[str] = INPUT_KINDS, banks: Banks = HOME_BANK) -> DataFrame:
     """Every booking line, typed. Lines that cannot be booked carry a ``reject_reason``."""
-    blocks = _in_blocks(_split_files(files, kinds, banks))
-    return type_bookings(_bound_lines(blocks, banks), banks, original=F.col("line_text"))
+    return type_bookings(_bound_lines(_blocks(files, kinds, banks), banks), banks, original=F.col("line_text"))
+
+
+def parse_files(files: DataFrame, kinds: Sequence[str] = INPUT_KINDS, banks: Banks = HOME_BANK) -> DataFrame:
+    """``read_bookings`` and a row about each file, from one pass. Store it, and take it apart with the next two."""
+    lines = _bound_lines(_blocks(files, kinds, banks), banks, with_outlines=True)
+    return type_bookings(lines, banks, original=F.col("line_text"))
 
 
-def read_huge_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """``read_bookings`` for home bank files that are too large to be one row, at the price of some shuffles."""
-    return type_bookings(_bound_lines(_blocks_from_splits(spark, paths), HOME_BANK), original=F.col("line_text"))
+def booking_lines(parsed: DataFrame) -> DataFrame:
+    """The rows of ``read_bookings`` among those of ``parse_files``."""
+    return parsed.where(F.isnull("outline")).drop("outline")
+
+
+def file_outlines(parsed: DataFrame) -> DataFrame:
+    """One row per parsed file, with its ``preamble`` and ``footer`` lines, ``header`` and ``header_ok``.
+
+    The parts are cut by position, whatever they hold, and are null if the file is too short to
+    have them all.
+    """
+    return parsed.where(F.isnotnull("outline")).select(*FILE, "outline.*")

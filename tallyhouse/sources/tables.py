@@ -2,14 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.filesystem import folder_bytes
 from tallyhouse.schema import ACCOUNT_TYPES, BOOKING_COLUMNS, BOOKING_TYPES, MONEY, ddl
 
 # A file stream would otherwise skip a file that lands with a timestamp over a week old.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-
 _FILES = {"file_path": "string", "modified_at": "timestamp_ntz", "content": "binary"}
 _RULES = {
     "sub_account": "string",
@@ -52,16 +49,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_file_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a table of statement files, dealing it out if it is too small to give most cores a split.
-
-    Statements compress so well that even one split is much work to parse. A large table is not shuffled.
-    """
-    files, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    splits = folder_bytes(spark, f"{data_dir}/{name}.parquet") / _SMALLEST_SPLIT_BYTES
-    return files.repartition(cores, "file_path") if splits < cores / 2 else files
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 2**38) -> DataFrame:
     """Follow one table as files are added to it, in batches of about ``batch_bytes``."""
     # A file stream takes a plain path for a folder; as a pattern, the path may also be one file.

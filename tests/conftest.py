@@ -2,9 +2,11 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse.session import build_session
 from tests.awkward_data import write_awkward_tables
+from tests.support import UNSCALABLE_STEPS, physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +19,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -45,3 +49,17 @@ def configure(spark):
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of everything that a test writes. None of them may hold a step that cannot scale."""
+    plans, start_writing = [], DataFrameWriter.__init__
+
+    def note_plan(writer, rows):
+        plans.append(physical_plan(rows))
+        start_writing(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_plan)
+    yield plans
+    assert not [step for plan in plans for step in UNSCALABLE_STEPS if step in plan]

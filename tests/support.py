@@ -64,6 +64,12 @@ def booking(day="2024-01-15", debit=None, credit=None, **columns):
     return OWN_ACCOUNT | {"booking_date": date.fromisoformat(day), "currency": "EUR"} | amounts | columns
 
 
+def download_row(month, line_no, **fields):
+    """A row of the download from the first of a month, by default a copy of ``booking(debit="-1")``."""
+    written = {"booking_date": "15.01.2024", "debit": "-1,00", "currency": "EUR"} | fields
+    return OWN_ACCOUNT | {"downloaded_at": datetime(2024, month, 1), "line_no": line_no} | written
+
+
 def ledger(spark, *bookings):
     return table(spark, "ledger_bookings", [{"booking_id": no} | row for no, row in enumerate(bookings, 1)])
 
@@ -141,6 +147,9 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition", "BatchEvalPython")
+
+
 class Stopped(Exception):
     """Stands for the loss of the process that runs a job."""
 

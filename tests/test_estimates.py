@@ -4,12 +4,13 @@ import json
 from collections import Counter, defaultdict
 from datetime import date
 from decimal import Decimal
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.learning.classifier import predict_categories
+from tallyhouse.learning.classifier import predict_categories, train_classifier
 from tallyhouse.learning.forecast import forecast_expenses
 from tallyhouse.learning.habits import score_bookings
 from tallyhouse.learning.segments import spending_segments
@@ -199,6 +200,21 @@ def test_equal_profiles_share_a_segment(spark):
     assert values(segments, "sub_account", "segment", "distance") == [("00", 0, 0.0), ("01", 0, 0.0)]
 
 
+def test_over_a_thousand_categories_are_segmented(spark):
+    rows = [booking(debit="-1", purpose=str(no), sub_account=f"0{no % 2}") for no in range(1_001)]
+    segments = spending_segments(ledger(spark, *rows).withColumn("category", F.col("purpose")))
+    assert values(segments, "total_spent", "distance") == [(500, 0.0), (501, 0.0)]
+
+
+def test_a_token_seen_once_counts_among_very_many(spark):
+    words = ["".join(letters) for letters in product("abcdefghijklmnopqrstu", repeat=4)]
+    crowd = [booking(purpose=" ".join(words), currency=name) for name in "ab"]
+    examples = ledger(spark, *crowd, booking(iban="RARE", currency="a"), booking(iban="OTHER", currency="b"))
+    model = train_classifier(examples.withColumn("label", F.col("currency")))
+    predicted = predict_categories(ledger(spark, booking(iban="RARE"), booking(iban="OTHER")), model)
+    assert values(predicted, "iban", "predicted_category") == [("OTHER", "b"), ("RARE", "a")]
+
+
 def test_each_kind_of_departure_from_habit_is_named(spark):
     first_mondays = [date(2023, month, 1 + -date(2023, month, 1).weekday() % 7) for month in range(1, 13)]
     history = ledger(spark, *(booking(str(day), debit="-800", iban="RENT") for day in first_mondays))

@@ -1,10 +1,13 @@
 """CSV exports, byte for byte and as a round trip."""
 
+from itertools import batched
+
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import skew
 from tallyhouse.operators.totals import daily_totals
+from tallyhouse.plans.consolidation import consolidate_files
 from tallyhouse.queries import exports, reports
 from tallyhouse.schema import ACCOUNT, BOOKING_COLUMNS, DOWNLOAD
 from tallyhouse.sinks import csv_files
@@ -12,18 +15,20 @@ from tallyhouse.sinks.csv_exports import export_daily_totals, export_ledger
 from tallyhouse.sinks.quarantine import RejectedRowsError, quarantine_table
 from tallyhouse.sources.exports import read_export_lines, read_ledger_export
 from tallyhouse.sources.folders import read_statement_folder
-from tallyhouse.sources.statements import read_bookings
 from tallyhouse.sources.tables import read_table
-from tests.support import bag, booking, history_file, ledger, stated_result, values
-
+from tests.support import (
+    Stopped,
+    bag,
+    booking,
+    files,
+    history_file,
+    ledger,
+    stated_result,
+    stopping_before_publishing,
+    values,
+)
 
-@pytest.fixture(params=["mount", "hadoop"])
-def either_writer(request, monkeypatch):
-    if request.param == "hadoop":
-        monkeypatch.setattr(csv_files, "mounted_path", lambda spark, path: None)
 
-
-@pytest.mark.usefixtures("either_writer")
 def test_the_ledger_is_written_in_the_dialect_of_the_bank(spark, tmp_path):
     bookings = ledger(
         spark,
@@ -57,20 +62,30 @@ def test_without_a_quarantine_an_unwritable_booking_fails_the_export(spark, tmp_
     assert not list(tmp_path.iterdir())
 
 
-def test_an_exported_history_is_an_input_for_the_next_run(spark, tmp_path):
-    bookings = ledger(spark, booking(debit="-1", purpose="Grüße"), booking(credit="2", sub_account="01"))
-    export_ledger(bookings, str(tmp_path))
-    reread = read_bookings(read_statement_folder(spark, str(tmp_path))).where("kind = 'history'")
-    assert values(reread, *ACCOUNT, *BOOKING_COLUMNS) == values(bookings, *ACCOUNT, *BOOKING_COLUMNS)
+def test_an_export_among_the_inputs_is_never_passed_over(spark, tmp_path):
+    export_ledger(ledger(spark, booking(debit="-1")), str(tmp_path))
+    with pytest.raises(ValueError, match="part of an export"):
+        read_statement_folder(spark, str(tmp_path))
 
 
-def test_a_verification_file_is_named_after_its_download_in_any_time_zone(spark, tmp_path, configure):
+def test_a_merge_goes_on_from_a_history_export_in_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "PART_LINES", 2)
+    rows = [booking(debit="-1", purpose=f"Grüße {no}") for no in range(5)] + [booking(credit="2", sub_account="01")]
+    bookings = ledger(spark, *rows)
+    export_ledger(bookings, f"{tmp_path}/history")
+    with stopping_before_publishing("history"), pytest.raises(Stopped):
+        export_ledger(ledger(spark, booking(purpose="unpublished")), f"{tmp_path}/history")
+    merged = consolidate_files(files(spark, {}), str(tmp_path))
+    assert values(merged, *ACCOUNT, *BOOKING_COLUMNS) == values(bookings, *ACCOUNT, *BOOKING_COLUMNS)
+
+
+def test_a_verification_folder_is_named_after_its_download_in_any_time_zone(spark, tmp_path, configure):
     configure({"spark.sql.session.timeZone": "Europe/Berlin"})
     skipped_hour = F.expr("TIMESTAMP_NTZ '2024-03-31 02:30:00'")
     download = ledger(spark, booking(credit="2"), booking(credit="0.5")).withColumn("downloaded_at", skipped_hour)
     export_daily_totals(daily_totals(download, DOWNLOAD), str(tmp_path))
     (path,) = tmp_path.rglob("*.csv")
-    assert path.name == "verify_100_123456700_20240331_023000.csv"
+    assert path.parent.name == "downloaded_at=2024-03-31 02%3A30%3A00"
     assert path.read_bytes() == b"Buchungstag;Soll;Haben\n15.01.2024;0,00;2,50\n"
 
 
@@ -81,22 +96,21 @@ def test_a_new_export_supersedes_the_old_one(spark, tmp_path):
     assert values(read_export_lines(spark, f"{tmp_path}/csv"), "sub_account", "line_no") == [("00", 1), ("00", 2)]
 
 
-@pytest.mark.usefixtures("either_writer")
-def test_only_a_hot_account_is_written_in_parts(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(skew, "HOT_GROUP_ROWS", 50)
+def test_only_a_large_account_is_written_in_parts_and_each_has_the_header(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_GROUP_ROWS", 70)
+    monkeypatch.setattr(csv_files, "PART_LINES", 70)
     small = [booking(sub_account=f"{no:02}") for no in range(1, 9) for _ in range(30)]
     export_ledger(ledger(spark, *(booking(purpose=str(no)) for no in range(300)), *small), str(tmp_path))
     parts = {folder.name[-2:]: sorted(folder.glob("*.csv")) for folder in tmp_path.glob("*/*/*/sub_account=*")}
     hot = parts.pop("00")
     assert len(hot) > 2 and [len(paths) for paths in parts.values()] == [1] * 8
-    expected = history_file(*(f"15.01.2024;;;;{no};;;;;;;;;;;;;EUR" for no in range(300)))
-    assert b"".join(path.read_bytes() for path in hot) == expected
+    lines = (f"15.01.2024;;;;{no};;;;;;;;;;;;;EUR" for no in range(300))
+    assert [path.read_bytes() for path in hot] == [history_file(*part) for part in batched(lines, 70)]
 
 
-@pytest.mark.usefixtures("either_writer")
 def test_lines_are_numbered_across_parts(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(skew, "HOT_GROUP_ROWS", 50)
-    monkeypatch.setattr(csv_files, "MAX_FILE_LINES", 7)
+    monkeypatch.setattr(csv_files, "PART_LINES", 7)
     lines = exports.export_ledger_csv(spark, awkward_dir)
     assert bag(lines.collect()) == bag(stated_result(awkward_dir, "export_ledger_csv"))
 

@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import merge
 from tallyhouse.operators.categories import label_bookings, replace_rules
 from tallyhouse.operators.merge import (
     MergeCheckError,
@@ -13,13 +14,14 @@ from tallyhouse.operators.merge import (
     consolidate,
     dedupe_bookings,
     missing_bookings,
-    require_rows_add_up,
+    reconcile_merge,
 )
 from tallyhouse.operators.totals import monthly_totals
-from tallyhouse.plans.consolidation import import_histories, merge_by_quarter
+from tallyhouse.plans.consolidation import import_histories, merge_by_quarter, merge_checked, rebuild_ledger
+from tallyhouse.plans.corrections import rebook_quarantine, withdraw_downloads
 from tallyhouse.plans.reporting import apply_rule_edits, monthly_amounts_table
 from tallyhouse.queries.inputs import Inputs
-from tallyhouse.schema import BOOKING_COLUMNS, CELL, DOWNLOAD_LINE, KEY
+from tallyhouse.schema import BOOKING_COLUMNS, CELL, DOWNLOAD, DOWNLOAD_LINE, KEY
 from tallyhouse.sinks import tables
 from tallyhouse.sinks.quarantine import RejectedRowsError, quarantine_table
 from tallyhouse.sinks.tables import StoredTable, ledger_table, write_ledger
@@ -29,6 +31,7 @@ from tests.support import (
     Stopped,
     bag,
     booking,
+    download_row,
     files,
     history_file,
     ledger,
@@ -36,6 +39,7 @@ from tests.support import (
     physical_plan,
     stated_result,
     stopping_before_publishing,
+    table,
     values,
 )
 
@@ -69,8 +73,47 @@ def test_mismatched_columns_and_lost_rows_are_refused(spark):
     history, new = ledger(spark, booking()), ledger(spark, booking(), booking())
     with pytest.raises(MergeCheckError, match="bic, debit"):
         append_bookings(history, new.drop("bic").withColumn("debit", F.lit("1,00")))
-    with pytest.raises(MergeCheckError, match="'combined_rows': 2"):
-        require_rows_add_up(history, new, append_bookings(history, new).where("is_new"))
+    lossy = append_bookings(history, new).where("is_new")
+    assert values(reconcile_merge(history, new, lossy), "combined_rows", "ok") == [(2, False)]
+
+
+def test_a_row_lost_on_the_way_stops_the_publication(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merge, "append_bookings", lambda *tables: append_bookings(*tables).where("booking_id != 2"))
+    with pytest.raises(MergeCheckError, match="stands for 2 rows"):
+        merge_checked(ledger(spark, booking()), ledger(spark, booking(), booking()), str(tmp_path))
+    assert not ledger_table(spark, str(tmp_path)).exists()
+
+
+def test_an_import_whose_totals_change_is_not_published(spark, tmp_path, monkeypatch):
+    write = StoredTable._write
+    monkeypatch.setattr(StoredTable, "_write", lambda self, rows, *rest: write(self, rows.drop("debit"), *rest))
+    with pytest.raises(MergeCheckError, match="written table"):
+        import_histories(files(spark, {HISTORY_NAME: history_file(line())}), str(tmp_path))
+    assert not ledger_table(spark, str(tmp_path)).exists()
+
+
+def test_rejects_are_quarantined_once_and_leave_when_they_are_repaired(spark, tmp_path):
+    folders = f"{tmp_path}/ledger", f"{tmp_path}/quarantine"
+    rows = table(spark, "download_rows", [download_row(3, 6, debit="2-"), download_row(3, 7, debit="?")] * 2)
+    rebuild_ledger(ledger(spark, booking(debit="-1")), rows, *folders)
+    quarantine = quarantine_table(spark, folders[1])
+    before = values(quarantine.read(), "line_no", "reject_reason", "line_text")
+    assert [row[:2] for row in before] == [(6, "debit"), (7, "debit")]
+
+    with stopping_before_publishing("quarantine/_published"), pytest.raises(Stopped):
+        rebook_quarantine(spark, *folders)
+    rebook_quarantine(spark, *folders)
+    assert values(ledger_table(spark, folders[0]).read(), "debit") == [(-2,), (-1,)]
+    assert values(quarantine.read(), "line_no", "reject_reason", "line_text") == before[1:]
+
+
+def test_withdrawing_leaves_the_ledger_of_a_merge_without_those_downloads(spark, awkward_dir, tmp_path):
+    data, is_faulty = Inputs(spark, awkward_dir), F.xxhash64(*DOWNLOAD) < 0
+    write_ledger(consolidate(data.ledger(), data.downloads()), str(tmp_path))
+    assert not withdraw_downloads(str(tmp_path), data.downloads().where(is_faulty), data.downloads()).isEmpty()
+    assert withdraw_downloads(str(tmp_path), data.downloads().where(is_faulty), data.downloads()).isEmpty()
+    expected = consolidate(data.ledger(), data.downloads().where(~is_faulty))
+    assert bag(ledger_table(spark, str(tmp_path)).read().select(*expected.columns).collect()) == bag(expected.collect())
 
 
 def test_a_stopped_write_leaves_the_old_ledger_readable(spark, tmp_path):
@@ -92,7 +135,7 @@ def test_a_batch_reads_its_months_or_if_small_its_keys(spark, tmp_path, monkeypa
 
 
 def test_upserts_survive_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "COMPACTION_CHECK_EVERY", 3)
+    monkeypatch.setattr(tables, "MAX_LOOSE_CHANGES", 3)
     table = StoredTable(spark, str(tmp_path), {"name": "string", "value": "int"}, key=["name"])
     for no, rows in enumerate([[("a", 1), (None, 2)], [("a", None)], [("b", 3)], [(None, 4)]]):
         table.write_change(spark.createDataFrame(rows, "name string, value int"), f"step-{no}")
@@ -102,13 +145,17 @@ def test_upserts_survive_compaction(spark, tmp_path, monkeypatch):
     assert not any("step-1" in path for path in table.read().inputFiles())
 
 
-def test_small_changes_never_rewrite_a_large_table(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "COMPACTION_CHECK_EVERY", 2)
-    table = StoredTable(spark, str(tmp_path), {"id": "bigint"})
-    table.replace(spark.range(50_000))
-    before = set(table.read().inputFiles())
-    table.write_change(spark.range(1), "small")
-    assert before < set(table.read().inputFiles())
+def test_many_small_changes_stay_few_versions_and_never_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LOOSE_CHANGES", 2)
+    stored = StoredTable(spark, str(tmp_path), {"id": "bigint"})
+    stored.replace(spark.range(200_000))
+    base = set(stored.read().inputFiles())
+    for no in range(1, 16):
+        stored.write_change(spark.range(-500 * no, -500 * (no - 1), 1, 1), f"batch-{no}")
+        assert stored.ends_with(f"batch-{no}")
+        current = set(stored.read().inputFiles())
+        assert base < current and len(current - base) <= 4
+    assert values(stored.read().where("id < 0"), "id") == [(no,) for no in range(-7500, 0)]
 
 
 def test_importing_twice_does_not_double_the_table(spark, tmp_path):
@@ -144,7 +191,7 @@ def test_quarterly_merges_survive_a_stop_and_a_replay(spark, awkward_dir, tmp_pa
     assert bag(imported.collect()) == bag(data.ledger().collect())
     rejects = quarantine_table(spark, f"{tmp_path}/rejects").read().where(F.col("line_text").startswith("{"))
     expected = {(*row[:5], row[-1]) for row in stated_result(awkward_dir, "type_bookings") if row[-1]}
-    assert set(values(rejects, *DOWNLOAD_LINE, "reject_reason")) == expected
+    assert bag(values(rejects, *DOWNLOAD_LINE, "reject_reason")) == bag(expected)
 
 
 def test_rule_edits_leave_the_table_as_a_full_recomputation_would(spark, awkward_dir, tmp_path):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.bookings import match_text
 from tallyhouse.functions.text import fold_spelling
-from tallyhouse.operators import matching
+from tallyhouse.operators import skew
 from tallyhouse.operators.categories import categorize, label_bookings, resolve_rules, with_match_text
 from tallyhouse.operators.matching import with_keyword_hits
 from tallyhouse.sources.folders import read_rule_folder
@@ -21,7 +21,7 @@ from tests.support import bag, booking, ledger, physical_plan, rules, table, val
 @pytest.fixture(params=["automaton", "join"])
 def either_matcher(request, monkeypatch):
     if request.param == "join":
-        monkeypatch.setattr(matching, "MAX_SHIPPED_KEYWORDS", 0)
+        monkeypatch.setattr(skew, "MAX_FETCHED_BYTES", -1)
 
 
 def test_rule_files_must_be_strict_json_of_the_right_shape(spark):
@@ -111,13 +111,20 @@ def test_an_overlong_keyword_is_matched_whole_by_the_join(spark):
     assert values(categorized, "booking_id", "category") == [(1, "long"), (2, "no cat.")]
 
 
+def test_neither_a_long_keyword_nor_very_many_make_bookings_shuffle(spark):
+    in_force = rules(spark, {"long": ["x" * 10_000], "many": [f"<{no}>" for no in range(200_000)]})
+    categorized = categorize(ledger(spark, booking(purpose="x" * 10_001), booking(purpose="<199999>")), in_force)
+    assert "Exchange" not in physical_plan(categorized)
+    assert [row.category for row in categorized.collect()] == ["long", "many"]
+
+
 def test_both_matchers_find_the_same_hits(spark, data_dir, monkeypatch):
     def hits():
         bookings, in_force = (read_table(spark, data_dir, name) for name in ("ledger_bookings", "category_rules"))
         return bag(with_keyword_hits(bookings, in_force, match_text(), fold_spelling).collect())
 
     by_automaton = hits()
-    monkeypatch.setattr(matching, "MAX_SHIPPED_KEYWORDS", 3)
+    monkeypatch.setattr(skew, "MAX_FETCHED_BYTES", 100)
     assert hits() == by_automaton
 
 

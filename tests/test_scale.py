@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import skew
-from tallyhouse.queries import accounts, merging, reports, rules
+from tallyhouse.queries import accounts, files, merging, reports, rules
 from tallyhouse.scratch import scratch_folder, staged
 from tallyhouse.sources.catalog import statement_catalog
 from tallyhouse.sources.folders import read_statement_folder
@@ -22,7 +22,6 @@ from tests.support import HISTORY_NAME, bag, history_file, line, physical_plan,
 )
 def test_splitting_hot_groups_does_not_change_results(spark, awkward_dir, monkeypatch, query, hot_rows):
     monkeypatch.setattr(skew, "HOT_GROUP_ROWS", hot_rows)
-    monkeypatch.setattr(skew, "MAX_HOT_GROUPS", 3)
     result = query(spark, awkward_dir)
     assert "stretch" in physical_plan(result)
     assert bag(result.collect()) == bag(stated_result(awkward_dir, query.__name__))
@@ -38,6 +37,30 @@ def test_a_hot_group_is_numbered_by_several_tasks(spark, monkeypatch, configure)
     assert hot.groupBy("task").count().agg(F.max("count")).first()[0] < 5_000
 
 
+def test_every_hot_group_is_found(spark):
+    rows = spark.range(24_005).withColumn("key", F.expr("IF(id < 24000, id % 12000, id)"))
+    small, hot = skew.split_hot_groups(rows, ["key"], max_rows=1)
+    assert (small.count(), hot.count()) == (5, 24_000)
+
+
+def test_file_tables_and_merge_inputs_are_scanned_once(spark, sample_dir):
+    assert physical_plan(files.read_statement_lines(spark, sample_dir)).count("FileScan") == 1
+    assert physical_plan(merging.reconcile_merge(spark, sample_dir)).count("FileScan") == 2
+
+
+def test_a_full_merge_shuffles_the_ledger_once(spark, awkward_dir, written_plans):
+    merging.consolidate_ledger(spark, awkward_dir)
+    assert written_plans[-1].count("Exchange") == 1
+
+
+@pytest.mark.parametrize("job", [reports.category_report, files.statement_run])
+def test_a_job_matches_keywords_once_and_reads_files_once(spark, awkward_dir, written_plans, configure, job):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    job(spark, awkward_dir)
+    assert sum("keyword_hits(" in plan for plan in written_plans) == 1
+    assert sum(plan.count("content:binary") for plan in written_plans) <= 1
+
+
 def test_joining_a_summary_lets_spark_split_a_hot_key(spark, configure):
     configure(
         {
@@ -64,8 +87,8 @@ def test_the_bytes_of_a_file_in_a_folder_are_read_once_or_not_at_all(spark, tmp_
     (tmp_path / HISTORY_NAME).write_bytes(history_file(line()))
     files = read_statement_folder(spark, str(tmp_path))
     plan = physical_plan(read_bookings(files))
-    assert "LessThanOrEqual(length," in plan and "GreaterThan(length," in plan
-    assert "content" not in physical_plan(statement_catalog(files))
+    assert plan.count("content:binary") == 1
+    assert "content:binary" not in physical_plan(statement_catalog(files))
 
 
 def test_categorizing_shuffles_nothing_and_reads_only_what_it_needs(spark, sample_dir):
@@ -87,7 +110,7 @@ def test_duplicates_are_dropped_before_the_only_shuffle(spark, sample_dir):
 
 def test_a_staged_table_lasts_for_its_block(spark):
     with staged(spark.range(3)) as rows:
-        folder = Path(rows.inputFiles()[0].removeprefix("file:")).parent
+        folder = Path(rows.inputFiles()[0].removeprefix("file:")).parents[1]
         assert rows.count() == 3
     assert folder.parent.exists() and not folder.exists()
 

@@ -7,9 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.__main__ import main
+from tallyhouse.operators import skew
+from tallyhouse.plans.reporting import category_report
 from tallyhouse.plans.statement_run import run_statements
+from tallyhouse.sinks import csv_files
 from tallyhouse.sinks.quarantine import RejectedRowsError, quarantine_table
 from tallyhouse.sinks.tables import ledger_table, read_latest
+from tallyhouse.sources.exports import read_ledger_export
 from tests.support import (
     DOWNLOAD_NAME,
     HEADER,
@@ -17,10 +21,14 @@ from tests.support import (
     OWN_ACCOUNT,
     Stopped,
     arrow_table,
+    booking,
     download_file,
     history_file,
+    ledger,
     line,
+    rules,
     stopping_before_publishing,
+    table,
     values,
 )
 
@@ -62,7 +70,7 @@ def folders(spark, tmp_path_factory):
 
 
 def exported_lines(folder):
-    (path,) = folder.glob("version=00000001.*/branch=100/account_no=1234567/*/*")
+    (path,) = folder.glob("version=00000001.*/branch=100/account_no=1234567/*/*.csv")
     assert path.parent.name == "sub_account=00"
     return path.read_text("latin-1").splitlines()
 
@@ -125,7 +133,7 @@ def test_merging_alone_writes_the_new_history_newest_first(folders, tmp_path):
     with pytest.raises(RejectedRowsError):
         main(["merge", "--strict", str(folders[0]), str(tmp_path)])
     main(["merge", str(folders[0]), str(tmp_path)])
-    (path,) = tmp_path.rglob(HISTORY_NAME)
+    (path,) = tmp_path.glob("history/*/*/*/sub_account=00/*.csv")
     header, *bookings = path.read_text("latin-1").splitlines()
     assert header == HEADER
     assert [text[:5] for text in bookings] == ["28.02", "10.02", "05.02", "01.02", "15.12", "05.12", "01.12"]
@@ -142,3 +150,40 @@ def test_a_run_after_a_stopped_one_gives_the_same_and_no_input_changes(spark, fo
         (Decimal("4827.24"), Decimal("3827.24"))
     ]
     assert {str(path.relative_to(source)): path.read_bytes() for path in source.rglob("*") if path.is_file()} == INPUTS
+
+
+def test_clearing_the_inbox_between_runs_loses_no_booking(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_GROUP_ROWS", 20)
+    monkeypatch.setattr(csv_files, "PART_LINES", 20)
+
+    def run(name, purposes):
+        (tmp_path / name).mkdir()
+        lines = (line(purpose=str(purpose), customer_ref=name) for purpose in purposes)
+        (tmp_path / name / DOWNLOAD_NAME).write_bytes(download_file(*lines))
+        run_statements(spark, str(tmp_path / name), f"{tmp_path}/out")
+
+    run("first", range(50))
+    with stopping_before_publishing("/ledger/_published"), pytest.raises(Stopped):
+        run("stopped", ["never published"])
+    run("again", range(45, 55))
+    expected = sorted((str(no), "first" if no < 50 else "again") for no in range(55))
+    assert values(read_ledger_export(spark, f"{tmp_path}/out/history"), "purpose", "customer_ref") == expected
+
+
+def test_a_stored_ledger_is_reported_under_edited_rules(folders, tmp_path):
+    (tmp_path / "KatMap00.json").write_text('{"Alles": {"Stichworte": [""]}}')
+    (tmp_path / "KatMap01.json").write_text("")
+    main(["report", f"{folders[1]}/ledger", str(tmp_path), f"{tmp_path}/out"])
+    _, *rows = exported_lines(tmp_path / "out/pivot")
+    assert rows == ["Ausgabe;Alles;-1259,56;-13,20", "Einnahme;Alles;2500,00;2600,00"]
+
+
+def test_the_category_report_writes_bookings_balances_and_pivot(spark, tmp_path):
+    bookings = ledger(spark, booking(debit="-3", purpose="rent"), booking("2024-03-01", credit="1"))
+    opening = table(spark, "opening_balances", [OWN_ACCOUNT | {"opening_balance": 10}])
+    category_report(bookings, rules(spark, {"home": ["rent"]}), rules(spark, {}), opening, str(tmp_path))
+    categorized = read_latest(spark, f"{tmp_path}/categorized")
+    assert values(categorized, "booking_id", "category") == [(1, "home"), (2, "no cat.")]
+    balances = read_latest(spark, f"{tmp_path}/balances")
+    assert values(balances, "opening_balance", "debit_sum", "credit_sum", "closing_balance") == [(10, -3, 1, 8)]
+    assert exported_lines(tmp_path / "pivot")[1:] == ["Ausgabe;home;-3,00;", "Einnahme;no cat.;;1,00"]

@@ -5,19 +5,21 @@ import re
 from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
-from pathlib import Path
+
+from pyspark.sql import functions as F
 
 from tallyhouse.layouts import Banks, Layout
 from tallyhouse.operators import skew
 from tallyhouse.plans.consolidation import import_other_banks
 from tallyhouse.queries.files import import_other_bank_files
 from tallyhouse.schema import KEY
+from tallyhouse.scratch import materialized
 from tallyhouse.sinks.quarantine import quarantine_table
 from tallyhouse.sinks.tables import read_latest
 from tallyhouse.sources import statements
 from tallyhouse.sources.catalog import statement_catalog
-from tallyhouse.sources.statements import read_bookings, read_huge_files
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.folders import read_statement_folder
+from tallyhouse.sources.statements import booking_lines, file_outlines, parse_files, read_bookings
 from tests.support import (
     DOWNLOAD_NAME,
     HEADER,
@@ -102,29 +104,30 @@ def test_each_bad_line_gets_the_first_reason_that_applies(spark):
     assert values(read, "line_text", "reject_reason") == sorted([*damaged.items(), (line(), "header")])
 
 
-def test_large_files_give_the_same_lines_when_dealt_out_in_blocks(spark, awkward_dir, monkeypatch):
-    contents = read_table(spark, awkward_dir, "statement_files")
-    whole = bag(read_bookings(contents).collect())
-    monkeypatch.setattr(statements, "LARGE_FILE_BYTES", 800)
-    monkeypatch.setattr(statements, "BLOCK_LINES", 3)
-    assert bag(read_bookings(contents).collect()) == whole
-
-
-def test_files_read_in_ranges_give_the_same_lines(spark, tmp_path, monkeypatch, configure):
-    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+def test_large_files_of_a_folder_are_read_in_ranges_with_the_same_result(spark, tmp_path, monkeypatch, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.sources.binaryFile.maxLength": "1000"})
     monkeypatch.setattr(skew, "HOT_GROUP_ROWS", 100)
     monkeypatch.setattr(statements, "BLOCK_LINES", 4)
     body = [text for no in range(100) for text in (line(purpose=f'"Grüße;\r{no}"'), "", line(debit="?"))]
+    folder = tmp_path / "in box+[1]"
     contents = {
-        str(tmp_path / HISTORY_NAME): history_file(*body)[:-1],
-        str(tmp_path / DOWNLOAD_NAME): download_file(*body, ending="\r\n") + b"\r\n\n",
-        str(tmp_path / "stray.csv"): history_file(line()),
+        folder / HISTORY_NAME: history_file(*body)[:-1],
+        folder / DOWNLOAD_NAME: download_file(*body, ending="\r\n") + b"\r\n\n",
+        folder / "stray.csv": history_file(*body),
+        tmp_path / HISTORY_NAME: b"",
+        tmp_path / DOWNLOAD_NAME: download_file(line()),
     }
+    folder.mkdir()
     for path, content in contents.items():
-        Path(path).write_bytes(content)
-    whole = read_bookings(files(spark, contents)).drop("file_path").collect()
-    assert len(whole) == 400
-    assert bag(read_huge_files(spark, list(contents)).drop("file_path").collect()) == bag(whole)
+        path.write_bytes(content)
+
+    def parts(parsed):
+        outlines = file_outlines(parsed).withColumn("footer", F.get("footer", 0))
+        return bag(booking_lines(parsed).collect()), bag(outlines.collect())
+
+    whole = parts(parse_files(files(spark, {f"file:{path}": content for path, content in contents.items()})))
+    assert [part.total() for part in whole] == [401, 4]
+    assert parts(materialized(parse_files(read_statement_folder(spark, str(tmp_path))))) == whole
 
 
 def test_a_new_bank_needs_only_a_layout(spark, tmp_path):
