@@ -115,7 +115,7 @@ class StoredTable:
             total += size
         label = FULL if merged == versions else f"{_MERGED}{number_of(versions[len(merged)])}"
         with self.folder.new_version(label) as location:
-            self._write(self._read(merged), location)
+            self._write(self._read(merged).hint("rebalance"), location)
 
     def _read(self, versions: list[str], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         rows = narrow(self._scan([self.folder.location(version) for version in versions]))
