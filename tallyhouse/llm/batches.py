@@ -73,7 +73,9 @@ def map_texts(text: Column | str, compute: Callable[[list[str]], object], result
     @F.arrow_udf(from_arrow_type(result_type))
     def apply(texts: pa.Array) -> pa.Array:
         parts = (compute(texts[part].fill_null("").to_pylist()) for part in _slices(texts))
-        return pa.concat_arrays([pa.array(part, result_type) for part in parts])
+        values = pa.concat_arrays([pa.array(part, result_type) for part in parts])
+        pa.default_memory_pool().release_unused()
+        return values
 
     return apply(text)
 

@@ -2,14 +2,15 @@
 
 Each run of one character is a column of a lattice, with a reading for everything that it may stand
 for. Viterbi decoding finds the path that is cheapest under the channel's costs plus a character
-language model of the corpus. All distinct words of a batch are decoded side by side.
+language model of the corpus. Thousands of distinct words are decoded side by side.
 """
 
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,7 @@ _STRETCHED_LETTER = 1.0
 _UNIT = re.compile(r"(?:[\w@$!|*][ \t]{1,3}){2,64}[\w@$](?!\w)|[\w@$!|+(€](?:\S{0,62}[\w@$!|+€])?")
 
 _GAP = ord(" ")
+_UNITS_PER_LATTICE = 16_000
 _TABLE_BITS = 22
 _CHAR_BITS = 12
 _CONTEXT_LENGTHS = (0, 2, 4)
@@ -129,7 +131,7 @@ def readings(char: str, run: int) -> list[tuple[str, float]]:
 class _Lattice:
     """The columns of many units in a row. Each unit ends in a column that can only be a gap."""
 
-    def __init__(self, units: list[str]):
+    def __init__(self, units: Sequence[str]):
         chars = _code_points("\n".join(units) + "\n")
         starts = np.flatnonzero(np.diff(chars, prepend=-1))
         columns = pc.dictionary_encode(chars[starts] * 4 + np.minimum(np.diff(starts, append=len(chars)), 3))
@@ -171,10 +173,8 @@ class _Lattice:
         return chosen
 
 
-def decode_units(units: list[str], model: CharacterModel) -> list[str]:
+def decode_units(units: Sequence[str], model: CharacterModel) -> list[str]:
     """The likeliest words behind each non-empty, lower-case unit, separated by single spaces."""
-    if not units:
-        return []
     lattice = _Lattice(units)
     chars = lattice.outputs[lattice.best_arcs(model)]
     chars[lattice.is_last, 0] = ord("\n")
@@ -186,7 +186,8 @@ def restore(texts: list[str], model: CharacterModel) -> pa.Array:
     """Each text as its restored lower-case words, separated by single spaces."""
     units = pa.array([_UNIT.findall(text.lower()) for text in texts], pa.list_(pa.string()))
     distinct = units.flatten().dictionary_encode()
-    decoded = pa.array(decode_units(distinct.dictionary.to_numpy(False).tolist(), model), pa.string())
+    lattices = batched(distinct.dictionary.to_numpy(False), _UNITS_PER_LATTICE)
+    decoded = pa.array([words for together in lattices for words in decode_units(together, model)], pa.string())
     words = decoded.take(distinct.indices)
     present = pc.not_equal(words, "")
     offsets = offsets_of(present.to_numpy(False))[units.offsets.to_numpy()]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import expand_runs, map_batches
-from tallyhouse.llm.tokenization import ids_as_binary, ship_tokenizer, word_encoder
+from tallyhouse.llm.tokenization import ids_as_binary, ship_tokenizer
 from tallyhouse.operators.skew import broadcast_if_small
 from tallyhouse.scratch import materialized
 
@@ -46,7 +46,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            ids, sizes = word_encoder(tokenizer.value).encode(batch["text"], end_id)
+            ids, sizes = tokenizer.value.encoder.encode(batch["text"], end_id)
             n_pieces = -(-sizes // capacity)
             rows, pieces = np.repeat(np.arange(len(sizes)), n_pieces), expand_runs(np.zeros_like(sizes), n_pieces)
             ends = sizes[rows] - (n_pieces[rows] - 1 - pieces) * capacity

@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.batches import map_batches, offsets_of
 from tallyhouse.llm.range_coder import MAX_BLOCK_IDS, decode_blocks, encode_blocks
-from tallyhouse.llm.tokenization import ids_as_binary, ship_tokenizer, word_encoder
+from tallyhouse.llm.tokenization import ids_as_binary, ship_tokenizer
 
 _FRAMES = pa.schema(
     {
@@ -81,7 +81,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     tokenizer = ship_tokenizer(docs.sparkSession, tokenizer_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        encoder, start = word_encoder(tokenizer.value), 0
+        encoder, start = tokenizer.value.encoder, 0
         vocabulary_size = max(encoder.vocabulary_size, end_id + 1)
         frames = (_Frame(batch["doc_id"].to_pylist(), *encoder.encode(batch["text"], end_id)) for batch in batches)
         for frame, blocks in _coded_in_step(frames, _Frame.blocks, lambda ids: encode_blocks(ids, vocabulary_size)):

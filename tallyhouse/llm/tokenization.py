@@ -2,7 +2,8 @@
 
 import os
 from array import array
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -25,11 +26,6 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def ship_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Send a tokenizer's definition to the executors, which need no copy of its file."""
-    return spark.sparkContext.broadcast(Path(path).read_text("utf-8"))
-
-
 def _utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, and where each starts, followed by their number."""
     texts = texts.cast(pa.large_string())
@@ -125,10 +121,21 @@ class WordEncoder:
         return np.insert(np.frombuffer(ids, np.uint32, offsets[-1]), offsets[1:], end_id), np.diff(offsets) + 1
 
 
-@lru_cache(maxsize=1)
-def word_encoder(definition: str) -> WordEncoder:
-    """This process's encoder for a tokenizer definition."""
-    return WordEncoder(definition)
+@dataclass
+class _ShippedTokenizer:
+    definition: str
+
+    @cached_property
+    def encoder(self) -> WordEncoder:
+        return WordEncoder(self.definition)
+
+
+def ship_tokenizer(spark: SparkSession, path: str) -> Broadcast:
+    """Send a tokenizer to the executors, which need no copy of its file.
+
+    Each worker builds ``value.encoder`` once, and drops it with the broadcast when it turns to another job.
+    """
+    return spark.sparkContext.broadcast(_ShippedTokenizer(Path(path).read_text("utf-8")))
 
 
 def ids_as_binary(ids: np.ndarray, lengths: np.ndarray | list[int]) -> pa.Array:

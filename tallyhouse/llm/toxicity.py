@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import map_batches, map_texts
+from tallyhouse.llm.batches import expand_runs, map_batches, map_texts, offsets_of
 from tallyhouse.llm.corpus import bind, labelled_sample
 from tallyhouse.llm.deobfuscation import CharacterModel, deobfuscate, fit_character_model, restore
 from tallyhouse.llm.logistic import fit_logistic, log_loss, sigmoid
@@ -25,23 +25,34 @@ _CANDIDATES_PER_TERM = 4
 _RIDGE = 0.1
 
 
-def _count_terms(restored: pa.Array, among: list[str] | None = None) -> pa.Table:
-    """``row``, ``term`` and ``count``: how many different words of each text give each term."""
+def _terms_of(words: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Every term of every word, beside the word's number."""
+    lengths = pc.utf8_length(words).to_numpy()
+    numbers = [np.flatnonzero(lengths > length) for length in (0, *_STEM_LENGTHS)]
+    whole, *longer = map(words.take, numbers)
+    stems = (pc.utf8_replace_slice(part, length, 2**30, "*") for part, length in zip(longer, _STEM_LENGTHS))
+    return np.concatenate(numbers), pa.concat_arrays([whole, *stems])
+
+
+def _count_pairs(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    pairs, counts = np.unique(rows << 32 | columns, return_counts=True)
+    return pairs >> 32, pairs & 0xFFFF_FFFF, counts
+
+
+def _count_terms(restored: pa.Array, terms: pa.Array | None = None) -> tuple[pa.Array, tuple[np.ndarray, ...]]:
+    """The given terms or else all, and a sparse matrix of how many different words of each text give each."""
     words = pc.split_pattern(restored, " ")
     encoded = words.flatten().dictionary_encode()
-    vocabulary, lengths = encoded.dictionary, pc.utf8_length(encoded.dictionary).to_numpy()
-
-    def terms(length: int) -> pa.Table:
-        longer = np.flatnonzero(lengths > length).astype(np.int32)
-        term = vocabulary.take(longer)
-        term = pc.utf8_replace_slice(term, length, 2**30, "*") if length else term
-        found = pa.table({"word": longer, "term": term})
-        return found if among is None else found.filter(pc.is_in(term, pa.array(among, pa.string())))
+    owners, given = _terms_of(encoded.dictionary)
+    terms = given.unique() if terms is None else terms
+    numbers = pc.index_in(given, terms)
+    owners = owners[numbers.is_valid().to_numpy(False)]
+    by_word = numbers.drop_null().to_numpy()[np.argsort(owners)]
+    n_terms = np.bincount(owners, minlength=len(encoded.dictionary))
 
-    uses = pa.table({"row": pc.list_parent_indices(words), "word": encoded.indices})
-    pairs = uses.join(pa.concat_tables(map(terms, (0, *_STEM_LENGTHS))), "word", join_type="inner", use_threads=False)
-    counted = pairs.group_by(["row", "term"], use_threads=False).aggregate([("word", "count_distinct")])
-    return counted.rename_columns({"word_count_distinct": "count"})
+    rows, used, _ = _count_pairs(pc.list_parent_indices(words).to_numpy(), encoded.indices.to_numpy())
+    places = expand_runs(offsets_of(n_terms)[used], n_terms[used])
+    return terms, _count_pairs(np.repeat(rows, n_terms[used]), by_word[places])
 
 
 def _word_counts(restored: pa.Array) -> np.ndarray:
@@ -57,10 +68,9 @@ class Lexicon:
 
     def evidence(self, restored: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Rows, term numbers and values of a sparse matrix: how far a term's count exceeds chance."""
-        found = _count_terms(restored, self.terms)
-        rows, terms = found["row"].to_numpy(), pc.index_in(found["term"], pa.array(self.terms, pa.string())).to_numpy()
+        _, (rows, terms, counts) = _count_terms(restored, pa.array(self.terms, pa.string()))
         expected = self.clean_rates[terms] * _word_counts(restored)[rows]
-        return rows, terms, np.log1p(found["count"].to_numpy() / (0.25 + expected))
+        return rows, terms, np.log1p(counts / (0.25 + expected))
 
 
 @dataclass(frozen=True)
@@ -80,12 +90,10 @@ class ToxicityModel:
 
 def _term_statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
-        found = _count_terms(batch["text"])
-        terms = found["term"].combine_chunks().dictionary_encode()
-        toxic = batch["label"].to_numpy()[found["row"].to_numpy()]
-        summands = {"toxic": toxic, "clean": 1 - toxic, "clean_uses": (1 - toxic) * found["count"].to_numpy()}
-        sums = {name: np.bincount(terms.indices.to_numpy(), values) for name, values in summands.items()}
-        yield {"term": terms.dictionary} | sums
+        terms, (rows, numbers, counts) = _count_terms(batch["text"])
+        toxic = batch["label"].to_numpy()[rows]
+        summands = {"toxic": toxic, "clean": 1 - toxic, "clean_uses": (1 - toxic) * counts}
+        yield {"term": terms} | {name: np.bincount(numbers, values) for name, values in summands.items()}
 
 
 def _candidate_terms(sample: DataFrame, n_terms: int) -> tuple[Lexicon, np.ndarray]:
