@@ -1,6 +1,8 @@
 """Running NumPy and Arrow code in Spark tasks, over slices of bounded size."""
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterator
 from functools import cache
@@ -18,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from tallyhouse.filesystem import create_file
 from tallyhouse.scratch import scratch_folder
 
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -42,6 +44,13 @@ def _prepare(spark: SparkSession) -> None:
     spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, str(SLICE_BYTES)))
 
 
+def _return_free_memory() -> None:
+    """Workers are reused, and each allocator would else hold on to its peak from every earlier job."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def _slices(texts: pa.Array) -> list[slice]:
     """Runs of whole texts, each of about ``SLICE_BYTES`` or one longer text."""
     starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
@@ -59,9 +68,10 @@ def map_batches(
         return [batch[part] for part in _slices(batch["text"])] if "text" in batch.schema.names else [batch]
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _return_free_memory()
         for columns in compute(part for batch in batches if len(batch) for part in sliced(batch)):
             yield from pa.table(columns, schema).to_batches()
-        pa.default_memory_pool().release_unused()
+        _return_free_memory()
 
     return rows.mapInArrow(apply, from_arrow_schema(schema))
 
@@ -71,11 +81,12 @@ def map_texts(text: Column | str, compute: Callable[[list[str]], object], result
     _prepare(SparkSession.active())
 
     @F.arrow_udf(from_arrow_type(result_type))
-    def apply(texts: pa.Array) -> pa.Array:
-        parts = (compute(texts[part].fill_null("").to_pylist()) for part in _slices(texts))
-        values = pa.concat_arrays([pa.array(part, result_type) for part in parts])
-        pa.default_memory_pool().release_unused()
-        return values
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _return_free_memory()
+        for texts in batches:
+            for part in _slices(texts):
+                yield pa.array(compute(texts[part].fill_null("").to_pylist()), result_type)
+        _return_free_memory()
 
     return apply(text)
 

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from tallyhouse.llm.batches import expand_runs, offsets_of, scramble
 
-_MAX_REMEMBERED_BYTES = 24 * 2**20
+_MAX_REMEMBERED_BYTES = 32 * 2**20
 _SLOT_BITS = 22
 _LATIN_LETTERS = "".join(char for char in map(chr, [*range(128), *range(0xC0, 0x100)]) if char.isalpha())
 _PROBE = "One word, two words.\nIt's Été  here!\n\n 12 345; x=y? end "
@@ -28,7 +28,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def _utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, and where each starts, followed by their number."""
-    texts = texts.cast(pa.large_string())
+    texts = texts.cast(pa.large_binary())
     _, offsets, content = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
     return np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
@@ -55,6 +55,26 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     )
 
 
+class _ByteStrings:
+    """A growing list of byte strings in two flat buffers, far smaller than Python objects. The first is empty."""
+
+    def __init__(self) -> None:
+        self.content, self.offsets = bytearray(), array("i", (0, 0))
+
+    def __len__(self) -> int:
+        return len(self.offsets) - 1
+
+    def extend(self, values: pa.Array) -> None:
+        if len(values):
+            data, bounds = _utf8(values)
+            self.offsets.frombytes((bounds[1:] + len(self.content)).astype(np.int32).tobytes())
+            self.content += data.tobytes()
+
+    def take(self, places: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(self.content)]
+        return pa.Array.from_buffers(pa.binary(), len(self), buffers).take(places)
+
+
 class WordEncoder:
     """Gives the ids that the tokenizer gives for whole texts, and remembers those of recent words.
 
@@ -67,7 +87,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.vocabulary_size = max(self.tokenizer.get_vocab().values()) + 1
+        self.vocabulary_size = self.tokenizer.get_vocab_size()
         self._merge = self.tokenizer.model.tokenize
 
         # How the model sees a space and each Latin letter; plain words then skip the other stages.
@@ -91,21 +111,20 @@ class WordEncoder:
 
     def _forget(self) -> None:
         self._places = np.zeros(2**_SLOT_BITS, np.int32)
-        self._words, self._word_ids = pa.array([""], pa.string()), pa.array([b""], pa.binary())
+        self._words, self._word_ids = _ByteStrings(), _ByteStrings()
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words, as bytes. Remembered words lie in two arrays, far smaller than a dictionary."""
-        if self._words.nbytes + self._word_ids.nbytes > _MAX_REMEMBERED_BYTES:
+        """The ids of distinct words, as bytes."""
+        if len(self._words.content) + len(self._word_ids.content) > _MAX_REMEMBERED_BYTES:
             self._forget()
         slots = _slots(words)
         places = self._places[slots]
-        unknown = np.flatnonzero(pc.not_equal(self._words.take(places), words).to_numpy(False))
+        unknown = np.flatnonzero(pc.not_equal(self._words.take(places), words.cast(pa.binary())).to_numpy(False))
         new_words = words.take(unknown)
         new_ids = pa.array([array("I", self._ids(word)).tobytes() for word in new_words.to_numpy(False)], pa.binary())
-        places[unknown] = len(self._words) + np.arange(len(unknown))
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._word_ids = pa.concat_arrays([self._word_ids, new_ids])
-        self._places[slots[unknown]] = places[unknown]
+        self._places[slots[unknown]] = places[unknown] = len(self._words) + np.arange(len(unknown))
+        self._words.extend(new_words)
+        self._word_ids.extend(new_ids)
         return self._word_ids.take(places)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
