@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import map_batches
-from tallyhouse.llm.components import component_roots
 from tallyhouse.llm.corpus import row_key, with_findings
-from tallyhouse.llm.segment_index import SegmentIndex
+from tallyhouse.llm.segment_index import SegmentIndex, min_differences
 from tallyhouse.llm.shingles import shingle_set
+from tallyhouse.operators.graphs import component_roots
 from tallyhouse.operators.skew import broadcast_if_small, join_summary, keep_first
 from tallyhouse.scratch import materialized, workspace
 
@@ -55,24 +55,26 @@ def _pairs_with_centres(members: DataFrame) -> DataFrame:
     return paired.select("set_id", F.col("centre.set_id").alias("other_id"))
 
 
-def _with_root(rows: DataFrame, roots: DataFrame, node: str = "set_id") -> DataFrame:
-    """Set ``group`` to the root of the column ``node``."""
-    joined = rows.withColumn("node", F.col(node)).join(roots, "node", "left")
-    return joined.withColumn("group", F.coalesce("root", "node")).drop("node", "root")
+def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add ``group``, the root of each ``set_id``."""
+    joined = rows.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+    return joined.withColumn("group", F.coalesce("root", "set_id")).drop("root")
 
 
-def _pairs_across_groups(lookups: DataFrame, members: DataFrame) -> DataFrame:
+def _pairs_across_groups(lookups: DataFrame, members: DataFrame, index: SegmentIndex) -> DataFrame:
     """Each seeker with those members of its lists that are in reach and in another group.
 
     A member meets the seekers of one group and size as a single row, so its own group costs no pairs.
+    Sketches then rule out the near misses on the rim of a large group.
     """
     parties = lookups.groupBy(*_LIST, "group", "size").agg(F.max("reach").alias("widest_reach"))
-    others = members.select(*_LIST, F.struct("set_id", "group", "size", "reach").alias("other"))
+    others = members.select(*_LIST, F.struct("set_id", "group", "size", "reach", "sketch").alias("other"))
     group, size, other = F.col("group"), F.col("size"), F.col("other")
     is_later = (size < other["size"]) & (group != other["group"]) | (size == other["size"]) & (group < other["group"])
     in_reach = (other["size"] <= F.col("widest_reach")) & (size <= other["reach"])
     meetings = others.join(parties, _LIST).where(is_later & in_reach)
-    paired = meetings.join(lookups, [*_LIST, "group", "size"]).where(other["size"] <= F.col("reach"))
+    is_close = min_differences(F.col("sketch"), other["sketch"]) <= index.max_differences(size + other["size"])
+    paired = meetings.join(lookups, [*_LIST, "group", "size"]).where((other["size"] <= F.col("reach")) & is_close)
     return paired.select("set_id", other["set_id"].alias("other_id"))
 
 
@@ -85,7 +87,8 @@ def _group_sets(sets: DataFrame, index: SegmentIndex, work: str) -> DataFrame:
     members = materialized(looked_up.join(reaches, "set_id"), work)
 
     roots = component_roots(materialized(_verified(_pairs_with_centres(members), sets, index), work), work)
-    rest = _pairs_across_groups(_with_root(lookups, roots), _with_root(members, roots))
+    groups = materialized(_with_root(index.sketches(sets), roots), work)
+    rest = _pairs_across_groups(lookups.join(groups, "set_id"), members.join(groups, "set_id"), index)
     links = roots.select(F.col("node").alias("high"), F.col("root").alias("low")).union(_verified(rest, sets, index))
     return _with_root(sets, component_roots(materialized(links, work), work)).select("fingerprint", "key", "group")
 

@@ -19,13 +19,15 @@ from tallyhouse.llm.batches import map_batches
 from tallyhouse.llm.shingles import Placement, SizeBands, shingle_hashes
 from tallyhouse.operators.skew import join_summary
 
+_SKETCH_WORDS = 8
 _KEY = pa.struct({"no_id": pa.bool_(), "doc_id": pa.int64(), "text_hash": pa.int64()})
 _PLACEMENT = pa.struct({"holder": pa.int64(), "n_segments": pa.int64(), "differences": pa.int64()})
 _PROFILES = pa.schema(
     {"key": _KEY, "size": pa.int64(), "fingerprint": pa.binary(), "placements": pa.list_(_PLACEMENT)}
 )
 _POSTINGS = pa.schema(
-    {"signature": pa.int64(), "segment": pa.int32(), "set_id": pa.int64(), "is_guest": pa.bool_(), "deleted": pa.bool_()}
+    {"signature": pa.int64(), "segment": pa.int32(), "set_id": pa.int64()}
+    | {"is_guest": pa.bool_(), "deleted": pa.bool_()}
 )
 
 
@@ -117,6 +119,25 @@ class SegmentIndex:
         reach = _floor_times(size - private, 1 + 1 / self.threshold) - size
         return sets.join(owned, "set_id", "left").select("set_id", size, private.alias("private"), reach.alias("reach"))
 
+    def sketches(self, sets: DataFrame) -> DataFrame:
+        """``set_id`` and ``sketch``: a bit for each of 512 classes of hashes, set if the set has an odd number."""
+        schema = pa.schema({"set_id": pa.int64(), "sketch": pa.list_(pa.int64())})
+
+        def sketch(hashes: np.ndarray) -> np.ndarray:
+            counts = np.bincount(hashes.view(np.int64) % (64 * _SKETCH_WORDS), minlength=64 * _SKETCH_WORDS)
+            return np.packbits(counts & 1).view(np.int64)
+
+        def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+            for batch in batches:
+                sketches = map(sketch, shingle_hashes(batch["text"], self.width))
+                yield {"set_id": batch["set_id"], "sketch": list(sketches)}
+
+        return map_batches(sets.select("set_id", "text"), describe, schema)
+
+    def max_differences(self, total_size: Column) -> Column:
+        """In how many shingles two similar sets can differ, if their sizes add up to ``total_size``."""
+        return _floor_times(total_size, (1 - self.threshold) / (1 + self.threshold))
+
     def _postings(self, sets: DataFrame, with_deletions: bool) -> DataFrame:
         def post(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             for batch in batches:
@@ -158,10 +179,15 @@ class SegmentIndex:
             "price", F.sum("cost").over(Window.partitionBy("set_id", "segment").orderBy("level"))
         )
         rank = F.dense_rank().over(Window.partitionBy("set_id").orderBy("price", "level", "segment"))
-        differences = _floor_times(size + reach, (1 - self.threshold) / (1 + self.threshold))
+        differences = self.max_differences(size + reach)
         allotted = priced.withColumn("rank", rank).where((F.col("rank") <= differences + 1) & (F.col("cost") > 0))
         return allotted.select("signature", deleted, "set_id", size, reach)
 
 
+def min_differences(sketch: Column, other_sketch: Column) -> Column:
+    """In how many shingles two sets differ at least: each unequal bit of their sketches takes one."""
+    return sum(F.bit_count(sketch[word].bitwiseXOR(other_sketch[word])) for word in range(_SKETCH_WORDS))
+
+
 def _floor_times(value: Column, factor: Fraction) -> Column:
     return F.call_function("div", value * factor.numerator, F.lit(factor.denominator))
