@@ -102,7 +102,8 @@ def test_own_rules_without_keywords_still_keep_the_defaults_out(spark):
     assert values(resolved, "sub_account", "category", "origin") == [("00", "mine", "own"), ("01", "c", "default")]
 
 
-def test_an_overlong_keyword_is_matched_whole_by_the_join(spark):
+def test_an_overlong_keyword_is_matched_whole_by_the_join(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_FETCHED_BYTES", 600)
     keyword = "x" * 600
     categorized = categorize(
         ledger(spark, booking(purpose=keyword), booking(purpose=keyword[1:])), rules(spark, {"long": [keyword]})
