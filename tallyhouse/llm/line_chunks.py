@@ -77,7 +77,7 @@ def _later_occurrences(chunks: DataFrame, work: str) -> DataFrame:
     firsts = suspects.groupBy("hash", "content").agg(F.min(place).alias("first_place"))
     later = join_summary(suspects, firsts, ["hash", "content"]).where(place != F.col("first_place"))
     lines = F.sequence(first_line, first_line + F.col("n_lines") - 1)
-    return later.groupBy("key").agg(F.collect_list(lines).alias("removed"))
+    return later.groupBy("key").agg(F.collect_set(lines).alias("removed"))
 
 
 def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:

@@ -45,3 +45,10 @@ def test_odd_rows_and_single_lines_stay_and_copies_are_emptied(spark):
     assert result.columns == [*docs.columns, "removed_chunks", "removed_lines"]
     assert bag(result.select("doc_id", "text").collect()) == bag([*same, (6, ""), (None, "")])
     assert remove_repeated_chunks(documents(spark, [])).collect() == []
+
+
+def test_a_repeated_row_counts_its_removed_lines_once(spark):
+    text = "first line\nsecond line"
+    docs = documents(spark, [(1, text), *[(2, text)] * 3])
+    result = remove_repeated_chunks(docs).select("doc_id", "text", "removed_chunks", "removed_lines")
+    assert bag(result.collect()) == bag([(1, text, 0, 0), *[(2, "", 1, 2)] * 3])
