@@ -115,7 +115,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
     occurs whole; one shorter than every mask is too common to count. Null and empty texts overlap
     nothing. Rows with equal id and text are one document or item, and other columns are ignored.
     """
-    overlaps = _verified_overlaps(docs, benchmark, seeds)
+    overlaps = _verified_overlaps(docs, benchmark, seeds).distinct()
     return overlaps.select("key.doc_id", "item.item_id", "start_word", "end_word", "matched_words")
 
 

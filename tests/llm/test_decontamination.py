@@ -59,3 +59,9 @@ def test_empty_tables_overlap_nothing(spark):
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="No mask fits"):
         SpacedSeeds(masks=("111111",))
+
+
+def test_a_repeated_row_lists_its_overlap_once(spark):
+    item = prose("item", 20)
+    overlaps = benchmark_overlaps(documents(spark, [(1, f"Quiz: {item}")] * 3), benchmark(spark, [(7, item)] * 2))
+    assert [tuple(row) for row in overlaps.collect()] == [(1, 7, 1, 21, 20)]
