@@ -2,7 +2,8 @@
 
 A rolling hash over the hashes of neighbouring lines gives each gap between lines a value, and a
 text is cut where that value is a local minimum. Cuts thus depend only on nearby lines, and the
-inside of a passage falls into the same chunks wherever it stands. Only built-in functions are used.
+inside of a passage falls into the same chunks wherever it stands. A long paragraph that was never
+wrapped has no gaps to cut at, so it is also a chunk by itself. Only built-in functions are used.
 """
 
 from functools import reduce
@@ -41,14 +42,21 @@ def _cuts(lines: Column, window: int, radius: int) -> Column:
     return bind(bind(F.transform(lines, lambda line: F.xxhash64(line)), rolling), minima)
 
 
-def line_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
+def line_chunks(docs: DataFrame, window: int = 2, radius: int = 1, passage_words: int = 50) -> DataFrame:
     """``key``, ``first_line`` (from 0), ``n_lines`` and ``content`` of each chunk with two or more non-blank lines.
 
     A cut is lower than all gaps within ``radius``, so chunks have over ``radius`` lines, and twice that
-    plus one on average.
+    plus one on average. A line of over ``passage_words`` words is listed once more, as a chunk of its own.
     """
-    if window < 1 or radius < 1:
-        raise ValueError("The window and the radius must be at least 1.")
+    if min(window, radius, passage_words) < 1:
+        raise ValueError("The window, the radius and the words of a passage must be at least 1.")
+
+    def is_multi_line(chunk: Column) -> Column:
+        return F.size(F.filter(chunk.lines, lambda line: line.rlike(r"\S"))) >= 2
+
+    def as_passage(line: Column, number: Column) -> Column:
+        is_long = line.rlike(rf"\A\s*+(?:\S++\s++){{{passage_words}}}+\S")
+        return F.when(is_long, F.struct(number.alias("first_line"), F.array(line).alias("lines")))
 
     def chunks(lines: Column) -> Column:
         def between(cuts: Column) -> Column:
@@ -58,11 +66,11 @@ def line_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
 
             return F.transform(F.slice(cuts, 1, F.size(cuts) - 1), chunk)
 
-        return bind(_cuts(lines, window, radius), between)
+        runs = F.filter(bind(_cuts(lines, window, radius), between), is_multi_line)
+        return F.concat(runs, F.array_compact(F.transform(lines, as_passage)))
 
     cut = docs.select(row_key(docs).alias("key"), F.inline(bind(F.split("text", "\n"), chunks)))
-    multi_line = cut.where(F.size(F.filter("lines", lambda line: line.rlike(r"\S"))) >= 2)
-    return multi_line.select(
+    return cut.select(
         "key", "first_line", F.size("lines").alias("n_lines"), F.array_join("lines", "\n").alias("content")
     )
 
@@ -80,26 +88,29 @@ def _later_occurrences(chunks: DataFrame, work: str) -> DataFrame:
     return later.groupBy("key").agg(F.collect_set(lines).alias("removed"))
 
 
-def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
+def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1, passage_words: int = 50) -> DataFrame:
     """Cut all but the first occurrence of each chunk from ``text``, and add ``removed_chunks`` and ``removed_lines``.
 
     Lines end at ``\\n``. The first occurrence has the lowest ``doc_id`` (nulls last), then the lowest line.
-    Single lines are never removed, and a text without repeats stays as it is, even if null or empty.
+    A line is removed on its own only if it has over ``passage_words`` words; inside a removed chunk it
+    does not count as a further one. A text without repeats stays as it is, even if null or empty.
     Every row is returned, with an empty text if nothing is left. Rows with equal id and text are one
     document and get one result. Other columns pass through, unless they have an added column's name.
     """
     with workspace(docs.sparkSession) as work:
-        findings = broadcast_if_small(_later_occurrences(line_chunks(docs, window, radius), work))
+        findings = broadcast_if_small(_later_occurrences(line_chunks(docs, window, radius, passage_words), work))
 
     def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.flatten("removed"))
         return F.array_join(F.transform(kept, lambda line: lines[line]), "\n")
 
     text = F.when(F.isnull("removed"), F.col("doc.text")).otherwise(bind(F.split("doc.text", "\n"), remaining))
+    n_lines = F.array_size(F.array_distinct(F.flatten("removed")))
+    n_chunks = F.aggregate("removed", n_lines, lambda count, lines: count - (F.size(lines) - 1))
     changed = (
         F.col("doc")
         .withField("text", text)
-        .withField("removed_chunks", F.coalesce(F.array_size("removed"), F.lit(0)))
-        .withField("removed_lines", F.coalesce(F.array_size(F.flatten("removed")), F.lit(0)))
+        .withField("removed_chunks", F.coalesce(n_chunks, F.lit(0)))
+        .withField("removed_lines", F.coalesce(n_lines, F.lit(0)))
     )
     return with_findings(docs, findings).select(changed.alias("doc")).select("doc.*")

@@ -3,7 +3,7 @@
 import random
 
 from tallyhouse.llm.line_chunks import line_chunks, remove_repeated_chunks
-from tests.llm.support import ODD_ROWS, documents, words
+from tests.llm.support import ODD_ROWS, documents, prose, words
 from tests.support import bag
 
 
@@ -52,3 +52,19 @@ def test_a_repeated_row_counts_its_removed_lines_once(spark):
     docs = documents(spark, [(1, text), *[(2, text)] * 3])
     result = remove_repeated_chunks(docs).select("doc_id", "text", "removed_chunks", "removed_lines")
     assert bag(result.collect()) == bag([(1, text, 0, 0), *[(2, "", 1, 2)] * 3])
+
+
+def test_an_unwrapped_passage_goes_if_it_has_over_fifty_words(spark):
+    passage, too_short = prose("passage", 51), f" {prose('short', 50)} "
+    first = f"title\n{passage}\n{too_short}"
+    cases = [
+        (1, first, first, 0, 0),
+        (2, f"before\n{passage}\nbetween\n{passage}\nafter", "before\nbetween\nafter", 2, 2),
+        (3, f"above\n{too_short}\nbelow", f"above\n{too_short}\nbelow", 0, 0),
+        (4, passage.upper(), passage.upper(), 0, 0),
+        (5, passage, "", 1, 1),
+        (6, first, "", 1, 3),
+    ]
+    result = remove_repeated_chunks(documents(spark, [case[:2] for case in cases]))
+    found = result.select("doc_id", "text", "removed_chunks", "removed_lines").collect()
+    assert bag(found) == bag((doc_id, *expected) for doc_id, _, *expected in cases)
