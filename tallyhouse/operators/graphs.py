@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import join_summary
-from tallyhouse.scratch import materialized
+from tallyhouse.operators.skew import broadcast_if_small, join_summary
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:
@@ -32,5 +31,5 @@ def component_roots(edges: DataFrame, work: str) -> DataFrame:
     Their number grows with the logarithm of a component's size, and no neighbours are ever gathered.
     """
     while not _is_forest_of_stars(edges):
-        edges = materialized(_flatten(edges), work)
+        edges = broadcast_if_small(_flatten(edges), work)
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
