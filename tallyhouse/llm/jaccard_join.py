@@ -79,18 +79,22 @@ def _pairs_across_groups(lookups: DataFrame, members: DataFrame, index: SegmentI
 
 
 def _group_sets(sets: DataFrame, index: SegmentIndex, work: str) -> DataFrame:
-    """``fingerprint``, ``key`` and ``group`` of each distinct set."""
-    reaches = materialized(index.reaches(sets), work)
+    """``fingerprint``, ``key`` and ``group`` of each distinct set.
+
+    The tables without texts are far smaller than the postings, so each is measured before it is joined.
+    """
+    reaches = broadcast_if_small(index.reaches(sets), work)
     postings = materialized(index.postings(sets), work)
-    lookups = materialized(index.lookups(postings, reaches), work)
+    lookups = broadcast_if_small(index.lookups(postings, reaches), work)
     looked_up = postings.select(*_LIST, "set_id").join(lookups.select("signature").distinct(), "signature", "left_semi")
-    members = materialized(looked_up.join(reaches, "set_id"), work)
+    members = broadcast_if_small(looked_up.join(reaches, "set_id"), work)
 
-    roots = component_roots(materialized(_verified(_pairs_with_centres(members), sets, index), work), work)
-    groups = materialized(_with_root(index.sketches(sets), roots), work)
+    roots = component_roots(broadcast_if_small(_verified(_pairs_with_centres(members), sets, index), work), work)
+    groups = broadcast_if_small(_with_root(index.sketches(sets), roots), work)
     rest = _pairs_across_groups(lookups.join(groups, "set_id"), members.join(groups, "set_id"), index)
     links = roots.select(F.col("node").alias("high"), F.col("root").alias("low")).union(_verified(rest, sets, index))
-    return _with_root(sets, component_roots(materialized(links, work), work)).select("fingerprint", "key", "group")
+    all_roots = component_roots(broadcast_if_small(links, work), work)
+    return _with_root(sets, all_roots).select("fingerprint", "key", "group")
 
 
 def _leaders(docs: DataFrame, width: int, threshold: float) -> DataFrame:
@@ -101,13 +105,15 @@ def _leaders(docs: DataFrame, width: int, threshold: float) -> DataFrame:
     texts = docs.select(row_key(docs).alias("key"), "text")
     with workspace(docs.sparkSession) as work:
         profiles = materialized(index.profiles(texts), work)
-        classes = materialized(keep_first(profiles.where(F.col("size") > 0), ["fingerprint"], ["key"]), work)
+        with_words = profiles.where(F.col("size") > 0)
+        classes = keep_first(with_words, ["fingerprint"], ["key"])
         contenders = texts.join(broadcast_if_small(index.contenders(texts, classes), work), "key").distinct()
         sets = materialized(contenders.withColumn("set_id", F.monotonically_increasing_id()), work)
 
         grouped = _group_sets(sets, index, work)
         led = join_summary(grouped, grouped.groupBy("group").agg(F.min("key").alias("leader")), ["group"])
-        all_classes = classes.join(led.select("fingerprint", "leader"), "fingerprint", "left")
+        first_copies = with_words.groupBy("fingerprint").agg(F.min("key").alias("key"))
+        all_classes = first_copies.join(led.select("fingerprint", "leader"), "fingerprint", "left")
         leaders = all_classes.select("fingerprint", F.coalesce("leader", "key").alias("leader"))
         rows = join_summary(profiles, leaders, ["fingerprint"], "left")
         return materialized(rows.select("key", "size", F.coalesce("leader", "key").alias("leader")))
