@@ -9,6 +9,7 @@ import pytest
 
 from tallyhouse.llm import jaccard_join
 from tallyhouse.llm.jaccard_join import drop_near_duplicates, jaccard_components
+from tallyhouse.operators import skew
 from tests.llm.support import ODD_ROWS, documents, prose, words
 from tests.support import bag
 
@@ -57,6 +58,12 @@ def test_the_allotted_lookups_alone_find_every_link(spark, monkeypatch):
     assert bag(jaccard_components(documents(spark, enumerate(texts))).collect()) == bag(brute_force(texts, 5, 0.8))
 
 
+def test_groups_are_the_same_when_no_table_measures_small(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    texts = families(7)
+    assert bag(jaccard_components(documents(spark, enumerate(texts))).collect()) == bag(brute_force(texts, 5, 0.8))
+
+
 def test_one_row_of_a_large_group_stays_without_comparing_its_pairs(spark, monkeypatch, written_plans):
     compared, verified = [], jaccard_join._verified
 
