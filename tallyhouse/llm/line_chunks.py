@@ -2,8 +2,9 @@
 
 A rolling hash over the hashes of neighbouring lines gives each gap between lines a value, and a
 text is cut where that value is a local minimum. Cuts thus depend only on nearby lines, and the
-inside of a passage falls into the same chunks wherever it stands. A long paragraph that was never
-wrapped has no gaps to cut at, so it is also a chunk by itself. Only built-in functions are used.
+inside of a passage falls into the same chunks wherever it stands. Its ends do not, and a passage of
+a few lines may hold no chunk at all. So the shortest passages that start or end at each line are
+compared as well; together they cover every longer one. Only built-in functions are used.
 """
 
 from functools import reduce
@@ -42,75 +43,152 @@ def _cuts(lines: Column, window: int, radius: int) -> Column:
     return bind(bind(F.transform(lines, lambda line: F.xxhash64(line)), rolling), minima)
 
 
+def _span(first: Column, stop: Column) -> Column:
+    """The lines from ``first`` to before ``stop`` as one number. Set operations on structs take quadratic time."""
+    return F.shiftleft(first.cast("long"), 32) + (stop - first)
+
+
+def _content(lines: Column, first: Column, size: Column) -> Column:
+    return F.array_join(F.slice(lines, first + 1, size), "\n")
+
+
+def _chunk_spans(lines: Column, window: int, radius: int) -> Column:
+    """The runs between neighbouring cuts that have two or more non-blank lines."""
+
+    def between(cuts: Column) -> Column:
+        def chunk(first: Column, number: Column) -> Column:
+            own = F.slice(lines, first + 1, cuts[number + 1] - first)
+            return F.when(F.size(F.filter(own, lambda line: line.rlike(r"\S"))) >= 2, _span(first, cuts[number + 1]))
+
+        return F.array_compact(F.transform(F.slice(cuts, 1, F.size(cuts) - 1), chunk))
+
+    return bind(_cuts(lines, window, radius), between)
+
+
+def _passage_spans(lines: Column, filled: Column, passage_words: int) -> Column:
+    """The shortest runs of over ``passage_words`` words that start or end at one of the lines numbered ``filled``.
+
+    A run that ends at a line is listed both without and with the blank lines after it.
+    """
+
+    def lines_needed(counts: Column) -> Column:
+        """How many of the leading word counts make a passage; null if all of them do not."""
+
+        def extend(run: Column, count: Column) -> Column:
+            longer = F.struct((run.words + count).alias("words"), (run.lines + 1).alias("lines"))
+            return F.when(run.words > passage_words, run).otherwise(longer)
+
+        empty = F.struct(F.lit(0).alias("words"), F.lit(0).alias("lines"))
+        return F.aggregate(counts, empty, extend, lambda run: F.when(run.words > passage_words, run.lines))
+
+    def spans(counts: Column) -> Column:
+        def around(line: Column, number: Column) -> Column:
+            # Each of these lines has a word, so no shortest run reaches further than these slices.
+            back = F.least(number, F.lit(passage_words))
+            ahead = lines_needed(F.slice(counts, number + 1, passage_words + 1))
+            behind = lines_needed(F.reverse(F.slice(counts, number - back + 1, back + 1)))
+            after_blanks = F.coalesce(F.get(filled, number + 1), F.size(lines))
+            starting = _span(line, F.get(filled, number + ahead - 1) + 1)
+            return bind(
+                F.get(filled, number - behind + 1),
+                lambda first: F.array(starting, _span(first, line + 1), _span(first, after_blanks)),
+            )
+
+        return F.array_compact(F.flatten(F.transform(filled, around)))
+
+    return bind(F.transform(filled, lambda line: F.regexp_count(lines[line], F.lit(r"\S+"))), spans)
+
+
 def line_chunks(docs: DataFrame, window: int = 2, radius: int = 1, passage_words: int = 50) -> DataFrame:
-    """``key``, ``first_line`` (from 0), ``n_lines`` and ``content`` of each chunk with two or more non-blank lines.
+    """``key``, ``first_line`` (from 0), ``n_lines``, ``content`` and ``is_chunk`` of each run of lines to compare.
 
-    A cut is lower than all gaps within ``radius``, so chunks have over ``radius`` lines, and twice that
-    plus one on average. A line of over ``passage_words`` words is listed once more, as a chunk of its own.
+    A chunk has two or more non-blank lines. A cut is lower than all gaps within ``radius``, so chunks have
+    over ``radius`` lines, and twice that plus one on average. The other runs may overlap: they are
+    the shortest of over ``passage_words`` words that start or end at a line. No run is listed twice.
     """
     if min(window, radius, passage_words) < 1:
         raise ValueError("The window, the radius and the words of a passage must be at least 1.")
 
-    def is_multi_line(chunk: Column) -> Column:
-        return F.size(F.filter(chunk.lines, lambda line: line.rlike(r"\S"))) >= 2
+    def runs(lines: Column) -> Column:
+        def described(spans: Column, is_chunk: bool) -> Column:
+            def run(span: Column) -> Column:
+                first, size = F.shiftright(span, 32).cast("int"), span.bitwiseAND(0xFFFF_FFFF).cast("int")
+                content = _content(lines, first, size)
+                fields = {"first_line": first, "n_lines": size, "content": content, "is_chunk": F.lit(is_chunk)}
+                return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-    def as_passage(line: Column, number: Column) -> Column:
-        is_long = line.rlike(rf"\A\s*+(?:\S++\s++){{{passage_words}}}+\S")
-        return F.when(is_long, F.struct(number.alias("first_line"), F.array(line).alias("lines")))
+            return F.transform(spans, run)
 
-    def chunks(lines: Column) -> Column:
-        def between(cuts: Column) -> Column:
-            def chunk(first: Column, number: Column) -> Column:
-                own = F.slice(lines, first + 1, cuts[number + 1] - first)
-                return F.struct(first.alias("first_line"), own.alias("lines"))
+        def listed(filled: Column) -> Column:
+            passages = _passage_spans(lines, filled, passage_words)
+            return bind(
+                _chunk_spans(lines, window, radius),
+                lambda chunks: F.concat(described(chunks, True), described(F.array_except(passages, chunks), False)),
+            )
 
-            return F.transform(F.slice(cuts, 1, F.size(cuts) - 1), chunk)
+        return bind(F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda line: lines[line].rlike(r"\S")), listed)
 
-        runs = F.filter(bind(_cuts(lines, window, radius), between), is_multi_line)
-        return F.concat(runs, F.array_compact(F.transform(lines, as_passage)))
-
-    cut = docs.select(row_key(docs).alias("key"), F.inline(bind(F.split("text", "\n"), chunks)))
-    return cut.select(
-        "key", "first_line", F.size("lines").alias("n_lines"), F.array_join("lines", "\n").alias("content")
-    )
+    # Selected beside the runs, the key would hash the whole text once for each of them.
+    keyed = docs.select(row_key(docs).alias("key"), "text")
+    return keyed.select("key", F.inline(bind(F.split("text", "\n"), runs)))
 
 
-def _later_occurrences(chunks: DataFrame, work: str) -> DataFrame:
-    """For each document, the lines of its chunks that equal an earlier chunk byte for byte."""
-    hashed = chunks.withColumn("hash", F.xxhash64("content"))
+def _suspects(docs: DataFrame, runs: DataFrame, work: str) -> DataFrame:
+    """The runs whose hash occurs twice. Runs overlap, so they travel without their content and get it back last."""
+    hashed = materialized(runs.withColumn("hash", F.xxhash64("content")).drop("content"), work)
     repeated = hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash")
-    suspects = materialized(hashed.join(broadcast_if_small(repeated, work), "hash", "left_semi"), work)
+    places = hashed.join(broadcast_if_small(repeated, work), "hash", "left_semi")
+    listed = places.groupBy("key").agg(F.collect_set(F.struct("first_line", "n_lines", "is_chunk")).alias("runs"))
+
+    def with_content(lines: Column) -> Column:
+        return F.transform("runs", lambda run: run.withField("content", _content(lines, run.first_line, run.n_lines)))
 
+    texts = docs.select(row_key(docs).alias("key"), "text").join(broadcast_if_small(listed, work), "key")
+    suspects = texts.select("key", F.inline(bind(F.split("text", "\n"), with_content)))
+    return materialized(suspects.withColumn("hash", F.xxhash64("content")), work)
+
+
+def _later_occurrences(suspects: DataFrame) -> DataFrame:
+    """For each document, the lines of its runs that equal an earlier run byte for byte, and their ``n_chunks``."""
     place, first_line = F.struct("key", "first_line"), F.col("first_line")
-    firsts = suspects.groupBy("hash", "content").agg(F.min(place).alias("first_place"))
-    later = join_summary(suspects, firsts, ["hash", "content"]).where(place != F.col("first_place"))
-    lines = F.sequence(first_line, first_line + F.col("n_lines") - 1)
-    return later.groupBy("key").agg(F.collect_set(lines).alias("removed"))
+    stop = first_line + F.col("n_lines")
+    end = F.struct("key", stop.alias("first_line"))
+    firsts = suspects.groupBy("hash", "content").agg(F.min(end).alias("first_end"))
+    later = join_summary(suspects, firsts, ["hash", "content"]).where(place >= F.col("first_end"))
+
+    lines = F.sequence(first_line, stop - 1)
+    found = later.groupBy("key").agg(
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set(lines)))).alias("removed"),
+        F.collect_set(F.when(F.col("is_chunk"), lines)).alias("chunks"),
+    )
+    further = F.array_except("removed", F.flatten("chunks"))
+    n_stretches = F.size(F.array_except(further, F.transform(further, lambda line: line + 1)))
+    return found.select("key", "removed", (F.size("chunks") + n_stretches).alias("n_chunks"))
 
 
 def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1, passage_words: int = 50) -> DataFrame:
-    """Cut all but the first occurrence of each chunk from ``text``, and add ``removed_chunks`` and ``removed_lines``.
+    """Cut repeated chunks and passages from ``text``, and add ``removed_chunks`` and ``removed_lines``.
 
-    Lines end at ``\\n``. The first occurrence has the lowest ``doc_id`` (nulls last), then the lowest line.
-    A line is removed on its own only if it has over ``passage_words`` words; inside a removed chunk it
-    does not count as a further one. A text without repeats stays as it is, even if null or empty.
+    Lines end at ``\\n``. A passage is any run of whole lines, or one line, with over ``passage_words`` words.
+    The first occurrence has the lowest ``doc_id`` (nulls last), then the lowest line; every occurrence that
+    starts after its end goes whole. Each stretch of lines removed outside the removed chunks counts as
+    one further chunk. A text without repeats stays as it is, even if null or empty.
     Every row is returned, with an empty text if nothing is left. Rows with equal id and text are one
     document and get one result. Other columns pass through, unless they have an added column's name.
     """
     with workspace(docs.sparkSession) as work:
-        findings = broadcast_if_small(_later_occurrences(line_chunks(docs, window, radius, passage_words), work))
+        suspects = _suspects(docs, line_chunks(docs, window, radius, passage_words), work)
+        findings = broadcast_if_small(_later_occurrences(suspects))
 
     def remaining(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.flatten("removed"))
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
         return F.array_join(F.transform(kept, lambda line: lines[line]), "\n")
 
     text = F.when(F.isnull("removed"), F.col("doc.text")).otherwise(bind(F.split("doc.text", "\n"), remaining))
-    n_lines = F.array_size(F.array_distinct(F.flatten("removed")))
-    n_chunks = F.aggregate("removed", n_lines, lambda count, lines: count - (F.size(lines) - 1))
     changed = (
         F.col("doc")
         .withField("text", text)
-        .withField("removed_chunks", F.coalesce(n_chunks, F.lit(0)))
-        .withField("removed_lines", F.coalesce(n_lines, F.lit(0)))
+        .withField("removed_chunks", F.coalesce("n_chunks", F.lit(0)))
+        .withField("removed_lines", F.coalesce(F.array_size("removed"), F.lit(0)))
     )
     return with_findings(docs, findings).select(changed.alias("doc")).select("doc.*")

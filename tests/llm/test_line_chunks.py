@@ -68,3 +68,22 @@ def test_an_unwrapped_passage_goes_if_it_has_over_fifty_words(spark):
     result = remove_repeated_chunks(documents(spark, [case[:2] for case in cases]))
     found = result.select("doc_id", "text", "removed_chunks", "removed_lines").collect()
     assert bag(found) == bag((doc_id, *expected) for doc_id, _, *expected in cases)
+
+
+def test_a_passage_of_short_lines_goes_whole_between_differing_neighbours(spark):
+    shapes = [[50 // size + 1] * size for size in range(2, 9)]
+    shapes += [[60, 3, 2], [2, 3, 60], [4, 45, 9, 1, 1], [30, 0, 30], [60, 0, 0, 60], [1] * 51]
+    rows, expected = [], []
+    for no, shape in enumerate(shapes):
+        passage = "\n".join(prose(f"{no} {line}", count) for line, count in enumerate(shape))
+        for doc_id in range(4 * no, 4 * no + 4):
+            rows.append((doc_id, f"before {doc_id}\n{passage}\nafter {doc_id}"))
+            expected.append((doc_id, f"before {doc_id}\nafter {doc_id}", len(shape)) if doc_id % 4 else (*rows[-1], 0))
+    result = remove_repeated_chunks(documents(spark, rows)).select("doc_id", "text", "removed_lines")
+    assert bag(result.collect()) == bag(expected)
+
+
+def test_a_passage_that_overlaps_itself_keeps_its_first_occurrence(spark):
+    line = prose("refrain", 10)
+    result = remove_repeated_chunks(documents(spark, [(1, "\n".join([line] * 20))])).first()
+    assert (result.text, result.removed_chunks, result.removed_lines) == ("\n".join([line] * 6), 1, 14)
