@@ -7,6 +7,7 @@ a few lines may hold no chunk at all. So the shortest passages that start or end
 compared as well; together they cover every longer one. Only built-in functions are used.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -52,17 +53,28 @@ def _content(lines: Column, first: Column, size: Column) -> Column:
     return F.array_join(F.slice(lines, first + 1, size), "\n")
 
 
-def _chunk_spans(lines: Column, window: int, radius: int) -> Column:
-    """The runs between neighbouring cuts that have two or more non-blank lines."""
+def _chunk_spans(lines: Column, filled: Column, window: int, radius: int) -> Column:
+    """The runs between neighbouring cuts. Only the lines numbered ``filled``, the non-blank ones, decide the cuts.
 
-    def between(cuts: Column) -> Column:
-        def chunk(first: Column, number: Column) -> Column:
-            own = F.slice(lines, first + 1, cuts[number + 1] - first)
-            return F.when(F.size(F.filter(own, lambda line: line.rlike(r"\S"))) >= 2, _span(first, cuts[number + 1]))
+    A blank line goes with the line before it, or else with the first chunk. That makes a chunk longer and
+    less likely to recur, so it is divided again into as many parts of over ``radius`` non-blank lines as fit.
+    """
+
+    def start(cut: Column) -> Column:
+        return F.when(cut == 0, 0).otherwise(F.coalesce(F.get(filled, cut), F.size(lines)))
+
+    def between(cuts: Column, body: Callable[[Column, Column], Column]) -> Column:
+        return bind(cuts, lambda own: F.transform(F.slice(own, 2, F.size(own)), lambda end, no: body(own[no], end)))
 
-        return F.array_compact(F.transform(F.slice(cuts, 1, F.size(cuts) - 1), chunk))
+    def divided(cut: Column, end: Column) -> Column:
+        has_blanks = start(end) - start(cut) > end - cut
+        last = F.when(has_blanks, F.greatest(cut, end - radius - 1)).otherwise(cut)
+        return F.sequence(cut, last, F.lit(radius + 1))
 
-    return bind(_cuts(lines, window, radius), between)
+    cuts = bind(F.transform(filled, lambda line: lines[line]), lambda own: _cuts(own, window, radius))
+    all_cuts = F.array_append(F.flatten(between(cuts, divided)), F.size(filled))
+    chunks = between(all_cuts, lambda cut, end: _span(start(cut), start(end)))
+    return F.when(F.size(filled) >= 2, chunks).otherwise(F.array())
 
 
 def _passage_spans(lines: Column, filled: Column, passage_words: int) -> Column:
@@ -102,9 +114,10 @@ def _passage_spans(lines: Column, filled: Column, passage_words: int) -> Column:
 def line_chunks(docs: DataFrame, window: int = 2, radius: int = 1, passage_words: int = 50) -> DataFrame:
     """``key``, ``first_line`` (from 0), ``n_lines``, ``content`` and ``is_chunk`` of each run of lines to compare.
 
-    A chunk has two or more non-blank lines. A cut is lower than all gaps within ``radius``, so chunks have
-    over ``radius`` lines, and twice that plus one on average. The other runs may overlap: they are
-    the shortest of over ``passage_words`` words that start or end at a line. No run is listed twice.
+    In a text with two or more non-blank lines, every line lies in one chunk. A cut is lower than all gaps
+    within ``radius``, so chunks have over ``radius`` non-blank lines, and twice that plus one on average.
+    The other runs may overlap: they are the shortest of over ``passage_words`` words that start or end
+    at a line. No run is listed twice.
     """
     if min(window, radius, passage_words) < 1:
         raise ValueError("The window, the radius and the words of a passage must be at least 1.")
@@ -122,7 +135,7 @@ def line_chunks(docs: DataFrame, window: int = 2, radius: int = 1, passage_words
         def listed(filled: Column) -> Column:
             passages = _passage_spans(lines, filled, passage_words)
             return bind(
-                _chunk_spans(lines, window, radius),
+                _chunk_spans(lines, filled, window, radius),
                 lambda chunks: F.concat(described(chunks, True), described(F.array_except(passages, chunks), False)),
             )
 

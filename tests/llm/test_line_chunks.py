@@ -1,6 +1,7 @@
 """Content-defined chunks of lines, and the removal of their repeats against plain Python."""
 
 import random
+from itertools import product
 
 from tallyhouse.llm.line_chunks import line_chunks, remove_repeated_chunks
 from tests.llm.support import ODD_ROWS, documents, prose, words
@@ -87,3 +88,13 @@ def test_a_passage_that_overlaps_itself_keeps_its_first_occurrence(spark):
     line = prose("refrain", 10)
     result = remove_repeated_chunks(documents(spark, [(1, "\n".join([line] * 20))])).first()
     assert (result.text, result.removed_chunks, result.removed_lines) == ("\n".join([line] * 6), 1, 14)
+
+
+def test_a_copy_with_blank_lines_between_its_paragraphs_leaves_nothing(spark):
+    rows, expected = [], []
+    for no, (size, gap, edge) in enumerate(product((2, 4, 20), ("\n\n", "\n \t\n\n", "\r\n\r\n"), ("", "\n\n"))):
+        text = edge + gap.join(prose(f"{no} {paragraph}", size) for paragraph in range(10)) + edge
+        rows += [(2 * no, text), (2 * no + 1, text)]
+        expected += [(2 * no, text, 0), (2 * no + 1, "", text.count("\n") + 1)]
+    result = remove_repeated_chunks(documents(spark, rows)).select("doc_id", "text", "removed_lines")
+    assert bag(result.collect()) == bag(expected)
