@@ -1,4 +1,6 @@
-"""Logistic regression on a few features of a bounded sample."""
+"""Logistic regression on a bounded sample, with a few dense features or many sparse ones."""
+
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -29,3 +31,69 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float) -> tupl
             break
         weights = min((weights + step * share for share in (1, 1 / 2, 1 / 8, 1 / 64)), key=loss)
     return float(weights[0]), weights[1:]
+
+
+@dataclass(frozen=True)
+class SparseMatrix:
+    """A matrix as the rows, columns and values of its non-zero cells."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    shape: tuple[int, int]
+
+    def margins(self, weights: np.ndarray) -> np.ndarray:
+        """Each row's weighted sum. The first weight is the intercept."""
+        return weights[0] + np.bincount(self.rows, self.values * weights[1:][self.columns], self.shape[0])
+
+    def totals(self, by_row: np.ndarray, power: int = 1) -> np.ndarray:
+        """The sum of ``by_row``, and then its product with each column raised to ``power``."""
+        return np.append(by_row.sum(), np.bincount(self.columns, self.values**power * by_row[self.rows], self.shape[1]))
+
+    def where(self, wanted: np.ndarray) -> "SparseMatrix":
+        """The columns for which ``wanted`` is true."""
+        cells = wanted[self.columns]
+        columns = (np.cumsum(wanted) - 1)[self.columns[cells]]
+        return SparseMatrix(self.rows[cells], columns, self.values[cells], (self.shape[0], int(wanted.sum())))
+
+    def beside(self, other: "SparseMatrix") -> "SparseMatrix":
+        """These columns, followed by those of ``other``."""
+        return SparseMatrix(
+            np.append(self.rows, other.rows),
+            np.append(self.columns, other.columns + self.shape[1]),
+            np.append(self.values, other.values),
+            (self.shape[0], self.shape[1] + other.shape[1]),
+        )
+
+
+def _newton_step(features: SparseMatrix, variances: np.ndarray, slope: np.ndarray, ridge: float) -> np.ndarray:
+    """Solve for the step by preconditioned conjugate gradients, so that the curvature matrix is never built."""
+    diagonal = features.totals(variances, power=2) + ridge
+    step, residual, direction = np.zeros_like(slope), slope, slope / diagonal
+    error = residual @ direction
+    enough = max(1e-6 * error, 1e-20)
+    while error > enough:
+        bent = features.totals(variances * features.margins(direction)) + ridge * direction
+        length = error / (direction @ bent)
+        step, residual = step + length * direction, residual - length * bent
+        error, before = residual @ (residual / diagonal), error
+        direction = residual / diagonal + error / before * direction
+    return step
+
+
+def fit_sparse_logistic(features: SparseMatrix, labels: np.ndarray, ridge: float, weights: np.ndarray) -> np.ndarray:
+    """Like ``fit_logistic``, going on from ``weights``. In them and in the result, the intercept comes first."""
+
+    def loss(trial: np.ndarray) -> float:
+        return log_loss(features.margins(trial), labels).sum() + ridge * trial @ trial / 2
+
+    lowest = loss(weights)
+    while True:
+        predicted = sigmoid(features.margins(weights))
+        slope = features.totals(labels - predicted) - ridge * weights
+        step = _newton_step(features, predicted * (1 - predicted), slope, ridge)
+        while (moves := np.abs(step).max() >= 1e-5) and (reached := loss(weights + step)) >= lowest:
+            step = step / 2
+        if not moves:
+            return weights
+        weights, lowest = weights + step, reached

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import expand_runs, map_batches, map_texts, offsets_of
 from tallyhouse.llm.corpus import bind, labelled_sample
 from tallyhouse.llm.deobfuscation import CharacterModel, deobfuscate, fit_character_model, restore
-from tallyhouse.llm.logistic import fit_logistic, log_loss, sigmoid
+from tallyhouse.llm.logistic import SparseMatrix, fit_sparse_logistic, log_loss, sigmoid
 from tallyhouse.scratch import staged
 
 _STEM_LENGTHS = range(3, 11)
-_CANDIDATES_PER_TERM = 4
+_TRIAL_WEIGHTS = (1, 2, 4)
+_SLICE_CELLS = 2**18
 _RIDGE = 0.1
 
 
@@ -96,8 +97,8 @@ def _term_statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         yield {"term": terms} | {name: np.bincount(numbers, values) for name, values in summands.items()}
 
 
-def _candidate_terms(sample: DataFrame, n_terms: int) -> tuple[Lexicon, np.ndarray]:
-    """The terms whose documents are toxic most surprisingly often, and that surprise as a log likelihood ratio."""
+def _candidate_terms(sample: DataFrame) -> tuple[Lexicon, np.ndarray]:
+    """All terms whose documents are toxic surprisingly often, and that surprise as a log likelihood ratio."""
     words = F.size(F.split("text", " "))
     sizes = sample.agg(F.count("*"), F.sum("label"), F.sum(words * (1 - F.col("label"))))
     n_texts, n_toxic, clean_words = sizes.first()
@@ -112,9 +113,10 @@ def _candidate_terms(sample: DataFrame, n_terms: int) -> tuple[Lexicon, np.ndarr
     surprise = toxic * F.log(share / prior) + clean * F.log((1 - share) / (1 - prior))
     telling = totals.where((toxic >= 2) & (share > prior)).withColumn("surprise", surprise)
     # Among equals the most specific term comes first.
-    best = telling.orderBy(F.desc("surprise"), F.length("term").desc(), F.desc("term")).take(n_terms)
-    clean_rates = np.array([row.clean_uses / (clean_words or 1) for row in best])
-    return Lexicon([row.term for row in best], clean_rates), np.array([row.surprise for row in best])
+    ordered = telling.orderBy(F.desc("surprise"), F.length("term").desc(), F.desc("term"))
+    found = ordered.select("term", "clean_uses", "surprise").toArrow()
+    clean_rates = found["clean_uses"].to_numpy() / (clean_words or 1)
+    return Lexicon(found["term"].to_pylist(), clean_rates), found["surprise"].to_numpy()
 
 
 def _with_thinned_copies(sample: DataFrame) -> DataFrame:
@@ -128,62 +130,73 @@ def _with_thinned_copies(sample: DataFrame) -> DataFrame:
     return numbered.select((2 * F.col("number") + F.col("version")).alias("number"), "label", "text")
 
 
-def _evidence_matrix(sample: DataFrame, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
+def _evidence_matrix(sample: DataFrame, lexicon: Lexicon) -> tuple[SparseMatrix, np.ndarray]:
     """A row of evidence and a label for each sampled text, and last for the empty text, which is clean."""
+    texts = sample.select("number", "label").toArrow().sort_by("number")
+    numbers = texts["number"].to_numpy()
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
             rows, terms, values = lexicon.evidence(batch["text"])
-            yield {"number": batch["number"].take(rows), "term": terms, "value": values}
+            own_rows = np.searchsorted(numbers, batch["number"].to_numpy())
+            yield {"row": own_rows[rows], "term": terms, "value": values.astype(np.float32)}
 
-    texts = sample.select("number", "label").toArrow().sort_by("number")
-    schema = pa.schema({"number": pa.int64(), "term": pa.int32(), "value": pa.float64()})
+    schema = pa.schema({"row": pa.int32(), "term": pa.int32(), "value": pa.float32()})
     cells = map_batches(sample, describe, schema).toArrow()
-    matrix = np.zeros((len(texts) + 1, len(lexicon.terms)), np.float32)
-    rows = np.searchsorted(texts["number"].to_numpy(), cells["number"].to_numpy())
-    matrix[rows, cells["term"].to_numpy()] = cells["value"].to_numpy()
+    matrix = SparseMatrix(*(column.to_numpy() for column in cells.columns), (len(texts) + 1, len(lexicon.terms)))
     return matrix, np.append(texts["label"].to_numpy(), 0.0)
 
 
-def _select_terms(matrix: np.ndarray, labels: np.ndarray, surprises: np.ndarray, max_terms: int) -> list[int]:
+def _gains(matrix: SparseMatrix, labels: np.ndarray, margins: np.ndarray) -> np.ndarray:
+    """How much each term would lower the loss at the best of the trial weights."""
+    before = log_loss(margins, labels)
+    gains = np.zeros((len(_TRIAL_WEIGHTS), matrix.shape[1]))
+    for start in range(0, len(matrix.rows), _SLICE_CELLS):
+        part = slice(start, start + _SLICE_CELLS)
+        rows, terms, values = matrix.rows[part], matrix.columns[part], matrix.values[part]
+        for total, weight in zip(gains, _TRIAL_WEIGHTS):
+            np.add.at(total, terms, before[rows] - log_loss(margins[rows] + weight * values, labels[rows]))
+    return gains.max(axis=0)
+
+
+def _select_terms(matrix: SparseMatrix, labels: np.ndarray, surprises: np.ndarray) -> tuple[list[int], np.ndarray]:
     """Add the term that explains most of what is left, until none does more than chance would.
 
-    The more surprising a term is on its own, the less it has to add.
+    The more surprising a term is on its own, the less it has to add. A term that falls short is set aside
+    until no other is left, and then all are tried again. The weights of the chosen terms follow the intercept.
     """
     hurdles = np.maximum(math.log(len(labels)) + 3 - surprises / 2, 1)
-    rows, terms = np.nonzero(matrix)
-    values, chosen = matrix[rows, terms], []
-    while len(chosen) < min(max_terms, matrix.shape[1]):
-        intercept, weights = fit_logistic(matrix[:, chosen], labels, _RIDGE)
-        margins = (intercept + matrix[:, chosen] @ weights)[rows]
-        losses = (log_loss(margins + weight * values, labels[rows]) for weight in (0, 1, 2, 4))
-        before, *after = (np.bincount(terms, loss, matrix.shape[1]) for loss in losses)
-        gains = before - np.min(after, axis=0)
-        gains[chosen] = 0
-        gains[gains < hurdles] = 0
-        if not gains.any():
-            break
-        chosen.append(int(gains.argmax()))
-    return chosen
-
-
-def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_labelled: int = 12_000, max_terms: int = 250
-) -> ToxicityModel:
+    chosen, features = [], matrix.where(np.zeros(matrix.shape[1], bool))
+    weights = fit_sparse_logistic(features, labels, _RIDGE, np.zeros(1))
+    while True:
+        n_chosen, terms, contenders = len(chosen), np.arange(matrix.shape[1]), matrix
+        while (passes := (gains := _gains(contenders, labels, features.margins(weights))) >= hurdles[terms]).any():
+            terms, contenders = terms[passes], contenders.where(passes)
+            best = int(terms[gains[passes].argmax()])
+            chosen.append(best)
+            hurdles[best] = np.inf
+            features = features.beside(contenders.where(terms == best))
+            weights = fit_sparse_logistic(features, labels, _RIDGE, np.append(weights, 0))
+        if len(chosen) == n_chosen:
+            return chosen, weights
+
+
+def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_labelled: int = 12_000) -> ToxicityModel:
     """Learn characters from all ``docs``, and terms from at most ``max_labelled`` that have a ``toxic`` label.
 
+    Every term that explains more than chance would is taken, however many there are.
     Only texts are inputs of a score. Without labels, every text scores a little under one half.
     """
     characters = fit_character_model(docs)
     sample = deobfuscate(labelled_sample(docs, labels, "toxic", max_labelled), characters)
     number = F.monotonically_increasing_id().alias("number")
     with staged(sample.select(number, "label", F.col("restored").alias("text"))) as restored:
-        candidates, surprises = _candidate_terms(restored, _CANDIDATES_PER_TERM * max_terms)
+        candidates, surprises = _candidate_terms(restored)
         matrix, toxic = _evidence_matrix(_with_thinned_copies(restored), candidates)
 
-    chosen = _select_terms(matrix, toxic, surprises, max_terms)
+    chosen, weights = _select_terms(matrix, toxic, surprises)
     lexicon = Lexicon([candidates.terms[number] for number in chosen], candidates.clean_rates[chosen])
-    return ToxicityModel(characters, lexicon, *fit_logistic(matrix[:, chosen], toxic, _RIDGE))
+    return ToxicityModel(characters, lexicon, float(weights[0]), weights[1:])
 
 
 def _score(docs: DataFrame, model: ToxicityModel) -> Column:

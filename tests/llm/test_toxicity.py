@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tallyhouse.llm.deobfuscation import decode_units, readings, restore
+from tallyhouse.llm.logistic import SparseMatrix, fit_logistic, fit_sparse_logistic
 from tallyhouse.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
 from tests.llm.support import ODD_ROWS, documents, labels, words
 from tests.support import bag
@@ -82,3 +83,23 @@ def test_without_documents_or_labels_nothing_is_toxic(spark):
     model = train_toxicity_model(documents(spark, []), labels(spark, []))
     assert model.scores(["idiot", ""]).max() < 0.5
     assert score_toxicity(documents(spark, []), model).collect() == []
+
+
+def test_every_word_of_a_large_toxic_vocabulary_counts(spark):
+    # Insults made up for the test. They share no stem, so each needs a term of its own, out of six candidates.
+    insults = ["".join(letters) + "orbat" for letters in product("aeiou", "bcdfgh", "jklmnpqrst")]
+    rng = random.Random(3)
+    texts = [" ".join([*rng.sample(VOCABULARY[:300], 6), last]) for last in insults * 8 + ["good"] * 9000]
+    known = [(no, None, int(no < 8 * len(insults))) for no in range(len(texts))]
+    model = train_toxicity_model(documents(spark, enumerate(texts)), labels(spark, known))
+    assert (model.scores([f"book {insult}" for insult in insults]) >= 0.5).sum() == len(insults) == 300
+    assert model.scores(texts[-1000:]).max() < 0.5
+
+
+def test_the_sparse_fit_equals_the_dense_one():
+    rng = np.random.default_rng(4)
+    dense = rng.random((300, 20)) * (rng.random((300, 20)) < 0.2)
+    toxic = (dense[:, :3].sum(axis=1) > rng.random(300)).astype(float)
+    sparse = SparseMatrix(*dense.nonzero(), dense[dense.nonzero()], dense.shape)
+    expected = np.append(*fit_logistic(dense, toxic, 0.1))
+    assert fit_sparse_logistic(sparse, toxic, 0.1, np.zeros(21)) == pytest.approx(expected, abs=1e-4)
