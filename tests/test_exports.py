@@ -122,3 +122,9 @@ def test_the_wide_pivot_holds_exactly_the_monthly_totals(spark, data_dir):
     assert months == sorted({row[3] for row in totals})
     cells = ((*row[:3], month, *row[3:5], row[month]) for row in pivot.collect() for month in months)
     assert bag(cell for cell in cells if cell[-1] is not None) == bag((*row[:6], row[7]) for row in totals)
+
+
+def test_an_account_folder_holds_nothing_but_its_csv(spark, tmp_path):
+    export_ledger(ledger(spark, booking(), booking(sub_account="01")), str(tmp_path))
+    folders = tmp_path.glob("*/*/*/sub_account=*")
+    assert [[path.suffix for path in folder.iterdir()] for folder in folders] == [[".csv"], [".csv"]]
