@@ -11,7 +11,7 @@ from tallyhouse.functions.text import percent_decoded
 from tallyhouse.layouts import HOME_BANK
 from tallyhouse.operators.columns import with_columns_once
 from tallyhouse.operators.conversion import type_bookings
-from tallyhouse.operators.skew import broadcast_if_small
+from tallyhouse.operators.skew import broadcast_if_small, task_count
 from tallyhouse.schema import ACCOUNT, ACCOUNT_TYPES, ARRIVAL_TYPES, BOOKING_COLUMNS
 from tallyhouse.sinks import csv_files
 from tallyhouse.sinks.folders import VersionedFolder
@@ -26,7 +26,9 @@ def read_export_lines(spark: SparkSession, folder: str, by: Sequence[str] = ACCO
     files = reader.load(VersionedFolder(spark, folder).latest()).withColumns({name: _folder_value(name) for name in by})
 
     part_order = (F.regexp_extract("path", _PART_NAME, number).cast("bigint") for number in (1, 2))
-    parts = files.select("path", (F.row_number().over(Window.partitionBy(*by).orderBy(*part_order)) - 1).alias("part"))
+    # A scan has a task for every few dozen files, which is far too many where only the names are read.
+    names = files.select("path", *by).coalesce(task_count(files))
+    parts = names.select("path", (F.row_number().over(Window.partitionBy(*by).orderBy(*part_order)) - 1).alias("part"))
     lines = F.array_remove(split_lines(F.decode("content", LATIN_1)), "")
     line_no = F.col("part").cast("bigint") * csv_files.PART_LINES + F.col("offset") + 1
     return (

@@ -128,3 +128,9 @@ def test_an_account_folder_holds_nothing_but_its_csv(spark, tmp_path):
     export_ledger(ledger(spark, booking(), booking(sub_account="01")), str(tmp_path))
     folders = tmp_path.glob("*/*/*/sub_account=*")
     assert [[path.suffix for path in folder.iterdir()] for folder in folders] == [[".csv"], [".csv"]]
+
+
+def test_parts_are_ordered_in_a_bounded_number_of_tasks(spark, tmp_path, written_plans):
+    export_ledger(ledger(spark, booking()), str(tmp_path))
+    assert read_export_lines(spark, str(tmp_path)).count() == 2
+    assert "Coalesce 8" in written_plans[-1]
