@@ -4,12 +4,14 @@ This is an exact prefix-filter join (Bayardo et al., "Scaling Up All Pairs Simil
 with longer prefixes where they are needed (Wang et al., "Can We Beat the Prefix Filtering?", 2012).
 Trigrams are ordered rarest first. A name may have only a few that a similar name lacks, so the
 first trigram the two share is among the first few of each, and names meet in a bucket for it. A
-crowded bucket is split by the next shared trigram in the same way. No similar pair is lost.
+crowded bucket is split by the next shared trigram in the same way. Within a bucket, a 64-bit
+signature rules out nearly all other pairs before they are shuffled (Sandes et al., "Bitmap Filter",
+2020). No similar pair is lost.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import fold_name, substrings
@@ -24,35 +26,55 @@ TILE_NAMES = 256
 
 def similar_names(bookings: DataFrame, min_percent: int = 80) -> DataFrame:
     """Pairs of folded names whose trigrams have a Jaccard ``similarity`` of at least ``min_percent``."""
-    names = materialized(_rarest_first(bookings))
+    names = materialized(_rarest_first(bookings).withColumn("id", F.monotonically_increasing_id()))
     with workspace(bookings.sparkSession) as work:
-        pairs = materialized(_candidate_pairs(_bucket_members(names, min_percent, work), min_percent))
+        pairs = materialized(_candidate_pairs(*_bucket_members(names, min_percent, work), min_percent))
 
-    fetched = pairs.join(names.toDF("name_a", "grams_a"), "name_a").join(names.toDF("name_b", "grams_b"), "name_b")
+    def side(letter: str) -> DataFrame:
+        return names.select(*(F.col(name).alias(f"{name}_{letter}") for name in ("id", "name", "grams")))
+
+    fetched = pairs.join(side("a"), "id_a").join(side("b"), "id_b")
     shared, both = F.col("shared"), F.size("grams_a") + F.size("grams_b")
     return (
         with_columns_once(fetched, shared=F.size(F.array_intersect("grams_a", "grams_b")))
         .where(shared * (100 + min_percent) >= both * min_percent)
-        .select("name_a", "name_b", (shared / (both - shared)).alias("similarity"))
+        .select(
+            F.least("name_a", "name_b").alias("name_a"),
+            F.greatest("name_a", "name_b").alias("name_b"),
+            (shared / (both - shared)).alias("similarity"),
+        )
     )
 
 
-def _candidate_pairs(members: DataFrame, min_percent: int) -> DataFrame:
-    """Each pair of names that share a bucket and have enough trigrams left to be similar, once."""
+def _could_match(min_percent: int) -> Column:
+    """Whether the bucket members ``a`` and ``b`` differ in few enough bits and have enough trigrams left."""
+    both = F.col("a.size") + F.col("b.size")
+    fewest_unshared = F.bit_count(F.col("a.signature").bitwiseXOR(F.col("b.signature")))
+    most_shared = F.least(F.col("a.size") - F.col("a.skipped"), F.col("b.size") - F.col("b.skipped"))
+    close_enough = fewest_unshared * (100 + min_percent) <= both * (100 - min_percent)
+    return close_enough & (most_shared * (100 + min_percent) >= both * min_percent)
+
+
+def _candidate_pairs(settled: DataFrame, crowded: DataFrame, min_percent: int) -> DataFrame:
+    """The ids of each pair of names that share a bucket and could be similar, once."""
     # A bucket that is still large holds many near-copies of one name; tiles share it among tasks.
     tiles = F.ceil(F.col("bucket_size") / TILE_NAMES)
-    name = F.struct("name", "size", (F.col("size") - F.col("skipped")).alias("most_shared"))
-    left = members.select("bucket", F.pmod(F.xxhash64("name"), tiles).alias("tile"), name.alias("a"))
-    right = members.select("bucket", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"), name.alias("b"))
+    left = crowded.withColumn("tile", F.pmod(F.xxhash64("id"), tiles))
+    right = crowded.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
 
-    needed = (F.col("a.size") + F.col("b.size")) * min_percent
-    could_match = F.least("a.most_shared", "b.most_shared") * (100 + min_percent) >= needed
-    candidates = left.join(right, ["bucket", "tile"]).where(could_match & (F.col("a.name") < F.col("b.name")))
-    return candidates.selectExpr("a.name AS name_a", "b.name AS name_b").distinct()
+    def pairs(a: DataFrame, b: DataFrame, on: list[str]) -> DataFrame:
+        met = a.alias("a").join(b.alias("b"), on).where(_could_match(min_percent) & (F.col("a.id") < F.col("b.id")))
+        return met.selectExpr("a.id AS id_a", "b.id AS id_b")
+
+    spread = settled.repartition(task_count(settled), "bucket")
+    return pairs(spread, spread.hint("merge"), ["bucket"]).union(pairs(left, right, ["bucket", "tile"])).distinct()
 
 
 def _rarest_first(bookings: DataFrame) -> DataFrame:
-    """Each folded ``name`` with its trigrams as numbers, ordered by how few names have them."""
+    """Each folded ``name`` with its trigrams as numbers, ordered by how few names have them.
+
+    Each trigram flips one bit of the ``signature``, so two names differ in at least as many trigrams as bits.
+    """
     spellings = bookings.select("counterparty").distinct()
     # Names are few bytes and much work, so their tasks must not be merged by size.
     names = spellings.select(fold_name("counterparty").alias("name")).repartition(task_count(bookings), "name")
@@ -62,11 +84,17 @@ def _rarest_first(bookings: DataFrame) -> DataFrame:
     grams = materialized(trigrams.select("name", sum(points).alias("gram")))
     ordered = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
     counted = join_summary(grams, broadcast_if_small(grams.groupBy("gram").count()), ["gram"])
-    return counted.groupBy("name").agg(ordered.alias("grams"))
+    signature = F.bit_xor(F.expr("shiftleft(1L, int(xxhash64(gram) & 63))"))
+    return counted.groupBy("name").agg(ordered.alias("grams"), signature.alias("signature"))
+
 
+def _bucket_members(names: DataFrame, min_percent: int, work: str) -> tuple[DataFrame, DataFrame]:
+    """One row per name and ``bucket``: those of small buckets, and those of buckets that stay crowded.
 
-def _bucket_members(names: DataFrame, min_percent: int, work: str) -> DataFrame:
-    """One row per name and ``bucket``. ``skipped`` counts the trigrams that it passed over to get there."""
+    ``skipped`` counts the trigrams that a name passed over to get there. Only the lists of crowded buckets
+    are stored. The rows, many times as many as the names, are cheaper to derive again.
+    """
+    member = ("bucket", "id", "signature", "size", "skipped")
     may_skip = F.floor(F.col("size") * (100 - min_percent) / 100).cast("int")
     crowded = names.withColumn("size", F.size("grams")).withColumns(
         {"grams": F.slice("grams", 1, may_skip + MAX_SHARED_PREFIX), "bucket": F.lit(0), "skipped": F.lit(0)}
@@ -74,16 +102,15 @@ def _bucket_members(names: DataFrame, min_percent: int, work: str) -> DataFrame:
     settled = []
     for depth in range(MAX_SHARED_PREFIX):
         # Past its last trigram a name yields null, which very short names then have in common.
-        entries = materialized(
+        entries = (
             crowded.withColumn("skipped", F.explode(F.sequence("skipped", may_skip)))
             .withColumn("bucket", F.xxhash64("bucket", F.get("grams", F.col("skipped") + depth)))
-            .drop("bucket_size"),
-            work,
+            .drop("bucket_size")
         )
-        sizes = entries.groupBy("bucket").agg(F.count("*").alias("bucket_size")).where(F.col("bucket_size") > 1)
-        sized = materialized(join_summary(entries, sizes, ["bucket"]), work)
-        settled.append(sized.where(F.col("bucket_size") <= CROWDED_BUCKET))
-        crowded = sized.where(F.col("bucket_size") > CROWDED_BUCKET)
-        if crowded.isEmpty():
+        sizes = entries.groupBy("bucket").agg(F.count("*").alias("bucket_size"))
+        large = broadcast_if_small(sizes.where(F.col("bucket_size") > CROWDED_BUCKET), work)
+        settled.append(join_summary(entries, large, ["bucket"], "left_anti").select(*member))
+        crowded = join_summary(entries, large, ["bucket"])
+        if large.isEmpty():
             break
-    return reduce(DataFrame.unionByName, settled, crowded)
+    return reduce(DataFrame.union, settled), crowded.select(*member, "bucket_size")

@@ -121,3 +121,19 @@ def test_splitting_and_tiling_crowded_buckets_loses_no_pair(spark, monkeypatch,
     spellings = ["".join(rng.choices("aab𐐨-", k=rng.randrange(25))) for _ in range(400)] + ["aaa", "AAAA", None]
     found = similarity.similar_names(ledger(spark, *(booking(counterparty=name) for name in spellings)))
     assert bag(found.collect()) == similar_pairs(spellings)
+
+
+def test_names_that_only_share_a_bucket_are_ruled_out_before_pairs_are_stored(spark, monkeypatch):
+    stored, store = [], similarity.materialized
+
+    def note_table(*arguments):
+        stored.append(store(*arguments))
+        return stored[-1]
+
+    monkeypatch.setattr(similarity, "materialized", note_table)
+    rng = random.Random(5)
+    syllables = ["".join(rng.choices("abcdefghiklmnoprstu", k=3)) for _ in range(12)]
+    spellings = ["".join(rng.sample(syllables, 6)) for _ in range(600)]
+    found = similarity.similar_names(ledger(spark, *(booking(counterparty=name) for name in spellings)))
+    assert bag(found.collect()) == similar_pairs(spellings)
+    assert stored[-1].count() < len(spellings)
