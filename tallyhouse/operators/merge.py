@@ -77,11 +77,12 @@ def missing_bookings(new: DataFrame, stored: DataFrame) -> DataFrame:
     """The first copy of each new booking that is not stored yet.
 
     Stored keys compete as the earliest copies, so that one shuffle both drops the repeats among the
-    new rows and does the work of an anti join.
+    new rows and does the work of an anti join. Rows are sorted only after that shuffle, so that a task's
+    memory follows the size of a shuffle partition and not that of an unpacked input split.
     """
     known = stored.select(*ACCOUNT_AND_KEY, F.lit(False).alias("is_new"))
     contenders = new.withColumn("is_new", F.lit(True)).unionByName(known, allowMissingColumns=True)
-    return dedupe_bookings(contenders).where("is_new").drop("is_new")
+    return dedupe_bookings(contenders.repartition(*ACCOUNT_AND_KEY)).where("is_new").drop("is_new")
 
 
 def consolidate_keeping_twins(history: DataFrame, new: DataFrame) -> DataFrame:

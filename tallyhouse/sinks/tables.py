@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Sequence
-from itertools import islice
+from itertools import accumulate, islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,17 +61,20 @@ class StoredTable:
     def read_near(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """At least those current rows that equal one of ``rows`` in ``columns``, which fix the month.
 
-        Only the months of ``rows`` are read. If they are few, as a daily batch is, hashes of them are
-        broadcast, so that nearly all other stored rows are dropped before any shuffle.
+        Only the months of ``rows`` are read. Hashes of them are broadcast for as many months as fit, so that
+        nearly all other stored rows of those are dropped before any shuffle. The months with the fewest go
+        first: in a large batch, a few back-filled bookings would else pull in the whole history.
         """
         rows_by_month = dict(rows.groupBy(self.month).count().collect())
+        months = sorted(rows_by_month, key=lambda month: (rows_by_month[month], month or 0))
+        fitting = sum(total <= MAX_BROADCAST_HASHES for total in accumulate(map(rows_by_month.get, months)))
+        hashed, row_hash = months[:fitting], F.xxhash64(*columns)
 
         def narrow(stored: DataFrame) -> DataFrame:
-            stored = stored.where(F.col("month").isin(list(rows_by_month)))
-            if sum(rows_by_month.values()) > MAX_BROADCAST_HASHES:
-                return stored
-            hashes = F.broadcast(rows.select(F.xxhash64(*columns).alias("wanted")))
-            return stored.join(hashes, F.xxhash64(*columns) == F.col("wanted"), "left_semi")
+            # Rows of the other months count as hash 0, which is always wanted.
+            hashes = self.spark.range(1).union(rows.where(self.month.isin(hashed)).select(row_hash)).toDF("wanted")
+            is_wanted = F.when(F.col("month").isin(hashed), row_hash).otherwise(0) == F.col("wanted")
+            return stored.where(F.col("month").isin(months)).join(F.broadcast(hashes), is_wanted, "left_semi")
 
         return self._read(self._current_versions(), narrow)
 

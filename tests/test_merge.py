@@ -209,3 +209,17 @@ def test_rule_edits_leave_the_table_as_a_full_recomputation_would(spark, awkward
     edited = replace_rules(data.rules(), rules_of(parsed), sound_files(parsed))
     recomputed = monthly_totals(label_bookings(data.ledger(), edited)).select(*CELL, "amount")
     assert bag(monthly_amounts_table(spark, str(tmp_path)).read().collect()) == bag(recomputed.collect())
+
+
+def test_one_late_booking_in_a_large_batch_does_not_pull_in_its_whole_month(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_HASHES", 2)
+    batch = [booking("2022-01-01"), *(booking(f"2024-02-0{day}") for day in (1, 2, 3))]
+    write_ledger(ledger(spark, booking("2022-01-02"), *batch), str(tmp_path))
+    near = ledger_table(spark, str(tmp_path)).read_near(ledger(spark, *batch), KEY)
+    assert values(near, "booking_date") == [(row["booking_date"],) for row in batch]
+
+
+def test_missing_bookings_are_sorted_only_after_their_one_shuffle(spark, awkward_dir):
+    data = Inputs(spark, awkward_dir)
+    after, before = physical_plan(missing_bookings(data.downloads(), data.ledger())).split("Exchange")
+    assert "Sort" in after and "Sort" not in before
