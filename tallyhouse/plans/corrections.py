@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.bookings import amount
+from tallyhouse.functions.bookings import amount, booking_month
 from tallyhouse.operators.conversion import type_bookings, valid_rows
 from tallyhouse.operators.merge import dedupe_bookings, missing_bookings
 from tallyhouse.operators.skew import broadcast_if_small, join_summary
@@ -74,14 +74,23 @@ def withdraw_downloads(ledger_folder: str, withdrawn: DataFrame, downloads: Data
     ledger = ledger_table(withdrawn.sparkSession, ledger_folder)
     stored, faulty = ledger.read(), broadcast_if_small(withdrawn.select(*DOWNLOAD).distinct())
     removed = broadcast_if_small(stored.join(faulty, list(DOWNLOAD), "left_semi"))
+    account_month = F.hash(*ACCOUNT, booking_month())
+    months = broadcast_if_small(removed.select(account_month.alias("account_month")).distinct())
+
+    def in_affected_months(bookings: DataFrame) -> DataFrame:
+        return bookings.join(months, account_month == F.col("account_month"), "left_semi")
+
     if not removed.isEmpty():
-        remaining = downloads.join(faulty, list(DOWNLOAD), "left_anti")
-        stand_ins = join_summary(remaining, removed.select(*ACCOUNT_AND_KEY), ACCOUNT_AND_KEY, "left_semi")
+        remaining = in_affected_months(downloads).join(faulty, list(DOWNLOAD), "left_anti")
+        copies = join_summary(remaining, removed.select(*ACCOUNT_AND_KEY), ACCOUNT_AND_KEY, "left_semi")
+        stand_ins = dedupe_bookings(copies).withColumn("month", booking_month()).hint("rebalance", "month")
+        # The kept rows come from files of one month each, so they are written again without a shuffle.
         kept = stored.join(faulty, list(DOWNLOAD), "left_anti")
-        ledger.replace(kept.unionByName(dedupe_bookings(stand_ins), allowMissingColumns=True))
+        ledger.replace(kept.unionByName(stand_ins, allowMissingColumns=True), gathered=True)
 
     new = {name: f"new_{name}" for name in ("downloaded_at", "line_no", "customer_ref")}
-    current = ledger.read_near(removed, ACCOUNT_AND_KEY).select(*ACCOUNT_AND_KEY, *new).withColumnsRenamed(new)
+    near = in_affected_months(ledger.read_near(removed, ACCOUNT_AND_KEY))
+    current = near.select(*ACCOUNT_AND_KEY, *new).withColumnsRenamed(new)
     kind = F.when(F.isnull("new_line_no"), "delete").otherwise("replace")
     return join_summary(removed, current, ACCOUNT_AND_KEY, "left").select(
         *DOWNLOAD_LINE, "booking_date", amount().alias("amount"), kind.alias("change_kind"), *new.values()

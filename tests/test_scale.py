@@ -53,6 +53,12 @@ def test_a_full_merge_shuffles_the_ledger_once(spark, awkward_dir, written_plans
     assert written_plans[-1].count("Exchange") == 1
 
 
+def test_a_withdrawal_does_not_shuffle_the_rows_that_it_keeps(spark, awkward_dir, written_plans):
+    merging.withdraw_downloads(spark, awkward_dir)
+    above_union, below_union = written_plans[-1].split("Union", 1)
+    assert "Exchange" not in above_union + below_union.partition("FileScan")[0]
+
+
 @pytest.mark.parametrize("job", [reports.category_report, files.statement_run])
 def test_a_job_matches_keywords_once_and_reads_files_once(spark, awkward_dir, written_plans, configure, job):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
