@@ -61,16 +61,25 @@ def consolidate(history: DataFrame, new: DataFrame, key: Sequence[str] = KEY) ->
     return dedupe_bookings(append_bookings(history, new), key).drop("is_new")
 
 
+def _gathered_by_month(bookings: DataFrame) -> DataFrame:
+    """Add ``month`` and a ``bucket`` of the key, and shuffle on them."""
+    bucket = F.pmod(F.xxhash64(*ACCOUNT_AND_KEY), F.lit(-(-task_count(bookings) // _MONTHS_TO_FILL_ALL_TASKS)))
+    return bookings.withColumns({"month": booking_month(), "bucket": bucket}).repartition("month", "bucket")
+
+
+def distinct_by_month(bookings: DataFrame) -> DataFrame:
+    """``distinct_bookings`` in tasks that hold only a few months each, ready for a write by month."""
+    return _gathered_by_month(bookings.select(*ACCOUNT_AND_KEY)).distinct().drop("month", "bucket")
+
+
 def consolidate_by_month(history: DataFrame, new: DataFrame) -> DataFrame:
     """``consolidate`` with each booking's number of ``copies``, in tasks that hold only a few months each.
 
     The one shuffle, on the month and a bucket of the key, serves both the merge and a write by month.
     """
-    combined = append_bookings(history, new).drop("copies")
-    bucket = F.pmod(F.xxhash64(*ACCOUNT_AND_KEY), F.lit(-(-task_count(combined) // _MONTHS_TO_FILL_ALL_TASKS)))
-    gathered = combined.withColumns({"month": booking_month(), "bucket": bucket}).repartition("month", "bucket")
+    gathered = _gathered_by_month(append_bookings(history, new).drop("copies"))
     group = ("month", "bucket", *ACCOUNT_AND_KEY)
-    return keep_first(gathered, group, arrival_order(combined), copies=F.count("*")).drop("month", "bucket", "is_new")
+    return keep_first(gathered, group, arrival_order(gathered), copies=F.count("*")).drop("month", "bucket", "is_new")
 
 
 def missing_bookings(new: DataFrame, stored: DataFrame) -> DataFrame:

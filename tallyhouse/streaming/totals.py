@@ -11,7 +11,7 @@ from tallyhouse.functions.bookings import amount, booking_month, label_month, mo
 from tallyhouse.operators.balances import with_opening_balance
 from tallyhouse.operators.categories import label_bookings
 from tallyhouse.operators.conversion import type_downloads
-from tallyhouse.operators.merge import distinct_bookings
+from tallyhouse.operators.merge import distinct_by_month
 from tallyhouse.operators.statement_audit import latest_download_first
 from tallyhouse.operators.totals import daily_totals, monthly_totals
 from tallyhouse.plans.consolidation import add_missing
@@ -50,7 +50,7 @@ def track_monthly_totals(
     counted = StoredTable(spark, f"{folder}/counted_bookings", key_types, month=booking_month())
     totals = monthly_totals_table(spark, folder)
     if not counted.exists():
-        counted.replace(distinct_bookings(history))
+        counted.replace(distinct_by_month(history), gathered=True)
     if not totals.exists():
         totals.replace(monthly_totals(label_bookings(counted.read(), rules)))
 

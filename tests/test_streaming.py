@@ -121,6 +121,12 @@ def test_monthly_totals_count_each_booking_once(spark, data, feed):
     assert bag(stored.collect()) == bag(stated_result(data.data_dir, "stream_monthly_totals"))
 
 
+def test_monthly_totals_take_over_a_history_with_one_shuffle(data, tmp_path, written_plans):
+    job = totals.track_monthly_totals(data.stream("download_rows"), data.ledger(), data.rules(), str(tmp_path))
+    job.awaitTermination()
+    assert written_plans[0].count("Exchange") == 1
+
+
 def test_balances_count_each_row_and_each_opening_balance_once(spark, data, feed):
     folder = feed(
         "ledger_bookings", lambda rows, job: totals.track_balances(rows, data.opening(), job), "balances/_published"
