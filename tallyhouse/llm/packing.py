@@ -92,7 +92,9 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     rows = pieces.select(F.struct("*").alias("row"), F.col("length").cast("long"))
     stored = materialized(rows.withColumn("serial", F.monotonically_increasing_id()))
     histogram = dict(stored.groupBy("length").count().take(capacity + 1))
-    plan = spark.createDataFrame(plan_slots(histogram, capacity), ", ".join(f"{name} long" for name in SlotRun._fields))
+    # Rows given as Python objects would start a second pool of workers, which then idles in every executor.
+    runs = np.array(plan_slots(histogram, capacity), np.int64).reshape(-1, len(SlotRun._fields))
+    plan = spark.createDataFrame(pa.table(dict(zip(SlotRun._fields, runs.T))))
 
     n_buckets = F.lit(np.sqrt([histogram.get(length, 1) for length in range(capacity + 1)]).astype(np.int64))
     bucketed = stored.withColumn("bucket", F.pmod(F.xxhash64("serial"), F.get(n_buckets, F.col("length").cast("int"))))

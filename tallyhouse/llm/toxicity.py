@@ -130,8 +130,8 @@ def _with_thinned_copies(sample: DataFrame) -> DataFrame:
     return numbered.select((2 * F.col("number") + F.col("version")).alias("number"), "label", "text")
 
 
-def _evidence_matrix(sample: DataFrame, lexicon: Lexicon) -> tuple[SparseMatrix, np.ndarray]:
-    """A row of evidence and a label for each sampled text, and last for the empty text, which is clean."""
+def _evidence_cells(sample: DataFrame, lexicon: Lexicon) -> tuple[DataFrame, np.ndarray]:
+    """Evidence as ``row``, ``term`` and ``value``, and each row's label. The last row is the empty, clean text."""
     texts = sample.select("number", "label").toArrow().sort_by("number")
     numbers = texts["number"].to_numpy()
 
@@ -142,34 +142,61 @@ def _evidence_matrix(sample: DataFrame, lexicon: Lexicon) -> tuple[SparseMatrix,
             yield {"row": own_rows[rows], "term": terms, "value": values.astype(np.float32)}
 
     schema = pa.schema({"row": pa.int32(), "term": pa.int32(), "value": pa.float32()})
-    cells = map_batches(sample, describe, schema).toArrow()
-    matrix = SparseMatrix(*(column.to_numpy() for column in cells.columns), (len(texts) + 1, len(lexicon.terms)))
-    return matrix, np.append(texts["label"].to_numpy(), 0.0)
+    return map_batches(sample, describe, schema), np.append(texts["label"].to_numpy(), 0.0)
 
 
-def _gains(matrix: SparseMatrix, labels: np.ndarray, margins: np.ndarray) -> np.ndarray:
-    """How much each term would lower the loss at the best of the trial weights."""
+def _add_gains(gains: np.ndarray, matrix: SparseMatrix, labels: np.ndarray, margins: np.ndarray) -> None:
+    """Add how much these cells would lower the loss, by trial weight and term."""
     before = log_loss(margins, labels)
-    gains = np.zeros((len(_TRIAL_WEIGHTS), matrix.shape[1]))
     for start in range(0, len(matrix.rows), _SLICE_CELLS):
         part = slice(start, start + _SLICE_CELLS)
         rows, terms, values = matrix.rows[part], matrix.columns[part], matrix.values[part]
         for total, weight in zip(gains, _TRIAL_WEIGHTS):
             np.add.at(total, terms, before[rows] - log_loss(margins[rows] + weight * values, labels[rows]))
+
+
+def _gains(matrix: SparseMatrix, labels: np.ndarray, margins: np.ndarray) -> np.ndarray:
+    """How much each term would lower the loss at the best of the trial weights."""
+    gains = np.zeros((len(_TRIAL_WEIGHTS), matrix.shape[1]))
+    _add_gains(gains, matrix, labels, margins)
     return gains.max(axis=0)
 
 
-def _select_terms(matrix: SparseMatrix, labels: np.ndarray, surprises: np.ndarray) -> tuple[list[int], np.ndarray]:
+def _contenders(
+    cells: DataFrame, labels: np.ndarray, margins: np.ndarray, hurdles: np.ndarray
+) -> tuple[np.ndarray, SparseMatrix]:
+    """The terms whose gain reaches their hurdle, and their columns. All other evidence stays on the executors."""
+    trials = [f"gain_{weight}" for weight in _TRIAL_WEIGHTS]
+
+    def partial_gains(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        gains = np.zeros((len(trials), len(hurdles)))
+        for batch in batches:
+            part = SparseMatrix(*(column.to_numpy() for column in batch.columns), (len(labels), len(hurdles)))
+            _add_gains(gains, part, labels, margins)
+        seen = np.flatnonzero(gains.any(axis=0))
+        yield {"term": seen, "hurdle": hurdles[seen]} | dict(zip(trials, gains[:, seen]))
+
+    schema = pa.schema({"term": pa.int32()} | dict.fromkeys(("hurdle", *trials), pa.float64()))
+    best_gain = F.greatest(*map(F.sum, trials)).alias("gain")
+    totals = map_batches(cells, partial_gains, schema).groupBy("term", "hurdle").agg(best_gain)
+    passing = F.broadcast(totals.where("gain >= hurdle").select("term"))
+    found = cells.join(passing, "term", "left_semi").toArrow().sort_by("row")
+    terms, columns = np.unique(found["term"].to_numpy(), return_inverse=True)
+    return terms, SparseMatrix(found["row"].to_numpy(), columns, found["value"].to_numpy(), (len(labels), len(terms)))
+
+
+def _select_terms(cells: DataFrame, labels: np.ndarray, surprises: np.ndarray) -> tuple[list[int], np.ndarray]:
     """Add the term that explains most of what is left, until none does more than chance would.
 
     The more surprising a term is on its own, the less it has to add. A term that falls short is set aside
     until no other is left, and then all are tried again. The weights of the chosen terms follow the intercept.
     """
     hurdles = np.maximum(math.log(len(labels)) + 3 - surprises / 2, 1)
-    chosen, features = [], matrix.where(np.zeros(matrix.shape[1], bool))
+    chosen, features = [], SparseMatrix(np.zeros(0, int), np.zeros(0, int), np.zeros(0, np.float32), (len(labels), 0))
     weights = fit_sparse_logistic(features, labels, _RIDGE, np.zeros(1))
     while True:
-        n_chosen, terms, contenders = len(chosen), np.arange(matrix.shape[1]), matrix
+        n_chosen = len(chosen)
+        terms, contenders = _contenders(cells, labels, features.margins(weights), hurdles)
         while (passes := (gains := _gains(contenders, labels, features.margins(weights))) >= hurdles[terms]).any():
             terms, contenders = terms[passes], contenders.where(passes)
             best = int(terms[gains[passes].argmax()])
@@ -192,9 +219,10 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_labelled: int =
     number = F.monotonically_increasing_id().alias("number")
     with staged(sample.select(number, "label", F.col("restored").alias("text"))) as restored:
         candidates, surprises = _candidate_terms(restored)
-        matrix, toxic = _evidence_matrix(_with_thinned_copies(restored), candidates)
+        evidence, toxic = _evidence_cells(_with_thinned_copies(restored), candidates)
+        with staged(evidence) as cells:
+            chosen, weights = _select_terms(cells, toxic, surprises)
 
-    chosen, weights = _select_terms(matrix, toxic, surprises)
     lexicon = Lexicon([candidates.terms[number] for number in chosen], candidates.clean_rates[chosen])
     return ToxicityModel(characters, lexicon, float(weights[0]), weights[1:])
 

@@ -1,6 +1,7 @@
 """Planning on the histogram against best-fit decreasing piece by piece."""
 
 from collections import Counter, defaultdict
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -75,3 +76,9 @@ def test_equal_pieces_are_ranked_by_many_tasks(spark, configure):
 def test_an_empty_table_needs_no_sequence(spark):
     pieces = token_pieces(documents(spark, []), tokenizer_file("byte_bpe_50k.json"), 8, end_id=0)
     assert pack_pieces(pieces, 8).collect() == []
+
+
+def test_placing_pieces_starts_no_python_workers(spark):
+    pieces = spark.range(9).selectExpr("id AS doc_id", "id % 4 + 1 AS length")
+    with mock.patch.object(spark.sparkContext, "parallelize", side_effect=AssertionError):
+        assert pack_pieces(pieces, 4).count() == 9

@@ -96,6 +96,20 @@ def test_every_word_of_a_large_toxic_vocabulary_counts(spark):
     assert model.scores(texts[-1000:]).max() < 0.5
 
 
+def test_training_fetches_only_the_evidence_of_terms_that_explain_something(spark, monkeypatch):
+    docs = documents(spark, [(no, text_of(no)) for no in range(400)])
+    fetched, fetch = [], type(docs).toArrow
+
+    def note_table(rows):
+        fetched.append(fetch(rows))
+        return fetched[-1]
+
+    monkeypatch.setattr(type(docs), "toArrow", note_table)
+    model = train_toxicity_model(docs, labels(spark, [(no, None, int(no % 4 == 0)) for no in range(400)]))
+    assert model.scores([f"good book {insult}" for insult in INSULTS]).min() > 0.5
+    assert 0 < sum(len(table) for table in fetched if "value" in table.column_names) < 10_000
+
+
 def test_the_sparse_fit_equals_the_dense_one():
     rng = np.random.default_rng(4)
     dense = rng.random((300, 20)) * (rng.random((300, 20)) < 0.2)
