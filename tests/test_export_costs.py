@@ -2,10 +2,16 @@
 
 import stat
 from contextlib import contextmanager
+from decimal import Decimal
 
 from tallyhouse.filesystem import locate
+from tallyhouse.plans.reporting import report_stored_ledger
 from tallyhouse.sinks.csv_exports import export_ledger
-from tests.support import booking, ledger
+from tallyhouse.sinks.quarantine import quarantine_table
+from tallyhouse.sinks.tables import write_ledger
+from tallyhouse.sources.exports import read_export_lines
+from tallyhouse.sources.tables import empty_table
+from tests.support import booking, ledger, rules, values
 
 
 @contextmanager
@@ -38,3 +44,17 @@ def test_an_export_follows_the_umask_and_the_group_of_its_folder(spark, tmp_path
     (path,) = tmp_path.rglob("*.csv")
     assert [stat.S_IMODE(made.stat().st_mode) for made in (path, path.parent)] == [0o640, 0o2750]
     assert "Mounted" not in locate(session, str(tmp_path))[0].getClass().getName()
+
+
+def test_a_report_stores_its_bookings_once_and_counts_the_unwritable_ones(spark, tmp_path, written_plans):
+    bookings = ledger(spark, booking(debit="-1", purpose="Miete"), booking(debit="-2", purpose="Miete €"))
+    write_ledger(bookings, f"{tmp_path}/ledger")
+    rule_files, opening = empty_table(spark, "rule_files"), empty_table(spark, "opening_balances")
+    defaults = rules(spark, {"Wohnen": ["Miete"]})
+    report = report_stored_ledger(f"{tmp_path}/ledger", rule_files, defaults, opening, str(tmp_path))
+
+    assert values(report, "category", "bookings", "amount") == [("Wohnen", 2, Decimal("-3"))]
+    assert len([plan for plan in written_plans if "match_text" in plan]) == 1
+    assert values(read_export_lines(spark, f"{tmp_path}/categorized"), "line_no") == [(1,), (2,)]
+    set_aside = quarantine_table(spark, f"{tmp_path}/quarantine/categorized").read()
+    assert values(set_aside, "booking_id", "reject_reason") == [(2, "charset")]
