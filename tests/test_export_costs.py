@@ -6,12 +6,13 @@ from decimal import Decimal
 
 from tallyhouse.filesystem import locate
 from tallyhouse.plans.reporting import report_stored_ledger
+from tallyhouse.plans.statement_run import process_statements
 from tallyhouse.sinks.csv_exports import export_ledger
 from tallyhouse.sinks.quarantine import quarantine_table
 from tallyhouse.sinks.tables import write_ledger
 from tallyhouse.sources.exports import read_export_lines
 from tallyhouse.sources.tables import empty_table
-from tests.support import booking, ledger, rules, values
+from tests.support import HISTORY_NAME, booking, files, history_file, ledger, line, rules, values
 
 
 @contextmanager
@@ -58,3 +59,12 @@ def test_a_report_stores_its_bookings_once_and_counts_the_unwritable_ones(spark,
     assert values(read_export_lines(spark, f"{tmp_path}/categorized"), "line_no") == [(1,), (2,)]
     set_aside = quarantine_table(spark, f"{tmp_path}/quarantine/categorized").read()
     assert values(set_aside, "booking_id", "reject_reason") == [(2, "charset")]
+
+
+def test_a_statement_run_starts_no_process_per_account(spark, tmp_path):
+    settings = (empty_table(spark, name) for name in ("rule_files", "default_rules", "opening_balances"))
+    with started_commands(spark, tmp_path) as commands:
+        process_statements(files(spark, {HISTORY_NAME: history_file(line())}), *settings, str(tmp_path))
+    exports = [path.relative_to(tmp_path).parts[0] for path in tmp_path.glob("*/*/branch=*/*/*/*.csv")]
+    assert sorted(exports) == ["categorized", "history", "pivot"]
+    assert [command for command in commands if "branch=" in command] == []
