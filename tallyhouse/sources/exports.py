@@ -18,15 +18,17 @@ from tallyhouse.sinks.folders import VersionedFolder
 
 _PART_NAME = r"/part-(\d+)-[^/]*c(\d+)\.csv\z"
 
+# Spark reckons 4 MB for opening a file, and so would start a task for every few accounts.
+_OPEN_COST = "32k"
+
 
 def read_export_lines(spark: SparkSession, folder: str, by: Sequence[str] = ACCOUNT) -> DataFrame:
     """``line_no`` from 1 and ``line_text`` of each CSV in the latest export, across its parts and with one header."""
-    # The tasks read the folder names. Partition discovery would do that in one thread for all folders.
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.load(VersionedFolder(spark, folder).latest()).withColumns({name: _folder_value(name) for name in by})
+    scan = _scan_small_files(spark, VersionedFolder(spark, folder).latest())
+    files = scan.withColumns({name: _folder_value(name) for name in by})
 
     part_order = (F.regexp_extract("path", _PART_NAME, number).cast("bigint") for number in (1, 2))
-    # A scan has a task for every few dozen files, which is far too many where only the names are read.
+    # A scan's tasks follow the bytes of the files, which makes far too many where only the names are read.
     names = files.select("path", *by).coalesce(task_count(files))
     parts = names.select("path", (F.row_number().over(Window.partitionBy(*by).orderBy(*part_order)) - 1).alias("part"))
     lines = F.array_remove(split_lines(F.decode("content", LATIN_1)), "")
@@ -39,6 +41,19 @@ def read_export_lines(spark: SparkSession, folder: str, by: Sequence[str] = ACCO
     )
 
 
+def _scan_small_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole files below a folder, many to a task."""
+    # The cost can only be set for a session. The scan gets its own, so that other scans are left as they are.
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    own.conf.set("spark.sql.files.openCostInBytes", _OPEN_COST)
+    # The tasks read the folder names. Partition discovery would do that in one thread for all folders.
+    scan = own.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    # A union belongs to the session of its first part.
+    return spark.createDataFrame([], scan.schema).limit(0).union(scan)
+
+
 def _folder_value(column: str) -> Column:
     """The value in a file's ``column=value`` folder."""
     escaped = F.substring_index(F.substring_index("path", f"/{column}=", -1), "/", 1)

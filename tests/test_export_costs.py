@@ -68,3 +68,13 @@ def test_a_statement_run_starts_no_process_per_account(spark, tmp_path):
     exports = [path.relative_to(tmp_path).parts[0] for path in tmp_path.glob("*/*/branch=*/*/*/*.csv")]
     assert sorted(exports) == ["categorized", "history", "pivot"]
     assert [command for command in commands if "branch=" in command] == []
+
+
+def test_many_small_files_are_read_back_in_few_tasks(spark, tmp_path, configure):
+    export_ledger(ledger(spark, *(booking(account_no=f"{no:07}") for no in range(400))), str(tmp_path))
+    configure({"spark.sql.files.maxPartitionBytes": "8m"})
+    open_cost = spark.conf.get("spark.sql.files.openCostInBytes")
+    lines = read_export_lines(spark, str(tmp_path))
+    assert lines.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+    assert values(lines, "account_no", "line_no") == [(f"{no:07}", line_no) for no in range(400) for line_no in (1, 2)]
+    assert lines.sparkSession is spark and spark.conf.get("spark.sql.files.openCostInBytes") == open_cost
