@@ -25,7 +25,7 @@ _OPEN_COST = "32k"
 def read_export_lines(spark: SparkSession, folder: str, by: Sequence[str] = ACCOUNT) -> DataFrame:
     """``line_no`` from 1 and ``line_text`` of each CSV in the latest export, across its parts and with one header."""
     scan = _scan_small_files(spark, VersionedFolder(spark, folder).latest())
-    files = scan.withColumns({name: _folder_value(name) for name in by})
+    files = with_columns_once(scan, **{name: _folder_value(name) for name in by})
 
     part_order = (F.regexp_extract("path", _PART_NAME, number).cast("bigint") for number in (1, 2))
     # A scan's tasks follow the bytes of the files, which makes far too many where only the names are read.

@@ -5,14 +5,15 @@ from contextlib import contextmanager
 from decimal import Decimal
 
 from tallyhouse.filesystem import locate
+from tallyhouse.operators.categories import label_bookings
 from tallyhouse.plans.reporting import report_stored_ledger
 from tallyhouse.plans.statement_run import process_statements
-from tallyhouse.sinks.csv_exports import export_ledger
+from tallyhouse.sinks.csv_exports import export_categorized, export_ledger
 from tallyhouse.sinks.quarantine import quarantine_table
 from tallyhouse.sinks.tables import write_ledger
 from tallyhouse.sources.exports import read_export_lines
 from tallyhouse.sources.tables import empty_table
-from tests.support import HISTORY_NAME, booking, files, history_file, ledger, line, rules, values
+from tests.support import HISTORY_NAME, booking, files, history_file, ledger, line, physical_plan, rules, values
 
 
 @contextmanager
@@ -78,3 +79,12 @@ def test_many_small_files_are_read_back_in_few_tasks(spark, tmp_path, configure)
     assert lines.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
     assert values(lines, "account_no", "line_no") == [(f"{no:07}", line_no) for no in range(400) for line_no in (1, 2)]
     assert lines.sparkSession is spark and spark.conf.get("spark.sql.files.openCostInBytes") == open_cost
+
+
+def test_the_account_of_a_file_is_decoded_once_for_all_its_lines(spark, tmp_path):
+    bookings = ledger(spark, booking(branch="a/b+c"), booking(branch="a/b+c"))
+    export_categorized(label_bookings(bookings, rules(spark, {})), str(tmp_path))
+    lines = read_export_lines(spark, str(tmp_path))
+    assert values(lines, "branch", "line_no") == [("a/b+c", 1), ("a/b+c", 2), ("a/b+c", 3)]
+    (decoding,) = [step for step in physical_plan(lines).splitlines() if "substring_index" in step]
+    assert "Generate inline" in decoding
