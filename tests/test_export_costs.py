@@ -1,14 +1,16 @@
 """What an export may cost per file and per booking. The accounts and statements are made up."""
 
+import re
 import stat
 from contextlib import contextmanager
 from decimal import Decimal
 
 from tallyhouse.filesystem import locate
 from tallyhouse.operators.categories import label_bookings
+from tallyhouse.operators.totals import monthly_totals
 from tallyhouse.plans.reporting import report_stored_ledger
 from tallyhouse.plans.statement_run import process_statements
-from tallyhouse.sinks.csv_exports import export_categorized, export_ledger
+from tallyhouse.sinks.csv_exports import export_categorized, export_ledger, export_pivot
 from tallyhouse.sinks.quarantine import quarantine_table
 from tallyhouse.sinks.tables import write_ledger
 from tallyhouse.sources.exports import read_export_lines
@@ -88,3 +90,14 @@ def test_the_account_of_a_file_is_decoded_once_for_all_its_lines(spark, tmp_path
     assert values(lines, "branch", "line_no") == [("a/b+c", 1), ("a/b+c", 2), ("a/b+c", 3)]
     (decoding,) = [step for step in physical_plan(lines).splitlines() if "substring_index" in step]
     assert "Generate inline" in decoding
+
+
+def test_pivot_cells_are_not_grouped_by_the_list_of_all_months(spark, tmp_path, written_plans):
+    own = booking("2024-03-01", debit="-1"), booking("2023-12-01", credit="2"), booking("2024-01-01", debit="-3")
+    bookings = ledger(spark, *own, booking("2024-02-01", credit="4", sub_account="01"))
+    export_pivot(monthly_totals(label_bookings(bookings, rules(spark, {}))), str(tmp_path))
+    assert [path.read_text("latin-1").splitlines() for path in sorted(tmp_path.rglob("*.csv"))] == [
+        ["Aus_Ein;Kategorie;2023/12;2024/01;2024/03", "Ausgabe;no cat.;;-3,00;-1,00", "Einnahme;no cat.;2,00;;"],
+        ["Aus_Ein;Kategorie;2024/02", "Einnahme;no cat.;4,00"],
+    ]
+    assert not [plan for plan in written_plans if re.search(r"keys=\[[^\]]*months", plan)]
