@@ -8,13 +8,15 @@ that predicts it.
 
 Every block starts from nothing and can be decoded alone. A block is little-endian: its number of
 ids, the vocabulary size and the CRC-32 of its ids as 32-bit integers, then the coder's 32-bit digits.
-Many blocks are coded in step, one to an array lane, which is what makes NumPy fast enough.
+Many blocks are coded in step, one to an array lane, which is what makes NumPy fast enough. The
+decoder keeps a table of contexts for each lane. The encoder knows all ids beforehand, and finds
+what those tables would hold by sorting a few blocks at a time.
 """
 
 import struct
 import zlib
-from collections.abc import Sequence
-from itertools import pairwise
+from collections.abc import Callable, Iterator, Sequence
+from itertools import batched, pairwise, repeat
 
 import numpy as np
 
@@ -27,90 +29,189 @@ MAX_BLOCK_IDS = 4096
 _HEADER = struct.Struct("<III")
 # The steps at which order-0 frequencies are recounted and the mixing weights are halved.
 _REFRESHES = (0, 24, 48, 96, 192, 384, 768, 1536, 2816)
-_SLOT_BITS = 11
+_SLOT_BITS = _TAG_BITS = 11
+# A context times this is its hash: the slot in a table, then a tag that tells the contexts of one slot apart.
+_HASH_FACTOR = np.array(0x2545F4914F6CDD1D)
 _STATES = 32
 # Four running totals of weights share one integer, 16 bits each: order 2, 1, 0 and flat.
 _ONE_EACH = 0x0001_0001_0001_0001
 _LEAST_TOTALS = 0x0004_0003_0002_0001
+_GAINS = _ONE_EACH << 16 * np.arange(4)
 # The coder's range stays between these, and a digit leaves whenever it falls below the first.
 _LOW_BITS, _FULL_RANGE = 30, 2**62
+# How many ids are worked on at once where the order is free, so that the arrays stay in a core's cache.
+_CACHED_IDS = 2**14
+# How many steps of a lane are moved at once between arrays by lane and arrays by step.
+_TILE_STEPS = 80
+
+# Operands of every step. They are arrays because NumPy would convert a Python number anew at each use.
+_FIELD_LOG, _FIELD_SIGN, _FIELD_BITS, _LAST_FIELD, _FIELD_MASK = map(np.array, (4, 15, 16, 48, 0xFFFF))
+_FIELD_ONES, _LAST_ONE, _MAX_TOTAL, _SOURCES, _ORDER_0 = map(np.array, (_ONE_EACH, 1 << 48, 0x7FFF, 4, 2))
+_ID_SHIFT, _REPEATS_SHIFT, _ID_MASK = map(np.array, (_ID_BITS, 2 * _ID_BITS, MAX_VOCABULARY - 1))
+_DIGIT_BITS, _LEAST_RANGE, _ONE = map(np.array, (32, 2**_LOW_BITS, 1))
 
 
 class CorruptBlockError(ValueError):
     """A block does not decode to the ids that its checksum was made from."""
 
 
-class _Mixer:
-    """The context predictions and mixing weights of every lane. Encoder and decoder update it alike."""
+def _epochs(steps: int) -> list[tuple[int, int]]:
+    return list(pairwise([*(step for step in _REFRESHES if step < steps), steps]))
 
-    def __init__(self, lanes: int):
-        self.contexts = np.zeros((2, lanes), np.int64)
-        self.first_slots = np.arange(2 * lanes).reshape(2, lanes) << _SLOT_BITS
-        self.entries = np.zeros(2 * lanes << _SLOT_BITS, np.int32)
-        self.first_states = np.arange(lanes) * _STATES
-        self.weights = np.full(lanes * _STATES, _LEAST_TOTALS)
 
-    def predict(self) -> None:
-        """Set the ``predicted`` ids of order 2 and 1, and the weight ``totals`` for their confidence."""
-        hashes = self.contexts * 0x2545F4914F6CDD1D
-        self.slots = self.first_slots + (hashes >> 53 & 2**_SLOT_BITS - 1)
-        self.tags = (hashes >> 42 & 0x7FF).astype(np.int32)
-        entries = self.entries.take(self.slots)
-        self.confidence = (entries & 3) * (entries >> _ID_BITS + 2 == self.tags)
-        self.predicted = entries >> 2 & MAX_VOCABULARY - 1
-        agree = self.predicted[0] == self.predicted[1]
-        self.states = self.first_states + (self.confidence[0] * 8 + self.confidence[1] * 2 + agree)
-        self.totals = self.weights.take(self.states)
+def _strips(begin: int, end: int, row_ids: int) -> list[slice]:
+    """The rows from ``begin`` to ``end`` in runs of about ``_CACHED_IDS`` ids."""
+    return [slice(*bounds) for bounds in pairwise([*range(begin, end, max(_CACHED_IDS // row_ids, 1)), end])]
 
-    def share(self, sources: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the weight of one prediction per lane starts among the totals, and how large it is."""
-        shifts = sources << 4
-        starts = self.totals << 16 >> shifts & 0xFFFF
-        return starts, (self.totals >> shifts & 0xFFFF) - starts
 
-    def learn(self, ids: np.ndarray, sources: np.ndarray) -> None:
-        """Take in the true ids, and which prediction gave each."""
-        self.weights[self.states] = self.totals + (_ONE_EACH << (sources << 4))
-        streak = self.confidence * (self.predicted == ids)
-        self.entries[self.slots] = self.tags << _ID_BITS + 2 | ids << 2 | streak + (streak < 3)
-        self.contexts[0] = self.contexts[1] << _ID_BITS | ids
-        self.contexts[1] = ids
+def _states(predicted: Sequence[np.ndarray], confidence: Sequence[np.ndarray]) -> np.ndarray:
+    """Which of a lane's sets of weights mixes these predictions of order 2 and 1."""
+    return confidence[0] * 8 + confidence[1] * 2 + (predicted[0] == predicted[1])
 
-    def fade(self) -> None:
-        """Halve the weights, so that they follow the block as it changes."""
-        self.weights = (self.weights >> 1 & 0x7FFF * _ONE_EACH) + _LEAST_TOTALS
 
+def _faded(weights: np.ndarray) -> np.ndarray:
+    """Half the weights, so that they follow the block as it changes."""
+    return (weights >> 1 & 0x7FFF * _ONE_EACH) + _LEAST_TOTALS
 
-def _epochs(steps: int) -> list[tuple[int, int]]:
-    return list(pairwise([*(step for step in _REFRESHES if step < steps), steps]))
+
+def _share(totals: np.ndarray, sources: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the weight of one prediction per lane starts among the totals, and how large it is."""
+    shifts = sources << _FIELD_LOG
+    starts = totals << _FIELD_BITS >> shifts & _FIELD_MASK
+    return starts, (totals >> shifts & _FIELD_MASK) - starts
 
 
-def _frequencies(seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each lane's ids in sorted order, and for each place its id's first place << 16 | its id's count."""
-    ordered = np.sort(np.ascontiguousarray(seen), axis=1)
+def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal ids of a lane starts in the flattened array, and how long it is."""
     is_first = np.ones(ordered.shape, bool)
     is_first[:, 1:] = ordered[:, 1:] != ordered[:, :-1]
-    firsts = np.flatnonzero(is_first)
-    counts = np.diff(firsts, append=ordered.size)
-    shares = (firsts % ordered.shape[1] << 16 | counts).astype(np.int32)
-    return ordered, np.repeat(shares, counts).reshape(ordered.shape)
+    bounds = np.append(is_first, True).nonzero()[0]
+    return bounds[:-1], bounds[1:] - bounds[:-1]
+
+
+def _sort_lanes(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each lane's values in stable order, and the place in the lane that each came from."""
+    keys = values << 13 | np.arange(values.shape[1], dtype=np.int32)
+    keys.sort(axis=1)
+    return keys >> 13, (keys & 0x1FFF).astype(np.intp)
+
+
+def _divide(values: np.ndarray, divisors: np.ndarray) -> np.ndarray:
+    """Floor division of non-negative numbers, which is faster without signs."""
+    return (values.view(np.uint64) // divisors.view(np.uint64)).view(np.int64)
+
 
+def _estimate(values: np.ndarray, divisors: np.ndarray) -> np.ndarray:
+    """Like ``_divide`` and much faster, but rounding can put a quotient off by one."""
+    return (values.astype(np.float64) / divisors.astype(np.float64)).astype(np.int64)
 
-def _order_0_shares(seen: np.ndarray, coming: np.ndarray) -> np.ndarray:
-    """The share of each coming id among its lane's seen ids, by step and lane; 0 if it is new."""
-    share_of_id, found = np.zeros(MAX_VOCABULARY, np.int32), np.empty(coming.shape, np.int32)
-    for lane, (ordered, shares) in enumerate(zip(*_frequencies(seen))):
-        ordered = ordered.astype(np.intp)
-        share_of_id[ordered] = shares
-        found[lane] = share_of_id.take(coming[lane])
-        share_of_id[ordered] = 0
-    return np.ascontiguousarray(found.T)
+
+def _inner_units(parts: np.ndarray, chosen: np.ndarray, n_seen: int, vocabulary_size: int | np.ndarray) -> np.ndarray:
+    """Each lane's part of the range, divided by the places of its prediction. ``chosen`` is source * lanes + lane.
+
+    Dividing all lanes by each size in turn is faster than dividing each lane by its own.
+    """
+    return np.concatenate((parts, parts, parts // n_seen, parts // vocabulary_size))[chosen]
 
 
 def _checksum(ids: np.ndarray) -> int:
     return zlib.crc32(np.ascontiguousarray(ids, "<u4"))
 
 
+def _predictions(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What ``_ContextTables`` predicts for each id and how confidently, by lane and step.
+
+    Once a lane's steps are sorted by slot, each stands right after the one whose entry it would read.
+    """
+    hashes = (hashes.view(np.uint64) >> 64 - _SLOT_BITS - _TAG_BITS).astype(np.int32)
+    lane_numbers = np.arange(len(ids))[:, None]
+    order = (_sort_lanes(hashes >> _TAG_BITS)[1] + lane_numbers * ids.shape[1]).ravel()
+    hashes, followers = hashes.ravel()[order], ids.ravel()[order]
+    changed = hashes[1:] ^ hashes[:-1]
+    # No lane reads the entries of the lane before it.
+    changed[ids.shape[1] - 1 :: ids.shape[1]] = 2**_TAG_BITS
+    is_known = changed == 0
+    is_right = (is_known & (followers[1:] == followers[:-1])).view(np.int8)
+    streak = np.ones(len(changed), np.int8)
+    streak[1:] += is_right[:-1]
+    streak[2:] += is_right[1:-1] & is_right[:-2]
+    entries = np.zeros(ids.shape, np.int32)
+    entries.ravel()[order[1:]] = followers[:-1] * (changed < 2**_TAG_BITS) << 2 | streak * is_known
+    return entries >> 2, entries & 3
+
+
+def _order_0_counters(steps: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Counters of 12 bits for five epochs to an integer, the latest epochs first.
+
+    For each place of a history up to their end: what its id adds to them, and where the one lies that it reads.
+    """
+    counters = []
+    for epochs in batched(_epochs(steps), 5):
+        is_seen = np.arange(epochs[-1][1] + 1)[:, None] <= [begin for begin, _ in epochs]
+        counters.append(((is_seen << 12 * np.arange(len(epochs))).sum(axis=1), 12 * (~is_seen[:, 1:]).sum(axis=1)))
+    return counters[::-1]
+
+
+def _order_0_shares(history: np.ndarray, counters: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """By lane and step, how many ids seen before the epoch are smaller than the step's id << 12 | how many equal it."""
+    shares = np.empty(history.shape, np.int64)
+    for increments, shifts in counters:
+        ordered, places = _sort_lanes(history[:, : len(increments)])
+        firsts, lengths = _runs(ordered)
+        added, shift = increments[places], shifts[places.ravel()]
+        running = added.cumsum(axis=1).ravel()
+        smaller = running[firsts] - added.ravel()[firsts]
+        equal = running[firsts + lengths - 1] - smaller
+        places += np.arange(len(history))[:, None] * history.shape[1]
+        runs = np.arange(len(firsts)).repeat(lengths)
+        shares.ravel()[places.ravel()] = (smaller[runs] >> shift & 0xFFF) << 12 | equal[runs] >> shift & 0xFFF
+    return shares[:, 1:].astype(np.int32)
+
+
+def _choose_sources(history: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By lane and step, the state << 2 | the prediction that codes the id, and the id's start << 12 | size in it."""
+    lanes, steps = len(history), history.shape[1] - 1
+    choices, shares = np.empty((lanes, steps), np.int8), np.empty((lanes, steps), np.int32)
+    counters = _order_0_counters(steps)
+    for strip in _strips(0, lanes, steps):
+        ids, id_hashes = history[strip, 1:].copy(), history[strip, :-1].astype(np.int64) * _HASH_FACTOR
+        pair_hashes = id_hashes.copy()
+        pair_hashes[:, 1:] += id_hashes[:, :-1] << _ID_BITS
+        predicted, confidence = zip(_predictions(pair_hashes, ids), _predictions(id_hashes, ids))
+        seen_shares = _order_0_shares(history[strip], counters)
+        missed = predicted[0] != ids
+        unpredicted = missed & (predicted[1] != ids)
+        is_new = unpredicted & (seen_shares & 0xFFF == 0)
+        choices[strip] = _states(predicted, confidence) << 2 | missed.view(np.int8) + unpredicted + is_new
+        shares[strip] = (seen_shares - 1) * (unpredicted ^ is_new) + (ids << 12) * is_new + 1
+    return choices, shares
+
+
+def _by_step(values: np.ndarray) -> Iterator[np.ndarray]:
+    """An array by lane and step as strips by step and lane."""
+    for first in range(0, values.shape[1], _TILE_STEPS):
+        steps = values[:, first : first + _TILE_STEPS].copy().T
+        yield from (steps[strip].astype(np.int64, order="C") for strip in _strips(0, *steps.shape))
+
+
+def _intervals(history: np.ndarray) -> Iterator[tuple]:
+    """For each step, the start, size and total of the prediction's weight, then the id's start and size within it.
+
+    Last come ``chosen`` and ``n_seen`` for ``_inner_units``.
+    """
+    lanes, (all_choices, all_shares) = len(history), _choose_sources(history)
+    weights, lane_numbers = np.full(_STATES * lanes, _LEAST_TOTALS), np.arange(lanes)
+    for begin, end in _epochs(history.shape[1] - 1):
+        weights = _faded(weights)
+        for choices, shares in zip(_by_step(all_choices[:, begin:end]), _by_step(all_shares[:, begin:end])):
+            sources, totals = choices & 3, np.empty_like(choices)
+            for step, (states, gains) in enumerate(zip((choices >> 2) * lanes + lane_numbers, _GAINS[sources])):
+                totals[step] = before = weights[states]
+                weights[states] = before + gains
+            within = shares >> 12, shares & 0xFFF, sources * lanes + lane_numbers, repeat(begin + 1)
+            yield from zip(*_share(totals, sources), totals >> _LAST_FIELD, *within)
+
+
 def encode_blocks(blocks: Sequence[np.ndarray], vocabulary_size: int) -> list[bytes]:
     """Code blocks of 1 to ``MAX_BLOCK_IDS`` ids. A block's bytes do not depend on the other blocks."""
     lanes, lengths = len(blocks), np.array([len(block) for block in blocks])
@@ -123,40 +224,30 @@ def encode_blocks(blocks: Sequence[np.ndarray], vocabulary_size: int) -> list[by
     if not 0 <= history.min() <= history.max() < vocabulary_size <= MAX_VOCABULARY:
         raise ValueError(f"Ids must lie in a vocabulary of at most {MAX_VOCABULARY}.")
 
-    mixer, low, width = _Mixer(lanes), np.zeros(lanes, np.int64), np.full(lanes, _FULL_RANGE)
-    firsts = np.arange(lanes) * (lengths.max() + 3)
-    digits, places, ends = np.zeros(lanes * (lengths.max() + 3), np.int64), firsts.copy(), firsts.copy()
+    low, width = np.zeros(lanes, np.int64), np.full(lanes, _FULL_RANGE)
+    # The lanes' digits alternate, so that a step writes close to where the one before did.
+    digits, places, ends = np.zeros(lanes * (lengths.max() + 3), np.int64), np.arange(lanes), np.arange(lanes)
     ending = {length - 1: np.flatnonzero(lengths == length) for length in set(lengths.tolist())}
-    for begin, end in _epochs(lengths.max()):
-        mixer.fade()
-        sizes, coming = np.array([1, 1, begin + 1, vocabulary_size]), history[:, begin + 1 : end + 1]
-        steps = zip(range(begin, end), np.ascontiguousarray(coming.T), _order_0_shares(history[:, : begin + 1], coming))
-        for step, ids, shares in steps:
-            mixer.predict()
-            missed, is_new = mixer.predicted != ids, shares == 0
-            unpredicted = missed[0] & missed[1]
-            sources = missed[0].astype(np.int64) + unpredicted + (unpredicted & is_new)
-            unit = width // (mixer.totals >> 48)
-            start, weight = mixer.share(sources)
-            mixer.learn(ids, sources)
-            inner_unit = unit * weight // sizes.take(sources)
-            low += unit * start + inner_unit * (((shares >> 16) + ids * is_new) * unpredicted)
-            width = inner_unit * np.maximum((shares & 0xFFFF) * unpredicted, 1)
-
-            digits[places] = low >> _LOW_BITS
-            narrow = np.flatnonzero(width < 2**_LOW_BITS)
-            places[narrow] += 1
-            low[narrow] = (low[narrow] & 2**_LOW_BITS - 1) << 32
-            width[narrow] <<= 32
-            if step in ending:
-                done = ending[step]
-                digits[places[done]] = low[done] >> _LOW_BITS
-                digits[places[done] + 1] = (low[done] & 2**_LOW_BITS - 1) << 32 - _LOW_BITS
-                places[done] += 2
-                ends[done], low[done], width[done] = places[done], 0, _FULL_RANGE
+    for step, (start, weight, total, id_start, id_size, chosen, n_seen) in enumerate(_intervals(history)):
+        unit = _divide(width, total)
+        inner_unit = _inner_units(unit * weight, chosen, n_seen, vocabulary_size)
+        low += unit * start + inner_unit * id_start
+        width = inner_unit * id_size
+
+        narrow = (width < _LEAST_RANGE).nonzero()[0]
+        leaving, free = low[narrow], places[narrow]
+        digits[free], places[narrow] = leaving >> _LOW_BITS, free + lanes
+        low[narrow] = (leaving & 2**_LOW_BITS - 1) << _DIGIT_BITS
+        width[narrow] <<= _DIGIT_BITS
+        if step in ending:
+            done = ending[step]
+            digits[places[done]] = low[done] >> _LOW_BITS
+            digits[places[done] + lanes] = (low[done] & 2**_LOW_BITS - 1) << 32 - _LOW_BITS
+            places[done] += 2 * lanes
+            ends[done], low[done], width[done] = places[done], 0, _FULL_RANGE
 
     headers = (_HEADER.pack(len(block), vocabulary_size, _checksum(block)) for block in blocks)
-    return [header + _carry(digits[first:end]) for header, first, end in zip(headers, firsts, ends)]
+    return [header + _carry(digits[lane : ends[lane] : lanes].copy()) for lane, header in enumerate(headers)]
 
 
 def _carry(digits: np.ndarray) -> bytes:
@@ -167,6 +258,75 @@ def _carry(digits: np.ndarray) -> bytes:
     return digits.astype("<u4").tobytes()
 
 
+class _ContextTables:
+    """For every lane, the id that last followed each context of order 2 and 1.
+
+    An entry is the context's tag << 21 | the id << 2 | the confidence. The lanes' entries for one
+    slot lie side by side, so that frequent contexts stay in the cache.
+    """
+
+    def __init__(self, lanes: int):
+        self.hashes = np.zeros((2, lanes), np.uint64)
+        self.pair_hashes, self.id_hashes = self.hashes.view(np.int64)
+        self.columns = np.arange(2 * lanes, dtype=np.uint32)
+        self.entries = np.zeros(2 * lanes << _SLOT_BITS, np.uint32)
+
+    def predict(self) -> None:
+        """Set the ``predicted`` ids of order 2 and 1, and the ``confidence`` of each from 0 to 3."""
+        hashes = (self.hashes >> 64 - _SLOT_BITS - _TAG_BITS).astype(np.uint32)
+        self.slots = ((hashes.ravel() >> _TAG_BITS) * len(self.columns) + self.columns).astype(np.intp)
+        self.tags = hashes << 32 - _TAG_BITS
+        entries = self.entries[self.slots].reshape(2, -1) ^ self.tags
+        self.confidence = (entries.astype(np.uint8) & 3) * (entries < 4 * MAX_VOCABULARY).view(np.uint8)
+        self.predicted = entries >> 2 & MAX_VOCABULARY - 1
+
+    def learn(self, wide_ids: np.ndarray, ids: np.ndarray) -> None:
+        """Take in the true ids, given in 64 and in 32 bits."""
+        earlier = self.id_hashes << _ID_SHIFT
+        np.multiply(wide_ids, _HASH_FACTOR, self.id_hashes)
+        np.add(earlier, self.id_hashes, self.pair_hashes)
+        streak = self.confidence * (self.predicted == ids).view(np.uint8)
+        streak += (streak < 3).view(np.uint8)
+        self.entries[self.slots] = (self.tags | ids << 2 | streak.astype(np.uint32)).ravel()
+
+
+class _Shares:
+    """The share of each place of every lane's predictions: its id's repeats << 36 | first place << 18 | the id."""
+
+    def __init__(self, vocabulary_sizes: np.ndarray):
+        self.lanes, self.lane_numbers = np.array(len(vocabulary_sizes)), np.arange(len(vocabulary_sizes))
+        self.vocabulary_size = vocabulary_sizes if np.ptp(vocabulary_sizes) else np.array(vocabulary_sizes[0])
+        self.last_id = np.array(self.vocabulary_size - 1)
+        self.seen = np.zeros(self.lanes * (_REFRESHES[-1] + 1), np.int64)
+
+    def recount(self, seen: np.ndarray) -> None:
+        """Give order 0 one place for each id that a lane has seen, in sorted order."""
+        self.n_seen = size = seen.shape[1]
+        self.first_places = self.lane_numbers * size
+        for strip in _strips(0, *seen.shape):
+            ordered = np.sort(seen[strip], axis=1)
+            firsts, counts = _runs(ordered)
+            distinct = (counts - 1 << _ID_BITS | firsts - firsts // size * size) << _ID_BITS | ordered.ravel()[firsts]
+            self.seen[strip.start * size : strip.stop * size] = distinct.repeat(counts)
+
+    def find(
+        self, code: np.ndarray, unit: np.ndarray, totals: np.ndarray, predicted: np.ndarray, divide: Callable
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The ids that ``code`` points at, what they add to the totals, and the code and width within their shares."""
+        # One subtraction compares the point with all totals. The last counts as above it, also in noise.
+        gains = (totals + (_MAX_TOTAL - divide(code, unit)) * _FIELD_ONES) >> _FIELD_SIGN & _FIELD_ONES | _LAST_ONE
+        sources = _SOURCES - (gains * _FIELD_ONES >> _LAST_FIELD)
+        start, weight = _share(totals, sources)
+        code, chosen = code - unit * start, sources * self.lanes + self.lane_numbers
+        unit = _inner_units(unit * weight, chosen, self.n_seen, self.vocabulary_size)
+        place = divide(code, unit)
+        seen = self.seen.take((self.first_places + place) * (sources == _ORDER_0).astype(np.int64), mode="clip")
+        flat = np.minimum(place, self.last_id) * (MAX_VOCABULARY + 1)
+        share = np.concatenate((predicted.ravel(), seen, flat))[chosen]
+        code -= unit * (share >> _ID_SHIFT & _ID_MASK)
+        return share & _ID_MASK, gains, code, unit + unit * (share >> _REPEATS_SHIFT)
+
+
 def decode_blocks(blocks: Sequence[bytes]) -> list[np.ndarray]:
     """The ids of each block. Raises ``CorruptBlockError`` if any is damaged."""
     if any(len(block) < _HEADER.size + 8 or len(block) % 4 for block in blocks):
@@ -174,45 +334,41 @@ def decode_blocks(blocks: Sequence[bytes]) -> list[np.ndarray]:
     lengths, vocabulary_sizes, checksums = np.array([_HEADER.unpack_from(block) for block in blocks]).T
     if lengths.max() > MAX_BLOCK_IDS or not 0 < vocabulary_sizes.min() <= vocabulary_sizes.max() <= MAX_VOCABULARY:
         raise CorruptBlockError("A block has an impossible header.")
-    digits = np.frombuffer(b"".join(block[_HEADER.size :] for block in blocks), "<u4").astype(np.int64)
+    digits = np.frombuffer(b"".join(block[_HEADER.size :] for block in blocks), "<u4")
     places = offsets_of([(len(block) - _HEADER.size) // 4 for block in blocks])[:-1] + 1
-    code = digits[places - 1] << _LOW_BITS | digits[places] >> 32 - _LOW_BITS
-    digits = (digits << _LOW_BITS | np.roll(digits, -1) >> 32 - _LOW_BITS) & 0xFFFF_FFFF
+    code = digits[places - 1].astype(np.int64) << _LOW_BITS | digits[places] >> 32 - _LOW_BITS
+    digits = digits << _LOW_BITS | np.roll(digits, -1) >> 32 - _LOW_BITS
 
-    lanes = len(blocks)
-    mixer, width = _Mixer(lanes), np.full(lanes, _FULL_RANGE)
-    history, choices = np.zeros((lengths.max() + 1, lanes), np.int32), np.empty((4, lanes), np.int32)
-    sizes, lane_numbers = np.ones((4, lanes), np.int64), np.arange(lanes)
+    lanes, lane_numbers = len(blocks), np.arange(len(blocks))
+    tables, weights, width = _ContextTables(lanes), np.full(_STATES * lanes, _LEAST_TOTALS), np.full(lanes, _FULL_RANGE)
+    history, shares = np.zeros((lanes, lengths.max() + 1), np.uint32), _Shares(vocabulary_sizes)
     for begin, end in _epochs(lengths.max()):
-        mixer.fade()
-        ordered, all_shares = _frequencies(history[: begin + 1].T)
-        sizes[2], sizes[3], first_places = begin + 1, vocabulary_sizes, lane_numbers * (begin + 1)
-        for step in range(begin, end):
-            mixer.predict()
-            unit = width // (mixer.totals >> 48)
-            point, totals = code // unit, mixer.totals.view(np.int16)
-            sources = (point >= totals[0::4]).astype(np.int64) + (point >= totals[1::4]) + (point >= totals[2::4])
-            chosen = sources * lanes + lane_numbers
-            start, weight = mixer.share(sources)
-            size = sizes.take(chosen)
-            code -= unit * start
-            unit = unit * weight // size
-            place = np.minimum(code // unit, size - 1)
-            among_seen = first_places + place * (sources == 2)
-            choices[:2], choices[2], choices[3] = mixer.predicted, ordered.take(among_seen), place
-            history[step + 1] = ids = choices.take(chosen)
-            mixer.learn(ids, sources)
-            shares = np.where(sources == 2, all_shares.take(among_seen), place << 16 | 1)
-            width = unit * (shares & 0xFFFF)
-            # Past its end or in a damaged block, a lane reads noise, which must stay inside the range.
-            code = np.minimum(code - unit * (shares >> 16), width - 1)
-
-            narrow = np.flatnonzero(width < 2**_LOW_BITS)
-            code[narrow] = code[narrow] << 32 | digits.take(places[narrow], mode="clip")
-            places[narrow] += 1
-            width[narrow] <<= 32
-
-    decoded = [lane[:length] for lane, length in zip(np.ascontiguousarray(history[1:].T).view(np.uint32), lengths)]
+        weights = _faded(weights)
+        shares.recount(history[:, : begin + 1])
+        for steps in batched(range(begin + 1, end + 1), _TILE_STEPS):
+            found = np.empty((len(steps), lanes), np.uint32)
+            for row in found:
+                tables.predict()
+                states = _states(tables.predicted, tables.confidence).astype(np.intp) * shares.lanes + lane_numbers
+                totals = weights[states]
+                position = code, _divide(width, totals >> _LAST_FIELD), totals, tables.predicted
+                ids, gains, code, width = shares.find(*position, _estimate)
+                # Shares do not overlap, so an estimate is right exactly if the code lies inside the one it found.
+                if np.count_nonzero(code.view(np.uint64) >= width.view(np.uint64)):
+                    ids, gains, code, width = shares.find(*position, _divide)
+                    # Past its end or in a damaged block, a lane reads noise, which must stay inside the range.
+                    code = np.clip(code, 0, width - 1)
+                weights[states], row[:] = totals + gains, ids
+                tables.learn(ids, row)
+
+                narrow = (width < _LEAST_RANGE).nonzero()[0]
+                unread = places[narrow]
+                code[narrow] = code[narrow] << _DIGIT_BITS | digits.take(unread, mode="clip").astype(np.int64)
+                places[narrow] = unread + _ONE
+                width[narrow] <<= _DIGIT_BITS
+            history[:, steps[0] : steps[-1] + 1] = found.T
+
+    decoded = [lane[1 : length + 1] for lane, length in zip(history, lengths)]
     if any(_checksum(ids) != checksum for ids, checksum in zip(decoded, checksums)):
         raise CorruptBlockError("A block does not match its checksum.")
     return decoded

@@ -38,8 +38,10 @@ _FRAMES = pa.schema(
     }
 )
 _DOCUMENTS = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa.int64(), "ids": pa.binary()})
-# How many blocks are coded in step. This bounds a task's memory at about 200 MB.
-_LANES = 1800
+# How many blocks are coded in step. This bounds a task's memory at about 350 MB.
+_LANES = 3600
+# The ids for one reading task: enough to fill most lanes, with room for files of uneven size.
+_TASK_IDS = _LANES * MAX_BLOCK_IDS * 3 // 4
 _CONTAINER = {"compression": "none", "parquet.block.size": 2**24, "parquet.page.size.row.check.min": 1}
 
 
@@ -115,4 +117,6 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 "ids": ids_as_binary(np.concatenate(blocks), frame["lengths"]),
             }
 
-    return map_batches(frames, decode, _DOCUMENTS)
+    # Much of a step's cost is the same for few lanes as for many, so small files share a task.
+    n_tasks = max(sum(sizes.values()) // _TASK_IDS + 1, spark.sparkContext.defaultParallelism)
+    return map_batches(frames.coalesce(n_tasks), decode, _DOCUMENTS)

@@ -3,7 +3,7 @@
 import os
 from array import array
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from pathlib import Path
 
 import numpy as np
@@ -13,11 +13,14 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.batches import expand_runs, offsets_of, scramble
+from tallyhouse.llm.batches import offsets_of, scramble
 
 _MAX_REMEMBERED_BYTES = 32 * 2**20
 _SLOT_BITS = 22
+# How many neighbouring slots a word may lie in. Only if all are taken does it push another word out.
+_SLOTS_PER_WORD = 4
 _LATIN_LETTERS = "".join(char for char in map(chr, [*range(128), *range(0xC0, 0x100)]) if char.isalpha())
+_PLAIN_WORD = f"^ ?[{_LATIN_LETTERS}]+$"
 _PROBE = "One word, two words.\nIt's Été  here!\n\n 12 345; x=y? end "
 
 
@@ -37,21 +40,29 @@ def _utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _slots(words: pa.Array) -> np.ndarray:
     """A hash of each non-empty word."""
     data, bounds = _utf8(words)
-    placed = expand_runs(np.zeros(len(words), np.int64), np.diff(bounds)) << 8 | data
-    return (np.add.reduceat(scramble(placed.view(np.uint64)), bounds[:-1]) >> 64 - _SLOT_BITS).view(np.int64)
+    # Each word is read eight bytes at a time, and what lies past its end is shifted out.
+    eights = np.ndarray(len(data), "<u8", np.append(data, np.zeros(7, np.uint8)), strides=1)
+    counts = (np.diff(bounds) + 7) // 8
+    firsts, owners = offsets_of(counts), np.arange(len(words)).repeat(counts)
+    starts = bounds[owners] + 8 * (np.arange(len(owners)) - firsts[owners])
+    left = (bounds[1:][owners] - starts).view(np.uint64)
+    placed = (eights[starts] << 64 - 8 * np.minimum(left, 8)) + left * 0x9E3779B97F4A7C15
+    return (np.diff(scramble(placed).cumsum()[firsts[1:] - 1], prepend=np.uint64(0)) >> 64 - _SLOT_BITS).view(np.int64)
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """Where in UTF-8 bytes a word-splitting tokenizer starts anew, whatever stands further away."""
     is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    # From U+00C0 to U+00FF, all characters are letters but the signs for multiplication and division.
+    is_accented = (data == 0xC3) & (np.roll(data, -1) | 0x20 != 0xB7)
     is_visible = (data >= ord("!")) & (data <= ord("~"))
     # No two-byte character from U+00C0 on is white space.
     after_visible = np.roll(is_visible, 1) | np.roll((data >= 0xC3) & (data <= 0xDF), 2)
-    is_stop = np.logical_or.reduce([data == mark for mark in b'.,\n!"#$%&*'])
+    is_stop = reduce(np.logical_or, (data == mark for mark in b".,\n*"), is_visible & (data <= ord("&")))
     return (
         ((data == ord(" ")) & after_visible)
-        | (is_stop & np.roll(is_letter, 1))
-        | (is_letter & np.roll(data == ord("\n"), 1) & np.roll(is_visible, 2))
+        | (is_stop & (np.roll(is_letter, 1) | np.roll(is_accented, 2)))
+        | ((is_letter | is_accented) & np.roll(data == ord("\n"), 1) & np.roll(is_visible, 2))
     )
 
 
@@ -91,10 +102,10 @@ class WordEncoder:
         self._merge = self.tokenizer.model.tokenize
 
         # How the model sees a space and each Latin letter; plain words then skip the other stages.
-        self._spelling = {ord(char): "".join(self._prepare(char)) for char in f" {_LATIN_LETTERS}"}
+        spelling = {ord(char): "".join(self._prepare(char)) for char in f" {_LATIN_LETTERS}"}
         samples = (_LATIN_LETTERS, f" {_LATIN_LETTERS}")
-        spelled_alike = all(self._prepare(word) == [word.translate(self._spelling)] for word in samples)
-        self._plain_letters = frozenset(_LATIN_LETTERS if spelled_alike else ())
+        self._spelled_alike = all(self._prepare(word) == [word.translate(spelling)] for word in samples)
+        self._spelling = pa.array([spelling.get(code, "") for code in range(256)])
         self._by_word = True
         self._by_word = self.encode(pa.array([_PROBE]), 0)[0][:-1].tolist() == self._ids(_PROBE)
 
@@ -104,33 +115,60 @@ class WordEncoder:
         return [text] if splitter is None else [piece for piece, _ in splitter.pre_tokenize_str(text)]
 
     def _ids(self, text: str) -> list[int]:
-        letters = text.removeprefix(" ")
-        if letters and self._plain_letters.issuperset(letters):
-            return [token.id for token in self._merge(text.translate(self._spelling))]
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _spell(self, words: pa.Array) -> np.ndarray:
+        """Plain words as the model sees them."""
+        codes = np.frombuffer("".join(words.to_numpy(False)).encode("latin-1"), np.uint8)
+        letters = pa.ListArray.from_arrays(offsets_of(pc.utf8_length(words).to_numpy()), self._spelling.take(codes))
+        return pc.binary_join(letters, "").to_numpy(False)
+
+    def _remember(self, plain: pa.Array, others: pa.Array) -> None:
+        """Encode new words and add them to the known ones, the plain ones first."""
+        ids, ends, merge = [], [0], self._merge
+        for word in self._spell(plain):
+            ids += [token.id for token in merge(word)]
+            ends.append(len(ids))
+        for word in others.to_numpy(False):
+            ids += self._ids(word)
+            ends.append(len(ids))
+        self._words.extend(pa.concat_arrays([plain, others]))
+        self._word_ids.extend(ids_as_binary(np.array(ids, np.uint32), np.diff(ends)))
+
     def _forget(self) -> None:
         self._places = np.zeros(2**_SLOT_BITS, np.int32)
         self._words, self._word_ids = _ByteStrings(), _ByteStrings()
 
+    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's place among the known ones, 0 if it is new, and the slot where it lies or belongs."""
+        words, slots = words.cast(pa.binary()), _slots(words)
+        places, wanted = np.zeros(len(words), np.int32), np.arange(len(words))
+        for _ in range(_SLOTS_PER_WORD):
+            slots[wanted] = tried = slots[wanted] + 1 & len(self._places) - 1
+            found = self._places[tried]
+            is_same = pc.equal(self._words.take(found), words).to_numpy(False)
+            places[wanted] = found * is_same
+            taken = np.flatnonzero((found > 0) & ~is_same)
+            wanted, words = wanted[taken], words.take(taken)
+        return places, slots
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words, as bytes."""
         if len(self._words.content) + len(self._word_ids.content) > _MAX_REMEMBERED_BYTES:
             self._forget()
-        slots = _slots(words)
-        places = self._places[slots]
-        unknown = np.flatnonzero(pc.not_equal(self._words.take(places), words.cast(pa.binary())).to_numpy(False))
-        new_words = words.take(unknown)
-        new_ids = pa.array([array("I", self._ids(word)).tobytes() for word in new_words.to_numpy(False)], pa.binary())
-        self._places[slots[unknown]] = places[unknown] = len(self._words) + np.arange(len(unknown))
-        self._words.extend(new_words)
-        self._word_ids.extend(new_ids)
+        places, slots = self._look_up(words)
+        unknown = np.flatnonzero(places == 0)
+        is_plain = pc.match_substring_regex(words.take(unknown), _PLAIN_WORD).to_numpy(False) & self._spelled_alike
+        plain, others = unknown[is_plain], unknown[~is_plain]
+        added = np.concatenate((plain, others))
+        self._places[slots[added]] = places[added] = len(self._words) + np.arange(len(added))
+        self._remember(words.take(plain), words.take(others))
         return self._word_ids.take(places)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and how many each text has. Null counts as empty."""
         data, bounds = _utf8(texts.fill_null(""))
-        is_cut = np.append(_word_starts(data) & self._by_word, True)
+        is_cut = np.append(_word_starts(data) if self._by_word else np.zeros(len(data), bool), True)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
 

@@ -1,12 +1,15 @@
 """Tokenizing by words, range coding and token files, as exact round trips."""
 
+import tracemalloc
 import zlib
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhouse.llm import tokenization
@@ -36,6 +39,27 @@ def test_encoding_by_words_gives_the_ids_of_whole_texts(name, monkeypatch):
     check()
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_known_accented_words_are_not_encoded_again_beside_punctuation(name):
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    encoder = WordEncoder(tokenizer.to_str())
+    encoder.encode(pa.array(["Été", " café", " weiß", ",", ".\n", " ×.", " ÷,"]), 1)
+    encoder.tokenizer = Mock(wraps=tokenizer)
+
+    text = "Été, café.\nÉté weiß, ×. ÷,"
+    assert encoder.encode(pa.array([text]), 1)[0].tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+    encoder.tokenizer.encode.assert_not_called()
+
+
+def test_words_with_the_same_hash_are_all_remembered(monkeypatch):
+    encoder = WordEncoder(Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")).to_str())
+    monkeypatch.setattr(tokenization, "_slots", lambda words: np.zeros(len(words), np.int64))
+    encoder.tokenizer = Mock(wraps=encoder.tokenizer)
+    for word in ("r2", "d2", "c3") * 3:
+        encoder.encode(pa.array([word]), 1)
+    assert encoder.tokenizer.encode.call_count == 3
+
+
 @pytest.fixture(scope="module")
 def blocks():
     rng = np.random.default_rng(0)
@@ -70,6 +94,25 @@ def test_a_block_does_not_depend_on_its_neighbours(blocks, coded):
     assert np.array_equal(decode_blocks([coded["112"]])[0], blocks["112"])
 
 
+def test_the_stored_format_is_stable():
+    shapes = ((1, 5), (25, 5), (385, 97), (MAX_BLOCK_IDS, 1_009), (MAX_BLOCK_IDS, 49_999))
+    blocks = [np.arange(size) ** 2 // 7 % distinct for size, distinct in shapes]
+    coded = encode_blocks(blocks, 50_000)
+    assert list(map(zlib.crc32, coded)) == [2693006378, 530806373, 1945565895, 1645906188, 3029785144]
+    assert all(map(np.array_equal, decode_blocks(coded), blocks))
+
+
+def test_coding_needs_few_bytes_for_each_id():
+    blocks = [np.arange(MAX_BLOCK_IDS) ** 2 // no % 50_000 for no in range(1, 201)]
+    tracemalloc.start()
+    try:
+        decode_blocks(encode_blocks(blocks, 50_000))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 25 * len(blocks) * MAX_BLOCK_IDS
+
+
 def test_damage_anywhere_is_noticed(coded):
     # The blocks are damaged on purpose. The last two digits have more precision than decoding needs.
     block = coded["38"]
@@ -101,6 +144,20 @@ def test_files_hold_every_row_in_order(spark, tmp_path, configure):
     assert [row.start for row in stored] == [0, *np.cumsum([row.n_tokens for row in stored])[:-1]]
 
 
+def test_small_files_are_decoded_together(spark, tmp_path, configure):
+    cores = spark.sparkContext.defaultParallelism
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": 2 * cores})
+    configure({"spark.sql.files.maxPartitionBytes": "1m"})
+    rows = [(no, prose(no, 3)) for no in range(8 * cores)]
+    write_token_files(documents(spark, rows), f"{tmp_path}/ids", tokenizer_file("word_bpe_49k.json"), end_id=1)
+
+    stored = read_token_files(spark, f"{tmp_path}/ids").withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in stored}) == cores < len(list(tmp_path.glob("ids/*.parquet")))
+    stored.sort(key=lambda row: row.start)
+    assert [row.doc_id for row in stored] == [no for no, _ in rows]
+    assert [row.start for row in stored] == [0, *np.cumsum([row.n_tokens for row in stored])[:-1]]
+
+
 def test_an_empty_table_reads_back_empty(spark, tmp_path):
     write_token_files(documents(spark, []), f"{tmp_path}/ids", tokenizer_file("word_bpe_49k.json"), end_id=1)
     assert read_token_files(spark, f"{tmp_path}/ids").collect() == []
